@@ -4,12 +4,11 @@ Bytes are handled as *byte text*: Latin-1 text in which each character stands fo
 that string functions apply to them and lengths count bytes.
 """
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\xef\xbb\xbf"
-TERMINATOR_CHARACTERS = "\r\n"
-
 _ONE_CHARACTER_PER_BYTE = "ISO-8859-1"
 
 
@@ -21,8 +20,10 @@ def to_bytes(byte_text: Column | str) -> Column:
     return F.encode(byte_text, _ONE_CHARACTER_PER_BYTE)
 
 
-def without_byte_order_mark(byte_text: Column) -> Column:
-    return F.regexp_replace(byte_text, rf"\A{BYTE_ORDER_MARK}", "")
+def byte_order_mark_length(content: Column) -> Column:
+    """How many of the leading bytes are a UTF-8 byte order mark: all three, or none."""
+    size = len(codecs.BOM_UTF8)
+    return F.when(F.substring(content, 1, size) == F.lit(codecs.BOM_UTF8), size).otherwise(0)
 
 
 def split_at_terminators(text: Column) -> Column:
@@ -32,11 +33,6 @@ def split_at_terminators(text: Column) -> Column:
     return F.split(uniform, "\n")
 
 
-def split_after_terminators(text: Column) -> Column:
-    """Non-empty pieces that add up to ``text``; all but the last end with their terminator."""
-    return F.regexp_extract_all(text, F.lit(r"[^\r\n]++(?:\r\n?|\n)?|\r\n?|\n"), 0)
-
-
 def unterminated_rest(text: Column) -> Column:
     """What follows the last LF or CR, or all of the text if it has neither."""
     return F.substring_index(F.substring_index(text, "\n", -1), "\r", -1)

@@ -16,6 +16,7 @@ SPECIAL_CHARACTER = r"[\\^$.|?*+()\[\]{}]"
 
 _JAVA_PATTERN = "java.util.regex.Pattern"
 _ESCAPE_OR_OPENER = re.compile(rf"\\Q.*?(?:\\E|\Z)|\\.|(\()(?:\?<({GROUP_NAME})>|(?!\?))", re.S)
+_NAME_OR_BACK_REFERENCE = re.compile(r"\(\?<[A-Za-z]|\\[1-9]")
 _LITERAL_START = re.compile(r"(?:[A-Za-z0-9_-](?![?*{]|\\Q))*")
 
 
@@ -66,7 +67,18 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.startswith(start) & whole if start else whole
 
 
-def first_match(text: Column, pattern: str, group: int = 0) -> Column:
+def matches_any_whole(text: Column, patterns: Iterable[str]) -> Column:
+    """Whether one of the patterns matches all of ``text``, mostly in a single search."""
+    found, together = F.lit(False), []
+    for pattern in dict.fromkeys(patterns):
+        if _NAME_OR_BACK_REFERENCE.search(pattern):
+            found |= text.rlike(anchored(pattern))
+        else:
+            together.append(anchored(pattern))
+    return text.rlike(rf"\A(?:{'|'.join(together)})") | found if together else found
+
+
+def first_match(text: Column, pattern: str | Column, group: int = 0) -> Column:
     """A group of the first match; null without a match, unlike an empty match."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 

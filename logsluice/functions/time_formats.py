@@ -9,7 +9,7 @@ import re
 from dataclasses import dataclass
 from functools import lru_cache
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import DateTimeException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,65 +51,60 @@ _IGNORED_SHAPES = {
 
 _SYNONYMS = str.maketrans({"u": "y", "L": "M"})
 _TOKEN = re.compile(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", re.S)
-_MAY_BE_LEFT_OUT = "msS"
 
 
 @dataclass(frozen=True)
 class TimeFormat:
-    """A format as the regex of its ``shape``, whose groups capture its ``fields`` in order."""
+    """A format as a rewrite of timestamp text into a standard form that Spark can parse.
 
-    shape: str
-    fields: tuple[str, ...]
+    Attributes:
+        pattern: Captures the fields of a text of the exact shape, and nothing of any other.
+        replacement: Lists them in standard order, the fraction of the second first.
+        layout: Spark's format for that list followed by a zone; None if the fields lack a full
+            date or a time of day, so that no text can name an instant.
+    """
+
+    pattern: str
+    replacement: str
+    layout: str | None
 
     @staticmethod
     @lru_cache(maxsize=1024)
     def of(text: str) -> "TimeFormat":
         """Read a format; raises ValueError if it is invalid or uses an unsupported letter."""
-        shapes, fields = [], []
-        for token in _TOKEN.finditer(text):
-            field = token[0].translate(_SYNONYMS).replace("n" * 9, "S" * 9)
-            if field in _FIELD_SHAPES:
-                fields.append(field)
-                shapes.append(f"({_FIELD_SHAPES[field]})")
-            elif field in _IGNORED_SHAPES:
-                shapes.append(f"(?:{_IGNORED_SHAPES[field]})")
-            elif token[1] or token[0] == "'":
-                raise ValueError(f"the time format '{text}' has an unsupported part: {token[0]}")
-            else:
-                shapes.append(_punctuation_shape(token[0]))
-        shape = "".join(shapes)
-        if regex.group_count(shape) is None:
-            raise ValueError(f"the time format '{text}' has unbalanced brackets")
-        return TimeFormat(shape, tuple(fields))
-
-    @property
-    def names_an_instant(self) -> bool:
-        """Whether the format has both a full date and a time of day."""
-        letters = {field[0] for field in self.fields}
+        shape, fields = _shape_and_fields(text)
+        # Widths are checked by the shape. Leaving them out lets most formats share one layout.
+        values = {"[SSSSSSSSS]": "", "s": "0", "m": "0"}
+        for group, field in enumerate(fields, start=1):
+            name = field if field in ("yy", "MMM", "MMMM") else field[0].replace("S", "[SSSSSSSSS]")
+            values[name] = values.get(name, "") + f"${group}"
+        names = sorted(values, key=lambda name: (name[0] != "[", name))
+        letters = {field[0] for field in fields}
         has_date = letters >= set("yMd") or letters >= set("yD")
-        return has_date and any(letters >= set(clock) for clock in ("H", "k", "ha", "Ka"))
-
-    def instant(self, text: Column, zone: Column) -> Column:
+        has_time = any(letters >= set(clock) for clock in ("H", "k", "ha", "Ka"))
+        return TimeFormat(
+            pattern=rf"\A(?:{shape}\z|(?s:.*))",
+            replacement=" ".join(map(values.get, names)),
+            layout=" ".join([*names, "VV"]) if has_date and has_time else None,
+        )
+
+    def instant(self, text: Column, zone: str | None = None) -> Column:
         """The instant that ``text`` names in ``zone``, cut to microseconds; null if unfit.
 
         A repeated or skipped local time takes the offset from before the clock change.
         """
-        if not self.names_an_instant:
+        if self.layout is None:
             return F.lit(None).cast("timestamp")
-        values = self._captured(text, " ".join(f"${at + 1}" for at in range(len(self.fields))))
-        layout = " ".join(f"[{f}]" if f[0] in _MAY_BE_LEFT_OUT else f for f in self.fields)
-        return F.try_to_timestamp(F.concat(values, F.lit(" "), zone), F.lit(f"{layout} VV"))
+        standard = F.regexp_replace(text, self.pattern, self.replacement_in(zone))
+        return F.try_to_timestamp(standard, F.lit(self.layout))
+
+    def replacement_in(self, zone: str | None) -> str:
+        return f"{self.replacement} {zone_id(zone)}"
 
-    def nanos(self, text: Column) -> Column:
-        """The 0 to 999 nanoseconds of ``text`` that a Spark timestamp cannot hold."""
-        fine = [f"${at}" for at, field in enumerate(self.fields, start=1) if "S" * 7 in field]
-        if not fine:
-            return F.lit(0)
-        return F.rpad(F.substring(self._captured(text, "".join(fine)), 7, 3), 3, "0").cast("int")
 
-    def _captured(self, text: Column, replacement: str) -> Column:
-        """Fill ``replacement`` with the fields; they are all empty if the shape does not fit."""
-        return F.regexp_replace(text, rf"\A(?:{self.shape}\z|(?s:.*))", replacement)
+def extra_nanos(standard: Column) -> Column:
+    """The 0 to 999 nanoseconds of a rewritten text that a Spark timestamp cannot hold."""
+    return F.substring(F.rpad(F.substring_index(standard, " ", 1), 9, "0"), 7, 3).cast("int")
 
 
 @lru_cache(maxsize=1024)
@@ -117,10 +112,28 @@ def zone_id(zone: str | None) -> str:
     """The standard spelling of an offset or region; None means UTC."""
     try:
         return SparkSession.active()._jvm.java.time.ZoneId.of(zone or "UTC").normalized().getId()
-    except Py4JJavaError:
+    except DateTimeException:
         raise ValueError(f"the time zone '{zone}' is unknown") from None
 
 
+def _shape_and_fields(text: str) -> tuple[str, list[str]]:
+    shapes, fields = [], []
+    for token in _TOKEN.finditer(text):
+        field = token[0].translate(_SYNONYMS).replace("n" * 9, "S" * 9)
+        if field in _FIELD_SHAPES:
+            fields.append(field)
+            shapes.append(f"({_FIELD_SHAPES[field]})")
+        elif field in _IGNORED_SHAPES:
+            shapes.append(f"(?:{_IGNORED_SHAPES[field]})")
+        elif token[1] or token[0] == "'":
+            raise ValueError(f"the time format '{text}' has an unsupported part: {token[0]}")
+        else:
+            shapes.append(_punctuation_shape(token[0]))
+    if regex.group_count("".join(shapes)) is None:
+        raise ValueError(f"the time format '{text}' has unbalanced brackets")
+    return "".join(shapes), fields
+
+
 def _punctuation_shape(token: str) -> str:
     if token.startswith("'"):
         return regex.literal(token[1:-1].replace("''", "'") or "'")

@@ -2,18 +2,16 @@
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsluice.operators.arrow_rows import map_rows
 from logsluice.operators.joins import salted_lookup
 from logsluice.storage import materialize
 
 # Chunks start short, because unrelated files differ early, and double up to the largest size.
 FIRST_CHUNK_BYTES, MAX_CHUNK_BYTES = 16, 1024
-CHUNKS_PER_BATCH = 8192
 
 _CHUNK_SCHEMA = "file_name string, n_bytes bigint, before binary, chunk binary, is_last boolean"
 
@@ -26,8 +24,7 @@ def covered_files(files: DataFrame) -> DataFrame:
     another if it has a chunk that bears the label of the other's last chunk and starts with it.
     The work grows with the number of bytes, however many copies a file has.
     """
-    content = files.select("file_name", "file_bytes")
-    chunks = content.mapInArrow(_chunk_batches, _CHUNK_SCHEMA)
+    chunks = map_rows(files.select("file_name", "file_bytes"), _chunks, _CHUNK_SCHEMA)
     endings = materialize(chunks.where("is_last").drop("is_last"), "file-endings")
     lengths = endings.groupBy("before").agg(F.collect_set(F.length("chunk")).alias("lengths"))
 
@@ -53,23 +50,12 @@ def covered_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for name, content in zip(batch["file_name"], batch["file_bytes"])
-        for row in _chunks(name.as_py(), content.as_py())
-    )
-    names = ["file_name", "n_bytes", "before", "chunk", "is_last"]
-    for some in batched(rows, CHUNKS_PER_BATCH):
-        yield pa.record_batch([pa.array(column) for column in zip(*some)], names=names)
-
-
-def _chunks(name: str, content: bytes) -> Iterator[tuple]:
-    before, start = hashlib.sha256(), 0
-    while start < len(content):
-        end = start + min(max(start, FIRST_CHUNK_BYTES), MAX_CHUNK_BYTES)
-        chunk = content[start:end]
-        yield name, len(content), before.digest(), chunk, end >= len(content)
-        before.update(chunk)
-        start = end
+def _chunks(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
+    for name, content in files:
+        before, start = hashlib.sha256(), 0
+        while start < len(content):
+            end = start + min(max(start, FIRST_CHUNK_BYTES), MAX_CHUNK_BYTES)
+            chunk = content[start:end]
+            yield name, len(content), before.digest(), chunk, end >= len(content)
+            before.update(chunk)
+            start = end

@@ -10,7 +10,13 @@ from logsluice.functions import raw_bytes, regex, times
 from logsluice.functions.templates import fill_templates, resolve_group
 from logsluice.functions.time_formats import TimeFormat
 from logsluice.operators import parsing
-from logsluice.operators.routing import LINE_KEY, distinct_lines, per_alias, routed_lines
+from logsluice.operators.routing import (
+    LINE_KEY,
+    alias_value,
+    distinct_lines,
+    per_alias,
+    routed_lines,
+)
 
 ACCESS_LOG_PATTERN = (
     r'(?<client>\S+) (?<who>\S+) \[(?<time>[^\]]*)\] "(?<verb>[A-Z]+) (?<target>[^"]*)" '
@@ -69,7 +75,7 @@ def extract_named_groups(lines: DataFrame, pattern: str, text_column: str = "lin
 def access_log_table(lines: DataFrame) -> DataFrame:
     """The web access lines among delivered lines, typed. Unconvertible values become null."""
     requests = lines.where(F.col("line").rlike(regex.anchored(ACCESS_LOG_PATTERN)))
-    moment = TimeFormat.of(ACCESS_LOG_TIME_FORMAT).instant(F.col("time"), F.lit("UTC"))
+    moment = TimeFormat.of(ACCESS_LOG_TIME_FORMAT).instant(F.col("time"))
     size = F.col("size")
     return extract_named_groups(distinct_lines(requests, "line"), ACCESS_LOG_PATTERN).select(
         *LINE_KEY,
@@ -137,9 +143,7 @@ def line_timestamps(lines: DataFrame, specs: Specs) -> DataFrame:
 def csv_messages(lines: DataFrame, specs: Specs) -> DataFrame:
     """The CSV documents of the joining aliases, each with its number of data rows."""
     joining = tuple(spec for spec in specs if spec.join_groups)
-    n_matches = per_alias(
-        joining, lambda spec: spec.line_regexp, lambda p: F.regexp_count("line", F.lit(p)), "int"
-    )
+    n_matches = F.regexp_count("line", alias_value(joining, lambda spec: spec.line_regexp))
     messages = parsing.messages_of(parsing.parse_lines(lines, joining), LINE_KEY, "line")
     return messages.select(
         "session_alias",
@@ -158,9 +162,7 @@ def header_cells(lines: DataFrame, specs: Specs) -> DataFrame:
         lambda rule: fill_templates(F.col("line"), *rule),
         "array<array<string>>",
     )
-    names = per_alias(
-        joining, lambda spec: spec.headers, lambda pairs: F.lit(list(dict(pairs))), "array<string>"
-    )
+    names = alias_value(joining, lambda spec: list(dict(spec.headers)), "array<string>")
     key = ["session_alias", *LINE_KEY]
     return (
         routed_lines(lines, joining, "line")

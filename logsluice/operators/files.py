@@ -45,9 +45,7 @@ def file_profiles(files: DataFrame) -> DataFrame:
     return files.withColumn("pieces", raw_bytes.split_at_terminators(_content())).select(
         "file_name",
         _size().alias("n_bytes"),
-        raw_bytes.to_byte_text(F.substring("file_bytes", 1, 3))
-        .startswith(raw_bytes.BYTE_ORDER_MARK)
-        .alias("has_bom"),
+        (raw_bytes.byte_order_mark_length(F.col("file_bytes")) > 0).alias("has_bom"),
         F.is_valid_utf8(text).alias("valid_utf8"),
         occurrences("\r\n").alias("n_crlf"),
         (occurrences("\n") - occurrences("\r\n")).alias("n_lf"),
@@ -109,7 +107,7 @@ class NameKey:
             number = F.lit(None)
         else:
             if self.compare_as == "TIME":
-                number = F.unix_micros(TimeFormat.of(self.time_format).instant(key, F.lit("UTC")))
+                number = F.unix_micros(TimeFormat.of(self.time_format).instant(key))
             else:
                 number = key.try_cast(f"decimal({MAX_KEY_DIGITS})")
             key = F.when(number.isNotNull(), key)
@@ -139,10 +137,11 @@ def files_by_name_key(files: DataFrame, specs: Specs, keys: list[NameKey]) -> Da
     )
 
 
-def last_files(routed: DataFrame) -> DataFrame:
-    """The ``last_file`` of each alias in reading order."""
-    last = F.max(F.struct(*reading_order()))["file_name"]
-    return routed.groupBy("session_alias").agg(last.alias("last_file"))
+def last_files(routed: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Each alias's last file in reading order."""
+    last = F.max(F.struct(*reading_order(), *tie_breakers))
+    kept = [last[name].alias(name) for name in ("file_name", *tie_breakers)]
+    return routed.groupBy("session_alias").agg(*kept)
 
 
 def file_states(files: DataFrame, specs: Specs, stale_timeout: timedelta) -> DataFrame:
@@ -164,9 +163,10 @@ def file_states(files: DataFrame, specs: Specs, stale_timeout: timedelta) -> Dat
         .otherwise("OPEN_FRESH")
     )
     withheld = F.when(state == "FINISHED", 0).otherwise(F.col("rest_bytes"))
+    last = last_files(route(files.select("file_name"), specs))
     return (
         route(measured, specs)
-        .join(F.broadcast(last_files(route(files.select("file_name"), specs))), "session_alias")
+        .join(F.broadcast(last.withColumnRenamed("file_name", "last_file")), "session_alias")
         .select(
             "session_alias",
             "file_name",
@@ -182,4 +182,5 @@ def _size() -> Column:
 
 
 def _content() -> Column:
-    return raw_bytes.without_byte_order_mark(raw_bytes.to_byte_text("file_bytes"))
+    content = F.col("file_bytes")
+    return raw_bytes.to_byte_text(F.substr(content, raw_bytes.byte_order_mark_length(content) + 1))

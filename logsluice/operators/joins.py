@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsluice.session import parallelism
+
 
 def salted_lookup(
     rows: DataFrame,
@@ -18,7 +20,7 @@ def salted_lookup(
     The rows of a key are spread over all shuffle partitions by a hash of ``spread_by``. A table
     row is copied only to the salts that ask for it, so rare keys cost one copy.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = parallelism(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

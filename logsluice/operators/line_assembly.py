@@ -1,267 +1,176 @@
 """Turning one poll's file changes into whole lines and new read positions.
 
-Appends may end inside a line, a character or a CRLF. Each append is therefore cut into *pieces*
-after its terminators, and running totals over a file's pieces tell each one its epoch, its offset
-and the line that it belongs to. What a file had reached before the poll takes part as one more
-piece, ahead of the others. No file is walked by a single task, however busy it is.
+Appends may end inside a line, a character or a CRLF, so a file must be read in order. Yet a busy
+file is not left to one task. A large poll is cut into blocks, always at appends that hold a line
+terminator: after such an append, the lines no longer depend on anything earlier. Blocks are read
+in parallel with offsets that count from their own start, and are then shifted into place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import timedelta
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.functions import raw_bytes, times
-from logsluice.operators.running import Ordering, max_of, min_of, sum_of
-
-CREATE, APPEND, TRUNCATE, RENAME, DELETE = "CREATE", "APPEND", "TRUNCATE", "RENAME", "DELETE"
-# Not a change to the file, but the notice that it has been quiet for too long.
-IDLE = "IDLE"
+from logsluice.functions import raw_bytes
+from logsluice.operators.arrow_rows import map_rows
+from logsluice.operators.line_cursor import APPEND, IDLE, Cursor, Finding, LineRules
+from logsluice.operators.running import sample_blocks
 
 LINE_SCHEMA = """
     file_key bigint, file_name string, file_epoch int, byte_offset bigint, change_id bigint,
     n_bytes bigint, stale boolean, line string, bad_bytes binary"""
 
-# Where a file stands: ``rest`` is its unterminated line, and ``after_cr`` says that an LF
-# arriving next only completes a CRLF.
-POSITION_SCHEMA = """
-    file_key bigint, change_id bigint, changed_at timestamp, idle boolean,
-    name_history array<string>, deleted boolean, file_epoch int, size_bytes bigint,
-    after_cr boolean, stop_change_id bigint, n_lines bigint, n_after_rename bigint,
-    bytes_refused bigint, rest binary"""
-
-# How a piece ends its line, if it does.
-_TERMINATED, _RELEASED, _DISCARDED = 1, 2, 3
-# The numbers of a file's saved position and of the empty piece that stands for a change itself.
-_SAVED, _CHANGE = -1, 0
-_PIECE_ORDER = ("change_id", "piece_no")
+_CURSOR_FIELDS = """
+    first_name string, later_names array<string>, change_id bigint, changed_at_us bigint,
+    idle boolean, deleted boolean, file_epoch int, size_bytes bigint, is_empty boolean,
+    rest binary, after_cr boolean, stop_change_id bigint, n_lines bigint, n_after_rename bigint,
+    bytes_read bigint, bytes_refused bigint"""
+POSITION_SCHEMA = f"file_key bigint, {_CURSOR_FIELDS}"
 
+_BLOCK_END = f"file_key bigint, block int, cursor struct<{_CURSOR_FIELDS}>"
+_READING = f"""
+    {_BLOCK_END}, file_name string, file_epoch int, byte_offset bigint, change_id bigint,
+    stale boolean, content binary, error_text string"""
 
-@dataclass(frozen=True)
-class LineRules:
-    """How bytes become lines.
+# When blocks are sized, this many appended bytes count as one more row.
+BYTES_PER_ROW = 256
 
-    Attributes:
-        allow_truncate: If false, the first truncation that removes bytes stops the file for good.
-        max_pause: An unterminated line is released if its file's next change is later than this.
-        drop_byte_order_mark: A byte order mark at the start of a file belongs to no line.
-    """
-
-    allow_truncate: bool = True
-    max_pause: timedelta | None = None
-    drop_byte_order_mark: bool = False
 
+@dataclass(frozen=True)
+class Reading:
+    """What ``read_changes`` found. All views derive from ``rows``, so cache that first."""
+
+    rows: DataFrame
+    has_several_blocks: bool
+    drop_byte_order_mark: bool
+
+    def lines(self) -> DataFrame:
+        """The terminated and the released (``stale``) lines, in ``LINE_SCHEMA``.
+
+        ``file_name`` is the file's first name and ``change_id`` the change that ended the line.
+        """
+        content, offset = F.col("content"), F.col("byte_offset")
+        lines = self._findings().where(content.isNotNull())
+        if self.drop_byte_order_mark:
+            skip = F.when(offset == 0, raw_bytes.byte_order_mark_length(content)).otherwise(0)
+            lines = lines.withColumns(
+                {"content": F.substr(content, skip + 1), "byte_offset": offset + skip}
+            )
+        return lines.select(
+            *("file_key", "file_name", "file_epoch", "byte_offset", "change_id"),
+            F.length(content).cast("bigint").alias("n_bytes"),
+            "stale",
+            *raw_bytes.decoded_line(content),
+        )
 
-def place_pieces(
-    changes: DataFrame, positions: DataFrame, rules: LineRules, held_open: Sequence[str] = ()
-) -> DataFrame:
-    """Cut changes into pieces and place them after the files' saved ``positions``.
+    def damage(self) -> DataFrame:
+        """The places at which files were stopped or lost bytes."""
+        damaged = self._findings().where(F.col("error_text").isNotNull())
+        return damaged.select("file_key", "file_name", "byte_offset", "error_text").distinct()
+
+    def positions(self) -> DataFrame:
+        """Where each changed file stands now, in ``POSITION_SCHEMA``."""
+        ends = self._block_ends()
+        if self.has_several_blocks:
+            ends = self._block_starts().where(F.col("block").isNull())
+        return ends.select("file_key", "cursor.*")
+
+    def _block_ends(self) -> DataFrame:
+        return self.rows.where(F.col("cursor").isNotNull()).select("file_key", "block", "cursor")
+
+    def _block_starts(self) -> DataFrame:
+        """The cursor before each of a file's later blocks and, with a null block, after all."""
+        ends = self._block_ends().repartition("file_key").sortWithinPartitions("file_key", "block")
+        return map_rows(ends, _chain_blocks, _BLOCK_END)
+
+    def _findings(self) -> DataFrame:
+        if not self.has_several_blocks:
+            return self.rows
+        # Each block boundary cuts one file, so there are no more of these rows than boundaries.
+        starts = self._block_starts().where(F.col("block").isNotNull())
+        epoch = F.col("file_epoch")
+        shift = F.zeroifnull(F.when(epoch == 0, F.col("cursor.size_bytes")))
+        return (
+            self.rows.drop("cursor")
+            .join(F.broadcast(starts), ["file_key", "block"], "left")
+            .where(F.col("cursor.stop_change_id").isNull())
+            .withColumns(
+                {
+                    "file_name": F.coalesce("cursor.first_name", "file_name"),
+                    "file_epoch": epoch + F.zeroifnull("cursor.file_epoch"),
+                    "byte_offset": F.col("byte_offset") + shift,
+                }
+            )
+        )
 
-    Files whose first name is ``held_open`` never release an unterminated line. Cache the result:
-    lines, positions and stopped files are all read from it.
-    """
-    saved = _saved_pieces(positions.join(changes, "file_key", "left_semi"))
-    pieces = _new_pieces(changes).unionByName(saved, allowMissingColumns=True)
-    blocks = Ordering.sampled(_new_pieces(changes), ["file_key"], _PIECE_ORDER)
 
-    counted = blocks.with_preceding(
-        pieces,
-        bytes_before=sum_of(F.col("n_bytes")),
-        epochs_before=sum_of(F.col("n_epochs")),
-        renames_before=sum_of(F.col("renames")),
-        earliest=min_of(F.struct("change_id", "file_name")),
-        previous=max_of(F.struct("change_id", "changed_at")),
-        last_bytes=max_of(F.when(F.col("ends_with_cr").isNotNull(), _in_order("ends_with_cr"))),
-    )
-    truncates = F.col("truncates")
-    stops = truncates & (F.col("bytes_before") > 0) & F.lit(not rules.allow_truncate)
-    ended = counted.withColumn("first_name", F.coalesce("earliest.file_name", "file_name"))
-    ended = ended.withColumns(
-        {
-            "ending": _ending(rules, held_open),
-            "stop_change_id": F.when(stops, F.col("change_id")).otherwise(F.col("stop_change_id")),
-        }
+def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) -> Reading:
+    """Read changes in order of ``change_id``, each file from its saved position."""
+    payload, change_id = F.col("payload"), F.col("change_id")
+    terminated = payload.cast("string").contains("\n") | payload.cast("string").contains("\r")
+    block_of = sample_blocks(
+        changes.where((F.col("change_kind") == APPEND) & terminated),
+        ["file_key", change_id],
+        weight=1 + F.length(payload) / BYTES_PER_ROW,
     )
-    placed = blocks.with_preceding(
-        ended,
-        line_no=sum_of(F.col("ending").isNotNull()),
-        epoch_start=max_of(F.when(truncates, F.col("bytes_before"))),
-        stopped_by=min_of(F.col("stop_change_id")),
+    saved = positions.join(changes, "file_key", "left_semi").select(
+        "file_key", change_id, F.struct(*positions.drop("file_key").columns).alias("cursor")
     )
-    end_offset = F.col("bytes_before") + F.col("n_bytes") - F.zeroifnull("epoch_start")
-    stopped = F.coalesce("stopped_by", "stop_change_id").isNotNull()
-    return placed.withColumns(
-        {
-            "file_epoch": F.col("epochs_before") + F.col("n_epochs") - truncates.cast("int"),
-            "byte_offset": end_offset - F.length("text"),
-            "refused": stopped & (F.col("piece_no") != _SAVED),
-            "opens_file": F.col("earliest").isNull(),
-        }
-    ).drop("bytes_before", "epochs_before", "epoch_start", "earliest", "previous", "last_bytes")
-
-
-def finished_lines(pieces: DataFrame, rules: LineRules) -> DataFrame:
-    """The lines that these pieces terminate or release, in ``LINE_SCHEMA``.
-
-    ``file_name`` is the file's first name and ``change_id`` the change that ended the line.
-    """
-    seams = _seam_lines(pieces)
-    whole = pieces.where(_is_whole_line() & ~F.col("refused")).select(*seams.columns)
-    ending, text, offset = F.col("ending"), F.col("text"), F.col("byte_offset")
-    lines = whole.unionByName(seams)
-    if rules.drop_byte_order_mark:
-        marked = (offset == 0) & text.startswith(raw_bytes.BYTE_ORDER_MARK)
-        skip = F.when(marked, len(raw_bytes.BYTE_ORDER_MARK)).otherwise(0)
-        lines = lines.withColumns({"text": F.substr(text, skip + 1), "byte_offset": offset + skip})
-    content = raw_bytes.to_bytes(F.rtrim(text, F.lit(raw_bytes.TERMINATOR_CHARACTERS)))
-    return (
-        lines.where((ending == _TERMINATED) | ((ending == _RELEASED) & (text != "")))
-        .withColumn("content", content)
+    steps = changes.unionByName(saved, allowMissingColumns=True)
+    if block_of is None:
+        steps = steps.withColumns({"opens_block": F.lit(0), "block": F.lit(0)})
+    else:
+        # The append at a boundary closes one block, and a copy of it opens the next.
+        own = F.when(F.col("cursor").isNull(), change_id - 1).otherwise(change_id)
+        blocks = F.array(block_of(["file_key", own]), block_of(["file_key", change_id]))
+        steps = steps.select("*", F.posexplode(F.array_distinct(blocks)).alias("opens_block", "block"))
+    ordered = (
+        steps.repartition("file_key", "block")
+        .sortWithinPartitions("file_key", "block", F.col("cursor").isNull(), change_id)
         .select(
-            "file_key",
-            F.col("first_name").alias("file_name"),
-            F.col("file_epoch").cast("int"),
-            "byte_offset",
-            "change_id",
-            F.length("content").cast("bigint").alias("n_bytes"),
-            (ending == _RELEASED).alias("stale"),
-            *raw_bytes.decoded_line(F.col("content")),
+            *("file_key", "block", "cursor", "opens_block", "change_id"),
+            F.unix_micros("changed_at"),
+            *("change_kind", "file_name", "payload"),
         )
     )
-
-
-def new_positions(pieces: DataFrame) -> DataFrame:
-    """Where each file stands after these pieces, in ``POSITION_SCHEMA``."""
-    taken = ~F.col("refused")
-    ends_line = taken & (F.col("ending") == _TERMINATED)
-    size_after = F.when(F.col("truncates"), 0).otherwise(F.col("byte_offset") + F.length("text"))
-    n_mentions = F.col("opens_file").cast("int") + F.col("renames").cast("int")
-    names = F.coalesce("name_history", F.array_repeat("file_name", n_mentions))
-
-    def last(value: Column | str, among: Column | None = None) -> Column:
-        candidate = _in_order(value)
-        return F.max(candidate if among is None else F.when(among, candidate))["value"]
-
-    def total(name: str, amount: Column) -> Column:
-        return F.zeroifnull(F.sum(F.coalesce(name, amount.cast("bigint")))).alias(name)
-
-    facts = pieces.groupBy("file_key").agg(
-        F.max("change_id").alias("change_id"),
-        last("changed_at").alias("changed_at"),
-        last("idle").alias("idle"),
-        F.flatten(_ordered_list(names, among=n_mentions > 0)).alias("name_history"),
-        F.bool_or("deleted").alias("deleted"),
-        F.sum(F.when(taken, F.col("n_epochs"))).cast("int").alias("file_epoch"),
-        last(size_after, among=taken).alias("size_bytes"),
-        last("ends_with_cr", among=F.col("ends_with_cr").isNotNull()).alias("after_cr"),
-        F.min("stop_change_id").alias("stop_change_id"),
-        total("n_lines", ends_line),
-        total("n_after_rename", ends_line & (F.col("renames_before") > 0)),
-        total("bytes_refused", F.when(~taken, F.col("n_bytes"))),
-    )
-    rests = (
-        _seam_lines(pieces)
-        .where(F.col("ending").isNull() & (F.col("text") != ""))
-        .select("file_key", raw_bytes.to_bytes("text").alias("rest"))
-    )
-    return facts.join(rests, "file_key", "left")
-
-
-def stopped_files(pieces: DataFrame) -> DataFrame:
-    """The files that a forbidden truncation stopped within these pieces."""
-    text = F.format_string("The file shrank from %d bytes in change %d", "byte_offset", "change_id")
-    return pieces.where(F.col("refused") & F.col("stopped_by").isNull()).select(
-        "file_key", F.col("first_name").alias("file_name"), text.alias("error_text")
-    )
+    rows = map_rows(ordered, partial(_read_blocks, rules=rules), _READING)
+    return Reading(rows, block_of is not None, rules.drop_byte_order_mark)
 
 
 def idle_notices(positions: DataFrame) -> DataFrame:
     """An IDLE change for each of these files that has an unterminated line."""
-    return positions.where(F.col("rest").isNotNull()).select(
+    return positions.where(F.length("rest") > 0).select(
         "change_id",
         "file_key",
-        "changed_at",
+        F.timestamp_micros("changed_at_us").alias("changed_at"),
         F.lit(IDLE).alias("change_kind"),
-        F.element_at("name_history", -1).alias("file_name"),
+        F.col("first_name").alias("file_name"),
         F.lit(None).cast("binary").alias("payload"),
     )
 
 
-def _new_pieces(changes: DataFrame) -> DataFrame:
-    kind, text = F.col("change_kind"), F.col("text")
-    appended = F.coalesce(F.when(kind == APPEND, raw_bytes.to_byte_text("payload")), F.lit(""))
-    texts = F.array_prepend(raw_bytes.split_after_terminators(appended), "")
-
-    def stands_for(change_kind: str) -> Column:
-        return (F.col("piece_no") == _CHANGE) & (kind == change_kind)
-
-    return changes.select("*", F.posexplode(texts).alias("piece_no", "text")).select(
-        *("file_key", "change_id", "piece_no", "changed_at", "file_name", "text"),
-        F.length(text).alias("n_bytes"),
-        F.when(stands_for(TRUNCATE) | (text != ""), text.endswith("\r")).alias("ends_with_cr"),
-        stands_for(TRUNCATE).alias("truncates"),
-        stands_for(TRUNCATE).cast("int").alias("n_epochs"),
-        stands_for(RENAME).alias("renames"),
-        stands_for(DELETE).alias("deleted"),
-        stands_for(IDLE).alias("idle"),
-    )
-
-
-def _saved_pieces(positions: DataFrame) -> DataFrame:
-    """A piece that holds a file's unterminated line and weighs as much as its whole past."""
-    return positions.select(
-        *("file_key", "change_id", "changed_at", "name_history", "deleted", "stop_change_id"),
-        *("n_lines", "n_after_rename", "bytes_refused"),
-        F.lit(_SAVED).alias("piece_no"),
-        F.col("name_history")[0].alias("file_name"),
-        F.coalesce(raw_bytes.to_byte_text("rest"), F.lit("")).alias("text"),
-        F.col("size_bytes").alias("n_bytes"),
-        F.col("after_cr").alias("ends_with_cr"),
-        F.lit(False).alias("truncates"),
-        F.col("file_epoch").alias("n_epochs"),
-        (F.size("name_history") > 1).alias("renames"),
-    )
-
-
-def _ending(rules: LineRules, held_open: Sequence[str]) -> Column:
-    text, quiet = F.col("text"), F.col("idle")
-    if rules.max_pause is not None:
-        pause = times.micros_between("previous.changed_at", "changed_at")
-        quiet = quiet | (pause > times.micros(rules.max_pause))
-    completes_crlf = (text == "\n") & F.col("last_bytes.value")
-    return (
-        F.when(quiet & ~F.col("first_name").isin(list(held_open)), _RELEASED)
-        .when(F.col("truncates") | completes_crlf, _DISCARDED)
-        .when(text.endswith("\n") | text.endswith("\r"), _TERMINATED)
-    )
-
-
-def _is_whole_line() -> Column:
-    """A piece between two terminators of one append needs no other piece, and so no shuffle."""
-    return (F.col("piece_no") > _CHANGE + 1) & F.col("ending").isNotNull()
-
-
-def _seam_lines(pieces: DataFrame) -> DataFrame:
-    """The lines that touch the edge of an append, put together from their pieces."""
-    return (
-        pieces.where(~_is_whole_line() & ~F.col("refused"))
-        .groupBy("file_key", "first_name", "file_epoch", "line_no")
-        .agg(
-            F.min("byte_offset").alias("byte_offset"),
-            F.max("change_id").alias("change_id"),
-            F.max("ending").alias("ending"),
-            F.array_join(_ordered_list("text", among=F.col("text") != ""), "").alias("text"),
-        )
-        .drop("line_no")
-    )
-
-
-def _in_order(value: Column | str) -> Column:
-    column = F.col(value) if isinstance(value, str) else value
-    return F.struct(*_PIECE_ORDER, column.alias("value"))
-
-
-def _ordered_list(value: Column | str, among: Column) -> Column:
-    return F.sort_array(F.collect_list(F.when(among, _in_order(value))))["value"]
+def _read_blocks(steps: Iterable[tuple], rules: LineRules) -> Iterator[tuple]:
+    for block_key, block in groupby(steps, itemgetter(0, 1)):
+        first = file_key, _, saved, opens_block, _, changed_at_us, _, _, payload = next(block)
+        if saved:
+            cursor = Cursor(**saved)
+        elif opens_block:
+            cursor = Cursor.after_terminator(changed_at_us, payload)
+        else:
+            cursor, block = Cursor(), chain([first], block)
+        for finding in cursor.read(file_key, (step[4:] for step in block), rules):
+            yield *block_key, None, *finding
+        yield *block_key, vars(cursor), *[None] * len(Finding._fields)
+
+
+def _chain_blocks(ends: Iterable[tuple]) -> Iterator[tuple]:
+    for file_key, blocks in groupby(ends, itemgetter(0)):
+        cursor = Cursor(**next(blocks)[2])
+        for _, block, end in blocks:
+            yield file_key, block, vars(cursor)
+            cursor = cursor.followed_by(Cursor(**end))
+        yield file_key, None, vars(cursor)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.config.aliases import Specs
-from logsluice.functions import regex
-from logsluice.operators.routing import LINE_KEY, per_alias, routed_lines
+from logsluice.operators.parsing import with_timestamp_text
+from logsluice.operators.routing import LINE_KEY, routed_lines
 from logsluice.operators.running import Ordering, max_of, min_of
 
 
@@ -48,11 +48,8 @@ def multiline_records(lines: DataFrame, specs: Specs) -> DataFrame:
     This keeps stack traces with their entry. A file's first line starts a record in any case.
     """
     dated = tuple(spec for spec in specs if spec.timestamp_regexp is not None)
-    raw_ts = per_alias(
-        dated, lambda spec: spec.timestamp_regexp, lambda p: regex.first_match(F.col("line"), p)
-    )
     routed = routed_lines(lines.where(F.col("line").isNotNull()), dated, "line")
-    marked = routed.withColumn("raw_ts", raw_ts)
+    marked = with_timestamp_text(routed, dated)
     file, position = ["session_alias", "file_name"], F.col("line_pos")
     own_start = F.when(F.col("raw_ts").isNotNull(), position)
     placed = Ordering.by_position(marked, file, "line_pos").with_preceding(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from logsluice.config.aliases import AliasSpec, Specs
 from logsluice.functions import regex, times
 from logsluice.functions.csv_bodies import csv_bodies
-from logsluice.functions.time_formats import TimeFormat, zone_id
-from logsluice.operators.routing import LINE_KEY, per_alias, routed_lines
+from logsluice.functions.time_formats import TimeFormat, extra_nanos
+from logsluice.operators.routing import LINE_KEY, alias_value, per_alias, routed_lines
 
 FIRST, SECOND = "FIRST", "SECOND"
 
@@ -87,6 +87,13 @@ def errors_of(
     )
 
 
+def publishable(parsed: DataFrame) -> DataFrame:
+    """Only what ``messages_of`` and ``errors_of`` need, for jobs that cache it between the two."""
+    failed = F.col("outcome").isin(*ERRORS)
+    kept = parsed.where(failed | (F.col("outcome") == EMITTED))
+    return kept.withColumn("line", F.when(failed, F.col("line")))
+
+
 def message_count() -> Column:
     """How many messages a parsed line gives."""
     return F.when(F.col("outcome") == EMITTED, F.size("bodies")).otherwise(0)
@@ -110,13 +117,39 @@ def direction(specs: Specs) -> Column:
     return per_alias(specs, lambda spec: (spec.first_regexp, spec.second_regexp), classify)
 
 
-def with_timestamps(lines: DataFrame, specs: Specs, wanted: Column) -> DataFrame:
-    """Add ``raw_ts``, ``ts`` and ``ts_nanos``; they are null, null and 0 unless ``wanted``."""
-    text, instant, nanos = _timestamp_columns(specs)
+def with_timestamp_text(lines: DataFrame, specs: Specs, wanted: Column | None = None) -> DataFrame:
+    """Add ``raw_ts``, the first match of the alias's timestamp pattern in the ``wanted`` lines."""
+    line, pattern = F.col("line"), alias_value(specs, lambda spec: spec.timestamp_regexp)
+    searched = line if wanted is None else F.when(wanted, line)
+    # The search stops at the first match, but gives empty text both for none and for an empty one.
+    found = F.call_function("regexp_extract", searched, pattern, F.lit(0))
+    is_match = (F.col("raw_ts") != "") | (F.regexp_instr(searched, pattern) > 0)
+    return lines.withColumn("raw_ts", found).withColumn("raw_ts", F.when(is_match, F.col("raw_ts")))
+
+
+def with_timestamps(lines: DataFrame, specs: Specs, wanted: Column | None = None) -> DataFrame:
+    """Add ``raw_ts``, ``ts`` and ``ts_nanos``; they are null, null and 0 unless ``wanted``.
+
+    Patterns are looked up per row instead of getting a branch each. That keeps the generated code
+    small enough for the JVM to compile, and Spark recompiles a pattern only when it changes.
+    """
+    formats = {spec: TimeFormat.of(spec.timestamp_format) for spec in specs if spec.timestamp_format}
+    timed, standard = tuple(formats), F.col("standard_ts")
+    rewritten = F.regexp_replace(
+        "raw_ts",
+        alias_value(timed, lambda spec: formats[spec].pattern),
+        alias_value(timed, lambda spec: formats[spec].replacement_in(spec.timestamp_zone)),
+    )
+    layout = alias_value(timed, lambda spec: formats[spec].layout)
+    instant = F.when(F.lit(False), F.lit(None).cast("timestamp"))
+    for known in sorted({time_format.layout for time_format in formats.values()} - {None}):
+        instant = instant.when(layout == known, F.try_to_timestamp(standard, F.lit(known)))
     return (
-        lines.withColumn("raw_ts", F.when(wanted, text))
+        with_timestamp_text(lines, specs, wanted)
+        .withColumn("standard_ts", rewritten)
         .withColumn("ts", instant)
-        .withColumn("ts_nanos", F.when(F.col("ts").isNotNull(), nanos).otherwise(0))
+        .withColumn("ts_nanos", F.when(F.col("ts").isNotNull(), extra_nanos(standard)).otherwise(0))
+        .drop("standard_ts")
     )
 
 
@@ -140,30 +173,15 @@ def _bodies(specs: Specs) -> Column:
     return F.when(F.col("direction").isNotNull(), found).otherwise(F.array())
 
 
-@lru_cache(maxsize=32)
-def _timestamp_columns(specs: Specs) -> tuple[Column, Column, Column]:
-    line, raw_ts = F.col("line"), F.col("raw_ts")
-    zone = per_alias(specs, lambda spec: zone_id(spec.timestamp_zone))
-
-    def time_format(spec: AliasSpec) -> TimeFormat | None:
-        return spec.timestamp_format and TimeFormat.of(spec.timestamp_format)
-
-    return (
-        per_alias(specs, lambda spec: spec.timestamp_regexp, lambda p: regex.first_match(line, p)),
-        per_alias(specs, time_format, lambda fmt: fmt.instant(raw_ts, zone), "timestamp"),
-        per_alias(specs, time_format, lambda fmt: fmt.nanos(raw_ts), "int"),
-    )
-
-
 @lru_cache(maxsize=32)
 def _outcome(specs: Specs, may_be_undecodable: bool) -> Column:
-    def earlier_than(bound: tuple) -> Column:
-        moment, nanos = times.instant(bound[0]), bound[1]
-        return (F.col("ts") < moment) | ((F.col("ts") == moment) & (F.col("ts_nanos") < nanos))
-
-    def lower_bound(spec: AliasSpec) -> tuple | None:
-        return spec.skip_before and (spec.skip_before, spec.skip_before_nanos)
+    def lower_bound(spec: AliasSpec) -> list[int] | None:
+        if spec.skip_before is None:
+            return None
+        return [times.micros(spec.skip_before - times.EPOCH), spec.skip_before_nanos]
 
+    bound = alias_value(specs, lower_bound, "array<bigint>")
+    too_early = bound > F.array(F.unix_micros("ts"), "ts_nanos")
     outcome = F.when(F.col("session_alias").isNull() | ~alias_sets(specs, "name"), UNKNOWN_ALIAS)
     if may_be_undecodable:
         outcome = outcome.when(F.col("bad_bytes").isNotNull(), INVALID_UTF8)
@@ -172,7 +190,7 @@ def _outcome(specs: Specs, may_be_undecodable: bool) -> Column:
         .when(F.size("bodies") == 0, NO_MATCH)
         .when(F.col("raw_ts").isNull() & alias_sets(specs, "timestamp_regexp"), NO_TIMESTAMP)
         .when(F.col("ts").isNull() & alias_sets(specs, "timestamp_format"), BAD_TIMESTAMP)
-        .when(per_alias(specs, lower_bound, earlier_than, "boolean"), SKIPPED_BEFORE)
+        .when(too_early, SKIPPED_BEFORE)
         .otherwise(EMITTED)
     )
 
@@ -182,13 +200,13 @@ def _error_text(specs: Specs) -> Column:
     outcome = F.col("outcome")
     missing = F.format_string(
         "The pattern '%s' cannot extract the timestamp from the string: %s",
-        per_alias(specs, lambda spec: spec.timestamp_regexp),
+        alias_value(specs, lambda spec: spec.timestamp_regexp),
         "line",
     )
     unfit = F.format_string(
         "The timestamp '%s' cannot be parsed using the '%s' format",
         "raw_ts",
-        per_alias(specs, lambda spec: spec.timestamp_format),
+        alias_value(specs, lambda spec: spec.timestamp_format),
     )
     return (
         F.when(outcome == NO_TIMESTAMP, missing)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logsluice.config.aliases import Specs
 from logsluice.operators.files import reading_order
 from logsluice.operators.parsing import FIRST, alias_sets
-from logsluice.operators.running import Ordering, row_count, sum_of
+from logsluice.operators.running import Key, Ordering, max_of, row_count, sum_of
 from logsluice.operators.store import last_messages
 
 # The message property that carries the timestamp as the log spelt it.
@@ -20,17 +20,24 @@ RESTART_POINT_SCHEMA = """
     session_alias string, last_seq_no bigint, resume_after struct<ts: timestamp, ts_nanos: int>"""
 
 
-def number_messages(messages: DataFrame, order: Sequence[str | Column] | None = None) -> DataFrame:
+def number_messages(
+    messages: DataFrame, order: Key | None = None, fix_timestamps: bool = False
+) -> DataFrame:
     """Add ``seq_no`` per alias and ``direction_seq_no`` per alias and direction, both from 1.
 
-    The default order is that of reading: file, line, item. ``messages`` is read several times,
-    so it should be cached or stored.
+    The default order is that of reading: file, line, item. With ``fix_timestamps``, no message
+    stays dated before an earlier one. ``messages`` is read several times, so cache or store it.
     """
     order = order or [*reading_order(), "line_pos", "item_no"]
     is_first = F.col("direction") == FIRST
     counted = Ordering.sampled(messages, ["session_alias"], order).with_preceding(
-        messages, n_before=row_count(), n_first_before=sum_of(is_first)
+        messages,
+        n_before=row_count(),
+        n_first_before=sum_of(is_first),
+        latest_before=max_of(message_time()),
     )
+    if fix_timestamps:
+        counted = dated_not_before(counted, F.col("latest_before"))
     n_before, n_first_before = F.col("n_before"), F.col("n_first_before")
     n_alike_before = F.when(is_first, n_first_before).otherwise(n_before - n_first_before)
     return counted.select(
@@ -40,6 +47,12 @@ def number_messages(messages: DataFrame, order: Sequence[str | Column] | None =
     )
 
 
+def dated_not_before(messages: DataFrame, bound: Column) -> DataFrame:
+    """Move each message's time forward to ``bound``; messages without a time stay without."""
+    fixed = F.greatest(message_time(), F.when(F.col("ts").isNotNull(), bound))
+    return messages.withColumns({"ts": fixed["ts"], "ts_nanos": fixed["ts_nanos"]})
+
+
 def restart_points(stored: DataFrame, specs: Specs, book: str, now: datetime) -> DataFrame:
     """Where each alias left off in the store, in ``RESTART_POINT_SCHEMA``."""
     own = stored.where((F.col("book") == book) & alias_sets(specs, "name"))

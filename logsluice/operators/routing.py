@@ -4,6 +4,7 @@ Specs are compiled into the plan as literals. Routing therefore needs no join, a
 is compiled once per task.
 """
 
+import json
 from collections.abc import Callable, Hashable
 from functools import lru_cache
 from typing import Any
@@ -18,10 +19,19 @@ LINE_KEY = ("file_name", "line_pos")
 LINES_PER_RUN = 128
 
 
+def alias_value(
+    specs: Specs, setting: Callable[[AliasSpec], Any], data_type: str = "string"
+) -> Column:
+    """``setting(spec)`` for the spec that ``session_alias`` names; null for an unknown alias."""
+    values = {spec.name: value for spec in specs if (value := setting(spec)) is not None}
+    lookup = F.from_json(F.lit(json.dumps(values)), f"map<string, {data_type}>")
+    return lookup[F.col("session_alias")]
+
+
 def per_alias(
     specs: Specs,
     setting: Callable[[AliasSpec], Hashable],
-    build: Callable[[Any], Column] = F.lit,
+    build: Callable[[Any], Column],
     data_type: str = "string",
 ) -> Column:
     """Evaluate ``build(setting(spec))`` for the spec that ``session_alias`` names.
@@ -39,18 +49,18 @@ def per_alias(
 @lru_cache(maxsize=32)
 def aliases_of_file(specs: Specs) -> Column:
     """The names of the aliases whose path filter matches the whole of ``file_name``."""
-    nothing = F.array().cast("array<string>")
-    found = [F.when(fits, F.lit(names)).otherwise(nothing) for fits, names in _filters(specs)]
+    name, nothing = F.col("file_name"), F.array().cast("array<string>")
+    found = [
+        F.when(regex.matches_whole(name, path_filter), F.lit(names)).otherwise(nothing)
+        for path_filter, names in _names_by(specs, lambda spec: spec.path_filter).items()
+    ]
     return F.flatten(F.array(nothing, *found))
 
 
 @lru_cache(maxsize=32)
 def is_routed(specs: Specs) -> Column:
     """Whether ``file_name`` feeds any alias."""
-    routed = F.when(F.lit(False), True)
-    for fits, _ in _filters(specs):
-        routed = routed.when(fits, True)
-    return routed.otherwise(False)
+    return regex.matches_any_whole(F.col("file_name"), [spec.path_filter for spec in specs])
 
 
 def route(rows: DataFrame, specs: Specs) -> DataFrame:
@@ -114,14 +124,6 @@ def line_runs(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.groupBy("file_name", run_no).agg(run)
 
 
-@lru_cache(maxsize=32)
-def _filters(specs: Specs) -> list[tuple[Column, list[str]]]:
-    return [
-        (regex.matches_whole(F.col("file_name"), path_filter), names)
-        for path_filter, names in _names_by(specs, lambda spec: spec.path_filter).items()
-    ]
-
-
 def _names_by(specs: Specs, setting: Callable[[AliasSpec], Hashable]) -> dict[Any, list[str]]:
     names: dict[Any, list[str]] = {}
     for spec in specs:

@@ -22,6 +22,8 @@ DEFAULT_ROWS_PER_BLOCK = 50_000
 MAX_SAMPLED_BLOCKS = 32_768
 SAMPLED_ROWS_PER_BLOCK = 16
 
+Key = Sequence[str | Column]
+
 
 @dataclass(frozen=True)
 class Total:
@@ -65,7 +67,7 @@ class Ordering:
     """
 
     by: Sequence[str]
-    order: Sequence[str | Column]
+    order: Key
     block: Column | None
 
     @classmethod
@@ -74,22 +76,10 @@ class Ordering:
         return cls(by, [position], F.floor(F.col(position) / rows_per_block(rows.sparkSession)))
 
     @classmethod
-    def sampled(
-        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]
-    ) -> "Ordering":
-        """Order by any columns; blocks of even size are found by counting and sampling ``rows``.
-
-        The sample only places the boundaries. Results do not depend on it.
-        """
-        n_rows = rows.count()
-        n_blocks = min(math.ceil(n_rows / rows_per_block(rows.sparkSession)), MAX_SAMPLED_BLOCKS)
-        if n_blocks <= 1:
-            return cls(by, order, None)
-        parts = [F.col(part) if isinstance(part, str) else part for part in (*by, *order)]
-        key = F.struct(*[part.alias(f"k{at}") for at, part in enumerate(parts)])
-        share = min(1.0, n_blocks * SAMPLED_ROWS_PER_BLOCK / n_rows)
-        boundaries = _quantiles(rows.select(key.alias("key")).sample(share, seed=0), n_blocks)
-        return cls(by, order, _count_up_to(boundaries, n_blocks, key))
+    def sampled(cls, rows: DataFrame, by: Sequence[str], order: Key) -> "Ordering":
+        """Order by any columns; blocks of even size are found by counting and sampling ``rows``."""
+        block_of = sample_blocks(rows, [*by, *order])
+        return cls(by, order, block_of and block_of([*by, *order]))
 
     def with_preceding(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add each total over the rows that come strictly earlier in a row's group."""
@@ -125,7 +115,30 @@ class Ordering:
         )
 
 
-def _earlier_rows(by: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+def sample_blocks(
+    rows: DataFrame, key: Key, weight: Column | None = None
+) -> Callable[[Key], Column] | None:
+    """Choose keys of ``rows`` that cut them into blocks of about equal total ``weight``.
+
+    Returns the function that counts the boundaries at or below a key, or None if one block is
+    enough. The sample only places the boundaries; no result depends on it.
+    """
+    weight = F.lit(1) if weight is None else weight
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    n_blocks = min(math.ceil(total / rows_per_block(rows.sparkSession)), MAX_SAMPLED_BLOCKS)
+    if n_blocks <= 1:
+        return None
+    drawn = rows.where(F.rand(0) < weight * (n_blocks * SAMPLED_ROWS_PER_BLOCK / total))
+    boundaries = _quantiles(drawn.select(_as_struct(key).alias("key")), n_blocks)
+    return lambda sought: _count_up_to(boundaries, n_blocks, _as_struct(sought))
+
+
+def _as_struct(key: Key) -> Column:
+    parts = [F.col(part) if isinstance(part, str) else part for part in key]
+    return F.struct(*[part.alias(f"k{at}") for at, part in enumerate(parts)])
+
+
+def _earlier_rows(by: Sequence[str], order: Key) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -81,7 +81,7 @@ def _votes(lines: DataFrame) -> DataFrame:
         return F.coalesce(*[F.when(line.rlike(p), option) for option, p in enumerate(patterns)])
 
     def as_utc(pattern: str, time_format: str) -> Column:
-        return TimeFormat.of(time_format).instant(regex.first_match(line, pattern), F.lit("UTC"))
+        return TimeFormat.of(time_format).instant(regex.first_match(line, pattern))
 
     logged = F.coalesce(
         *[F.when(F.col("layout") == at, as_utc(*known)) for at, known in enumerate(TIMESTAMP_LAYOUTS)]

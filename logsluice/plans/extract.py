@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from logsluice.config.aliases import Specs, checked_specs
-from logsluice.operators.parsing import errors_of, messages_of, parse_lines
+from logsluice.operators.parsing import errors_of, messages_of, parse_lines, publishable
 from logsluice.sinks.tables import BY_ALIAS, write_table
 from logsluice.storage import cached
 
@@ -18,7 +18,7 @@ class Extraction(NamedTuple):
 def extract_to_tables(lines: DataFrame, specs: Specs, output: str) -> Extraction:
     """Parse delivered lines once, and write ``messages`` and ``errors`` below ``output``."""
     specs = checked_specs(specs)
-    with cached(parse_lines(lines, specs)) as parsed:
+    with cached(publishable(parse_lines(lines, specs))) as parsed:
         return Extraction(
             write_table(messages_of(parsed), f"{output}/messages", BY_ALIAS),
             write_table(errors_of(parsed, specs), f"{output}/errors"),

@@ -47,7 +47,7 @@ def ingest_folder(spark: SparkSession, config: ReaderConfig, log_dir: str, outpu
     with events.reporting_failure(), folder_lines(spark, log_dir, is_routed(specs), parse) as parsed:
         errors.add(run_no, parsing.errors_of(parsed, specs, LINE_KEY, "bad_bytes"))
         events.report(fault_events(parsed, specs))
-        numbered = number_messages(parsing.messages_of(parsed))
+        numbered = number_messages(parsing.messages_of(parsed), None, config.fix_timestamps)
         messages.add(run_no, numbered.drop("direction_seq_no"))
     return read_ingested(spark, output)
 

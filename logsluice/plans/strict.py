@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.config.aliases import Specs, checked_specs
+from logsluice.operators import parsing
 from logsluice.operators.files import reading_order
-from logsluice.operators.parsing import errors_of, message_count, messages_of, parse_lines
+from logsluice.operators.parsing import errors_of, message_count, messages_of
 from logsluice.operators.routing import LINE_KEY, alias_table
 from logsluice.sinks.events import FAILED, PASSED, RunEvents, error_events
 from logsluice.sinks.tables import BY_ALIAS, write_table
@@ -28,7 +29,7 @@ def ingest_strictly(
     names = [spec.name for spec in specs]
     events = RunEvents(spark, f"{output}/events", names)
     place = F.struct(*reading_order(), "line_pos")
-    with cached(parse_lines(lines, specs)) as parsed:
+    with cached(parsing.publishable(parsing.parse_lines(lines, specs))) as parsed:
         first_error = F.min_by(F.struct(*LINE_KEY, "error_type", "error_text"), place)
         stops = errors_of(parsed, specs).groupBy("session_alias").agg(first_error.alias("stop"))
         stops = write_table(stops.select("session_alias", "stop.*"), f"{output}/stops")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsluice.operators import saved_configs
 from logsluice.operators.edits import edit_impact
-from logsluice.queries.inputs import lines_and_specs
+from logsluice.queries._inputs import lines_and_specs
 from logsluice.sinks.tables import write_table
 from logsluice.sources.tables import read_edits, read_table
 from logsluice.storage import work_folder

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logsluice.operators import extraction, fix, neighbours, parsing
 from logsluice.operators.routing import distinct_lines
 from logsluice.plans.extract import extract_to_tables
-from logsluice.queries.inputs import lines_and_specs
+from logsluice.queries._inputs import lines_and_specs
 from logsluice.sinks.tables import BY_ALIAS, write_table
 from logsluice.sources.tables import read_table
 from logsluice.storage import work_folder

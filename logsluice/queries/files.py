@@ -9,7 +9,7 @@ from logsluice.config.reader import ReaderConfig
 from logsluice.operators import files
 from logsluice.operators.copies import covered_files
 from logsluice.plans.ingest import quarantine_corrupted
-from logsluice.queries.inputs import files_and_specs
+from logsluice.queries._inputs import files_and_specs
 from logsluice.sources.tables import read_table
 from logsluice.storage import work_folder
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.operators.spec_inference import propose_specs
 from logsluice.plans import learning
-from logsluice.queries.inputs import lines_and_specs, stored_messages
+from logsluice.queries._inputs import lines_and_specs, stored_messages
 from logsluice.sources.tables import read_table
 from logsluice.storage import work_folder
 

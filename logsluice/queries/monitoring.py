@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsluice.operators import monitoring, neighbours
 from logsluice.operators.routing import routing_report
-from logsluice.queries.inputs import lines_and_specs
+from logsluice.queries._inputs import lines_and_specs
 from logsluice.sources.tables import read_table
 
 

@@ -16,7 +16,7 @@ from logsluice.plans.ingest import fault_events
 from logsluice.plans.reprocess import RevisedMessages
 from logsluice.plans.restart import merge_reread, resume_from_store
 from logsluice.plans.strict import ingest_strictly
-from logsluice.queries.inputs import files_and_specs, lines_and_specs, stored_messages
+from logsluice.queries._inputs import files_and_specs, lines_and_specs, stored_messages
 from logsluice.queries.store import AS_OF
 from logsluice.sinks.events import RunEvents, read_events
 from logsluice.sinks.tables import BY_ALIAS, write_table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.operators import run_history
-from logsluice.queries.inputs import stored_messages
+from logsluice.queries._inputs import stored_messages
 from logsluice.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logsluice.config.reader import ReaderConfig
 from logsluice.operators import batching, store, traffic
 from logsluice.plans.compact import compact_store, manifest_of
-from logsluice.queries.inputs import stored_messages
+from logsluice.queries._inputs import stored_messages
 from logsluice.sinks.records import read_records, write_records
 from logsluice.sinks.tables import write_table
 from logsluice.sources.tables import read_specs

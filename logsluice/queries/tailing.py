@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.config.reader import ReaderConfig
-from logsluice.operators.line_assembly import APPEND, LineRules
+from logsluice.operators.line_cursor import APPEND, LineRules
 from logsluice.operators.store import body_bytes
 from logsluice.sources.tables import read_specs, read_table
 from logsluice.storage import work_folder
@@ -85,10 +85,7 @@ def tail_reject_truncated_files(spark: SparkSession, data_dir: str) -> DataFrame
     return tailer.positions.read().select(
         "file_key",
         F.when(F.col("stop_change_id").isNull(), "OK").otherwise("STOPPED").alias("file_status"),
-        "stop_change_id",
-        F.col("size_bytes").alias("bytes_read"),
-        "n_lines",
-        "bytes_refused",
+        *("stop_change_id", "bytes_read", "n_lines", "bytes_refused"),
     )
 
 
@@ -96,7 +93,9 @@ def tail_follow_renamed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's names, lines and size, from the state table that follows it through rotation."""
     tailer, _ = _tail_lines(_journal(spark, data_dir))
     return tailer.positions.read().select(
-        "file_key", "name_history", "deleted", "n_lines", "n_after_rename", "size_bytes"
+        "file_key",
+        F.array_prepend("later_names", F.col("first_name")).alias("name_history"),
+        *("deleted", "n_lines", "n_after_rename", "size_bytes"),
     )
 
 

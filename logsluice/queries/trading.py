@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logsluice.operators import fix, orders
-from logsluice.queries.inputs import stored_messages
+from logsluice.queries._inputs import stored_messages
 
 
 def extract_fix_fields(spark: SparkSession, data_dir: str) -> DataFrame:

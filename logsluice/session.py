@@ -18,3 +18,9 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     """Create or reuse a session; ``settings`` take precedence over the defaults."""
     conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many ways the session is set up to divide a large table."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from logsluice import storage
 from logsluice.functions.raw_bytes import decoded_line
-from logsluice.operators import line_assembly
+from logsluice.operators.line_assembly import POSITION_SCHEMA, read_changes
+from logsluice.operators.line_cursor import LineRules
 from logsluice.operators.running import Ordering
+from logsluice.session import parallelism
 from logsluice.sources.folder_changes import Folder, folder_contents
+from logsluice.sources.tables import literal_table
 
 # Spark's text source hides, cannot open or tries to decompress files with names like these.
 SPECIAL_NAMES = r"^[._]|:|(?i:\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd))$"
 
 MAX_BROADCAST_SPLITS = 1_000_000
+TASKS_PER_PARTITION = 2
 
 
 @contextmanager
@@ -56,6 +60,8 @@ def _scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
             *decoded_line(F.col("value").cast("binary")),
         )
+        # Spark reckons megabytes for every file, which makes far too many tasks of small logs.
+        .coalesce(TASKS_PER_PARTITION * parallelism(spark))
     )
 
 
@@ -68,11 +74,10 @@ def _has_special_names(spark: SparkSession, folder: str) -> bool:
 
 def _scan_bytes(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     """Read the files with special names the way growing files are read."""
-    rules = line_assembly.LineRules(drop_byte_order_mark=True)
     changes = folder_contents(spark, folder, SPECIAL_NAMES).where(wanted)
-    unread = spark.createDataFrame([], line_assembly.POSITION_SCHEMA)
-    pieces = line_assembly.place_pieces(storage.materialize(changes, "file-bytes"), unread, rules)
-    lines = line_assembly.finished_lines(storage.materialize(pieces, "file-pieces"), rules)
+    unread = literal_table(spark, [], POSITION_SCHEMA)
+    reading = read_changes(changes, unread, LineRules(drop_byte_order_mark=True))
+    lines = storage.materialize(reading.lines(), "special-lines")
     ranked = Ordering.by_position(lines, ["file_name"], "byte_offset").with_rank(lines, "row_id")
     return ranked.select("file_name", F.lit(0).alias("split"), "row_id", "line", "bad_bytes")
 

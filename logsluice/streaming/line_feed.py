@@ -20,10 +20,10 @@ from logsluice.streaming.control import DEFAULT_POLL_INTERVAL, start_polling
 _LINE = "session_alias string, file_name string, line_pos bigint"
 
 
-def parse_feed(lines: DataFrame, specs: Specs) -> DataFrame:
-    """The stream of each routed line's first delivery, parsed."""
+def first_deliveries(lines: DataFrame, specs: Specs) -> DataFrame:
+    """The stream of the lines that some alias reads, each once."""
     routed = lines.where(is_routed(specs)).select(*LINE_KEY, "line", "read_at")
-    return parsing.parse(route(routed.dropDuplicates(list(LINE_KEY)), specs), specs)
+    return routed.dropDuplicates(list(LINE_KEY))
 
 
 class FeedExtractor:
@@ -38,10 +38,12 @@ class FeedExtractor:
     def start(
         self, lines: DataFrame, interval: timedelta | None = DEFAULT_POLL_INTERVAL
     ) -> StreamingQuery:
-        return start_polling(parse_feed(lines, self._specs), self._store, self._checkpoint, interval)
+        fresh = first_deliveries(lines, self._specs)
+        return start_polling(fresh, self._store, self._checkpoint, interval)
 
     def _store(self, batch: DataFrame, poll_no: int) -> None:
-        with cached(batch) as parsed:
+        routed = route(batch, self._specs).sortWithinPartitions("session_alias")
+        with cached(parsing.publishable(parsing.parse(routed, self._specs))) as parsed:
             self.messages.add(poll_no, parsing.messages_of(parsed, LINE_KEY, "read_at"))
             self.errors.add(poll_no, parsing.errors_of(parsed, self._specs))
 
@@ -61,7 +63,7 @@ class OutcomeMonitor:
         self, lines: DataFrame, interval: timedelta | None = DEFAULT_POLL_INTERVAL
     ) -> StreamingQuery:
         counts = (
-            parse_feed(lines, self._specs)
+            parsing.parse(route(first_deliveries(lines, self._specs), self._specs), self._specs)
             .withColumn("hour_start", utc_hour("read_at"))
             .groupBy(*self.counts.key)
             .agg(F.count("*").alias("n_lines"), F.sum(parsing.message_count()).alias("n_messages"))

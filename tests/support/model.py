@@ -182,7 +182,10 @@ def file_lines(files):
 
 
 def tail(changes, max_pause=None, allow_truncate=True):
-    """The lines of a journal, and a summary of each file."""
+    """The lines of a journal, and a summary of each file.
+
+    A line that only the end of the journal releases has no change_id.
+    """
     lines, files = [], []
     for history in grouped(sorted(changes, key=lambda c: c["change_id"]), "file_key").values():
         file = _TailedFile(history[0], allow_truncate)
@@ -190,7 +193,7 @@ def tail(changes, max_pause=None, allow_truncate=True):
             file.take(change)
             pause = following and following["changed_at"] - change["changed_at"]
             if max_pause is not None and file.rest and (following is None or pause > max_pause):
-                file.end_line(change, stale=True)
+                file.end_line(following, stale=True)
         lines += file.lines
         files.append(vars(file) | {"n_lines": len(file.lines)})
     return lines, files
@@ -232,7 +235,7 @@ class _TailedFile:
                 "file_name": self.name_history[0],
                 "file_epoch": self.file_epoch,
                 "byte_offset": self.size_bytes - len(self.rest),
-                "change_id": change["change_id"],
+                "change_id": change and change["change_id"],
                 "n_bytes": len(self.rest),
                 "stale": stale,
                 "line": decoded(self.rest),

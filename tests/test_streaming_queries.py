@@ -85,13 +85,8 @@ def test_stream_sequence_numbers(spark, dataset):
 
 
 def test_tail_continuous_service(spark, dataset):
-    changes = sorted(dataset["file_changes"], key=lambda change: change["change_id"])
-    last_changes = set({change["file_key"]: change["change_id"] for change in changes}.values())
-    finished = [
-        row
-        for row in parsed_journal(dataset, STALE_TIMEOUT)
-        if not (row["stale"] and row["change_id"] in last_changes)
-    ]
+    lines = parsed_journal(dataset, STALE_TIMEOUT)
+    finished = [row for row in lines if row["change_id"] is not None]
     expected = model.grouped(model.messages(finished), "session_alias")
 
     result = tailing.tail_continuous_service(spark, dataset.path).orderBy("poll_no", "batch_no")
