@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    ingest, tail, query = command("ingest", _ingest), command("tail", _tail), command("query", _query)
+    ingest, tail = command("ingest", _ingest), command("tail", _tail)
+    query = command("query", _query)
     command("queries", _list_queries)
     for reader in (ingest, tail):
         reader.add_argument("config", type=Path, help="the reader's JSON configuration")

@@ -40,8 +40,13 @@ def flag_at(document: Column, key: str, default: bool) -> Column:
 
 def integers_at(document: Column, key: str) -> Column:
     """A list of whole numbers in decimal notation; null if it holds anything else."""
-    items = F.transform(_member(document, key, "array<variant>"), lambda item: F.to_json(item))
-    return F.when(F.forall(items, lambda item: F.coalesce(item, F.lit("")).rlike(r"\A-?\d+\z")), items)
+
+    def digits(item: Column) -> Column:
+        beyond_bigint = F.to_json(item).rlike(r"\A-?\d{19,}\z")
+        return F.when((F.schema_of_variant(item) == "BIGINT") | beyond_bigint, F.to_json(item))
+
+    items = F.transform(_member(document, key, "array<variant>"), digits)
+    return F.when(F.forall(items, F.isnotnull), items)
 
 
 def members_at(document: Column, key: str) -> Column:

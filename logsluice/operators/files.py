@@ -67,7 +67,7 @@ def corrupted_sources(lines: DataFrame) -> DataFrame:
         first_bad["line_pos"].alias("line_pos"),
         first_bad["bad_bytes"].alias("bad_bytes"),
     )
-    text = F.format_string("Invalid UTF-8 in %d line(s), first in line %d", "n_bad_lines", "line_pos")
+    text = F.format_string("%d of %d lines are not valid UTF-8", "n_bad_lines", "n_lines")
     return summary.where(F.col("n_bad_lines") > 0).withColumn("error_text", text)
 
 
@@ -103,20 +103,21 @@ class NameKey:
     def of(self, name: Column) -> Column:
         """The key as written and, unless it is compared as text, as a number."""
         key = regex.first_match(name, self.pattern)
-        if self.compare_as == "STRING":
-            number = F.lit(None)
-        else:
-            if self.compare_as == "TIME":
-                number = F.unix_micros(TimeFormat.of(self.time_format).instant(key))
-            else:
-                number = key.try_cast(f"decimal({MAX_KEY_DIGITS})")
-            key = F.when(number.isNotNull(), key)
+        number = self._number(key).try_cast(f"decimal({MAX_KEY_DIGITS})")
+        usable = key if self.compare_as == "STRING" else F.when(number.isNotNull(), key)
         return F.struct(
             F.lit(self.compare_as).alias("compare_as"),
-            key.alias("sort_key"),
-            number.cast(f"decimal({MAX_KEY_DIGITS})").alias("as_number"),
+            usable.alias("sort_key"),
+            number.alias("as_number"),
         )
 
+    def _number(self, key: Column) -> Column:
+        if self.compare_as == "NUMBER":
+            return F.when(F.length(key) <= MAX_KEY_DIGITS, key)
+        if self.compare_as == "TIME":
+            return F.unix_micros(TimeFormat.of(self.time_format).instant(key))
+        return F.lit(None)
+
 
 def files_by_name_key(files: DataFrame, specs: Specs, keys: list[NameKey]) -> DataFrame:
     """Number each alias's files forwards and backwards, once per kind of key.

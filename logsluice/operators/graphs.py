@@ -10,7 +10,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.operators.joins import salted_lookup
@@ -42,10 +42,8 @@ def resolve_trees(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     )
     n_open_before = None
     while True:
-        progress = Observation()
-        counted = state.observe(progress, F.count_if(~F.col("rooted")).alias("n_open"))
-        state = materialize(counted, "tree-pass")
-        n_open = progress.get["n_open"]
+        state = materialize(state, "tree-pass")
+        n_open = state.where(~F.col("rooted")).count()
         if n_open in (0, n_open_before):  # without progress, only cycles are left
             break
         state, n_open_before = _double_pointers(state, weights), n_open
@@ -59,7 +57,7 @@ def resolve_trees(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
 
 def _double_pointers(state: DataFrame, weights: Sequence[str]) -> DataFrame:
     climbing = state.where(~F.col("rooted"))
-    pointers = state.select(F.col("node").alias("top"), F.struct("top", "depth", "rooted").alias("up"))
+    pointers = state.select("node", F.struct("top", "depth", "rooted")).toDF("top", "up")
     climbed = salted_lookup(climbing, pointers, on=["top"], spread_by=["node"]).select(
         "node",
         "orphaned",
@@ -92,7 +90,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves = []
     for pass_no in count():
         moves.append(materialize(_moves(links, pass_no), "component-moves"))
-        links = materialize(_contract(links, moves[-1]), "component-links")
+        links = materialize(_moved_links(links, moves[-1]), "component-links")
         if links.count() <= max_links:
             break
     labels = links.coalesce(1).mapInArrow(_merge_links, moves[-1].schema)
@@ -111,7 +109,7 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _moved_links(links: DataFrame, moves: DataFrame) -> DataFrame:
     moved = _follow(_follow(links, "a", moves, spread_by="b"), "b", moves, spread_by="a")
     return (
         moved.where(F.col("a") != F.col("b"))

@@ -127,7 +127,8 @@ def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) ->
         # The append at a boundary closes one block, and a copy of it opens the next.
         own = F.when(F.col("cursor").isNull(), change_id - 1).otherwise(change_id)
         blocks = F.array(block_of(["file_key", own]), block_of(["file_key", change_id]))
-        steps = steps.select("*", F.posexplode(F.array_distinct(blocks)).alias("opens_block", "block"))
+        copies = F.posexplode(F.array_distinct(blocks))
+        steps = steps.select("*", copies.alias("opens_block", "block"))
     ordered = (
         steps.repartition("file_key", "block")
         .sortWithinPartitions("file_key", "block", F.col("cursor").isNull(), change_id)

@@ -92,7 +92,8 @@ class Cursor:
             elif kind == TRUNCATE:
                 yield from self._truncate(rules.allow_truncate)
             elif kind == LOST:
-                yield self._damage("Appended bytes were gone before they could be read")
+                self.rest = b""
+                yield self._damage("Appended bytes could not be read")
 
     def followed_by(self, later: "Cursor") -> "Cursor":
         """Where the file stands after the next block, given the cursor that read only that."""

@@ -4,18 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.config.aliases import Specs
-from logsluice.operators.parsing import with_timestamp_text
-from logsluice.operators.routing import LINE_KEY, routed_lines
+from logsluice.functions import regex
+from logsluice.operators.routing import LINE_KEY, alias_value, is_routed, line_runs, route
 from logsluice.operators.running import Ordering, max_of, min_of
 
 
 def missing_ranges(lines: DataFrame) -> DataFrame:
-    """The runs of line numbers that each file lacks between 1 and its highest."""
-    present = lines.where(F.col("line_pos") >= 1).select(*LINE_KEY).distinct()
-    ordered = Ordering.by_position(present, ["file_name"], "line_pos")
-    first, last = F.zeroifnull("previous") + 1, F.col("line_pos") - 1
+    """The ranges of line numbers that each file lacks between 1 and its highest."""
+    positions = F.col("positions")
+    runs = line_runs(lines.where(F.col("line_pos") >= 1)).select(
+        "file_name", "run_no", F.sort_array("run.line_pos").alias("positions")
+    )
+    placed = Ordering.by_position(runs, ["file_name"], "run_no").with_preceding(
+        runs, reached=max_of(F.array_max(positions))
+    )
+    previous = F.coalesce(F.get(positions, F.col("index") - 1), "reached", F.lit(0))
+    first, last = previous + 1, F.col("line_pos") - 1
     return (
-        ordered.with_preceding(present, previous=max_of(F.col("line_pos")))
+        placed.where(F.array_max(positions) - F.zeroifnull("reached") > F.size(positions))
+        .select("*", F.posexplode(positions).alias("index", "line_pos"))
         .where(first <= last)
         .select(
             "file_name",
@@ -46,20 +53,50 @@ def multiline_records(lines: DataFrame, specs: Specs) -> DataFrame:
     """Join each timestamped line with the lines without a timestamp that follow it.
 
     This keeps stack traces with their entry. A file's first line starts a record in any case.
+    Records are cut out of each run of neighbouring lines where it lies; only the two pieces at a
+    run's edges are shuffled again, to meet their other parts.
     """
     dated = tuple(spec for spec in specs if spec.timestamp_regexp is not None)
-    routed = routed_lines(lines.where(F.col("line").isNotNull()), dated, "line")
-    marked = with_timestamp_text(routed, dated)
-    file, position = ["session_alias", "file_name"], F.col("line_pos")
+    run, starts, pattern = F.col("run"), F.col("starts"), F.col("pattern")
+    found = F.transform(run, lambda row, at: F.when(F.regexp_instr(row["line"], pattern) > 0, at))
+    runs = (
+        route(line_runs(lines.where(is_routed(dated) & F.col("line").isNotNull()), "line"), dated)
+        .withColumn("pattern", alias_value(dated, lambda spec: spec.timestamp_regexp))
+        .withColumn("run", F.sort_array(run))
+        .withColumn("starts", F.array_compact(found))
+    )
+
+    def piece(start: Column, end: Column) -> Column:
+        record = F.struct(
+            run[start]["line_pos"].alias("first_pos"),
+            run[end - 1]["line_pos"].alias("last_pos"),
+            (end - start).cast("bigint").alias("n_lines"),
+            regex.first_match(run[start]["line"], pattern).alias("raw_ts"),
+            F.array_join(F.slice(run, start + 1, end - start)["line"], "\n").alias("record_text"),
+        )
+        return F.when(start < end, record)
+
+    def rows_of(pieces: Column) -> DataFrame:
+        return runs.select("session_alias", "file_name", F.inline(F.array_compact(pieces)))
+
+    head = piece(F.lit(0), F.coalesce(F.array_min(starts), F.size(run)))
+    tail = piece(F.array_max(starts), F.size(run))
+    inner = F.transform(starts, lambda start, at: piece(start, F.get(starts, at + 1)))
+    return rows_of(inner).unionByName(_join_pieces(rows_of(F.array(head, tail))))
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Append each piece without a timestamp to the last one with, or to the file's first."""
+    file, position = ["session_alias", "file_name"], F.col("first_pos")
     own_start = F.when(F.col("raw_ts").isNotNull(), position)
-    placed = Ordering.by_position(marked, file, "line_pos").with_preceding(
-        marked, last_start=max_of(own_start), file_start=min_of(position)
+    placed = Ordering.by_position(pieces, file, "first_pos").with_preceding(
+        pieces, last_start=max_of(own_start), file_start=min_of(position)
     )
-    first_pos = F.coalesce(own_start, "last_start", "file_start", position).alias("first_pos")
-    ordered_lines = F.sort_array(F.collect_list(F.struct("line_pos", "line")))
-    return placed.groupBy(*file, first_pos).agg(
-        F.max(position).alias("last_pos"),
-        F.count("*").alias("n_lines"),
+    record_start = F.coalesce(own_start, "last_start", "file_start", position)
+    texts = F.sort_array(F.collect_list(F.struct(position, "record_text")))["record_text"]
+    return placed.groupBy(*file, record_start.alias("first_pos")).agg(
+        F.max("last_pos").alias("last_pos"),
+        F.sum("n_lines").alias("n_lines"),
         F.max("raw_ts").alias("raw_ts"),
-        F.array_join(ordered_lines["line"], "\n").alias("record_text"),
+        F.array_join(texts, "\n").alias("record_text"),
     )

@@ -133,8 +133,8 @@ def with_timestamps(lines: DataFrame, specs: Specs, wanted: Column | None = None
     Patterns are looked up per row instead of getting a branch each. That keeps the generated code
     small enough for the JVM to compile, and Spark recompiles a pattern only when it changes.
     """
-    formats = {spec: TimeFormat.of(spec.timestamp_format) for spec in specs if spec.timestamp_format}
-    timed, standard = tuple(formats), F.col("standard_ts")
+    timed, standard = tuple(spec for spec in specs if spec.timestamp_format), F.col("standard_ts")
+    formats = {spec: TimeFormat.of(spec.timestamp_format) for spec in timed}
     rewritten = F.regexp_replace(
         "raw_ts",
         alias_value(timed, lambda spec: formats[spec].pattern),

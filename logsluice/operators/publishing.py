@@ -1,6 +1,5 @@
 """Preparing extracted messages for publication: order, numbers and the published form."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 

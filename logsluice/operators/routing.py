@@ -1,7 +1,6 @@
 """Sending files to aliases, and choosing an expression by a row's alias.
 
-Specs are compiled into the plan as literals. Routing therefore needs no join, and each pattern
-is compiled once per task.
+Specs become literals in the plan, so neither needs a join.
 """
 
 import json
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsluice.config.aliases import AliasSpec, Specs
 from logsluice.functions import regex
+from logsluice.sources.tables import literal_table
 
 LINE_KEY = ("file_name", "line_pos")
 LINES_PER_RUN = 128
@@ -79,10 +79,9 @@ def routed_lines(lines: DataFrame, specs: Specs, *columns: str) -> DataFrame:
     return runs.select("session_alias", "file_name", F.inline("run"))
 
 
-def alias_table(spark: SparkSession, names: list[str]) -> DataFrame:
-    """One row per name, for reports that must list idle aliases too."""
-    listed = F.lit(names).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("session_alias"))
+def alias_table(spark: SparkSession, specs: Specs) -> DataFrame:
+    """One row per alias, for reports that must list idle aliases too."""
+    return literal_table(spark, [(spec.name,) for spec in specs], "session_alias string")
 
 
 def fed_aliases(lines: DataFrame, specs: Specs) -> DataFrame:
@@ -106,7 +105,7 @@ def routing_report(lines: DataFrame, specs: Specs) -> DataFrame:
         F.size("aliases").alias("n_aliases"),
     )
     idle = (
-        alias_table(lines.sparkSession, [spec.name for spec in specs])
+        alias_table(lines.sparkSession, specs)
         .join(F.broadcast(fed_aliases(lines, specs)), "session_alias", "left_anti")
         .withColumns({"route_status": F.lit("IDLE"), "n_lines": F.lit(0), "n_aliases": F.lit(0)})
     )

@@ -107,7 +107,7 @@ class Ordering:
             *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
         )
         earlier = _earlier_rows(self.by, ["_block"])
-        carried = {name: total.aggregate(F.col(name)).over(earlier) for name, total in totals.items()}
+        carried = {name: totals[name].aggregate(F.col(name)).over(earlier) for name in totals}
         return (
             summaries.withColumns({**carried, "_blocks_before": F.count("*").over(earlier)})
             .where(F.col("_blocks_before") > 0)
@@ -149,8 +149,9 @@ def _quantiles(keys: DataFrame, n_blocks: int) -> Column:
         F.sequence(F.lit(1), F.lit(n_blocks - 1)),
         lambda step: F.get("keys", (step / n_blocks * F.size("keys")).cast("int")),
     )
-    as_json = ordered.select(F.to_json(F.array_compact(picks))).first()[0]
-    return F.sort_array(F.from_json(F.lit(as_json), ordered.schema["keys"].dataType))
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    as_json = ordered.select(F.to_json(F.array_compact(picks), exact)).first()[0]
+    return F.sort_array(F.from_json(F.lit(as_json), ordered.schema["keys"].dataType, exact))
 
 
 def _count_up_to(boundaries: Column, max_length: int, key: Column) -> Column:

@@ -8,6 +8,7 @@ from logsluice.functions import regex
 from logsluice.functions.time_formats import TimeFormat
 from logsluice.operators.monitoring import skew_minutes
 from logsluice.operators.routing import is_routed, line_runs
+from logsluice.sources.tables import HEADERS_TYPE
 from logsluice.storage import materialize
 
 # Common timestamp layouts as regex and format, the more precise before the less.
@@ -83,9 +84,8 @@ def _votes(lines: DataFrame) -> DataFrame:
     def as_utc(pattern: str, time_format: str) -> Column:
         return TimeFormat.of(time_format).instant(regex.first_match(line, pattern))
 
-    logged = F.coalesce(
-        *[F.when(F.col("layout") == at, as_utc(*known)) for at, known in enumerate(TIMESTAMP_LAYOUTS)]
-    )
+    layouts = enumerate(TIMESTAMP_LAYOUTS)
+    logged = F.coalesce(*[F.when(F.col("layout") == at, as_utc(*known)) for at, known in layouts])
     after_stem = F.substr(name, F.length("stem") + 1)
     return (
         line_runs(lines, "line", "read_at")
@@ -125,6 +125,6 @@ def _spec_columns() -> list[Column]:
         "skip_before": F.lit(None).cast("timestamp"),
         "join_groups": F.lit(False),
         "join_delimiter": F.lit(","),
-        "headers_format": F.array().cast("array<struct<header_name:string,header_template:string>>"),
+        "headers_format": F.array().cast(HEADERS_TYPE),
     }
     return [column.alias(name) for name, column in columns.items()]

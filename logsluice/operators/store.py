@@ -41,7 +41,8 @@ def top_message_per_stream(stored: DataFrame, rank: Column) -> DataFrame:
     """The message of each stream with the greatest ``rank``; a null body becomes empty text."""
     body = F.coalesce("body", F.lit("")).alias("body")
     message = F.struct("seq_no", "direction", "message_ts", "ts_nanos", body)
-    return stored.groupBy(*STREAM).agg(F.max_by(message, rank).alias("top")).select(*STREAM, "top.*")
+    tops = stored.groupBy(*STREAM).agg(F.max_by(message, rank).alias("top"))
+    return tops.select(*STREAM, "top.*")
 
 
 def last_messages(stored: DataFrame, now: datetime) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logsluice.functions.times import utc_day
 from logsluice.operators.store import MESSAGE_KEY, STREAM, body_bytes
+from logsluice.session import parallelism
 from logsluice.sinks.tables import write_table
 
 SPLIT = (*STREAM, "message_day")
@@ -15,8 +16,8 @@ def compact_store(stored: DataFrame, path: str) -> DataFrame:
     dated = stored.drop("message_day").distinct().withColumn("message_day", utc_day("message_ts"))
     # Ranges give a quiet day one file and a busy day many, each with its own span of seq_no.
     order = [*SPLIT, "seq_no"]
-    arranged = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-    compacted = write_table(arranged, path, SPLIT, arranged=True)
+    ranges = dated.repartitionByRange(parallelism(stored.sparkSession), *order)
+    compacted = write_table(ranges.sortWithinPartitions(*order), path, SPLIT, arranged=True)
     n_lost = stored.join(compacted, list(MESSAGE_KEY), "left_anti").count()
     if n_lost:
         raise RuntimeError(f"{n_lost} stored rows are missing from {path}")

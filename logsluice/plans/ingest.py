@@ -37,14 +37,15 @@ def ingest_folder(spark: SparkSession, config: ReaderConfig, log_dir: str, outpu
     tables, so an earlier result stays whole until the new one is complete.
     """
     specs = checked_specs(config.aliases)
-    events = RunEvents(spark, f"{output}/events", [spec.name for spec in specs])
+    events = RunEvents(spark, f"{output}/events", specs)
     messages, errors = _tables(spark, output)
     run_no = errors.next_number()
 
     def parse(lines: DataFrame) -> DataFrame:
         return parsing.parse(route(lines, specs), specs)
 
-    with events.reporting_failure(), folder_lines(spark, log_dir, is_routed(specs), parse) as parsed:
+    parsed_folder = folder_lines(spark, log_dir, wanted=is_routed(specs), prepare=parse)
+    with events.reporting_failure(), parsed_folder as parsed:
         errors.add(run_no, parsing.errors_of(parsed, specs, LINE_KEY, "bad_bytes"))
         events.report(fault_events(parsed, specs))
         numbered = number_messages(parsing.messages_of(parsed), None, config.fix_timestamps)
@@ -74,7 +75,7 @@ def quarantine_corrupted(files: DataFrame, specs: Specs, output: str) -> DataFra
 
     Writes the returned ``sources``, an event for each, and their ``bad_lines`` byte for byte.
     """
-    events = RunEvents(files.sparkSession, f"{output}/events", [spec.name for spec in specs])
+    events = RunEvents(files.sparkSession, f"{output}/events", specs)
     invalid = files.where(~F.is_valid_utf8(F.col("file_bytes").cast("string")))
     with cached(file_lines(route(invalid, specs)).drop("line")) as lines:
         write_table(lines.where(F.col("bad_bytes").isNotNull()), f"{output}/bad_lines")
@@ -90,7 +91,9 @@ def scan_to_table(spark: SparkSession, log_dir: str, path: str) -> DataFrame:
         return write_table(flagged, path)
 
 
-def ingest_service_messages(spark: SparkSession, log_dir: str, service: str, path: str) -> DataFrame:
+def ingest_service_messages(
+    spark: SparkSession, log_dir: str, service: str, path: str
+) -> DataFrame:
     """Write the FIX messages that one service logged, in whichever file."""
     with folder_lines(spark, log_dir) as lines:
         return write_table(fix_messages(lines, service), path)

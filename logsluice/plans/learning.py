@@ -43,7 +43,8 @@ def predict_aliases(lines: DataFrame, specs: Specs, output: str) -> Predictions:
     Every fifth line of a file is held out for the test.
     """
     known = F.col("known_alias")
-    split = F.when(known.isNull(), UNLABELLED).when(F.col("line_pos") % 5 == 0, TEST).otherwise(TRAIN)
+    held_out = F.col("line_pos") % 5 == 0
+    split = F.when(known.isNull(), UNLABELLED).when(held_out, TEST).otherwise(TRAIN)
     examples = (
         distinct_lines(lines.where(F.col("line") != ""), "session_alias", "line")
         .withColumn("known_alias", F.when(alias_sets(specs, "name"), F.col("session_alias")))

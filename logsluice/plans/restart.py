@@ -15,7 +15,11 @@ from logsluice.storage import cached
 
 
 def resume_from_store(
-    lines: DataFrame, config: ReaderConfig, stored: DataFrame, path: str, now: datetime | None = None
+    lines: DataFrame,
+    config: ReaderConfig,
+    stored: DataFrame,
+    path: str,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Write the messages later than each alias's last stored one, continuing its numbers.
 
@@ -27,7 +31,8 @@ def resume_from_store(
     extracted = messages_of(parse_lines(lines, specs))
     with cached(after_restart_points(extracted, points)) as fresh:
         seq_no = (F.col("last_seq_no") + F.col("seq_no")).alias("seq_no")
-        return write_table(number_messages(fresh).select(*extracted.columns, seq_no), path, BY_ALIAS)
+        numbered = number_messages(fresh).select(*extracted.columns, seq_no)
+        return write_table(numbered, path, BY_ALIAS)
 
 
 def merge_reread(lines: DataFrame, specs: Specs, path: str) -> DataFrame:

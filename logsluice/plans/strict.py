@@ -26,8 +26,7 @@ def ingest_strictly(
     ``fail_job``, any stop raises IngestStopped before a message is written.
     """
     specs, spark = checked_specs(specs), lines.sparkSession
-    names = [spec.name for spec in specs]
-    events = RunEvents(spark, f"{output}/events", names)
+    events = RunEvents(spark, f"{output}/events", specs)
     place = F.struct(*reading_order(), "line_pos")
     with cached(parsing.publishable(parsing.parse_lines(lines, specs))) as parsed:
         first_error = F.min_by(F.struct(*LINE_KEY, "error_type", "error_text"), place)
@@ -45,7 +44,7 @@ def ingest_strictly(
             F.sum(F.when(in_time, message_count())).alias("n_published"),
             F.sum(F.when(~in_time, message_count())).alias("n_withheld"),
         )
-        return write_table(_report(alias_table(spark, names), stops, counts), f"{output}/report")
+        return write_table(_report(alias_table(spark, specs), stops, counts), f"{output}/report")
 
 
 def _report(aliases: DataFrame, stops: DataFrame, counts: DataFrame) -> DataFrame:

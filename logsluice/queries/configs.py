@@ -7,16 +7,17 @@ from logsluice.operators import saved_configs
 from logsluice.operators.edits import edit_impact
 from logsluice.queries._inputs import lines_and_specs
 from logsluice.sinks.tables import write_table
-from logsluice.sources.tables import read_edits, read_table
-from logsluice.storage import work_folder
+from logsluice.sources.tables import read_edits, read_spread
+from logsluice.storage import cached, work_folder
 
 
 def load_reader_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per saved alias; texts that are no JSON object go to a quarantine table."""
-    documents = _documents(spark, data_dir)
-    malformed = documents.where(F.col("document").isNull()).drop("document")
-    write_table(malformed, work_folder(spark, "malformed-configs"))
-    return saved_configs.alias_settings(documents)
+    output = work_folder(spark, "configs")
+    with cached(_documents(spark, data_dir)) as documents:
+        malformed = documents.where(F.col("document").isNull()).drop("document")
+        write_table(malformed, f"{output}/malformed")
+        return write_table(saved_configs.alias_settings(documents), f"{output}/aliases")
 
 
 def validate_reader_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +36,4 @@ def config_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return saved_configs.with_documents(read_table(spark, data_dir, "reader_configs"))
+    return saved_configs.with_documents(read_spread(spark, data_dir, "reader_configs"))

@@ -16,11 +16,11 @@ from logsluice.plans.ingest import fault_events
 from logsluice.plans.reprocess import RevisedMessages
 from logsluice.plans.restart import merge_reread, resume_from_store
 from logsluice.plans.strict import ingest_strictly
-from logsluice.queries._inputs import files_and_specs, lines_and_specs, stored_messages
+from logsluice.queries._inputs import lines_and_specs, stored_messages
 from logsluice.queries.store import AS_OF
 from logsluice.sinks.events import RunEvents, read_events
 from logsluice.sinks.tables import BY_ALIAS, write_table
-from logsluice.sources.tables import read_edits
+from logsluice.sources.tables import read_edits, read_specs, read_spread
 from logsluice.storage import cached, materialize, work_folder
 
 FIRST_RUN_AT = datetime(2024, 10, 26, tzinfo=UTC)
@@ -62,8 +62,8 @@ def publish_message_batches(
 
 def publish_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of a run over the log files: its own, failing lines and corrupted sources."""
-    files, specs = files_and_specs(spark, data_dir)
-    run = RunEvents(spark, work_folder(spark, "events"), [spec.name for spec in specs])
+    specs, files = read_specs(spark, data_dir), read_spread(spark, data_dir, "log_files")
+    run = RunEvents(spark, work_folder(spark, "events"), specs)
     run.report(fault_events(parsing.parse(file_lines(route(files, specs)), specs), specs))
     return read_events(spark, run.path).drop("byte_offset", "event_status", "started_at")
 

@@ -16,7 +16,8 @@ RUN_FAILURES_SQL = """
 with events as (
     select distinct * from reader_events
 ), failures as (
-    select parent_id, event_type, started_at, [text for text in body if text is not null][-1] as cause
+    select parent_id, event_type, started_at,
+           [text for text in body if text is not null][-1] as cause
     from events where event_type in ('Error', 'CorruptedSource')
 ), top as (
     select parent_id, cause, count(*) as n from failures where cause is not null

@@ -53,7 +53,8 @@ def tail_continuous_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It polls every five seconds and publishes at most 100 batches per second and alias.
     """
-    config = ReaderConfig(read_specs(spark, data_dir), allow_truncate=True, max_batches_per_second=100)
+    specs = read_specs(spark, data_dir)
+    config = ReaderConfig(specs, allow_truncate=True, max_batches_per_second=100)
     reader = LogReader(spark, config, work_folder(spark, "service"))
     journal = _journal(spark, data_dir, n_slices=2)
     journal.play(reader.follow(journal.stream()))
@@ -125,10 +126,13 @@ def _read_journal(
 ) -> LogReader:
     """Read the whole journal, with a second reader taking over after ``restart_after`` polls."""
     specs = read_specs(spark, data_dir)
-    config = ReaderConfig(specs, poll_interval=WITHOUT_PAUSE, stale_timeout=None, allow_truncate=True)
+    config = ReaderConfig(
+        specs, poll_interval=WITHOUT_PAUSE, stale_timeout=None, allow_truncate=True
+    )
     journal, output = _journal(spark, data_dir), work_folder(spark, "reader")
     if restart_after:
-        journal.play(LogReader(spark, config, output, depth).follow(journal.stream()), restart_after)
+        stopped_early = LogReader(spark, config, output, depth)
+        journal.play(stopped_early.follow(journal.stream()), restart_after)
     reader = LogReader(spark, config, output, depth)
     journal.play(reader.follow(journal.stream()))
     return reader

@@ -1,13 +1,14 @@
 """The event table: one event per run, and below it one for each fault that the run met."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logsluice.config.aliases import Specs
 from logsluice.sinks.tables import write_once
 
 RUN, ERROR, CORRUPTED_SOURCE = "ReaderRun", "Error", "CorruptedSource"
@@ -24,11 +25,12 @@ SCHEMA = """
 class RunEvents:
     """Appends the events of one run to the table at ``path``, starting with the run's own."""
 
-    def __init__(self, spark: SparkSession, path: str, aliases: Iterable[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, specs: Specs = ()) -> None:
         self.spark, self.path, self.run_id = spark, path, uuid.uuid4().hex
+        names = sorted(spec.name for spec in specs)
         run = spark.range(1, numPartitions=1).select(
             F.lit(RUN).alias("event_type"),
-            F.lit(RUN_NAME_PREFIX + ",".join(sorted(aliases))).alias("event_name"),
+            F.lit(RUN_NAME_PREFIX + ",".join(names)).alias("event_name"),
             F.lit(self.run_id).alias("event_id"),
             F.array().alias("body"),
             F.lit(PASSED).alias("event_status"),

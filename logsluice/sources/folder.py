@@ -50,9 +50,10 @@ def folder_lines(
 
 def _scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    split = F.col("_metadata.file_block_start")
     return (
         spark.read.text(folder)
-        .select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), "value")
+        .select(name.alias("file_name"), split.alias("split"), "value")
         .where(wanted & ~F.col("file_name").rlike(SPECIAL_NAMES))
         .select(
             "file_name",
@@ -74,7 +75,7 @@ def _has_special_names(spark: SparkSession, folder: str) -> bool:
 
 def _scan_bytes(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     """Read the files with special names the way growing files are read."""
-    changes = folder_contents(spark, folder, SPECIAL_NAMES).where(wanted)
+    changes = folder_contents(spark, folder, SPECIAL_NAMES, wanted)
     unread = literal_table(spark, [], POSITION_SCHEMA)
     reading = read_changes(changes, unread, LineRules(drop_byte_order_mark=True))
     lines = storage.materialize(reading.lines(), "special-lines")

@@ -18,11 +18,12 @@ from logsluice.config.aliases import (
 )
 from logsluice.functions.times import EPOCH
 
-_SPEC_COLUMNS = """
+HEADERS_TYPE = "array<struct<header_name: string, header_template: string>>"
+_SPEC_COLUMNS = f"""
     session_alias string, path_filter string, line_regexp string, first_regexp string,
     second_regexp string, group_list array<int>, timestamp_regexp string, timestamp_format string,
     timestamp_zone string, skip_before timestamp, join_groups boolean, join_delimiter string,
-    headers_format array<struct<header_name: string, header_template: string>>"""
+    headers_format {HEADERS_TYPE}"""
 
 SCHEMAS = {
     # The configuration in force, and proposed edits to it.
@@ -56,6 +57,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table for heavy work on each row. One too small to occupy all cores is spread over them."""
+    table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(n_cores) if table.rdd.getNumPartitions() < n_cores else table
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of configuration as part of the plan, so that no Python worker serves them."""
     row_type = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
         default="made-up,sf0.01",
-        help="the inputs of the query tests: 'made-up' or folders in TEST_DATA_DIR, comma-separated",
+        help="inputs of the query tests: 'made-up' or folders in TEST_DATA_DIR, comma-separated",
     )
 
 

@@ -83,7 +83,8 @@ def template_table(line, spec):
         return re.sub(r"\$\{(.*?)\}", group, template)
 
     matches = java_regex(spec["line_regexp"]).finditer(line)
-    return [name for name, _ in headers], [[fill(t, match) for _, t in headers] for match in matches]
+    names, templates = zip(*headers)
+    return names, [[fill(template, match) for template in templates] for match in matches]
 
 
 def line_bodies(line, spec):
@@ -101,8 +102,8 @@ def line_bodies(line, spec):
 def line_direction(line, spec):
     patterns = {"FIRST": spec["first_regexp"], "SECOND": spec["second_regexp"]}
     patterns = {name: p for name, p in patterns.items() if p is not None} or {"FIRST": ""}
-    found = [name for name, p in patterns.items() if line is not None and java_regex(p).search(line)]
-    return found[0] if found else None
+    found = (name for name, pattern in patterns.items() if java_regex(pattern).search(line))
+    return None if line is None else next(found, None)
 
 
 def parse_line(line, spec):
@@ -149,6 +150,10 @@ def messages(parsed, outcome="EMITTED"):
     ]
 
 
+def failing(parsed):
+    return [row for row in parsed if row["outcome"] in TIMESTAMP_ERRORS]
+
+
 def reading_place(row):
     return row["file_name"].lower(), row["file_name"], row["line_pos"], row.get("item_no")
 
@@ -177,7 +182,8 @@ def file_lines(files):
     return [
         {"file_name": file["file_name"], "line_pos": number, "line": decoded(raw), "raw": raw}
         for file in files
-        for number, raw in enumerate(file["file_bytes"].removeprefix(BYTE_ORDER_MARK).splitlines(), 1)
+        for content in [file["file_bytes"].removeprefix(BYTE_ORDER_MARK)]
+        for number, raw in enumerate(content.splitlines(), start=1)
     ]
 
 
@@ -215,7 +221,7 @@ class _TailedFile:
         elif self.stop_change_id is not None:
             self.bytes_refused += len(payload)
         elif kind == "TRUNCATE" and self.size_bytes and not self.allow_truncate:
-            self.stop_change_id = change["change_id"]
+            self.stop_change_id, self.rest = change["change_id"], bytearray()
         elif kind == "TRUNCATE":
             self.file_epoch += 1
             self.size_bytes, self.rest, self.last_byte = 0, bytearray(), None

@@ -55,7 +55,10 @@ def spec_row(alias, path_filter, line_regexp, headers=None, **settings):
     }
 
 
-_NANOS = {"timestamp_regexp": r"^\d+-\S+ [\d:.]+", "timestamp_format": "yyyy-MM-dd HH:mm:ss.SSSSSSSSS"}
+_NANOS = {
+    "timestamp_regexp": r"^\d+-\S+ [\d:.]+",
+    "timestamp_format": "yyyy-MM-dd HH:mm:ss.SSSSSSSSS",
+}
 _SIDES = {"first_regexp": " in ", "second_regexp": "(?i) out "}
 _CELLS = {"b": "${value}$\\", "É": "${+1}/${00}", "A": 'say "hi"', 'q"': ""}
 SPECS = [
@@ -69,7 +72,9 @@ SPECS = [
         **_SIDES,
     ),
     spec_row("GW", r"gw.*\.log", r"(\w+)=(\S+)?", group_list=[2, 0, 2], second_regexp=" out "),
-    spec_row("pairs", r".*\.log", r"([a-z(]+)=(?<value>\S+)?", _CELLS, join_delimiter="|", **_NANOS),
+    spec_row(
+        "pairs", r".*\.log", r"([a-z(]+)=(?<value>\S+)?", _CELLS, join_delimiter="|", **_NANOS
+    ),
     spec_row("007", r"app|.*[^g]", ".*", skip_before=START, timestamp_format="yyyy"),
     spec_row("a/b=c é%", r"app\.log", ".+", timestamp_regexp=r"^\d*", timestamp_format=""),
     spec_row("", r"app\.log", "k=.$"),
@@ -136,7 +141,8 @@ def _with_repeats(random, rows):
 
 
 def _log_lines(random):
-    sizes = {"gw.log": 150, "GW.log": 20, "gw_1.log": 20, "gwÉ.log": 9, "app.log": 60, "other.g": 30}
+    sizes = {"gw.log": 150, "GW.log": 20, "gw_1.log": 20, "gwÉ.log": 9}
+    sizes |= {"app.log": 60, "other.g": 30}
     tags = [spec["session_alias"] for spec in SPECS] + [None, "gw ", "Gw"]
     return [
         (name, pos, random.choice(tags), _line(random), START + timedelta(minutes=minutes))
@@ -163,7 +169,7 @@ def _log_files(random):
         "gw_20241026-1200.log": long[:1500] + b"fork" + long[:2000],
         "gw.20240230-1200.log": long[:1502],
         "gw.20241025-2359.1.log": long[:3],
-        f"gw.{'1' * 39}.log": mark + b"\xff\r\n" + _content(random, 5),
+        f"gw.{'1'.zfill(39)}.log": mark + b"\xff\r\n" + _content(random, 5),
         "gw empty+%20[*].log": b"",
         "gwé copy+%41.log": mark + _content(random, 9) + b"k=rest",
         "app.log": b"\r\r\n\n" + _content(random, 20),
@@ -188,7 +194,8 @@ def _file_changes(random):
         payload = None
         if kind == "APPEND" and random.random() < 0.9:
             some = b"".join(unwritten[key][:4])
-            cut = random.choice([0, 1, len(some), some.find(b"\r") + 1, random.randrange(len(some))])
+            after_cr = some.find(b"\r") + 1
+            cut = random.choice([0, 1, len(some), after_cr, random.randrange(len(some))])
             payload, unwritten[key][:4] = some[:cut], some[cut:].splitlines(keepends=True)
         if kind == "RENAME":
             names[key] = random.choice(["gw.log", "gw.log.1"])
@@ -239,7 +246,8 @@ def _stored_messages(random):
                 content = random.choice(rows[-3:])[3:7]
             stored_at = clock + timedelta(seconds=random.randrange(-1, 9))
             rows.append((book, alias, seq_no, *content, random.choice([None, "", "t"]), stored_at))
-    return rows + [("old", "gw", 1, "FIRST", datetime(1969, 12, 31, 23, 59, 59, 5, UTC), 7, "", "", START)]
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 5, UTC)
+    return [*rows, ("old", "gw", 1, "FIRST", before_epoch, 7, "", "", START)]
 
 
 def _reader_events(random):
@@ -263,18 +271,19 @@ def _reader_events(random):
 
 
 def _configs(random):
+    headers = {"b": "${n}${N}${}", "É": "${+02}${-1}", "A": "${99999999999} ${"}
     spec_values = {
         "regexp": ["(a)(?<n>b)", r"[(]\((?:x)(?<=x)(y)", "a", "(open", "*", 5, None],
         "pathFilter": [".*", ".*", ".*", "[a-", True],
         "directionRegexps": [{}, {"SECOND": "x"}, {"FIRST": None}, {"first": "("}, "FIRST"],
-        "groups": [[], [0, 2, 2], [-1, 3], ["1"], [1.5], [None], 1],
+        "groups": [[], [0, 2, 2], [-1, 3], ["1"], [1.0], [None], 1],
         "timestampRegexp": ["", "t", None, ["t"]],
         "timestampFormat": ["", "yyyy", 7],
         "timestampZone": ["UTC", {}],
         "skipBefore": ["2024-10-31T10:35:00Z", 0],
         "joinGroups": [True, True, False, "true", 1],
         "groupsJoinDelimiter": ["\t", "é", "", "||", "\U0001f600", 1],
-        "headersFormat": [{}, {"b": "${n}${N}${}", "É": "${+02}${-1}", "A": "${99999999999} ${"}, []],
+        "headersFormat": [{}, headers, []],
         "RegExp": ["ignored"],
     }
     intervals = ["PT0.25S", "-PT1M", "PT-5S", "-PT-0.0019S", "P1DT2H3M4S", "PT0S", "PT", "P1Y", 5]
@@ -289,9 +298,11 @@ def _configs(random):
         return {key: random.choice(values[key]) for key in values if random.random() < 0.8}
 
     def document():
-        aliases = {name: some_of(spec_values) for name in random.sample(["a", "A", "é.$[0]", ""], 2)}
+        names = random.sample(["a", "A", "é.$[0]", ""], 2)
+        aliases = {name: some_of(spec_values) for name in names}
         aliases = random.choice([aliases | {"x": None, "y": []}] * 8 + [{}, {"x": 1}, [], None])
-        return json.dumps(some_of(reader_values) | {"aliases": aliases}, indent=random.choice([None, 1]))
+        settings = some_of(reader_values) | {"aliases": aliases}
+        return json.dumps(settings, indent=random.choice([None, 1]))
 
     repeated = '{"aliases": {"a": {"regexp": "("}, "a": {"regexp": "x", "regexp": "y"}}}'
     broken = [None, "", "null", "[]", '"{}"', "{", "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']

@@ -10,7 +10,8 @@ from logsluice.config.reader import parse_duration
 
 def load(alias=(), **settings):
     aliases = {"A": {"regexp": "(x)", "pathFilter": r"a.*\.log", **dict(alias)}}
-    return ReaderConfig.from_json(json.dumps({"logDirectory": "logs", "aliases": aliases} | settings))
+    document = {"logDirectory": "logs", "aliases": aliases, **settings}
+    return ReaderConfig.from_json(json.dumps(document))
 
 
 def test_defaults():
@@ -72,7 +73,8 @@ def test_every_reader_setting_is_read():
 
 
 @pytest.mark.parametrize(
-    ("text", "seconds"), [("P1DT1H1M1.5S", 90061.5), ("-PT1M", -60), ("PT-5S", -5), ("pt0,25s", 0.25)]
+    ("text", "seconds"),
+    [("P1DT1H1M1.5S", 90061.5), ("-PT1M", -60), ("PT-5S", -5), ("pt0,25s", 0.25)],
 )
 def test_durations(text, seconds):
     assert parse_duration(text) == timedelta(seconds=seconds)

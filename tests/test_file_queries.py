@@ -28,7 +28,7 @@ def test_detect_corrupted_sources(spark, dataset):
 def test_publish_run_events(spark, dataset):
     aliases = ",".join(sorted(spec["session_alias"] for spec in dataset["alias_specs"]))
     nowhere = dict.fromkeys(["session_alias", "file_name", "line_pos"])
-    failing = [row for row in parsed_files(dataset) if row["outcome"] in model.TIMESTAMP_ERRORS]
+    failing = model.failing(parsed_files(dataset))
     kinds = [
         ("ReaderRun", f"Log reader for {aliases}", [nowhere]),
         ("Error", "Error for session alias {session_alias}", failing),

@@ -38,9 +38,9 @@ def test_ingest_and_its_rerun(spark, made_up, log_dir, tmp_path, small_blocks):
     failing = [row | {"raw": None} for row in parsed if row["outcome"] in model.TIMESTAMP_ERRORS]
     n_corrupted = len(model.grouped(invalid, "session_alias", "file_name"))
 
-    config = ReaderConfig(read_specs(spark, made_up.path))
+    config, output = ReaderConfig(read_specs(spark, made_up.path)), str(tmp_path / "out")
     for n_runs in (1, 2):
-        messages, errors, events = ingest.ingest_folder(spark, config, log_dir, str(tmp_path / "out"))
+        messages, errors, events = ingest.ingest_folder(spark, config, log_dir, output)
         assert_rows(messages, model.numbered(model.messages(parsed)))
         errors = errors.withColumnsRenamed({"error_type": "outcome", "bad_bytes": "raw"})
         assert_rows(errors.drop("error_text"), invalid + failing)
@@ -56,7 +56,8 @@ def test_an_empty_folder_gives_empty_tables(spark, tmp_path):
     config = ReaderConfig([AliasSpec("all", ".*", ".+")])
     result = ingest.ingest_folder(spark, config, str(tmp_path / "logs"), str(tmp_path / "out"))
     assert result.messages.isEmpty() and result.errors.isEmpty()
-    assert tuples_of(result.events, "event_name", "event_status") == [("Log reader for all", "PASSED")]
+    [run] = rows_of(result.events)
+    assert (run["event_name"], run["event_status"]) == ("Log reader for all", "PASSED")
 
 
 def test_invalid_specs_stop_the_job_before_it_writes(spark, log_dir, tmp_path):

@@ -34,7 +34,7 @@ def data_files(folder):
 def test_extraction_splits_messages_by_alias_and_keeps_errors(made_up, lines, specs, tmp_path):
     _, errors = extract_to_tables(lines, specs, str(tmp_path))
     assert (tmp_path / "messages" / "session_alias=gw").is_dir()
-    failing = [row for row in model.parsed_lines(made_up) if row["outcome"] in model.TIMESTAMP_ERRORS]
+    failing = model.failing(model.parsed_lines(made_up))
     assert_rows(errors.drop("error_type", "error_text"), failing)
 
 

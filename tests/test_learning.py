@@ -40,7 +40,8 @@ def test_every_line_gets_a_trained_alias(spark, dataset):
     result = learning.predict_line_alias(spark, dataset.path)
     assert_rows(result.drop("predicted_alias", "confidence"), expected)
     trained = {row["known_alias"] for row in expected if row["data_split"] == "TRAIN"}
-    assert all(r["predicted_alias"] in trained and 0 <= r["confidence"] <= 1 for r in rows_of(result))
+    for row in rows_of(result):
+        assert row["predicted_alias"] in trained and 0 <= row["confidence"] <= 1
 
 
 def test_aliases_are_learnt_without_the_held_out_tags(spark, logs, tmp_path):
@@ -50,7 +51,8 @@ def test_aliases_are_learnt_without_the_held_out_tags(spark, logs, tmp_path):
     assert accuracy >= 0.7 and report.first().accuracy == pytest.approx(accuracy)
 
     mistag = F.when(F.col("line_pos") % 5 == 0, specs[0].name).otherwise(F.col("session_alias"))
-    again, _ = predict_aliases(lines.withColumn("session_alias", mistag), specs, f"{tmp_path}/again")
+    mistagged = lines.withColumn("session_alias", mistag)
+    again, _ = predict_aliases(mistagged, specs, f"{tmp_path}/again")
     assert_rows(again.drop("known_alias", "data_split"), rows_of(result))
 
 
@@ -85,7 +87,8 @@ def test_training_with_one_direction_or_no_rows(spark, tmp_path, direction, day,
 
 def test_templates_fit_their_lines(spark, dataset):
     texts = {(row["file_name"], row["line_pos"]): row["line"] or "" for row in dataset["log_lines"]}
-    tokens = {key: found for key, text in texts.items() if (found := re.findall("[^ \t\x01]+", text))}
+    tokens = {key: re.findall("[^ \t\x01]+", text) for key, text in texts.items()}
+    tokens = {key: found for key, found in tokens.items() if found}
     rows = rows_of(learning.mine_line_templates(spark, dataset.path))
     counts, template_of = Counter(row["line_template"] for row in rows), {}
     assert sorted((row["file_name"], row["line_pos"]) for row in rows) == sorted(tokens)
@@ -98,7 +101,8 @@ def test_templates_fit_their_lines(spark, dataset):
 
 
 def test_templates_are_few_yet_specific(spark, logs):
-    templates = [row["line_template"] for row in rows_of(learning.mine_line_templates(spark, logs.path))]
+    mined = learning.mine_line_templates(spark, logs.path)
+    templates = [row["line_template"] for row in rows_of(mined)]
     assert sum(n for _, n in Counter(templates).most_common(300)) >= 0.8 * len(templates)
     assert mean(mean(token != "<*>" for token in text.split(" ")) for text in templates) >= 0.35
 

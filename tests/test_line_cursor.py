@@ -8,14 +8,15 @@ from hypothesis import strategies as st
 from logsluice.operators.line_cursor import Cursor, LineRules
 from tests.support import model
 
-PAYLOADS = st.lists(st.sampled_from([b"a", b"\r", b"\n", b"\xc3", b"\xa9"]), max_size=5).map(b"".join)
+BYTES = st.sampled_from([b"a", b"\r", b"\n", b"\xc3", b"\xa9"])
+PAYLOADS = st.lists(BYTES, max_size=5).map(b"".join)
 KINDS = st.sampled_from(["APPEND"] * 5 + ["TRUNCATE", "RENAME", "DELETE"])
 STEPS = st.lists(st.tuples(st.integers(0, 3), KINDS, st.none() | PAYLOADS), min_size=1, max_size=12)
 RULES = st.builds(LineRules, st.booleans(), st.sampled_from([None, timedelta(microseconds=1)]))
 
 
 def as_changes(steps):
-    return [(at, time, kind, f"name-{at}", payload) for at, (time, kind, payload) in enumerate(steps)]
+    return [(at, time, kind, f"name-{at}", data) for at, (time, kind, data) in enumerate(steps)]
 
 
 @settings(max_examples=500, database=None, deadline=None)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 
 from logsluice.queries import configs, extraction, monitoring, publishing
 from logsluice.queries.store import AS_OF
@@ -176,7 +177,8 @@ def test_fail_fast_ingest(spark, dataset):
 
 
 def test_resume_from_message_store(spark, dataset):
-    past = [m for m in dataset["stored_messages"] if m["book"] == "main" and m["message_ts"] <= AS_OF]
+    main = [message for message in dataset["stored_messages"] if message["book"] == "main"]
+    past = [message for message in main if message["message_ts"] <= AS_OF]
     points = {
         alias: max((m["message_ts"], m["ts_nanos"], m["seq_no"]) for m in stored)
         for (alias,), stored in model.grouped(past, "session_alias").items()
@@ -209,9 +211,8 @@ def edited_messages(dataset):
 def test_reprocess_changed_aliases(spark, dataset):
     edits = model.latest_edits(dataset)
     untouched = [row for row in all_messages(dataset) if row["session_alias"] not in edits]
-    expected = [
-        row | {"edit_no": row["spec"].get("edit_no")} for row in untouched + edited_messages(dataset)
-    ]
+    messages = untouched + edited_messages(dataset)
+    expected = [row | {"edit_no": row["spec"].get("edit_no")} for row in messages]
     assert_rows(publishing.reprocess_changed_aliases(spark, dataset.path), expected)
 
 
@@ -251,7 +252,7 @@ def test_line_outcome_counts(spark, dataset):
 
 
 def test_detect_zone_mistakes(spark, dataset):
-    timed = [row for row in model.parsed_lines(dataset) if row["outcome"] == "EMITTED" and row["ts"]]
+    timed = [row for row in all_messages(dataset) if row["item_no"] == 1 and row["ts"]]
     step, expected = timedelta(minutes=15), []
     for lines in model.grouped(timed, "session_alias").values():
         skews = Counter((row["ts"] - row["read_at"] + step / 2) // step * 15 for row in lines)
@@ -278,13 +279,13 @@ def test_frequent_dropped_shapes(spark, dataset):
 
 def test_sample_lines_per_outcome(spark, dataset):
     sample = monitoring.sample_lines_per_outcome(spark, dataset.path)
-    stratum = ("session_alias", "outcome")
+    stratum, whole_line = ("session_alias", "outcome"), itemgetter("file_name", "line_pos", "line")
     drawn, places = model.grouped(rows_of(sample), *stratum), []
     populations = model.grouped(model.parsed_lines(dataset), *stratum)
     assert drawn.keys() == populations.keys()
     for key, population in populations.items():
-        ranked = sorted((row["file_name"], row["line_pos"], row["line"]) for row in population)
-        ranks = {ranked.index((row["file_name"], row["line_pos"], row["line"])) for row in drawn[key]}
+        ranked = sorted(map(whole_line, population))
+        ranks = {ranked.index(whole_line(row)) for row in drawn[key]}
         assert len(ranks) == len(drawn[key]) == min(20, len(population))
         assert {row["n_population"] for row in drawn[key]} == {len(population)}
         places += [(rank + 0.5) / len(population) for rank in ranks]

@@ -110,7 +110,8 @@ PAIR = r"(\S+),\s+(\d+)"
     ],
 )
 def test_joined_groups(spark, pattern, headers, delimiter, line, body):
-    spec = AliasSpec("csv", ".*", pattern, join_groups=True, join_delimiter=delimiter, headers=headers)
+    joining = {"join_groups": True, "join_delimiter": delimiter, "headers": headers}
+    spec = AliasSpec("csv", ".*", pattern, **joining)
     assert parse_one(spark, spec, line)["bodies"] == [body]
 
 

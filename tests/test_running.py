@@ -48,6 +48,13 @@ def test_sampled_blocks_split_a_hot_key_evenly(spark):
     assert rows.groupBy(ordering.block).count().agg(F.max("count")).first()[0] < 2_500
 
 
+def test_sampled_blocks_split_the_rows_of_one_microsecond(spark):
+    rows = spark.range(40_000).withColumn("moment", F.timestamp_micros(F.lit(1_234_567)))
+    with session_setting(spark, ROWS_PER_BLOCK_SETTING, 1_000):
+        ordering = Ordering.sampled(rows, [], ["moment", "id"])
+    assert rows.groupBy(ordering.block).count().agg(F.max("count")).first()[0] < 2_500
+
+
 def test_no_rows_give_no_rows(spark):
     rows = skewed_rows(spark, 0)
     assert Ordering.sampled(rows, ["key"], ["position"]).with_rank(rows, "rank").isEmpty()

@@ -69,7 +69,7 @@ def test_tail_restart_from_checkpoint(spark, dataset):
     expected = []
     for lines in model.grouped(parsed_journal(dataset), "session_alias", "file_key").values():
         sizes = [len(message["body"].encode()) for message in model.messages(lines)]
-        bad = [row for row in lines if row["line"] is None or row["outcome"] in model.TIMESTAMP_ERRORS]
+        bad = [row for row in lines if row["line"] is None] + model.failing(lines)
         if sizes or bad:
             counts = {"n_messages": len(sizes), "body_bytes": sum(sizes), "n_rejected": len(bad)}
             expected.append(lines[0] | counts)
