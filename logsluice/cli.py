@@ -87,8 +87,9 @@ def _tail(options: argparse.Namespace) -> None:
     """Follow growing logs until stopped by SIGTERM or SIGINT."""
     config = _read_config(options.config)
     spark = build_session("logsluice tail")
-    stored = options.store and spark.read.schema(SCHEMAS["stored_messages"]).parquet(options.store)
-    reader = LogReader(spark, config, options.output, stored_messages=stored)
+    reader = LogReader(spark, config, options.output)
+    if options.store:
+        reader.continue_from(spark.read.schema(SCHEMAS["stored_messages"]).parquet(options.store))
     stop_requested = threading.Event()
     for number in (signal.SIGTERM, signal.SIGINT):
         signal.signal(number, lambda *_: stop_requested.set())

@@ -1,6 +1,6 @@
 """Preparing extracted messages for publication: order, numbers and the published form."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +52,10 @@ def dated_not_before(messages: DataFrame, bound: Column) -> DataFrame:
     return messages.withColumns({"ts": fixed["ts"], "ts_nanos": fixed["ts_nanos"]})
 
 
-def restart_points(stored: DataFrame, specs: Specs, book: str, now: datetime) -> DataFrame:
-    """Where each alias left off in the store, in ``RESTART_POINT_SCHEMA``."""
+def restart_points(stored: DataFrame, specs: Specs, book: str, now: datetime | None) -> DataFrame:
+    """Where each alias had left off in the store by ``now``, in ``RESTART_POINT_SCHEMA``."""
     own = stored.where((F.col("book") == book) & alias_sets(specs, "name"))
-    return last_messages(own, now).select(
+    return last_messages(own, now or datetime.now(UTC)).select(
         "session_alias",
         F.col("seq_no").alias("last_seq_no"),
         F.struct(F.col("message_ts").alias("ts"), "ts_nanos").alias("resume_after"),

@@ -1,6 +1,6 @@
 """Two ways to start again after the read positions were lost, without publishing twice."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def resume_from_store(
     """
     specs = checked_specs(config.aliases)
     consulted = stored.where(F.lit(config.sync_with_store))
-    points = restart_points(consulted, specs, config.book, now or datetime.now(UTC))
+    points = restart_points(consulted, specs, config.book, now)
     extracted = messages_of(parse_lines(lines, specs))
     with cached(after_restart_points(extracted, points)) as fresh:
         seq_no = (F.col("last_seq_no") + F.col("seq_no")).alias("seq_no")

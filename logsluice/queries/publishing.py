@@ -32,6 +32,13 @@ def assign_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_messages(materialize(keys, "message-keys"))
 
 
+def extract_with_repaired_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered messages, none dated before one that its alias read earlier, as written."""
+    with cached(_messages(spark, data_dir)) as messages:
+        repaired = number_messages(messages, fix_timestamps=True).drop("direction_seq_no")
+        return write_table(repaired, work_folder(spark, "repaired-messages"), BY_ALIAS)
+
+
 def assemble_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages with UTF-8 body, properties and a time, as written to a table."""
     raw = raw_messages(_messages(spark, data_dir), body_as="bytes")

@@ -1,7 +1,7 @@
 """The tailing jobs, run over the whole journal of file changes by replaying it as a stream."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from logsluice.config.reader import ReaderConfig
 from logsluice.operators.line_cursor import APPEND, LineRules
 from logsluice.operators.store import body_bytes
+from logsluice.operators.write_pauses import mid_line_pauses
+from logsluice.queries._inputs import stored_messages
+from logsluice.queries.store import AS_OF
 from logsluice.sources.tables import read_specs, read_table
 from logsluice.storage import work_folder
 from logsluice.streaming.control import WITHOUT_PAUSE
@@ -65,6 +68,21 @@ def tail_continuous_service(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tail_resume_from_store(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """What a tailing reader without state publishes if it continues from the message store.
+
+    The messages are read back from its group batches.
+    """
+    config = _catch_up_config(spark, data_dir, use_transport=True)
+    reader = LogReader(spark, config, work_folder(spark, "resumed-reader"))
+    reader.continue_from(stored_messages(spark, data_dir), now)
+    journal = _journal(spark, data_dir, n_slices=2)
+    journal.play(reader.follow(journal.stream()))
+    batches = reader.outbox.batches.read()
+    messages = batches.select("book", "session_group", F.inline(F.flatten("message_groups")))
+    return messages.select("book", "session_group", "seq_no", "direction", "body_utf8")
+
+
 def tail_appended_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminated line of every file, with the append that completed it."""
     _, sink = _tail_lines(_journal(spark, data_dir))
@@ -109,6 +127,40 @@ def tail_rate_limited(spark: SparkSession, data_dir: str, share: float = 1 / 8)
     return sink.lines.read().select(*_LINE, "n_bytes", "poll_no")
 
 
+def tune_stale_timeout(
+    spark: SparkSession, data_dir: str, stale_timeout: timedelta = ReaderConfig.stale_timeout
+) -> DataFrame:
+    """How often and how long each alias's logs pause inside a line, to choose a stale timeout."""
+    specs = read_specs(spark, data_dir)
+    return mid_line_pauses(read_table(spark, data_dir, "file_changes"), specs, stale_timeout)
+
+
+MID_LINE_PAUSES_SQL = """
+with named as (
+    select *, first(file_name) over (partition by file_key order by change_id) as first_name,
+           case change_kind when 'APPEND' then hex(payload) when 'TRUNCATE' then '0A' end as digits
+    from file_changes
+), pauses as (
+    select first_name, epoch_us(changed_at) - epoch_us(lag(changed_at) over file) as pause_us
+    from named where digits <> ''
+    window file as (partition by file_key order by change_id)
+    qualify left(digits, 2) not in ('0A', '0D')
+        and right(lag(digits) over file, 2) not in ('0A', '0D')
+)
+select session_alias, count(*) as n_pauses, count(*) filter (pause_us > 1000000) as n_too_long,
+       max(pause_us) as max_pause_us
+from pauses join alias_specs on regexp_full_match(first_name, path_filter) group by all
+"""
+
+
+def _catch_up_config(spark: SparkSession, data_dir: str, **settings) -> ReaderConfig:
+    """A reader that polls without pause, follows truncations and takes only terminated lines."""
+    specs = read_specs(spark, data_dir)
+    return ReaderConfig(
+        specs, poll_interval=WITHOUT_PAUSE, stale_timeout=None, allow_truncate=True, **settings
+    )
+
+
 def _journal(spark: SparkSession, data_dir: str, n_slices: int = 3) -> Replay:
     return Replay(spark, data_dir, "file_changes", F.col("change_id"), n_slices)
 
@@ -125,10 +177,7 @@ def _read_journal(
     spark: SparkSession, data_dir: str, depth: Depth, restart_after: int | None = None
 ) -> LogReader:
     """Read the whole journal, with a second reader taking over after ``restart_after`` polls."""
-    specs = read_specs(spark, data_dir)
-    config = ReaderConfig(
-        specs, poll_interval=WITHOUT_PAUSE, stale_timeout=None, allow_truncate=True
-    )
+    config = _catch_up_config(spark, data_dir)
     journal, output = _journal(spark, data_dir), work_folder(spark, "reader")
     if restart_after:
         stopped_early = LogReader(spark, config, output, depth)

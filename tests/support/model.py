@@ -158,14 +158,33 @@ def reading_place(row):
     return row["file_name"].lower(), row["file_name"], row["line_pos"], row.get("item_no")
 
 
-def numbered(rows, name="seq_no", by=("session_alias",), order=reading_place):
+def arrival_place(row):
+    return row["change_id"], row["byte_offset"], row["item_no"]
+
+
+def numbered(rows, name="seq_no", by=("session_alias",), order=reading_place, after=None):
     return [
-        row | {name: number}
+        row | {name: (after or {}).get(row["session_alias"], 0) + number}
         for group in grouped(rows, *by).values()
         for number, row in enumerate(sorted(group, key=order), start=1)
     ]
 
 
+def after_store(rows, dataset, now):
+    """The messages later than their alias's last stored one, and each alias's last number."""
+    past = [m for m in dataset["stored_messages"] if m["book"] == "main" and m["message_ts"] <= now]
+    points = {
+        alias: max((m["message_ts"], m["ts_nanos"], m["seq_no"]) for m in stored)
+        for (alias,), stored in grouped(past, "session_alias").items()
+    }
+
+    def is_new(row):
+        point = points.get(row["session_alias"])
+        return not point or not row["ts"] or (row["ts"], row["ts_nanos"]) > point[:2]
+
+    return list(filter(is_new, rows)), {alias: point[2] for alias, point in points.items()}
+
+
 def latest_edits(dataset):
     in_order = sorted(dataset["spec_changes"], key=lambda edit: edit["edit_no"])
     return {edit["session_alias"]: edit for edit in in_order}

@@ -121,6 +121,15 @@ def test_assign_sequence_numbers(spark, dataset):
     assert_rows(publishing.assign_sequence_numbers(spark, dataset.path), expected)
 
 
+def test_extract_with_repaired_times(spark, dataset):
+    expected, reached = model.numbered(all_messages(dataset)), {}
+    for row in expected:
+        if row["ts"]:
+            alias, own = row["session_alias"], (row["ts"], row["ts_nanos"])
+            row["ts"], row["ts_nanos"] = reached[alias] = max(own, reached.get(alias, own))
+    assert_rows(publishing.extract_with_repaired_times(spark, dataset.path), expected)
+
+
 def test_assemble_raw_messages(spark, dataset):
     started = datetime.now(UTC)
     result = publishing.assemble_raw_messages(spark, dataset.path)
@@ -177,21 +186,8 @@ def test_fail_fast_ingest(spark, dataset):
 
 
 def test_resume_from_message_store(spark, dataset):
-    main = [message for message in dataset["stored_messages"] if message["book"] == "main"]
-    past = [message for message in main if message["message_ts"] <= AS_OF]
-    points = {
-        alias: max((m["message_ts"], m["ts_nanos"], m["seq_no"]) for m in stored)
-        for (alias,), stored in model.grouped(past, "session_alias").items()
-    }
-
-    def is_new(row):
-        point = points.get(row["session_alias"])
-        return not point or not row["ts"] or (row["ts"], row["ts_nanos"]) > point[:2]
-
-    expected = [
-        row | {"seq_no": row["seq_no"] + points.get(row["session_alias"], [0])[-1]}
-        for row in model.numbered(filter(is_new, all_messages(dataset)))
-    ]
+    fresh, last_numbers = model.after_store(all_messages(dataset), dataset, AS_OF)
+    expected = model.numbered(fresh, after=last_numbers)
     assert_rows(publishing.resume_from_message_store(spark, dataset.path), expected)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logsluice.queries import extraction, files, monitoring, runs, store, trading
+from logsluice.queries import extraction, files, monitoring, runs, store, tailing, trading
 from tests.support.checks import assert_rows
 
 SQL_OF = {
@@ -32,6 +32,7 @@ SQL_OF = {
     store.compact_message_store: store.STORE_MANIFEST_SQL,
     store.export_message_records: store.MESSAGE_RECORDS_SQL,
     store.message_traffic_rollup: store.TRAFFIC_ROLLUP_SQL,
+    tailing.tune_stale_timeout: tailing.MID_LINE_PAUSES_SQL,
     trading.extract_fix_fields: trading.FIX_FIELDS_SQL,
     trading.check_fix_frames: trading.FIX_FRAMES_SQL,
     trading.request_response_latency: trading.RESPONSE_LATENCIES_SQL,

@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import accumulate
 
 from logsluice.queries import feeds, tailing
+from logsluice.queries.store import AS_OF
 from tests.support import model
 from tests.support.checks import assert_rows, rows_of
 
@@ -77,13 +78,19 @@ def test_tail_restart_from_checkpoint(spark, dataset):
 
 
 def test_stream_sequence_numbers(spark, dataset):
-    expected = model.numbered(
-        model.messages(parsed_journal(dataset)),
-        order=lambda row: (row["change_id"], row["byte_offset"], row["item_no"]),
-    )
+    expected = model.numbered(model.messages(parsed_journal(dataset)), order=model.arrival_place)
     assert_rows(tailing.stream_sequence_numbers(spark, dataset.path), expected)
 
 
+def test_tail_resume_from_store(spark, dataset):
+    fresh, last_numbers = model.after_store(model.messages(parsed_journal(dataset)), dataset, AS_OF)
+    expected = [
+        dict(row, book="main", session_group=row["session_alias"], body_utf8=row["body"].encode())
+        for row in model.numbered(fresh, order=model.arrival_place, after=last_numbers)
+    ]
+    assert_rows(tailing.tail_resume_from_store(spark, dataset.path), expected)
+
+
 def test_tail_continuous_service(spark, dataset):
     lines = parsed_journal(dataset, STALE_TIMEOUT)
     finished = [row for row in lines if row["change_id"] is not None]
