@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logsluice.functions import raw_bytes
 from logsluice.operators.arrow_rows import map_rows
 from logsluice.operators.line_cursor import APPEND, IDLE, Cursor, Finding, LineRules
-from logsluice.operators.running import sample_blocks
+from logsluice.operators.running import Boundaries
 
 LINE_SCHEMA = """
     file_key bigint, file_name string, file_epoch int, byte_offset bigint, change_id bigint,
@@ -38,6 +38,8 @@ _READING = f"""
 
 # When blocks are sized, this many appended bytes count as one more row.
 BYTES_PER_ROW = 256
+# The number of tasks follows the size of the poll, so that small polls stay quick.
+TASKS_PER_BLOCK = 3
 
 
 @dataclass(frozen=True)
@@ -112,7 +114,7 @@ def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) ->
     """Read changes in order of ``change_id``, each file from its saved position."""
     payload, change_id = F.col("payload"), F.col("change_id")
     terminated = payload.cast("string").contains("\n") | payload.cast("string").contains("\r")
-    block_of = sample_blocks(
+    boundaries = Boundaries.sample(
         changes.where((F.col("change_kind") == APPEND) & terminated),
         ["file_key", change_id],
         weight=1 + F.length(payload) / BYTES_PER_ROW,
@@ -121,16 +123,18 @@ def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) ->
         "file_key", change_id, F.struct(*positions.drop("file_key").columns).alias("cursor")
     )
     steps = changes.unionByName(saved, allowMissingColumns=True)
-    if block_of is None:
+    if boundaries is None:
         steps = steps.withColumns({"opens_block": F.lit(0), "block": F.lit(0)})
     else:
         # The append at a boundary closes one block, and a copy of it opens the next.
-        own = F.when(F.col("cursor").isNull(), change_id - 1).otherwise(change_id)
-        blocks = F.array(block_of(["file_key", own]), block_of(["file_key", change_id]))
-        copies = F.posexplode(F.array_distinct(blocks))
+        just_before = change_id - F.col("cursor").isNull().cast("int")
+        steps = boundaries.with_block(steps, ["file_key", just_before], "own_block")
+        steps = boundaries.with_block(steps, ["file_key", change_id], "next_block")
+        copies = F.posexplode(F.array_distinct(F.array("own_block", "next_block")))
         steps = steps.select("*", copies.alias("opens_block", "block"))
+    n_blocks = 1 + len(boundaries.keys) if boundaries else 1
     ordered = (
-        steps.repartition("file_key", "block")
+        steps.repartition(TASKS_PER_BLOCK * n_blocks, "file_key", "block")
         .sortWithinPartitions("file_key", "block", F.col("cursor").isNull(), change_id)
         .select(
             *("file_key", "block", "cursor", "opens_block", "change_id"),
@@ -139,7 +143,7 @@ def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) ->
         )
     )
     rows = map_rows(ordered, partial(_read_blocks, rules=rules), _READING)
-    return Reading(rows, block_of is not None, rules.drop_byte_order_mark)
+    return Reading(rows, boundaries is not None, rules.drop_byte_order_mark)
 
 
 def idle_notices(positions: DataFrame) -> DataFrame:

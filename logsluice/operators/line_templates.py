@@ -7,7 +7,7 @@ from logsluice.operators.routing import LINE_KEY, distinct_lines
 from logsluice.storage import materialize
 
 WILDCARD = "<*>"
-TOKEN_PATTERN = r"[^ \t\x01]+"
+SEPARATORS = " \t\x01"
 
 
 def line_templates(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
@@ -21,35 +21,20 @@ def line_templates(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
     either broadcasts them or splits the join's skewed partitions.
     """
     tokens = F.col("tokens")
-    has_digits = F.transform(tokens, lambda token: token.rlike("[0-9]"))
-    tokenized = materialize(
-        distinct_lines(lines.where(F.col("line").rlike(TOKEN_PATTERN)), "line")
-        .withColumn("tokens", _tokens())
-        .select(*LINE_KEY, "line", F.xxhash64(has_digits).alias("layout")),
-        "line-layouts",
-    ).withColumn("tokens", _tokens())
+    layout = F.xxhash64(F.transform(tokens, lambda token: token.rlike("[0-9]")))
+    worded = distinct_lines(lines.where(F.btrim("line", F.lit(SEPARATORS)) != ""), "line")
+    laid_out = _with_tokens(worded).select(*LINE_KEY, "line", layout.alias("layout"))
+    tokenized = _with_tokens(materialize(laid_out, "line-layouts"))
+    constants = materialize(_constants(tokenized, min_share), "layout-constants")
 
-    sizes = materialize(tokenized.groupBy("layout").agg(F.count("*").alias("n_lines")), "layouts")
-    # No place can have more than 1 / min_share such tokens, which bounds the lists.
-    constants = (
-        tokenized.select("layout", F.posexplode(tokens).alias("place", "token"))
-        .groupBy("layout", F.xxhash64("place", "token").alias("constant"))
-        .count()
-        .join(sizes, "layout")
-        .where(F.col("count") >= min_share * F.col("n_lines"))
-        .groupBy("layout")
-        .agg(F.collect_list("constant").alias("constants"))
-    )
-
-    def generalize(token: Column, place: Column) -> Column:
-        stays = F.array_contains("constants", F.xxhash64(place, token))
-        return F.when(stays, token).otherwise(WILDCARD)
+    def generalize(token: Column, frequent: Column) -> Column:
+        return F.when(F.array_contains(frequent, token), token).otherwise(WILDCARD)
 
-    return tokenized.join(materialize(constants, "layout-constants"), "layout", "left").select(
+    return tokenized.join(constants, "layout").select(
         *LINE_KEY,
         "line",
         F.size(tokens).alias("n_tokens"),
-        F.array_join(F.transform(tokens, generalize), " ").alias("line_template"),
+        F.concat_ws(" ", F.zip_with(tokens, "constants", generalize)).alias("line_template"),
     )
 
 
@@ -60,5 +45,25 @@ def template_catalogue(templated: DataFrame) -> DataFrame:
     )
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all("line", F.lit(TOKEN_PATTERN), 0)
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    spaced = F.col("line")
+    for separator in SEPARATORS[1:]:
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+    return lines.withColumn("tokens", F.array_remove(F.split(spaced, " "), ""))
+
+
+def _constants(tokenized: DataFrame, min_share: float) -> DataFrame:
+    """Each layout's frequent tokens, place by place; a place has at most 1 / ``min_share``."""
+    sizes = materialize(tokenized.groupBy("layout").agg(F.count("*").alias("n_lines")), "layouts")
+    frequent = F.when(F.col("count") >= min_share * F.col("n_lines"), F.col("token"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "frequent")))
+    return (
+        tokenized.select("layout", F.posexplode_outer("tokens").alias("place", "token"))
+        .groupBy("layout", "place", "token")
+        .count()
+        .join(sizes, "layout")
+        .groupBy("layout", "place")
+        .agg(F.collect_list(frequent).alias("frequent"))
+        .groupBy("layout")
+        .agg(in_order["frequent"].alias("constants"))
+    )

@@ -15,7 +15,7 @@ def missing_ranges(lines: DataFrame) -> DataFrame:
     runs = line_runs(lines.where(F.col("line_pos") >= 1)).select(
         "file_name", "run_no", F.sort_array("run.line_pos").alias("positions")
     )
-    placed = Ordering.by_position(runs, ["file_name"], "run_no").with_preceding(
+    placed = Ordering.by_position(["file_name"], "run_no").with_preceding(
         runs, reached=max_of(F.array_max(positions))
     )
     previous = F.coalesce(F.get(positions, F.col("index") - 1), "reached", F.lit(0))
@@ -89,7 +89,7 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Append each piece without a timestamp to the last one with, or to the file's first."""
     file, position = ["session_alias", "file_name"], F.col("first_pos")
     own_start = F.when(F.col("raw_ts").isNotNull(), position)
-    placed = Ordering.by_position(pieces, file, "first_pos").with_preceding(
+    placed = Ordering.by_position(file, "first_pos").with_preceding(
         pieces, last_start=max_of(own_start), file_start=min_of(position)
     )
     record_start = F.coalesce(own_start, "last_start", "file_start", position)

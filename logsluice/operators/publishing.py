@@ -29,12 +29,11 @@ def number_messages(
     """
     order = order or [*reading_order(), "line_pos", "item_no"]
     is_first = F.col("direction") == FIRST
-    counted = Ordering.sampled(messages, ["session_alias"], order).with_preceding(
-        messages,
-        n_before=row_count(),
-        n_first_before=sum_of(is_first),
-        latest_before=max_of(message_time()),
-    )
+    totals = {"n_before": row_count(), "n_first_before": sum_of(is_first)}
+    if fix_timestamps:
+        totals["latest_before"] = max_of(message_time())
+    ordering = Ordering.sampled(messages, ["session_alias"], order)
+    counted = ordering.with_preceding(messages, **totals)
     if fix_timestamps:
         counted = dated_not_before(counted, F.col("latest_before"))
     n_before, n_first_before = F.col("n_before"), F.col("n_first_before")

@@ -8,12 +8,15 @@ block does the rest.
 A row's block is a pure function of its values, so retried tasks always give the same result.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 ROWS_PER_BLOCK_SETTING = "spark.logsluice.rowsPerBlock"
 DEFAULT_ROWS_PER_BLOCK = 50_000
@@ -22,6 +25,9 @@ DEFAULT_ROWS_PER_BLOCK = 50_000
 MAX_SAMPLED_BLOCKS = 32_768
 SAMPLED_ROWS_PER_BLOCK = 16
 
+BLOCK = "_block"
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 Key = Sequence[str | Column]
 
 
@@ -55,6 +61,41 @@ def rows_per_block(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_BLOCK_SETTING, str(DEFAULT_ROWS_PER_BLOCK)))
 
 
+@dataclass(frozen=True)
+class Boundaries:
+    """Keys, in ascending order and in their JSON form, at which new blocks begin."""
+
+    keys: list[dict]
+    key_type: DataType
+
+    @classmethod
+    def sample(cls, rows: DataFrame, key: Key, weight: Column | None = None) -> "Boundaries | None":
+        """Choose keys of ``rows`` that cut them into blocks of about equal total ``weight``.
+
+        Returns None if one block is enough. No result depends on which keys are drawn.
+        """
+        weight = F.lit(1) if weight is None else weight
+        total = rows.agg(F.sum(weight)).first()[0] or 0
+        n_blocks = min(math.ceil(total / rows_per_block(rows.sparkSession)), MAX_SAMPLED_BLOCKS)
+        if n_blocks <= 1:
+            return None
+        drawn = rows.where(F.rand(0) < weight * (n_blocks * SAMPLED_ROWS_PER_BLOCK / total))
+        ordered = drawn.agg(F.sort_array(F.collect_list(_as_struct(key))).alias("keys"))
+        picks = F.filter("keys", lambda _, at: (at + 1) % SAMPLED_ROWS_PER_BLOCK == 0)
+        as_json = ordered.select(F.to_json(picks, _EXACT_JSON)).first()[0]
+        return cls(json.loads(as_json), ordered.schema["keys"].dataType.elementType)
+
+    def with_block(self, rows: DataFrame, key: Key, name: str = BLOCK) -> DataFrame:
+        """Add how many boundaries are at or below ``key``, found bit by bit in a binary search."""
+        located = rows.withColumns({"_key": _as_struct(key), name: F.lit(0)})
+        for bit in reversed(range(len(self.keys).bit_length())):
+            level = json.dumps(self.keys[(1 << bit) - 1 :: 2 << bit])
+            pivots = F.from_json(F.lit(level), ArrayType(self.key_type), _EXACT_JSON)
+            reached = F.when(F.get(pivots, name) <= F.col("_key"), 1).otherwise(0)
+            located = located.withColumn(name, 2 * F.col(name) + reached)
+        return located.drop("_key")
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups of rows in ascending order, and a way to cut them into blocks.
@@ -62,33 +103,38 @@ class Ordering:
     Attributes:
         by: The columns that name a group; they must not be null.
         order: The columns that order a group, nulls first.
-        block: A number that never decreases along the order, or None if the rows are known to
-            fit into one block.
+        with_block: Adds ``BLOCK``, a number that never decreases along the order; None if the
+            rows are known to fit into one block.
     """
 
     by: Sequence[str]
     order: Key
-    block: Column | None
+    with_block: Callable[[DataFrame], DataFrame] | None
 
     @classmethod
-    def by_position(cls, rows: DataFrame, by: Sequence[str], position: str) -> "Ordering":
+    def by_position(cls, by: Sequence[str], position: str) -> "Ordering":
         """Order by a counter that is unique within a group; blocks are fixed ranges of it."""
-        return cls(by, [position], F.floor(F.col(position) / rows_per_block(rows.sparkSession)))
+
+        def with_block(rows: DataFrame) -> DataFrame:
+            block_size = rows_per_block(rows.sparkSession)
+            return rows.withColumn(BLOCK, F.floor(F.col(position) / block_size))
+
+        return cls(by, [position], with_block)
 
     @classmethod
     def sampled(cls, rows: DataFrame, by: Sequence[str], order: Key) -> "Ordering":
         """Order by any columns; blocks of even size are found by counting and sampling ``rows``."""
-        block_of = sample_blocks(rows, [*by, *order])
-        return cls(by, order, block_of and block_of([*by, *order]))
+        key = [*by, *order]
+        boundaries = Boundaries.sample(rows, key)
+        return cls(by, order, boundaries and partial(boundaries.with_block, key=key))
 
     def with_preceding(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add each total over the rows that come strictly earlier in a row's group."""
-        if self.block is None:
+        if self.with_block is None:
             block_key = self.by
             carried = rows.withColumns(dict.fromkeys(totals, F.lit(None)))
         else:
-            block_key = [*self.by, "_block"]
-            blocked = rows.withColumn("_block", self.block)
+            block_key, blocked = [*self.by, BLOCK], self.with_block(rows)
             carried = blocked.join(self._totals_before_blocks(blocked, totals), block_key, "left")
         earlier = _earlier_rows(block_key, self.order)
         merged = {
@@ -103,34 +149,15 @@ class Ordering:
 
     def _totals_before_blocks(self, blocked: DataFrame, totals: dict[str, Total]) -> DataFrame:
         """One row for each block but the first of its group."""
-        summaries = blocked.groupBy(*self.by, "_block").agg(
+        summaries = blocked.groupBy(*self.by, BLOCK).agg(
             *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
         )
-        earlier = _earlier_rows(self.by, ["_block"])
+        earlier = _earlier_rows(self.by, [BLOCK])
         carried = {name: totals[name].aggregate(F.col(name)).over(earlier) for name in totals}
-        return (
-            summaries.withColumns({**carried, "_blocks_before": F.count("*").over(earlier)})
-            .where(F.col("_blocks_before") > 0)
-            .drop("_blocks_before")
-        )
-
-
-def sample_blocks(
-    rows: DataFrame, key: Key, weight: Column | None = None
-) -> Callable[[Key], Column] | None:
-    """Choose keys of ``rows`` that cut them into blocks of about equal total ``weight``.
-
-    Returns the function that counts the boundaries at or below a key, or None if one block is
-    enough. The sample only places the boundaries; no result depends on it.
-    """
-    weight = F.lit(1) if weight is None else weight
-    total = rows.agg(F.sum(weight)).first()[0] or 0
-    n_blocks = min(math.ceil(total / rows_per_block(rows.sparkSession)), MAX_SAMPLED_BLOCKS)
-    if n_blocks <= 1:
-        return None
-    drawn = rows.where(F.rand(0) < weight * (n_blocks * SAMPLED_ROWS_PER_BLOCK / total))
-    boundaries = _quantiles(drawn.select(_as_struct(key).alias("key")), n_blocks)
-    return lambda sought: _count_up_to(boundaries, n_blocks, _as_struct(sought))
+        # Taking the group from the earlier blocks leaves it null in first blocks. It also keeps the
+        # join's null checks above the window, so both sides of the join can share their shuffles.
+        group = {name: F.first(name).over(earlier) for name in self.by}
+        return summaries.withColumns(carried | group).dropna(subset=list(group))
 
 
 def _as_struct(key: Key) -> Column:
@@ -140,25 +167,3 @@ def _as_struct(key: Key) -> Column:
 
 def _earlier_rows(by: Sequence[str], order: Key) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _quantiles(keys: DataFrame, n_blocks: int) -> Column:
-    """A literal array of ``n_blocks - 1`` evenly spaced values of a sample's ``key``."""
-    ordered = keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    picks = F.transform(
-        F.sequence(F.lit(1), F.lit(n_blocks - 1)),
-        lambda step: F.get("keys", (step / n_blocks * F.size("keys")).cast("int")),
-    )
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    as_json = ordered.select(F.to_json(F.array_compact(picks), exact)).first()[0]
-    return F.sort_array(F.from_json(F.lit(as_json), ordered.schema["keys"].dataType, exact))
-
-
-def _count_up_to(boundaries: Column, max_length: int, key: Column) -> Column:
-    """How many of the sorted boundaries are at most ``key``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max_length.bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(boundaries, count + stride - 1) <= key, count + stride).otherwise(count)
-
-    return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))

@@ -16,6 +16,7 @@ from logsluice.operators.running import Ordering, max_of, min_of, row_count
 
 STREAM = ("book", "session_alias")
 MESSAGE_KEY = (*STREAM, "seq_no")
+IN_SEQUENCE = Ordering.by_position(STREAM, "seq_no")
 
 
 def distinct_messages(stored: DataFrame, *columns: str | Column) -> DataFrame:
@@ -23,11 +24,6 @@ def distinct_messages(stored: DataFrame, *columns: str | Column) -> DataFrame:
     return stored.select(*MESSAGE_KEY, *columns).distinct()
 
 
-def in_sequence(messages: DataFrame) -> Ordering:
-    """Each stream in order of publication."""
-    return Ordering.by_position(messages, STREAM, "seq_no")
-
-
 def recency() -> Column:
     """What makes one message of a stream later than another, as a comparable struct."""
     return F.struct("message_ts", "ts_nanos", "seq_no")
@@ -56,15 +52,11 @@ def repaired_timestamps(stored: DataFrame) -> DataFrame:
     messages = distinct_messages(stored, "message_ts", "ts_nanos")
     own = F.struct("message_ts", "ts_nanos")
     fixed = F.greatest(own, "reached")
-    return (
-        in_sequence(messages)
-        .with_preceding(messages, reached=max_of(own))
-        .select(
-            *MESSAGE_KEY,
-            fixed["message_ts"].alias("fixed_ts"),
-            fixed["ts_nanos"].alias("fixed_nanos"),
-            (fixed > own).alias("repaired"),
-        )
+    return IN_SEQUENCE.with_preceding(messages, reached=max_of(own)).select(
+        *MESSAGE_KEY,
+        fixed["message_ts"].alias("fixed_ts"),
+        fixed["ts_nanos"].alias("fixed_nanos"),
+        (fixed > own).alias("repaired"),
     )
 
 
@@ -73,8 +65,7 @@ def sequence_holes(stored: DataFrame) -> DataFrame:
     messages = distinct_messages(stored, "message_ts")
     first, last = F.col("previous.seq_no") + 1, F.col("seq_no") - 1
     return (
-        in_sequence(messages)
-        .with_preceding(messages, previous=max_of(F.struct("seq_no", "message_ts")))
+        IN_SEQUENCE.with_preceding(messages, previous=max_of(F.struct("seq_no", "message_ts")))
         .where(first < F.col("seq_no"))
         .select(
             *STREAM,
@@ -95,7 +86,7 @@ def republished(stored: DataFrame) -> DataFrame:
     digest = F.coalesce(F.unhex(F.sha2("body", 256)), F.lit(b"")).alias("digest")
     content = ["direction", "message_ts", "ts_nanos"]
     messages = distinct_messages(stored, *content, digest, "stored_at")
-    among_copies = Ordering.by_position(messages, [*STREAM, *content, "digest"], "seq_no")
+    among_copies = Ordering.by_position([*STREAM, *content, "digest"], "seq_no")
     return (
         among_copies.with_preceding(
             messages, copy_no=row_count(), original=min_of(F.struct("seq_no", "stored_at"))

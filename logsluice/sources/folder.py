@@ -79,7 +79,7 @@ def _scan_bytes(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     unread = literal_table(spark, [], POSITION_SCHEMA)
     reading = read_changes(changes, unread, LineRules(drop_byte_order_mark=True))
     lines = storage.materialize(reading.lines(), "special-lines")
-    ranked = Ordering.by_position(lines, ["file_name"], "byte_offset").with_rank(lines, "row_id")
+    ranked = Ordering.by_position(["file_name"], "byte_offset").with_rank(lines, "row_id")
     return ranked.select("file_name", F.lit(0).alias("split"), "row_id", "line", "bad_bytes")
 
 

@@ -5,7 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logsluice.operators.joins import salted_lookup
-from logsluice.operators.running import ROWS_PER_BLOCK_SETTING, Ordering, max_of, min_of, sum_of
+from logsluice.operators.running import (
+    BLOCK,
+    ROWS_PER_BLOCK_SETTING,
+    Ordering,
+    max_of,
+    min_of,
+    sum_of,
+)
 from tests.support.checks import assert_rows, rows_of, session_setting
 
 
@@ -28,8 +35,9 @@ def test_totals_equal_a_plain_window(spark, block_size, sampled):
         if sampled:
             ordering = Ordering.sampled(rows, ["key"], ["coarse", "position"])
         else:
-            ordering = Ordering.by_position(rows, ["key"], "position")
-    result = ordering.with_preceding(rows, sum=sum_of(value), low=min_of(value), high=max_of(value))
+            ordering = Ordering.by_position(["key"], "position")
+        totals = {"sum": sum_of(value), "low": min_of(value), "high": max_of(value)}
+        result = ordering.with_preceding(rows, **totals)
 
     group = Window.partitionBy("key").orderBy(*ordering.order)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,18 +49,22 @@ def test_totals_equal_a_plain_window(spark, block_size, sampled):
     assert_rows(result, rows_of(rows.withColumns(expected)))
 
 
+def largest_block(ordering, rows):
+    return ordering.with_block(rows).groupBy(BLOCK).count().agg(F.max("count")).first()[0]
+
+
 def test_sampled_blocks_split_a_hot_key_evenly(spark):
     rows = skewed_rows(spark, 40_000)
     with session_setting(spark, ROWS_PER_BLOCK_SETTING, 1_000):
         ordering = Ordering.sampled(rows, ["key"], ["coarse", "position"])
-    assert rows.groupBy(ordering.block).count().agg(F.max("count")).first()[0] < 2_500
+    assert largest_block(ordering, rows) < 2_500
 
 
 def test_sampled_blocks_split_the_rows_of_one_microsecond(spark):
     rows = spark.range(40_000).withColumn("moment", F.timestamp_micros(F.lit(1_234_567)))
     with session_setting(spark, ROWS_PER_BLOCK_SETTING, 1_000):
         ordering = Ordering.sampled(rows, [], ["moment", "id"])
-    assert rows.groupBy(ordering.block).count().agg(F.max("count")).first()[0] < 2_500
+    assert largest_block(ordering, rows) < 2_500
 
 
 def test_no_rows_give_no_rows(spark):
