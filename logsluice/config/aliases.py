@@ -11,7 +11,7 @@ from logsluice.functions.time_formats import TimeFormat, zone_id
 
 # Specs become literals in query plans and one row per alias is broadcast, so their number is
 # checked. Larger configurations are run as several readers.
-MAX_ALIASES = 10_000
+MAX_ALIASES = 2_000
 
 
 class ConfigError(ValueError):

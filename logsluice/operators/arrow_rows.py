@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH = 8_192
-
 
 def map_rows(
-    rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+    rows: DataFrame,
+    transform: Callable[[Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+    rows_per_batch: int = 8_192,
 ) -> DataFrame:
     """Stream each partition's rows through ``transform``; only one batch is held at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         incoming = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for outgoing in batched(transform(incoming), ROWS_PER_BATCH):
+        for outgoing in batched(transform(incoming), rows_per_batch):
             yield pa.record_batch(list(zip(*outgoing)), arrow_schema)
 
     return rows.mapInArrow(run, schema)

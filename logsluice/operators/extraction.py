@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.config.aliases import AliasSpec, Specs
+from logsluice.config.aliases import AliasSpec, Specs, checked_specs
 from logsluice.functions import raw_bytes, regex, times
 from logsluice.functions.templates import fill_templates, resolve_group
 from logsluice.functions.time_formats import TimeFormat
@@ -94,7 +94,7 @@ def parse_tagged(lines: DataFrame, specs: Specs) -> DataFrame:
 
     Only EMITTED lines show bodies and times; NO_MATCH lines also show their direction.
     """
-    parsed = parsing.parse(distinct_lines(lines, "session_alias", "line"), specs)
+    parsed = parsing.parse(distinct_lines(lines, "session_alias", "line"), checked_specs(specs))
     outcome = F.col("outcome")
     emitted = outcome == parsing.EMITTED
     return parsed.select(

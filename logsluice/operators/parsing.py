@@ -89,9 +89,12 @@ def errors_of(
 
 def publishable(parsed: DataFrame) -> DataFrame:
     """Only what ``messages_of`` and ``errors_of`` need, for jobs that cache it between the two."""
-    failed = F.col("outcome").isin(*ERRORS)
-    kept = parsed.where(failed | (F.col("outcome") == EMITTED))
-    return kept.withColumn("line", F.when(failed, F.col("line")))
+    return with_failing_text_only(parsed.where(F.col("outcome").isin(EMITTED, *ERRORS)))
+
+
+def with_failing_text_only(parsed: DataFrame) -> DataFrame:
+    """Keep ``line`` only where the error table will show it."""
+    return parsed.withColumn("line", F.when(F.col("outcome").isin(*ERRORS), F.col("line")))
 
 
 def message_count() -> Column:

@@ -26,6 +26,7 @@ def number_messages(
 
     The default order is that of reading: file, line, item. With ``fix_timestamps``, no message
     stays dated before an earlier one. ``messages`` is read several times, so cache or store it.
+    The result comes in whole blocks of one alias, which is well arranged for writing.
     """
     order = order or [*reading_order(), "line_pos", "item_no"]
     is_first = F.col("direction") == FIRST

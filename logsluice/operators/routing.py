@@ -46,15 +46,9 @@ def per_alias(
     return choice
 
 
-@lru_cache(maxsize=32)
 def aliases_of_file(specs: Specs) -> Column:
     """The names of the aliases whose path filter matches the whole of ``file_name``."""
-    name, nothing = F.col("file_name"), F.array().cast("array<string>")
-    found = [
-        F.when(regex.matches_whole(name, path_filter), F.lit(names)).otherwise(nothing)
-        for path_filter, names in _names_by(specs, lambda spec: spec.path_filter).items()
-    ]
-    return F.flatten(F.array(nothing, *found))
+    return F.flatten(F.array_compact(_aliases_per_filter(specs)))
 
 
 @lru_cache(maxsize=32)
@@ -65,7 +59,8 @@ def is_routed(specs: Specs) -> Column:
 
 def route(rows: DataFrame, specs: Specs) -> DataFrame:
     """One copy of each row per alias that its ``file_name`` feeds, named in ``session_alias``."""
-    return rows.withColumn("session_alias", F.explode(aliases_of_file(specs)))
+    matched = rows.withColumn("session_alias", F.explode(_aliases_per_filter(specs)))
+    return matched.withColumn("session_alias", F.explode("session_alias"))
 
 
 def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -123,6 +118,16 @@ def line_runs(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.groupBy("file_name", run_no).agg(run)
 
 
+@lru_cache(maxsize=32)
+def _aliases_per_filter(specs: Specs) -> Column:
+    """For each distinct path filter, its aliases if it matches ``file_name``, else null."""
+    found = [
+        F.when(regex.matches_whole(F.col("file_name"), path_filter), F.lit(names))
+        for path_filter, names in _names_by(specs, lambda spec: spec.path_filter).items()
+    ]
+    return F.array(*found).cast("array<array<string>>")
+
+
 def _names_by(specs: Specs, setting: Callable[[AliasSpec], Hashable]) -> dict[Any, list[str]]:
     names: dict[Any, list[str]] = {}
     for spec in specs:

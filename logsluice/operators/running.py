@@ -81,7 +81,8 @@ class Boundaries:
             return None
         drawn = rows.where(F.rand(0) < weight * (n_blocks * SAMPLED_ROWS_PER_BLOCK / total))
         ordered = drawn.agg(F.sort_array(F.collect_list(_as_struct(key))).alias("keys"))
-        picks = F.filter("keys", lambda _, at: (at + 1) % SAMPLED_ROWS_PER_BLOCK == 0)
+        stride = F.ceil(F.size("keys") / n_blocks)
+        picks = F.filter("keys", lambda _, at: (at + 1) % stride == 0)
         as_json = ordered.select(F.to_json(picks, _EXACT_JSON)).first()[0]
         return cls(json.loads(as_json), ordered.schema["keys"].dataType.elementType)
 
@@ -134,7 +135,7 @@ class Ordering:
             block_key = self.by
             carried = rows.withColumns(dict.fromkeys(totals, F.lit(None)))
         else:
-            block_key, blocked = [*self.by, BLOCK], self.with_block(rows)
+            block_key, blocked = [BLOCK, *self.by], self.with_block(rows)
             carried = blocked.join(self._totals_before_blocks(blocked, totals), block_key, "left")
         earlier = _earlier_rows(block_key, self.order)
         merged = {

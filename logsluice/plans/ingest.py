@@ -42,14 +42,14 @@ def ingest_folder(spark: SparkSession, config: ReaderConfig, log_dir: str, outpu
     run_no = errors.next_number()
 
     def parse(lines: DataFrame) -> DataFrame:
-        return parsing.parse(route(lines, specs), specs)
+        return parsing.with_failing_text_only(parsing.parse(route(lines, specs), specs))
 
     parsed_folder = folder_lines(spark, log_dir, wanted=is_routed(specs), prepare=parse)
     with events.reporting_failure(), parsed_folder as parsed:
         errors.add(run_no, parsing.errors_of(parsed, specs, LINE_KEY, "bad_bytes"))
         events.report(fault_events(parsed, specs))
         numbered = number_messages(parsing.messages_of(parsed), None, config.fix_timestamps)
-        messages.add(run_no, numbered.drop("direction_seq_no"))
+        messages.add(run_no, numbered.drop("direction_seq_no"), arranged=True)
     return read_ingested(spark, output)
 
 

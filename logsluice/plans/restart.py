@@ -32,7 +32,7 @@ def resume_from_store(
     with cached(after_restart_points(extracted, points)) as fresh:
         seq_no = (F.col("last_seq_no") + F.col("seq_no")).alias("seq_no")
         numbered = number_messages(fresh).select(*extracted.columns, seq_no)
-        return write_table(numbered, path, BY_ALIAS)
+        return write_table(numbered, path, BY_ALIAS, arranged=True)
 
 
 def merge_reread(lines: DataFrame, specs: Specs, path: str) -> DataFrame:

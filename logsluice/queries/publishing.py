@@ -36,7 +36,7 @@ def extract_with_repaired_times(spark: SparkSession, data_dir: str) -> DataFrame
     """The numbered messages, none dated before one that its alias read earlier, as written."""
     with cached(_messages(spark, data_dir)) as messages:
         repaired = number_messages(messages, fix_timestamps=True).drop("direction_seq_no")
-        return write_table(repaired, work_folder(spark, "repaired-messages"), BY_ALIAS)
+        return write_table(repaired, work_folder(spark, "repaired"), BY_ALIAS, arranged=True)
 
 
 def assemble_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

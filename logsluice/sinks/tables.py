@@ -29,12 +29,14 @@ def write_table(
     return _restore_empty_names(stored, split_by).select(*rows.columns)
 
 
-def write_once(rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = ()) -> None:
+def write_once(
+    rows: DataFrame, folder: str, name: str, split_by: Sequence[str] = (), *, arranged: bool = False
+) -> None:
     """Write ``folder/name`` unless it exists. It appears whole or not at all."""
     spark, target = rows.sparkSession, f"{folder}/{name}"
     if not storage.exists(spark, target):
         staged = f"{folder}/_staged/{uuid.uuid4().hex}"
-        _write(rows, staged, split_by)
+        _write(rows, staged, split_by, arranged)
         storage.publish_folder(spark, staged, target)
 
 
@@ -54,9 +56,8 @@ class PartedTable:
         self._split_by = split_by
         storage.make_folder(spark, path)
 
-    def parts(self, before: int | None = None) -> list[int]:
-        numbers = storage.numbered_children(self.spark, self.path, self.label)
-        return [number for number in numbers if before is None or number < before]
+    def parts(self) -> list[int]:
+        return storage.numbered_children(self.spark, self.path, self.label)
 
     def has(self, number: int) -> bool:
         return storage.exists(self.spark, f"{self.path}/{self.label}={number}")
@@ -64,9 +65,9 @@ class PartedTable:
     def next_number(self) -> int:
         return max(self.parts(), default=0) + 1
 
-    def add(self, number: int, rows: DataFrame) -> None:
+    def add(self, number: int, rows: DataFrame, *, arranged: bool = False) -> None:
         """Store ``rows`` as the given part; does nothing if that part is there."""
-        write_once(rows, self.path, f"{self.label}={number}", self._split_by)
+        write_once(rows, self.path, f"{self.label}={number}", self._split_by, arranged=arranged)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given parts, or of all, with the part's number as last column."""
@@ -77,49 +78,50 @@ class PartedTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last part, for tables whose parts are whole snapshots."""
-        return self.read(self.parts(before)[-1:]).drop(self.label)
+        if before is not None and self.has(before - 1):
+            return self.read([before - 1]).drop(self.label)
+        numbers = [number for number in self.parts() if before is None or number < before]
+        return self.read(numbers[-1:]).drop(self.label)
 
 
 class KeyedTable:
-    """A table with one current row per key, to which each poll upserts only what it changed.
+    """A table with one current row per key, to which consecutive polls upsert what they changed.
 
-    Every ``POLLS_PER_SNAPSHOT`` polls the current rows are stored whole, so a read never merges
-    more than that many parts. Anything older than the last snapshot is no longer needed.
+    Every ``POLLS_PER_SNAPSHOT``-th poll stores all current rows instead. A read therefore merges
+    at most that many parts however long the job has run, and older parts are no longer needed.
     """
 
     POLLS_PER_SNAPSHOT = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self.key = list(key)
-        self.changes = PartedTable(spark, f"{path}/changes", schema)
-        self._snapshots = PartedTable(spark, f"{path}/snapshots", schema)
+        self.polls = PartedTable(spark, path, schema)
 
     def upsert(self, poll_no: int, rows: DataFrame) -> None:
         """Make ``rows`` the current ones of their keys; a repeated poll changes nothing."""
-        self.changes.add(poll_no, rows)
-        if len(self._live_parts(poll_no + 1)[1]) >= self.POLLS_PER_SNAPSHOT:
-            self._snapshots.add(poll_no, self.read(before=poll_no + 1))
+        if poll_no and poll_no % self.POLLS_PER_SNAPSHOT == 0:
+            earlier = self.polls.read(self._live_parts(before=poll_no))
+            rows = self._newest(earlier.unionByName(rows.withColumn("poll_no", F.lit(poll_no))))
+        self.polls.add(poll_no, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given poll."""
-        snapshot, changes = self._live_parts(before)
-        versions = self.changes.read(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot))
-        if len(snapshot + changes) <= 1:
-            return versions.drop("poll_no")
+        parts = self._live_parts(self.polls.next_number() if before is None else before)
+        versions = self.polls.read(parts)
+        return self._newest(versions) if len(parts) > 1 else versions.drop("poll_no")
+
+    def _live_parts(self, before: int) -> list[int]:
+        snapshot = max(before - 1, 0) // self.POLLS_PER_SNAPSHOT * self.POLLS_PER_SNAPSHOT
+        return [number for number in range(snapshot, before) if number or self.polls.has(0)]
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("poll_no").columns
         values = F.struct(*[name for name in columns if name not in self.key])
-        current = versions.groupBy(*self.key).agg(F.max_by(values, "poll_no").alias("current"))
-        return current.select(*self.key, "current.*").select(*columns)
-
-    def _live_parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.parts(before)[-1:]
-        since = snapshot[0] if snapshot else -1
-        return snapshot, [number for number in self.changes.parts(before) if number > since]
+        newest = versions.groupBy(*self.key).agg(F.max_by(values, "poll_no").alias("newest"))
+        return newest.select(*self.key, "newest.*").select(*columns)
 
 
-def _write(rows: DataFrame, path: str, split_by: Sequence[str], arranged: bool = False) -> None:
+def _write(rows: DataFrame, path: str, split_by: Sequence[str], arranged: bool) -> None:
     if split_by and not arranged:
         rows = rows.hint("rebalance", *split_by)
     rows.write.partitionBy(*split_by).parquet(path)

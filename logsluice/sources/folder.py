@@ -1,5 +1,6 @@
 """Reading a folder of finished log files into numbered lines."""
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -49,8 +50,9 @@ def folder_lines(
 
 
 def _scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    split = F.col("_metadata.file_block_start")
+    escaped, split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    name = F.when(escaped.contains("%"), unescaped).otherwise(escaped)
     return (
         spark.read.text(folder)
         .select(name.alias("file_name"), split.alias("split"), "value")
@@ -68,9 +70,8 @@ def _scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
 
 def _has_special_names(spark: SparkSession, folder: str) -> bool:
     """Only a mounted folder is searched; on other storage such names are not logs."""
-    return storage.is_mounted(spark, folder) and any(
-        re.search(SPECIAL_NAMES, entry.name) for entry in Folder(folder).entries()
-    )
+    names = os.listdir(Folder(folder).path) if storage.is_mounted(spark, folder) else []
+    return any(re.search(SPECIAL_NAMES, name) for name in names)
 
 
 def _scan_bytes(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:

@@ -62,7 +62,10 @@ def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # One text for the whole listing saves several calls into the JVM per child.
+    listing = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.split("\n"))
     prefix = f"{label}="
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 

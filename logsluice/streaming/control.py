@@ -1,11 +1,13 @@
 """Starting and stopping streaming queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logsluice import storage
 from logsluice.config.aliases import ConfigError
 
 DEFAULT_POLL_INTERVAL = timedelta(seconds=5)
@@ -25,31 +27,45 @@ def start_polling(
     interval: timedelta | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``on_poll`` with each micro-batch. It must be safe to repeat for the same batch.
-
-    Unless the session names a state store, RocksDB is used: state that must remember every
-    delivered key does not fit on the heap.
-    """
+    """Call ``on_poll`` with each micro-batch. It must be safe to repeat for the same batch."""
     if interval is CATCH_UP:
         trigger = {"availableNow": True}
     elif interval < timedelta(0):
         raise ConfigError("The poll interval must not be negative")
     else:
         trigger = {"processingTime": f"{interval // timedelta(milliseconds=1)} milliseconds"}
-    writer = (
+    return (
         stream.writeStream.foreachBatch(on_poll)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
+        .start()
     )
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)  # a query copies the settings when it starts
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+
+
+def start_stateful(
+    stream: DataFrame,
+    on_poll: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: timedelta | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Like ``start_polling``, for a stream that aggregates or drops duplicates.
+
+    The first batch after a restart may be one that ``on_poll`` has stored and will not read again.
+    It is computed all the same, because Spark saves a batch's state only while computing it.
+    """
+    may_be_repeat = storage.exists(stream.sparkSession, checkpoint)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_be_repeat
+        if may_be_repeat:
+            batch.write.format("noop").mode("append").save()
+        may_be_repeat = False
+        on_poll(batch, batch_id)
+
+    with _state_on_disk(stream.sparkSession):
+        return start_polling(stream, on_batch, checkpoint, interval, output_mode)
 
 
 def stop_between_polls(query: StreamingQuery) -> None:
@@ -65,3 +81,19 @@ def stop_between_polls(query: StreamingQuery) -> None:
     while query.isActive and busy() and last_batch() == finished_before:
         query.awaitTermination(STATUS_CHECK_SECONDS)
     query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the queries started in the block use RocksDB, unless the session names a store.
+
+    State that remembers every delivered key does not fit on the heap.
+    """
+    unset = not spark.conf.get(_STATE_STORE_SETTING, None)
+    if unset:
+        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_STATE_STORE_SETTING)

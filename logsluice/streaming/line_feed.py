@@ -15,7 +15,7 @@ from logsluice.operators import parsing
 from logsluice.operators.routing import LINE_KEY, is_routed, route
 from logsluice.sinks.tables import BY_ALIAS, KeyedTable, PartedTable
 from logsluice.storage import cached
-from logsluice.streaming.control import DEFAULT_POLL_INTERVAL, start_polling
+from logsluice.streaming.control import DEFAULT_POLL_INTERVAL, start_stateful
 
 _LINE = "session_alias string, file_name string, line_pos bigint"
 
@@ -39,7 +39,7 @@ class FeedExtractor:
         self, lines: DataFrame, interval: timedelta | None = DEFAULT_POLL_INTERVAL
     ) -> StreamingQuery:
         fresh = first_deliveries(lines, self._specs)
-        return start_polling(fresh, self._store, self._checkpoint, interval)
+        return start_stateful(fresh, self._store, self._checkpoint, interval)
 
     def _store(self, batch: DataFrame, poll_no: int) -> None:
         routed = route(batch, self._specs).sortWithinPartitions("session_alias")
@@ -68,7 +68,7 @@ class OutcomeMonitor:
             .groupBy(*self.counts.key)
             .agg(F.count("*").alias("n_lines"), F.sum(parsing.message_count()).alias("n_messages"))
         )
-        return start_polling(counts, self._store, self._checkpoint, interval, "update")
+        return start_stateful(counts, self._store, self._checkpoint, interval, "update")
 
     def _store(self, changed: DataFrame, poll_no: int) -> None:
         self.counts.upsert(poll_no, changed)

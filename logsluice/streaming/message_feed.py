@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsluice.operators.store import MESSAGE_KEY, STREAM, top_message_per_stream
 from logsluice.operators.traffic import activity_spans, merge_spans
 from logsluice.sinks.tables import KeyedTable, PartedTable
-from logsluice.streaming.control import DEFAULT_POLL_INTERVAL, start_polling
+from logsluice.streaming.control import DEFAULT_POLL_INTERVAL, start_stateful
 
 
 class ReaderStateKeeper:
@@ -26,7 +26,7 @@ class ReaderStateKeeper:
         self, messages: DataFrame, interval: timedelta | None = DEFAULT_POLL_INTERVAL
     ) -> StreamingQuery:
         last = top_message_per_stream(messages, F.col("seq_no"))
-        return start_polling(last, self._store, self._checkpoint, interval, "update")
+        return start_stateful(last, self._store, self._checkpoint, interval, "update")
 
     def _store(self, changed: DataFrame, poll_no: int) -> None:
         self.last_messages.upsert(poll_no, changed)
@@ -52,7 +52,7 @@ class ActivityTracker:
     ) -> StreamingQuery:
         narrow = messages.select(*MESSAGE_KEY, "message_ts", "direction")
         first_deliveries = narrow.dropDuplicates(list(MESSAGE_KEY))
-        return start_polling(first_deliveries, self._store, self._checkpoint, interval)
+        return start_stateful(first_deliveries, self._store, self._checkpoint, interval)
 
     def _store(self, messages: DataFrame, poll_no: int) -> None:
         spans = activity_spans(messages, self._max_pause)

@@ -49,7 +49,8 @@ def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path, monkeypat
     table.upsert(4, literal_table(spark, [("a", -1)], SCHEMA))
     assert tuples_of(table.read(), "*") == [("a", 4), ("b", 1), ("c", 3)]
     assert tuples_of(table.read(before=3), "*") == [("a", 2), ("b", 1)]
-    assert not any("changes/poll_no=3" in file for file in table.read().inputFiles())
+    assert tuples_of(table.read(before=4), "*") == [("a", 2), ("b", 1), ("c", 3)]
+    assert all("poll_no=4" in file for file in table.read().inputFiles())
 
 
 def cluster_session(settings):
