@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every poll runs the same plans; their generated classes should outlast it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A configuration becomes thousands of Column calls; recording each call site is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,8 @@ from logsluice.operators.line_assembly import POSITION_SCHEMA, read_changes
 from logsluice.operators.line_cursor import LineRules
 from logsluice.operators.running import Ordering
 from logsluice.session import parallelism
-from logsluice.sources.folder_changes import Folder, folder_contents
+from logsluice.sources.folder_changes import folder_contents
+from logsluice.sources.listings import Folder
 from logsluice.sources.tables import literal_table
 
 # Spark's text source hides, cannot open or tries to decompress files with names like these.
