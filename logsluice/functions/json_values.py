@@ -13,13 +13,13 @@ def with_json_object(rows: DataFrame, text_column: str, name: str) -> DataFrame:
     Of repeated keys the last counts. Spark's parser refuses them, so only the texts that it
     refuses take a detour through Python's.
     """
-    refused = F.when(F.col(name).isNull(), F.col(text_column))
-    rewritten = F.arrow_udf(_without_repeated_keys, "string")(refused)
+    text, document = F.col(text_column), F.col(name)
+    rewritten = F.arrow_udf(_without_repeated_keys, "string")(F.when(document.isNull(), text))
     return (
-        rows.withColumn(name, _whole_document(F.col(text_column)))
+        _with_whole_value(rows, text, name)
         .withColumn("_rewritten", rewritten)
-        .withColumn(name, F.coalesce(name, F.try_parse_json("_rewritten")))
-        .withColumn(name, F.when(F.col(text_column).rlike(r"\A[ \t\r\n]*\{"), F.col(name)))
+        .withColumn(name, F.coalesce(document, F.try_parse_json("_rewritten")))
+        .withColumn(name, F.when(text.rlike(r"\A[ \t\r\n]*\{"), document))
         .drop("_rewritten")
     )
 
@@ -66,7 +66,7 @@ def _member(document: Column, key: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(document, f"$.{key}", data_type)
 
 
-def _whole_document(text: Column) -> Column:
+def _with_whole_value(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Parse a text, refusing anything after its first value, which Spark would ignore.
 
     The text is put into a list before its own hash, which it cannot contain; the hash comes out
@@ -74,11 +74,9 @@ def _whole_document(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    items = F.transform(
-        F.array(wrapped.cast("array<variant>")),
-        lambda parts: F.when(F.get(parts, 1).cast("string") == seal, F.get(parts, 0)),
-    )
-    return items[0]
+    sealed = F.try_variant_get(name, "$[1]", "string") == seal
+    value = F.when(sealed, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, wrapped).withColumn(name, value)
 
 
 def _without_repeated_keys(texts: pa.Array) -> pa.Array:

@@ -73,9 +73,9 @@ def predict_directions(stored: DataFrame, output: str) -> Predictions:
     examples = distinct_messages(
         stored.where(F.col("body") != ""), "direction", "body", split.alias("data_split")
     )
-    # The same text is received at one end of a session and sent at the other, so each word counts
-    # only together with the alias. Words with long numbers are ids, times and amounts.
+    # Tokens are words and short FIX values with their tag; numbers are mostly ids and amounts.
     tokens = F.regexp_extract_all("body", F.lit(r"(?:\d++=)?\p{L}++|\b\d++=\d\b"), 0)
+    # What one end of a session sends the other receives, so a token counts only with its alias.
     words = F.transform(
         F.array_append(tokens, ""), lambda token: F.concat_ws(" ", "session_alias", token)
     )

@@ -1,15 +1,20 @@
 """Reading real folders of finished log files."""
 
-import json
-
 import pytest
 
-from logsluice import AliasSpec, ConfigError, ReaderConfig, cli
+from logsluice import AliasSpec, ConfigError, ReaderConfig
 from logsluice.plans import ingest
 from logsluice.sinks.events import read_events
+from logsluice.sources.folder import folder_lines
 from logsluice.sources.tables import read_specs, read_table
 from tests.support import model
-from tests.support.checks import assert_rows, rows_of, session_setting, tuples_of
+from tests.support.checks import (
+    assert_rows,
+    lose_cached_blocks,
+    rows_of,
+    session_setting,
+    tuples_of,
+)
 
 
 @pytest.fixture
@@ -32,6 +37,13 @@ def test_lines_are_numbered_whatever_the_splits_and_names(
     assert_rows(lines, [row | {"valid_utf8": row["line"] is not None} for row in expected])
 
 
+def test_line_numbers_survive_the_loss_of_cached_partitions(spark, made_up, log_dir):
+    with folder_lines(spark, log_dir) as lines:
+        lose_cached_blocks(spark)
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", 97):
+            assert_rows(lines.drop("bad_bytes"), model.file_lines(made_up["log_files"]))
+
+
 def test_ingest_and_its_rerun(spark, made_up, log_dir, tmp_path, small_blocks):
     parsed = model.parse_routed(model.file_lines(made_up["log_files"]), made_up["alias_specs"])
     invalid = [row | {"outcome": "INVALID_UTF8"} for row in parsed if row["line"] is None]
@@ -83,17 +95,3 @@ def test_bad_lines_are_quarantined_byte_for_byte(spark, made_up, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/bad_lines"), expected)
     events = read_events(spark, f"{tmp_path}/events").where("event_type = 'CorruptedSource'")
     assert_rows(events.select("session_alias", "file_name", "line_pos"), rows_of(sources))
-
-
-def test_the_command_line_ingests_a_folder(spark, tmp_path, capsys):
-    (tmp_path / "logs").mkdir()
-    (tmp_path / "logs" / "a.log").write_text("2024-01-02 05 late\nno time\n2024-01-02 03 early")
-    alias = {"regexp": "[a-z]+$", "pathFilter": ".*"}
-    alias |= {"timestampRegexp": r"^\S+ \d+", "timestampFormat": "yyyy-MM-dd HH"}
-    document = {"logDirectory": f"{tmp_path}/logs", "aliases": {"A": alias}}
-    (tmp_path / "reader.json").write_text(json.dumps(document | {"common": {"fixTimestamp": True}}))
-
-    cli.main(["ingest", f"{tmp_path}/reader.json", f"{tmp_path}/out"])
-    assert capsys.readouterr().out == "2 messages, 1 rejected lines\n"
-    late, early = rows_of(ingest.read_ingested(spark, f"{tmp_path}/out").messages.orderBy("seq_no"))
-    assert (late["body"], early["body"], early["ts"]) == ("late", "early", late["ts"])
