@@ -11,7 +11,7 @@ from logsluice.config.aliases import Specs
 from logsluice.functions import raw_bytes, regex, times
 from logsluice.functions.time_formats import TimeFormat
 from logsluice.operators.extraction import split_lines
-from logsluice.operators.routing import route
+from logsluice.operators.routing import broadcast_per_alias, route
 from logsluice.operators.running import Ordering, max_of, row_count, sum_of
 from logsluice.storage import materialize
 
@@ -133,7 +133,7 @@ def files_by_name_key(files: DataFrame, specs: Specs, keys: list[NameKey]) -> Da
     reversed_no = (F.col("n_files") + 1 - F.col("file_no")).alias("reversed_no")
     return (
         ordering.with_rank(keyed, "file_no")
-        .join(F.broadcast(sizes), ranking)
+        .join(broadcast_per_alias(sizes), ranking)
         .select(*ranking, "file_name", "sort_key", "file_no", reversed_no)
     )
 
@@ -164,10 +164,10 @@ def file_states(files: DataFrame, specs: Specs, stale_timeout: timedelta) -> Dat
         .otherwise("OPEN_FRESH")
     )
     withheld = F.when(state == "FINISHED", 0).otherwise(F.col("rest_bytes"))
-    last = last_files(route(files.select("file_name"), specs))
+    last = last_files(route(files.select("file_name"), specs)).toDF("session_alias", "last_file")
     return (
         route(measured, specs)
-        .join(F.broadcast(last.withColumnRenamed("file_name", "last_file")), "session_alias")
+        .join(broadcast_per_alias(last), "session_alias")
         .select(
             "session_alias",
             "file_name",

@@ -52,6 +52,7 @@ def fix_frames(stored: DataFrame) -> DataFrame:
     body, opening = F.col("body"), F.col("opening")
     n_summed = F.octet_length(body) - _CHECKSUM_FIELD_BYTES
     ending = F.right(body, F.lit(_CHECKSUM_FIELD_BYTES + 1))
+    byte_sum = F.arrow_udf(_byte_sums, "int")(F.substring(body.cast("binary"), 1, n_summed))
     measured = (
         stored.where(body.startswith(MESSAGE_START))
         .withColumn("opening", regex.first_match(body, r"\A[^\x01]*\x019=[0-9]{1,9}(?=\x01)"))
@@ -60,9 +61,7 @@ def fix_frames(stored: DataFrame) -> DataFrame:
             F.substring_index(opening, "=", -1).cast("int").alias("length"),
             regex.first_match(ending, r"\x0110=([0-9]{3})\x01", 1).cast("int").alias("checksum"),
             (n_summed - F.octet_length(opening) - 1).alias("actual_length"),
-            F.arrow_udf(_checksums, "int")(F.substring(body.cast("binary"), 1, n_summed)).alias(
-                "actual_checksum"
-            ),
+            byte_sum.alias("actual_checksum"),
         )
     )
     framed = F.col("length").isNotNull() & F.col("checksum").isNotNull()
@@ -79,7 +78,7 @@ def fix_frames(stored: DataFrame) -> DataFrame:
     )
 
 
-def _checksums(contents: pa.Array) -> pa.Array:
+def _byte_sums(contents: pa.Array) -> pa.Array:
     """The sum of each value's bytes modulo 256, from one running sum over the whole batch."""
     contents = contents.cast(pa.large_binary())
     _, offsets, data = contents.buffers()

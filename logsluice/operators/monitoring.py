@@ -1,8 +1,4 @@
-"""Reports that show what a configuration does to the lines, and where it may be wrong.
-
-Tables with a fixed number of rows per alias are broadcast; the number of aliases is checked
-when the specs are loaded.
-"""
+"""Reports that show what a configuration does to the lines, and where it may be wrong."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -14,7 +10,13 @@ from logsluice.config.aliases import AliasSpec, Specs
 from logsluice.functions import times
 from logsluice.operators import parsing
 from logsluice.operators.parsing import message_count, parse_lines
-from logsluice.operators.routing import LINE_KEY, distinct_lines, fed_aliases, routed_lines
+from logsluice.operators.routing import (
+    LINE_KEY,
+    broadcast_per_alias,
+    distinct_lines,
+    fed_aliases,
+    routed_lines,
+)
 from logsluice.storage import materialize
 
 # Every zone's offset is a multiple of this.
@@ -88,7 +90,7 @@ def dropped_shapes(lines: DataFrame, specs: Specs, min_share: float) -> DataFram
         .agg(F.count("*").alias("approx_lines"))
     )
     totals = shapes.groupBy("session_alias").agg(F.sum("approx_lines").alias("n_dropped"))
-    return shapes.join(F.broadcast(totals), "session_alias").where(
+    return shapes.join(broadcast_per_alias(totals), "session_alias").where(
         F.col("approx_lines") >= min_share * F.col("n_dropped")
     )
 
@@ -104,7 +106,7 @@ def sample_per_outcome(lines: DataFrame, specs: Specs, size: int, seed: int = 0)
     drawn = outcomes.withColumn("draw_no", draw_no).where(F.col("draw_no") <= size)
     return (
         lines.select(*LINE_KEY, "line")
-        .join(F.broadcast(drawn.join(populations, stratum)), list(LINE_KEY))
+        .join(broadcast_per_alias(drawn.join(populations, stratum)), list(LINE_KEY))
         .select("session_alias", *LINE_KEY, "outcome", "line", "n_population")
         .distinct()
     )

@@ -120,16 +120,6 @@ def direction(specs: Specs) -> Column:
     return per_alias(specs, lambda spec: (spec.first_regexp, spec.second_regexp), classify)
 
 
-def with_timestamp_text(lines: DataFrame, specs: Specs, wanted: Column | None = None) -> DataFrame:
-    """Add ``raw_ts``, the first match of the alias's timestamp pattern in the ``wanted`` lines."""
-    line, pattern = F.col("line"), alias_value(specs, lambda spec: spec.timestamp_regexp)
-    searched = line if wanted is None else F.when(wanted, line)
-    # The search stops at the first match, but gives empty text both for none and for an empty one.
-    found = F.call_function("regexp_extract", searched, pattern, F.lit(0))
-    is_match = (F.col("raw_ts") != "") | (F.regexp_instr(searched, pattern) > 0)
-    return lines.withColumn("raw_ts", found).withColumn("raw_ts", F.when(is_match, F.col("raw_ts")))
-
-
 def with_timestamps(lines: DataFrame, specs: Specs, wanted: Column | None = None) -> DataFrame:
     """Add ``raw_ts``, ``ts`` and ``ts_nanos``; they are null, null and 0 unless ``wanted``.
 
@@ -148,7 +138,7 @@ def with_timestamps(lines: DataFrame, specs: Specs, wanted: Column | None = None
     for known in sorted({time_format.layout for time_format in formats.values()} - {None}):
         instant = instant.when(layout == known, F.try_to_timestamp(standard, F.lit(known)))
     return (
-        with_timestamp_text(lines, specs, wanted)
+        _with_timestamp_text(lines, specs, wanted)
         .withColumn("standard_ts", rewritten)
         .withColumn("ts", instant)
         .withColumn("ts_nanos", F.when(F.col("ts").isNotNull(), extra_nanos(standard)).otherwise(0))
@@ -162,6 +152,16 @@ def alias_sets(specs: Specs, field: str) -> Column:
     return F.col("session_alias").isin(names)
 
 
+def _with_timestamp_text(lines: DataFrame, specs: Specs, wanted: Column | None) -> DataFrame:
+    """Add ``raw_ts``, the first match of the alias's timestamp pattern in the ``wanted`` lines."""
+    line, pattern = F.col("line"), alias_value(specs, lambda spec: spec.timestamp_regexp)
+    searched = line if wanted is None else F.when(wanted, line)
+    # The search stops at the first match, but gives empty text both for none and for an empty one.
+    found = F.call_function("regexp_extract", searched, pattern, F.lit(0))
+    is_match = (F.col("raw_ts") != "") | (F.regexp_instr(searched, pattern) > 0)
+    return lines.withColumn("raw_ts", found).withColumn("raw_ts", F.when(is_match, F.col("raw_ts")))
+
+
 @lru_cache(maxsize=32)
 def _bodies(specs: Specs) -> Column:
     line = F.col("line")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logsluice.config.aliases import Specs
 from logsluice.operators.files import reading_order
 from logsluice.operators.parsing import FIRST, alias_sets
+from logsluice.operators.routing import broadcast_per_alias
 from logsluice.operators.running import Key, Ordering, max_of, row_count, sum_of
 from logsluice.operators.store import last_messages
 
@@ -69,7 +70,7 @@ def after_restart_points(messages: DataFrame, points: DataFrame) -> DataFrame:
     """
     already_published = F.col("ts").isNotNull() & (message_time() <= F.col("resume_after"))
     return (
-        messages.join(F.broadcast(points), "session_alias", "left")
+        messages.join(broadcast_per_alias(points), "session_alias", "left")
         .where(F.col("resume_after").isNull() | ~already_published)
         .fillna(0, "last_seq_no")
     )

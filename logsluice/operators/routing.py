@@ -1,6 +1,6 @@
-"""Sending files to aliases, and choosing an expression by a row's alias.
+"""Taking each delivered line once, sending it to its aliases, and looking up their settings.
 
-Specs become literals in the plan, so neither needs a join.
+Specs become literals in the plan, so none of this needs a join.
 """
 
 import json
@@ -79,6 +79,11 @@ def alias_table(spark: SparkSession, specs: Specs) -> DataFrame:
     return literal_table(spark, [(spec.name,) for spec in specs], "session_alias string")
 
 
+def broadcast_per_alias(table: DataFrame) -> DataFrame:
+    """Broadcast a table with a fixed number of rows per alias, which ``MAX_ALIASES`` bounds."""
+    return F.broadcast(table)
+
+
 def fed_aliases(lines: DataFrame, specs: Specs) -> DataFrame:
     """The aliases that at least one line is routed to."""
     return route(lines.select("file_name").distinct(), specs).select("session_alias").distinct()
@@ -99,9 +104,10 @@ def routing_report(lines: DataFrame, specs: Specs) -> DataFrame:
         "n_lines",
         F.size("aliases").alias("n_aliases"),
     )
+    fed = broadcast_per_alias(fed_aliases(lines, specs))
     idle = (
         alias_table(lines.sparkSession, specs)
-        .join(F.broadcast(fed_aliases(lines, specs)), "session_alias", "left_anti")
+        .join(fed, "session_alias", "left_anti")
         .withColumns({"route_status": F.lit("IDLE"), "n_lines": F.lit(0), "n_aliases": F.lit(0)})
     )
     return routes.unionByName(idle, allowMissingColumns=True)

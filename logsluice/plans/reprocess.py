@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logsluice.config.aliases import AliasSpec, SpecEdit, Specs, checked_specs, edits_in_force
 from logsluice.operators.parsing import MESSAGE_FIELDS, messages_of, parse_lines
+from logsluice.operators.routing import broadcast_per_alias
 from logsluice.sinks.tables import BY_ALIAS, PartedTable
 from logsluice.sources.tables import literal_table
 
@@ -53,7 +54,7 @@ class RevisedMessages:
         """The messages in force, with the ``edit_no`` that they stem from."""
         folders = [f"{entry.revision}/{name}" for name, entry in self._manifest().items()]
         in_force = F.concat_ws("/", "revision", "session_alias").isin(folders)
-        edits = F.broadcast(self._manifests.latest().select("session_alias", "edit_no"))
+        edits = broadcast_per_alias(self._manifests.latest().select("session_alias", "edit_no"))
         return self._messages.read().where(in_force).drop("revision").join(edits, "session_alias")
 
     def _revise(

@@ -7,7 +7,7 @@ from logsluice.config.aliases import Specs, checked_specs
 from logsluice.operators import parsing
 from logsluice.operators.files import reading_order
 from logsluice.operators.parsing import errors_of, message_count, messages_of
-from logsluice.operators.routing import LINE_KEY, alias_table
+from logsluice.operators.routing import LINE_KEY, alias_table, broadcast_per_alias
 from logsluice.sinks.events import FAILED, PASSED, RunEvents, error_events
 from logsluice.sinks.tables import BY_ALIAS, write_table
 from logsluice.storage import cached
@@ -36,7 +36,7 @@ def ingest_strictly(
         if fail_job and (stop := stops.first()):
             raise IngestStopped(f"{stop.file_name}, line {stop.line_pos}: {stop.error_text}")
 
-        stop_places = F.broadcast(stops.select("session_alias", place.alias("stop_place")))
+        stop_places = broadcast_per_alias(stops.select("session_alias", place.alias("stop_place")))
         judged = parsed.join(stop_places, "session_alias", "left")
         in_time = F.col("stop_place").isNull() | (place < F.col("stop_place"))
         write_table(messages_of(judged.where(in_time)), f"{output}/messages", BY_ALIAS)
