@@ -4,22 +4,14 @@ Every pass is written to shared storage, so plans stay short and a lost executor
 one pass.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.operators.joins import salted_lookup
-from logsluice.operators.running import rows_per_block
+from logsluice.operators.joins import lookup, salted_lookup
 from logsluice.storage import materialize
 
-# Links are two short values, so a task can hold more of them than of whole rows.
-LINKS_PER_BLOCK_ROW = 10
-
 
 def resolve_trees(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Find each ``node``'s ``root`` and ``depth``, and sum the ``weights`` over its subtree.
@@ -83,20 +75,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected links ``a``-``b`` with a member of its ``component``.
 
     Each pass moves every node onto the member of its neighbourhood with the smallest hash, which
-    shrinks a chain by half and a star to a point. Passes go on until a count shows that the
-    remaining links are few enough to be merged in one task.
+    shrinks a chain by half and a star to a point. When no link is left, the moves are followed
+    back from the last pass to the first.
     """
-    max_links = LINKS_PER_BLOCK_ROW * rows_per_block(links.sparkSession)
-    moves = []
-    for pass_no in count():
-        moves.append(materialize(_moves(links, pass_no), "component-moves"))
-        links = materialize(_moved_links(links, moves[-1]), "component-links")
-        if links.count() <= max_links:
-            break
-    labels = links.coalesce(1).mapInArrow(_merge_links, moves[-1].schema)
-    for earlier in reversed(moves):
-        followed = _follow(earlier, "component", labels, spread_by="node")
-        labels = materialize(followed, "component-labels")
+    passes = []
+    while not passes or not links.isEmpty():
+        passes.append(materialize(_moves(links, seed=len(passes)), "component-moves"))
+        links = materialize(_moved_links(links, passes[-1]), "component-links")
+    labels = passes.pop()
+    for moves in reversed(passes):
+        labels = materialize(_follow(moves, labels, "component"), "component-labels")
     return labels
 
 
@@ -110,30 +98,18 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _moved_links(links: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _follow(_follow(links, "a", moves, spread_by="b"), "b", moves, spread_by="a")
     return (
-        moved.where(F.col("a") != F.col("b"))
+        _follow(links, moves, "a", "b")
+        .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in ``column`` by those they were moved onto."""
-    moved = salted_lookup(rows, moves.toDF(column, "target"), on=[column], spread_by=[spread_by])
-    return moved.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
-
-
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a bounded number of links by hooking and flattening trees of array indexes."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pc.dictionary_encode(pa.concat_arrays([batch[end] for end in "ab" for batch in batches]))
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    label = np.arange(len(ends.dictionary))
-    while (label[a] != label[b]).any():
-        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-        while (label != label[label]).any():
-            label = label[label]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(label)})
+def _follow(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by those they were moved onto."""
+    moved = rows.withColumn("spread", F.xxhash64(*rows.columns))
+    for column in columns:
+        moved = lookup(moved, moves.toDF(column, "target"), on=[column], spread_by=["spread"])
+        moved = moved.withColumn(column, F.coalesce("target", column)).drop("target")
+    return moved.select(*rows.columns)

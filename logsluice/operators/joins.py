@@ -1,12 +1,15 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from logsluice.session import parallelism
 
+_SLOT_BYTES = 8
+
 
 def salted_lookup(
     rows: DataFrame,
@@ -24,3 +27,41 @@ def salted_lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Like ``salted_lookup``, but a table that proves small is broadcast instead.
+
+    The table is measured first, so it should be a stored one.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_lookup(rows, table, on, spread_by, how)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's measured, uncompressed size is within the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if limit < 0:
+        return False
+    row_bytes = sum(_bytes_of(table[field.name], field.dataType) for field in table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        item_kind = kind.elementType
+        content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes_of(item, item_kind))
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES

@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, on the file system where Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path lies in the machine's own file tree."""
     file_system, _ = _locate(spark, path)
