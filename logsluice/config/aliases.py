@@ -9,10 +9,6 @@ from logsluice.functions import regex
 from logsluice.functions.templates import resolve_group, template_parts
 from logsluice.functions.time_formats import TimeFormat, zone_id
 
-# Specs become literals in query plans and one row per alias is broadcast, so their number is
-# checked. Larger configurations are run as several readers.
-MAX_ALIASES = 2_000
-
 
 class ConfigError(ValueError):
     """A configuration that cannot run."""
@@ -83,8 +79,8 @@ class SpecEdit:
 def checked_specs(specs: Iterable[AliasSpec]) -> Specs:
     """Validate specs before any data is read; raises ConfigError for the first fault."""
     specs = tuple(specs)
-    if not 1 <= len(specs) <= MAX_ALIASES:
-        raise ConfigError(f"A configuration needs at least one alias and at most {MAX_ALIASES}")
+    if not specs:
+        raise ConfigError("A configuration needs at least one alias")
     name, uses = Counter(spec.name for spec in specs).most_common(1)[0]
     if uses > 1:
         raise ConfigError(f"Alias '{name}' is defined {uses} times")
@@ -103,6 +99,13 @@ def edits_in_force(edits: Iterable[SpecEdit]) -> dict[str, SpecEdit]:
     return {edit.alias: edit for edit in sorted(edits, key=lambda edit: edit.edit_no)}
 
 
+def edited_specs(specs: Specs, edits: Iterable[SpecEdit]) -> Specs:
+    """The specs after the edits, sorted by name."""
+    by_name = {spec.name: spec for spec in specs}
+    by_name |= {alias: edit.spec for alias, edit in edits_in_force(edits).items()}
+    return tuple(spec for _, spec in sorted(by_name.items()) if spec is not None)
+
+
 def _check_patterns(spec: AliasSpec) -> None:
     required = (spec.path_filter, spec.line_regexp)
     if None in required:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.functions import regex
+from logsluice.functions.times import utc_clock
 
 # English month and weekday names.
 _MONTHS = (
@@ -33,22 +34,41 @@ _FIELD_SHAPES = {
     **{letter: r"\d{1,2}" for letter in "MdHhKkms"},
     **{letter * 2: r"\d{2}" for letter in "MdHhKkms"},
     **{"D" * width: rf"\d{{{width},3}}" for width in range(1, 4)},
+    **{"n" * width: rf"\d{{{width},9}}" for width in range(1, 9)},
     **{"S" * width: rf"\d{{{width}}}" for width in range(1, 10)},
 }
 
-# The shapes of weekdays and zones, which must be present but leave the local time as it is.
-_IGNORED_SHAPES = {
+# A weekday is not parsed, but must be that of the date.
+_WEEKDAY_SHAPES = {
     **dict.fromkeys(["E", "EE", "EEE"], "|".join(day[:3] for day in _WEEKDAYS)),
     "EEEE": "|".join(_WEEKDAYS),
-    "X": r"Z|[+-]\d{2}(?:\d{2})?",
-    "XX": r"Z|[+-]\d{4}",
-    **dict.fromkeys(["XXX", "ZZZZZ"], r"Z|[+-]\d{2}:\d{2}"),
-    "x": r"[+-]\d{2}(?:\d{2})?",
-    **dict.fromkeys(["xx", "Z", "ZZ", "ZZZ"], r"[+-]\d{4}"),
-    "xxx": r"[+-]\d{2}:\d{2}",
-    **dict.fromkeys(["z", "zz", "zzz", "VV"], r"[\w/+:-]+"),
 }
 
+
+def _offset(minutes: str, hours: str = r"0\d|1[0-7]") -> str:
+    """An offset of up to 18 hours; ``minutes`` is what follows the hours, with {0} for digits."""
+    return f"[+-](?:(?:{hours}){minutes.format('[0-5][0-9]')}|18{minutes.format('00')})"
+
+
+_WITH_SECONDS = _offset(":{0}(?::{0})?")
+
+# The shapes of offsets, which must be valid but leave the local time as it is, as do zones.
+_OFFSET_SHAPES = {
+    "x": _offset("(?:{0})?"),
+    **dict.fromkeys(["xx", "Z", "ZZ", "ZZZ"], _offset("{0}")),
+    "xxx": _offset(":{0}"),
+    "xxxx": _offset("{0}(?:{0})?"),
+    "xxxxx": _WITH_SECONDS,
+    "ZZZZZ": f"Z|{_WITH_SECONDS}",
+    "O": f"GMT(?:{_offset('(?::{0}){{0,2}}', hours='0?[0-9]|1[0-7]')})?",
+    **dict.fromkeys(["OOOO", "ZZZZ"], f"GMT(?:{_WITH_SECONDS})?"),
+}
+_OFFSET_SHAPES |= {"X" * width: f"Z|{_OFFSET_SHAPES['x' * width]}" for width in range(1, 6)}
+
+# For each zone field, the columns of the JVM's table of zone names that it takes besides ids.
+_ZONE_NAME_COLUMNS = {"VV": (), **dict.fromkeys(["z", "zz", "zzz"], (2, 4, 6)), "zzzz": (1, 3, 5)}
+
+_FRACTION = "[SSSSSSSSS]"
 _SYNONYMS = str.maketrans({"u": "y", "L": "M"})
 _TOKEN = re.compile(r"'(?:[^']|'')*'|([A-Za-z])\1*|.", re.S)
 
@@ -62,11 +82,15 @@ class TimeFormat:
         replacement: Lists them in standard order, the fraction of the second first.
         layout: Spark's format for that list followed by a zone; None if the fields lack a full
             date or a time of day, so that no text can name an instant.
+        weekday: A replacement for ``pattern`` that gives the weekday's name, if there is one.
+        counts_nanos: The fraction is a number of nanoseconds; see ``with_nine_digits``.
     """
 
     pattern: str
     replacement: str
     layout: str | None
+    weekday: str | None
+    counts_nanos: bool
 
     @staticmethod
     @lru_cache(maxsize=1024)
@@ -74,10 +98,15 @@ class TimeFormat:
         """Read a format; raises ValueError if it is invalid or uses an unsupported letter."""
         shape, fields = _shape_and_fields(text)
         # Widths are checked by the shape. Leaving them out lets most formats share one layout.
-        values = {"[SSSSSSSSS]": "", "s": "0", "m": "0"}
+        values, weekday = {_FRACTION: "", "s": "0", "m": "0"}, None
         for group, field in enumerate(fields, start=1):
-            name = field if field in ("yy", "MMM", "MMMM") else field[0].replace("S", "[SSSSSSSSS]")
-            values[name] = values.get(name, "") + f"${group}"
+            if field in _WEEKDAY_SHAPES:
+                weekday = f"${group}"
+            elif field[0] in "Sn":
+                values[_FRACTION] += f"${group}" if field[0] == "S" else f"n000000000${group}"
+            else:
+                name = field if field in ("yy", "MMM", "MMMM") else field[0]
+                values[name] = values.get(name, "") + f"${group}"
         names = sorted(values, key=lambda name: (name[0] != "[", name))
         letters = {field[0] for field in fields}
         has_date = letters >= set("yMd") or letters >= set("yD")
@@ -86,6 +115,8 @@ class TimeFormat:
             pattern=rf"\A(?:{shape}\z|(?s:.*))",
             replacement=" ".join(map(values.get, names)),
             layout=" ".join([*names, "VV"]) if has_date and has_time else None,
+            weekday=weekday,
+            counts_nanos="n" in letters,
         )
 
     def instant(self, text: Column, zone: str | None = None) -> Column:
@@ -96,12 +127,29 @@ class TimeFormat:
         if self.layout is None:
             return F.lit(None).cast("timestamp")
         standard = F.regexp_replace(text, self.pattern, self.replacement_in(zone))
-        return F.try_to_timestamp(standard, F.lit(self.layout))
+        standard = with_nine_digits(standard) if self.counts_nanos else standard
+        moment = F.try_to_timestamp(standard, F.lit(self.layout))
+        if self.weekday is None:
+            return moment
+        weekday = F.regexp_replace(text, self.pattern, self.weekday)
+        return on_weekday(moment, weekday, F.lit(zone_id(zone)))
 
     def replacement_in(self, zone: str | None) -> str:
         return f"{self.replacement} {zone_id(zone)}"
 
 
+def with_nine_digits(standard: Column) -> Column:
+    """Turn a rewritten text's marked and padded number of nanoseconds into a fraction."""
+    return F.regexp_replace(standard, r"\An\d*(\d{9})", "$1")
+
+
+def on_weekday(moment: Column, weekday: Column, zone: Column) -> Column:
+    """The instant, or null if a weekday is named that is not the instant's in the zone."""
+    local_day = F.convert_timezone(F.lit("UTC"), zone, utc_clock(moment)).cast("date")
+    is_unnamed = F.coalesce(weekday, F.lit("")) == ""
+    return F.when(is_unnamed | weekday.startswith(F.dayname(local_day)), moment)
+
+
 def extra_nanos(standard: Column) -> Column:
     """The 0 to 999 nanoseconds of a rewritten text that a Spark timestamp cannot hold."""
     return F.substring(F.rpad(F.substring_index(standard, " ", 1), 9, "0"), 7, 3).cast("int")
@@ -120,11 +168,13 @@ def _shape_and_fields(text: str) -> tuple[str, list[str]]:
     shapes, fields = [], []
     for token in _TOKEN.finditer(text):
         field = token[0].translate(_SYNONYMS).replace("n" * 9, "S" * 9)
-        if field in _FIELD_SHAPES:
+        if shape := _FIELD_SHAPES.get(field) or _WEEKDAY_SHAPES.get(field):
             fields.append(field)
-            shapes.append(f"({_FIELD_SHAPES[field]})")
-        elif field in _IGNORED_SHAPES:
-            shapes.append(f"(?:{_IGNORED_SHAPES[field]})")
+            shapes.append(f"({shape})")
+        elif field in _OFFSET_SHAPES:
+            shapes.append(f"(?:{_OFFSET_SHAPES[field]})")
+        elif field in _ZONE_NAME_COLUMNS:
+            shapes.append(f"(?:{_zone_shape(_ZONE_NAME_COLUMNS[field])})")
         elif token[1] or token[0] == "'":
             raise ValueError(f"the time format '{text}' has an unsupported part: {token[0]}")
         else:
@@ -134,6 +184,20 @@ def _shape_and_fields(text: str) -> tuple[str, list[str]]:
     return "".join(shapes), fields
 
 
+@lru_cache(maxsize=4)
+def _zone_shape(name_columns: tuple[int, ...]) -> str:
+    """An offset, or a zone that the JVM knows by its id or by an English name."""
+    java = SparkSession.active()._jvm.java
+    names = set(java.lang.String.join("\n", java.time.ZoneId.getAvailableZoneIds()).split("\n"))
+    table = java.text.DateFormatSymbols(java.util.Locale.US).getZoneStrings()
+    # One text for the whole table saves thousands of calls into the JVM.
+    listing = java.util.Arrays.deepToString(java.util.Collections.singleton(table).toArray())
+    for row in re.findall(r"\[([^][]*)\]", listing):
+        names.update(name for at, name in enumerate(row.split(", ")) if at in name_columns)
+    offsets = f"Z|(?:UTC?|GMT)?{_WITH_SECONDS}|UT"
+    return "|".join([offsets, *map(regex.literal, sorted(names))])
+
+
 def _punctuation_shape(token: str) -> str:
     if token.startswith("'"):
         return regex.literal(token[1:-1].replace("''", "'") or "'")

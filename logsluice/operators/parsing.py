@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.config.aliases import AliasSpec, Specs
-from logsluice.functions import regex, times
+from logsluice.functions import regex, time_formats, times
 from logsluice.functions.csv_bodies import csv_bodies
 from logsluice.functions.time_formats import TimeFormat, extra_nanos
 from logsluice.operators.routing import LINE_KEY, alias_value, per_alias, routed_lines
@@ -133,10 +133,20 @@ def with_timestamps(lines: DataFrame, specs: Specs, wanted: Column | None = None
         alias_value(timed, lambda spec: formats[spec].pattern),
         alias_value(timed, lambda spec: formats[spec].replacement_in(spec.timestamp_zone)),
     )
+    if any(time_format.counts_nanos for time_format in formats.values()):
+        rewritten = time_formats.with_nine_digits(rewritten)
     layout = alias_value(timed, lambda spec: formats[spec].layout)
     instant = F.when(F.lit(False), F.lit(None).cast("timestamp"))
     for known in sorted({time_format.layout for time_format in formats.values()} - {None}):
         instant = instant.when(layout == known, F.try_to_timestamp(standard, F.lit(known)))
+    if named := tuple(spec for spec in timed if formats[spec].weekday):
+        weekday = F.regexp_replace(
+            "raw_ts",
+            alias_value(named, lambda spec: formats[spec].pattern),
+            alias_value(named, lambda spec: formats[spec].weekday),
+        )
+        zone = alias_value(named, lambda spec: time_formats.zone_id(spec.timestamp_zone))
+        instant = time_formats.on_weekday(instant, weekday, zone)
     return (
         _with_timestamp_text(lines, specs, wanted)
         .withColumn("standard_ts", rewritten)

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from logsluice.config.aliases import (
-    MAX_ALIASES,
-    AliasSpec,
-    ConfigError,
-    SpecEdit,
-    Specs,
-    checked_specs,
-)
+from logsluice.config.aliases import AliasSpec, SpecEdit, Specs, checked_specs
 from logsluice.functions.times import EPOCH
 
 HEADERS_TYPE = "array<struct<header_name: string, header_template: string>>"
@@ -88,10 +81,7 @@ def read_edits(spark: SparkSession, data_dir: str) -> list[SpecEdit]:
 
 
 def _config_rows(table: DataFrame) -> list[Row]:
-    rows = table.withColumn("skip_before", F.unix_micros("skip_before")).take(MAX_ALIASES + 1)
-    if len(rows) > MAX_ALIASES:
-        raise ConfigError(f"A configuration may have at most {MAX_ALIASES} aliases")
-    return rows
+    return table.withColumn("skip_before", F.unix_micros("skip_before")).collect()
 
 
 def _spec(row: Row) -> AliasSpec:

@@ -1,15 +1,17 @@
 """The parser on single lines. All log lines are made up for the tests."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import DateTimeException
 from pyspark.sql import functions as F
 
 from logsluice import AliasSpec
 from logsluice.config.aliases import checked_specs
 from logsluice.operators.fix import fix_messages
-from logsluice.operators.parsing import errors_of, messages_of, parse
+from logsluice.operators.parsing import errors_of, messages_of, parse, parse_lines
 from logsluice.operators.publishing import raw_messages
 from logsluice.sources.tables import literal_table
 from tests.support.checks import rows_of, tuples_of
@@ -142,6 +144,43 @@ def test_time_formats_are_strict(spark, time_format, zone, text, instant, nanos)
     assert result["outcome"] == ("EMITTED" if instant else "BAD_TIMESTAMP")
 
 
+@pytest.mark.parametrize(
+    ("ending", "texts"),
+    [
+        ("EEE", ["Wed", "Mon", "wed"]),
+        ("[EEEE]", ["Wednesday", "Thursday", ""]),
+        ("n", ["5", "123456", "999999999", "1000000000", ""]),
+        ("XXX", ["Z", "+18:00", "+18:01", "+99:99", "-03:60", "+0300"]),
+        ("x", ["+03", "+0330", "Z", "+19"]),
+        ("O", ["GMT", "GMT+8", "GMT-10:30", "GMT+25", "UTC"]),
+        ("OOOO", ["GMT", "GMT+08:00", "GMT+8"]),
+        ("VV", ["Europe/Paris", "UTC", "UTC+01:00", "+02:00", "Z", "garbage", "Europe/Nowhere"]),
+        ("z", ["CEST", "PST", "Asia/Tokyo", "garbage", "XYZ"]),
+        ("zzzz", ["Pacific Standard Time", "Pacific Lunch Time"]),
+    ],
+)
+def test_weekdays_nanos_offsets_and_zones_fit_as_in_the_jvm(spark, ending, texts):
+    java, time_format = spark._jvm.java, f"yyyy-MM-dd HH:mm:ss {ending}"
+    formatter = java.time.format.DateTimeFormatter.ofPattern(time_format, java.util.Locale.US)
+
+    def expected_nanos(line):
+        with suppress(DateTimeException):
+            return java.time.LocalDateTime.parse(line, formatter).getNano()
+
+    lines = [f"2024-10-23 00:30:00 {text}" for text in texts]
+    times = {"timestamp_regexp": ".+", "timestamp_format": time_format, "timestamp_zone": "+09:00"}
+    parsed = parse(lines_table(spark, *lines), (AliasSpec(GATEWAY.name, ".*", ".+", **times),))
+    found = rows_of(parsed.orderBy("line_pos"))
+    nanos = [row["ts"] and row["ts"].microsecond * 1000 + row["ts_nanos"] for row in found]
+    assert dict(zip(texts, nanos)) == dict(zip(texts, map(expected_nanos, lines)))
+
+
+def test_the_number_of_aliases_is_not_limited(spark):
+    specs = checked_specs(AliasSpec(f"alias-{n}", ".*", f"word{n % 3}") for n in range(2001))
+    lines = lines_table(spark, "word0 word1 word2").drop("session_alias")
+    assert messages_of(parse_lines(lines, specs)).count() == 2001
+
+
 def test_the_customary_fix_pattern_stops_inside_the_checksum(spark):
     message = "8=FIXT.1.1\x019=12\x0135=A\x01108=10\x0110=027\x01"
     lines = lines_table(spark, f"6 DEBUG (FixService(A1)) - {message}", f"plain {message}")
