@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsluice import queries
 from logsluice.config.aliases import ConfigError
-from logsluice.config.reader import ReaderConfig
+from logsluice.config.reader import UNLIMITED, ReaderConfig
 from logsluice.plans.ingest import ingest_folder
 from logsluice.session import build_session
 from logsluice.sinks.tables import write_table
+from logsluice.sources.changes import ChangeSource
 from logsluice.sources.tables import SCHEMAS
 from logsluice.streaming.control import stop_between_polls
 from logsluice.streaming.feeds import read_feed
@@ -96,12 +97,15 @@ def _tail(options: argparse.Namespace) -> None:
     with reader.events.reporting_failure():
         if options.journal:
             changes = read_feed(spark, options.journal, "file_changes")
+            if config.max_bytes_per_poll != UNLIMITED:
+                changes = ChangeSource.on_demand(changes)
             query = reader.follow(changes, catch_up=options.catch_up)
         else:
             query = reader.watch(catch_up=options.catch_up)
         while not query.awaitTermination(1):
             if stop_requested.is_set():
                 stop_between_polls(query)
+        reader.outbox.drain()
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -28,6 +28,7 @@ class ReaderConfig:
             read; None waits for the terminator for ever.
         leave_last_file_open: Never give up waiting on an alias's last file.
         allow_truncate: Read a file that shrinks again from its start instead of stopping it.
+        verify_whole_files: Look for rewrites in all bytes of a changed file, not just its edges.
         fix_timestamps: Move message times forward so that they never go back within an alias.
         max_batch_size: The most messages in a published batch.
         max_publication_delay: The longest that data may wait for a poll.
@@ -44,6 +45,7 @@ class ReaderConfig:
     stale_timeout: timedelta | None = timedelta(seconds=1)
     leave_last_file_open: bool = False
     allow_truncate: bool = False
+    verify_whole_files: bool = False
     fix_timestamps: bool = False
     max_batch_size: int = 100
     max_publication_delay: timedelta = timedelta(seconds=5)
@@ -170,6 +172,7 @@ _COMMON_KEYS = {
     "staleTimeout": ("stale_timeout", parse_duration),
     "leaveLastFileOpen": ("leave_last_file_open", _flag),
     "allowFileTruncate": ("allow_truncate", _flag),
+    "verifyWholeFiles": ("verify_whole_files", _flag),
     "fixTimestamp": ("fix_timestamps", _flag),
     "maxBatchSize": ("max_batch_size", _integer),
     "maxPublicationDelay": ("max_publication_delay", parse_duration),

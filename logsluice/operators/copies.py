@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.operators.arrow_rows import map_rows
-from logsluice.operators.joins import salted_lookup
+from logsluice.operators.joins import lookup
 from logsluice.storage import materialize
 
 # Chunks start short, because unrelated files differ early, and double up to the largest size.
@@ -19,26 +19,29 @@ _CHUNK_SCHEMA = "file_name string, n_bytes bigint, before binary, chunk binary,
 def covered_files(files: DataFrame) -> DataFrame:
     """Each non-empty file that another starts with, and the longest such file, ``kept_file``.
 
-    Ties go to the smallest name. Files are never compared in pairs. All are cut at the same
-    offsets, and each chunk is labelled with a digest of the bytes before it. One file then covers
-    another if it has a chunk that bears the label of the other's last chunk and starts with it.
-    The work grows with the number of bytes, however many copies a file has.
+    Ties go to the smallest name. Files are never compared in pairs. Those that start like another
+    are cut at the same offsets, and each chunk is labelled with a digest of the bytes before it.
+    One file then covers another if it has a chunk that bears the label of the other's last chunk
+    and starts with it. The work grows with the number of bytes, however many copies a file has.
     """
-    chunks = map_rows(files.select("file_name", "file_bytes"), _chunks, _CHUNK_SCHEMA)
-    endings = materialize(chunks.where("is_last").drop("is_last"), "file-endings")
+    contents = files.select("file_name", "file_bytes")
+    related = lookup(contents, _related_names(contents), ["file_name"], ["file_name"], "inner")
+    chunks = materialize(map_rows(related, _chunks, _CHUNK_SCHEMA), "file-chunks")
+    endings = chunks.where("is_last").drop("is_last")
     lengths = endings.groupBy("before").agg(F.collect_set(F.length("chunk")).alias("lengths"))
 
     claim = F.struct((-F.col("n_bytes")).alias("minus_bytes"), "file_name")
-    claims = chunks.groupBy("before", "chunk").agg(F.min(claim).alias("kept"))
     keepers = (
-        salted_lookup(claims, lengths, on=["before"], spread_by=["chunk"], how="inner")
+        lookup(chunks, materialize(lengths, "ending-lengths"), ["before"], ["file_name"], "inner")
+        .groupBy("before", "chunk", "lengths")
+        .agg(F.min(claim).alias("kept"))
         .withColumn("length", F.explode("lengths"))
         .groupBy("before", F.substring("chunk", 1, F.col("length")).alias("chunk"))
         .agg(F.min("kept").alias("kept"))
     )
     kept_bytes = -F.col("kept.minus_bytes")
     return (
-        salted_lookup(endings, keepers, on=["before", "chunk"], spread_by=["file_name"])
+        lookup(endings, materialize(keepers, "keepers"), ["before", "chunk"], ["file_name"])
         .where(F.col("kept.file_name") != F.col("file_name"))
         .select(
             "file_name",
@@ -50,6 +53,25 @@ def covered_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _related_names(files: DataFrame) -> DataFrame:
+    """The files that may cover another or be covered, found from hashes of their starts.
+
+    Starts double in length. A covered file's longest start is also a start of the covering file.
+    """
+    n_starts = F.length(F.bin(F.length("file_bytes")))
+    hashes = F.transform(
+        F.sequence(n_starts - 1, F.lit(0)),
+        lambda power: F.xxhash64(F.substring("file_bytes", 1, F.pow(2, power).cast("int"))),
+    )
+    starts = files.select("file_name", F.posexplode(hashes).alias("n_halvings", "start"))
+    starts = materialize(starts, "file-starts")
+    is_shared = (F.count("*") > 1) & (F.min("n_halvings") == 0)
+    shared = starts.groupBy("start").agg(is_shared.alias("is_shared")).where("is_shared")
+    shared = materialize(shared, "shared-starts")
+    holders = lookup(starts, shared, ["start"], ["file_name"], "inner")
+    return materialize(holders.select("file_name").distinct(), "related-files")
+
+
 def _chunks(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
     for name, content in files:
         before, start = hashlib.sha256(), 0

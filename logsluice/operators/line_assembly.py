@@ -9,29 +9,38 @@ in parallel with offsets that count from their own start, and are then shifted i
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from logsluice.functions import raw_bytes
 from logsluice.operators.arrow_rows import map_rows
-from logsluice.operators.line_cursor import APPEND, IDLE, Cursor, Finding, LineRules
+from logsluice.operators.line_cursor import APPEND, Cursor, Finding, LineRules
+from logsluice.operators.line_cutting import cut_lines, merge_steps
 from logsluice.operators.running import Boundaries
 
+# A file has one cursor for all its aliases, and one for each ``only_alias`` that changes name.
+CURSOR_KEY = ("file_key", "only_alias")
+
 LINE_SCHEMA = """
     file_key bigint, file_name string, file_epoch int, byte_offset bigint, change_id bigint,
-    n_bytes bigint, stale boolean, line string, bad_bytes binary"""
+    n_bytes bigint, stale boolean, line string, bad_bytes binary, only_alias string"""
 
 _CURSOR_FIELDS = """
-    first_name string, later_names array<string>, change_id bigint, changed_at_us bigint,
-    idle boolean, deleted boolean, file_epoch int, size_bytes bigint, is_empty boolean,
-    rest binary, after_cr boolean, stop_change_id bigint, n_lines bigint, n_after_rename bigint,
-    bytes_read bigint, bytes_refused bigint"""
-POSITION_SCHEMA = f"file_key bigint, {_CURSOR_FIELDS}"
-
-_BLOCK_END = f"file_key bigint, block int, cursor struct<{_CURSOR_FIELDS}>"
+    first_name string, later_names array<string>, first_change_id bigint, change_id bigint,
+    changed_at_us bigint, idle boolean, deleted boolean, file_epoch int, size_bytes bigint,
+    is_empty boolean, rest binary, after_cr boolean, torn boolean, stop_change_id bigint,
+    n_lines bigint, n_after_rename bigint, bytes_read bigint, bytes_refused bigint"""
+POSITION_SCHEMA = f"file_key bigint, only_alias string, {_CURSOR_FIELDS}"
+
+_BLOCK_KEY = (*CURSOR_KEY, "block")
+_BLOCK_END = f"file_key bigint, only_alias string, block int, cursor struct<{_CURSOR_FIELDS}>"
 _READING = f"""
     {_BLOCK_END}, file_name string, file_epoch int, byte_offset bigint, change_id bigint,
     stale boolean, content binary, error_text string"""
@@ -40,6 +49,8 @@ _READING = f"""
 BYTES_PER_ROW = 256
 # The number of tasks follows the size of the poll, so that small polls stay quick.
 TASKS_PER_BLOCK = 3
+# A task cuts lines and hands them on whenever it has found about this many bytes.
+BYTES_PER_BATCH = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -67,26 +78,27 @@ class Reading:
             F.length(content).cast("bigint").alias("n_bytes"),
             "stale",
             *raw_bytes.decoded_line(content),
+            "only_alias",
         )
 
     def damage(self) -> DataFrame:
         """The places at which files were stopped or lost bytes."""
         damaged = self._findings().where(F.col("error_text").isNotNull())
-        return damaged.select("file_key", "file_name", "byte_offset", "error_text").distinct()
+        return damaged.select(*CURSOR_KEY, "file_name", "byte_offset", "error_text").distinct()
 
     def positions(self) -> DataFrame:
         """Where each changed file stands now, in ``POSITION_SCHEMA``."""
         ends = self._block_ends()
         if self.has_several_blocks:
             ends = self._block_starts().where(F.col("block").isNull())
-        return ends.select("file_key", "cursor.*")
+        return ends.select(*CURSOR_KEY, "cursor.*")
 
     def _block_ends(self) -> DataFrame:
-        return self.rows.where(F.col("cursor").isNotNull()).select("file_key", "block", "cursor")
+        return self.rows.where(F.col("cursor").isNotNull()).select(*_BLOCK_KEY, "cursor")
 
     def _block_starts(self) -> DataFrame:
         """The cursor before each of a file's later blocks and, with a null block, after all."""
-        ends = self._block_ends().repartition("file_key").sortWithinPartitions("file_key", "block")
+        ends = self._block_ends().repartition("file_key").sortWithinPartitions(*_BLOCK_KEY)
         return map_rows(ends, _chain_blocks, _BLOCK_END)
 
     def _findings(self) -> DataFrame:
@@ -94,11 +106,11 @@ class Reading:
             return self.rows
         # Each block boundary cuts one file, so there are no more of these rows than boundaries.
         starts = self._block_starts().where(F.col("block").isNotNull())
-        epoch = F.col("file_epoch")
+        epoch, key = F.col("file_epoch"), F.struct(*_BLOCK_KEY).alias("key")
         shift = F.zeroifnull(F.when(epoch == 0, F.col("cursor.size_bytes")))
         return (
-            self.rows.drop("cursor")
-            .join(F.broadcast(starts), ["file_key", "block"], "left")
+            self.rows.select(*self.rows.drop("cursor").columns, key)
+            .join(F.broadcast(starts.select(key, "cursor")), "key", "left")
             .where(F.col("cursor.stop_change_id").isNull())
             .withColumns(
                 {
@@ -111,16 +123,19 @@ class Reading:
 
 
 def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) -> Reading:
-    """Read changes in order of ``change_id``, each file from its saved position."""
+    """Read changes in order of ``change_id``, each file from its saved position.
+
+    A change that is ``held``, if there is such a column, releases no unterminated line.
+    """
     payload, change_id = F.col("payload"), F.col("change_id")
     terminated = payload.cast("string").contains("\n") | payload.cast("string").contains("\r")
     boundaries = Boundaries.sample(
         changes.where((F.col("change_kind") == APPEND) & terminated),
-        ["file_key", change_id],
+        [*CURSOR_KEY, change_id],
         weight=1 + F.length(payload) / BYTES_PER_ROW,
     )
     saved = positions.join(changes, "file_key", "left_semi").select(
-        "file_key", change_id, F.struct(*positions.drop("file_key").columns).alias("cursor")
+        *CURSOR_KEY, change_id, F.struct(*positions.drop(*CURSOR_KEY).columns).alias("cursor")
     )
     steps = changes.unionByName(saved, allowMissingColumns=True)
     if boundaries is None:
@@ -128,54 +143,91 @@ def read_changes(changes: DataFrame, positions: DataFrame, rules: LineRules) ->
     else:
         # The append at a boundary closes one block, and a copy of it opens the next.
         just_before = change_id - F.col("cursor").isNull().cast("int")
-        steps = boundaries.with_block(steps, ["file_key", just_before], "own_block")
-        steps = boundaries.with_block(steps, ["file_key", change_id], "next_block")
+        steps = boundaries.with_block(steps, [*CURSOR_KEY, just_before], "own_block")
+        steps = boundaries.with_block(steps, [*CURSOR_KEY, change_id], "next_block")
         copies = F.posexplode(F.array_distinct(F.array("own_block", "next_block")))
         steps = steps.select("*", copies.alias("opens_block", "block"))
     n_blocks = 1 + len(boundaries.keys) if boundaries else 1
+    held = F.col("held") if "held" in changes.columns else F.lit(False)
     ordered = (
-        steps.repartition(TASKS_PER_BLOCK * n_blocks, "file_key", "block")
-        .sortWithinPartitions("file_key", "block", F.col("cursor").isNull(), change_id)
-        .select(
-            *("file_key", "block", "cursor", "opens_block", "change_id"),
-            F.unix_micros("changed_at"),
-            *("change_kind", "file_name", "payload"),
+        steps.select(
+            *(*_BLOCK_KEY, "cursor", "opens_block", "change_id", "change_kind"),
+            F.unix_micros("changed_at").alias("changed_at_us"),
+            *("file_name", "payload", held.alias("held")),
         )
+        .fillna({"changed_at_us": 0, "change_kind": ""})
+        .repartition(TASKS_PER_BLOCK * n_blocks, *_BLOCK_KEY)
+        .sortWithinPartitions(*_BLOCK_KEY, F.col("cursor").isNull(), change_id)
     )
-    rows = map_rows(ordered, partial(_read_blocks, rules=rules), _READING)
+    schema = StructType.fromDDL(_READING)
+    rows = ordered.mapInArrow(partial(_read_blocks, rules, to_arrow_schema(schema)), schema)
     return Reading(rows, boundaries is not None, rules.drop_byte_order_mark)
 
 
-def idle_notices(positions: DataFrame) -> DataFrame:
-    """An IDLE change for each of these files that has an unterminated line."""
-    return positions.where(F.length("rest") > 0).select(
-        "change_id",
-        "file_key",
-        F.timestamp_micros("changed_at_us").alias("changed_at"),
-        F.lit(IDLE).alias("change_kind"),
-        F.col("first_name").alias("file_name"),
-        F.lit(None).cast("binary").alias("payload"),
-    )
-
-
-def _read_blocks(steps: Iterable[tuple], rules: LineRules) -> Iterator[tuple]:
-    for block_key, block in groupby(steps, itemgetter(0, 1)):
-        first = file_key, _, saved, opens_block, _, changed_at_us, _, _, payload = next(block)
+def _read_blocks(
+    rules: LineRules, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    findings, ends, n_bytes = [], [], 0
+    for key, outcome in _outcomes(batches, rules):
+        if isinstance(outcome, Finding):
+            findings.append((*key, outcome))
+            n_bytes += BYTES_PER_ROW + len(outcome.content)
+        else:
+            ends.append((*key, vars(outcome)))
+            n_bytes += BYTES_PER_ROW + len(outcome.rest)
+        if n_bytes >= BYTES_PER_BATCH:
+            yield from _as_batches(findings, ends, schema)
+            findings, ends, n_bytes = [], [], 0
+    yield from _as_batches(findings, ends, schema)
+
+
+def _outcomes(batches: Iterable[pa.RecordBatch], rules: LineRules) -> Iterator[tuple]:
+    """The key of each block with its findings, and then with its final cursor."""
+    steps = (step for batch in filter(len, batches) for step in _steps(batch, rules))
+    for key, block in groupby(steps, itemgetter(0, 1, 2)):
+        *_, saved, opens_block, first = next(block)
         if saved:
             cursor = Cursor(**saved)
         elif opens_block:
-            cursor = Cursor.after_terminator(changed_at_us, payload)
+            cursor = Cursor.after_terminator(first)
         else:
-            cursor, block = Cursor(), chain([first], block)
-        for finding in cursor.read(file_key, (step[4:] for step in block), rules):
-            yield *block_key, None, *finding
-        yield *block_key, vars(cursor), *[None] * len(Finding._fields)
+            cursor = Cursor()
+            yield from ((key, finding) for finding in cursor.take(first, rules))
+        yield from ((key, finding) for *_, step in block for finding in cursor.take(step, rules))
+        yield key, cursor
+
+
+def _steps(batch: pa.RecordBatch, rules: LineRules) -> Iterator[tuple]:
+    aliases = batch["only_alias"].dictionary_encode(null_encoding="encode").indices
+    apart = batch["opens_block"].to_numpy()[:-1] > 0
+    for key in (part.to_numpy() for part in (batch["file_key"], aliases, batch["block"])):
+        apart |= key[1:] != key[:-1]
+    starts, steps = merge_steps(batch, np.append(True, apart), rules.max_pause)
+    heads = batch.select([*_BLOCK_KEY, "cursor", "opens_block"]).take(starts)
+    return zip(*heads.to_pydict().values(), steps)
+
+
+def _as_batches(findings: list, ends: list, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def arrays(values: Iterable[tuple]) -> dict[str, pa.Array]:
+        return {field.name: pa.array(column, field.type) for field, column in zip(schema, values)}
+
+    def filled_up(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        n_rows = len(columns["file_key"])
+        nulls = {f.name: pa.nulls(n_rows, f.type) for f in schema if f.name not in columns}
+        return pa.record_batch(columns | nulls, schema)
+
+    if findings:
+        *keys, runs = zip(*findings)
+        source, lines = cut_lines(runs)
+        yield filled_up({name: key.take(source) for name, key in arrays(keys).items()} | lines)
+    if ends:
+        yield filled_up(arrays(zip(*ends)))
 
 
 def _chain_blocks(ends: Iterable[tuple]) -> Iterator[tuple]:
-    for file_key, blocks in groupby(ends, itemgetter(0)):
-        cursor = Cursor(**next(blocks)[2])
-        for _, block, end in blocks:
-            yield file_key, block, vars(cursor)
+    for key, blocks in groupby(ends, itemgetter(0, 1)):
+        cursor = Cursor(**next(blocks)[-1])
+        for *_, block, end in blocks:
+            yield *key, block, vars(cursor)
             cursor = cursor.followed_by(Cursor(**end))
-        yield file_key, None, vars(cursor)
+        yield *key, None, vars(cursor)

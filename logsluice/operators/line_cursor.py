@@ -1,13 +1,23 @@
-"""The sequential step of tailing: reading one block of a file's changes inside a task."""
+"""The sequential step of tailing: following one block of a file's changes inside a task.
 
-from collections.abc import Iterable, Iterator
+The cursor only finds runs of whole lines. It never looks at single lines, and it takes appends
+that follow each other in one step; ``line_cutting`` cuts the runs of many steps at once.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import NamedTuple
 
+import numpy as np
+
 CREATE, APPEND, TRUNCATE, RENAME, DELETE = "CREATE", "APPEND", "TRUNCATE", "RENAME", "DELETE"
-# Notices from the source: the file has been quiet for too long; listed bytes could not be read.
-IDLE, LOST = "IDLE", "LOST"
+# Listed bytes were gone before they could be read; the payload is their number, big-endian.
+LOST = "LOST"
+# Notices, which are no change to the file: it has been quiet for too long; the clock has reached
+# the notice's time; its unterminated line is left to another cursor.
+IDLE, TICK, CLOSE = "IDLE", "TICK", "CLOSE"
+NOTICES = (IDLE, TICK, CLOSE)
 
 
 @dataclass(frozen=True)
@@ -18,25 +28,44 @@ class LineRules:
         allow_truncate: If false, the first truncation that removes bytes stops the file for good.
         max_pause: An unterminated line is released if its file's next change is later than this.
         drop_byte_order_mark: A byte order mark at the start of a file belongs to no line.
-        held_open: The keys of files that never release an unterminated line.
     """
 
     allow_truncate: bool = True
     max_pause: timedelta | None = None
     drop_byte_order_mark: bool = False
-    held_open: frozenset[int] = frozenset()
+
+
+class Step(NamedTuple):
+    """One change, or several appends without a pause inside a line between them.
+
+    ``change_ends`` says where each change's bytes end in ``payload``. While a file is ``held``
+    open, it releases no unterminated line.
+    """
+
+    kind: str
+    name: str
+    payload: bytes
+    held: bool
+    first_us: int
+    last_us: int
+    change_ids: np.ndarray
+    change_ends: np.ndarray
 
 
 class Finding(NamedTuple):
-    """A line's ``content`` without terminator, or an ``error_text`` about damage to the file."""
+    """A run of lines with their terminators, or an ``error_text`` about damage to the file.
+
+    ``change_ends`` says where the bytes of each of ``change_ids`` end in ``content``.
+    """
 
     file_name: str | None
     file_epoch: int
     byte_offset: int
-    change_id: int
-    stale: bool = False
-    content: bytes | None = None
-    error_text: str | None = None
+    stale: bool
+    error_text: str | None
+    content: bytes
+    change_ids: np.ndarray
+    change_ends: np.ndarray
 
 
 @dataclass
@@ -44,11 +73,12 @@ class Cursor:
     """Where a file stands.
 
     ``rest`` is its unterminated line, and ``after_cr`` says that an LF arriving next only
-    completes a CRLF.
+    completes a CRLF. A ``torn`` line has lost its start, and is skipped up to its terminator.
     """
 
     first_name: str | None = None
     later_names: list[str] = field(default_factory=list)
+    first_change_id: int | None = None
     change_id: int | None = None
     changed_at_us: int | None = None
     idle: bool = False
@@ -58,6 +88,7 @@ class Cursor:
     is_empty: bool = True
     rest: bytes = b""
     after_cr: bool = False
+    torn: bool = False
     stop_change_id: int | None = None
     n_lines: int = 0
     n_after_rename: int = 0
@@ -65,40 +96,51 @@ class Cursor:
     bytes_refused: int = 0
 
     @classmethod
-    def after_terminator(cls, changed_at_us: int, payload: bytes) -> "Cursor":
+    def after_terminator(cls, append: Step) -> "Cursor":
         """A cursor that counts from the end of an append that holds a terminator."""
-        rest = payload[max(payload.rfind(b"\n"), payload.rfind(b"\r")) + 1 :]
-        after_cr = payload.endswith(b"\r")
-        return cls(changed_at_us=changed_at_us, is_empty=False, rest=rest, after_cr=after_cr)
-
-    def read(self, file_key: int, changes: Iterable[tuple], rules: LineRules) -> Iterator[Finding]:
-        """Move over changes given as id, time, kind, name and payload."""
-        max_pause_us = None if rules.max_pause is None else rules.max_pause // timedelta.resolution
-        for change_id, changed_at_us, kind, name, payload in changes:
-            if self.changed_at_us is None:
-                self.first_name, self.changed_at_us = name, changed_at_us
-            paused = max_pause_us is not None and changed_at_us - self.changed_at_us > max_pause_us
-            self.change_id, self.changed_at_us, self.idle = change_id, changed_at_us, kind == IDLE
-            if self.rest and (paused or self.idle) and file_key not in rules.held_open:
-                yield self._end_line(stale=True)
-            if kind == RENAME:
-                self.later_names.append(name)
-            elif kind == DELETE:
-                self.deleted = True
-            elif self.stop_change_id is not None:
-                self.bytes_refused += len(payload) if kind == APPEND and payload else 0
-            elif kind == APPEND and payload:
-                yield from self._append(payload)
-            elif kind == TRUNCATE:
-                yield from self._truncate(rules.allow_truncate)
-            elif kind == LOST:
-                self.rest = b""
-                yield self._damage("Appended bytes could not be read")
+        return cls(
+            change_id=int(append.change_ids[-1]),
+            changed_at_us=append.last_us,
+            is_empty=False,
+            rest=append.payload[_end_of_lines(append.payload) :],
+            after_cr=append.payload.endswith(b"\r"),
+        )
+
+    def take(self, step: Step, rules: LineRules) -> Iterator[Finding]:
+        kind, first_id = step.kind, int(step.change_ids[0])
+        if self.changed_at_us is None:
+            self.first_name, self.first_change_id = step.name, first_id
+            self.change_id, self.changed_at_us = first_id, step.first_us
+        pause = timedelta(microseconds=step.first_us - self.changed_at_us)
+        is_quiet = kind == IDLE or (rules.max_pause is not None and pause > rules.max_pause)
+        if self.rest and is_quiet and not step.held:
+            yield self._release(self.change_id if kind in NOTICES else first_id)
+
+        self.idle = kind == IDLE
+        if kind not in NOTICES:
+            self.change_id, self.changed_at_us = int(step.change_ids[-1]), step.last_us
+        if kind == CLOSE:
+            self.rest = b""
+        elif kind == RENAME:
+            self.later_names.append(step.name)
+        elif kind == DELETE:
+            self.deleted = True
+        elif self.stop_change_id is not None:
+            self.bytes_refused += len(step.payload) if kind == APPEND else 0
+        elif kind == APPEND and step.payload:
+            yield from self._append(step)
+        elif kind == TRUNCATE:
+            yield from self._truncate(rules.allow_truncate)
+        elif kind == LOST:
+            yield self._damage("Appended bytes could not be read")
+            self.size_bytes += int.from_bytes(step.payload)
+            self.rest, self.after_cr, self.torn, self.is_empty = b"", False, True, False
 
     def followed_by(self, later: "Cursor") -> "Cursor":
         """Where the file stands after the next block, given the cursor that read only that."""
         described = {
             "first_name": self.first_name,
+            "first_change_id": self.first_change_id,
             "later_names": self.later_names + later.later_names,
             "deleted": self.deleted or later.deleted,
             "change_id": later.change_id,
@@ -119,34 +161,48 @@ class Cursor:
             bytes_read=self.bytes_read + later.bytes_read,
         )
 
-    def _append(self, payload: bytes) -> Iterator[Finding]:
+    def _append(self, step: Step) -> Iterator[Finding]:
+        payload, end = step.payload, _end_of_lines(step.payload)
+        if self.torn:
+            start = len(payload.splitlines(keepends=True)[0])
+        else:
+            start = int(self.after_cr and payload.startswith(b"\n"))
+        if start < end:
+            run, lead = self.rest + payload[start:end], len(self.rest) - start
+            self._count(run.count(b"\n") + run.count(b"\r") - run.count(b"\r\n"))
+            place = self.first_name, self.file_epoch, self.size_bytes - lead
+            yield Finding(*place, False, None, run, step.change_ids, step.change_ends + lead)
+            self.rest = b""
+        self.rest += payload[max(start, end) :]
+        self.after_cr, self.torn = payload.endswith(b"\r"), self.torn and not end
+        self.size_bytes += len(payload)
         self.bytes_read, self.is_empty = self.bytes_read + len(payload), False
-        if self.after_cr and payload.startswith(b"\n"):
-            self.size_bytes, payload = self.size_bytes + 1, payload[1:]
-        self.after_cr = payload.endswith(b"\r")
-        for piece in payload.splitlines(keepends=True):
-            text = piece.rstrip(b"\r\n")
-            self.rest += text
-            self.size_bytes += len(text)
-            if len(text) < len(piece):
-                yield self._end_line()
-                self.size_bytes += len(piece) - len(text)
 
     def _truncate(self, allowed: bool) -> Iterator[Finding]:
-        self.rest, self.after_cr = b"", False
+        self.rest, self.after_cr, self.torn = b"", False, False
         if allowed or self.is_empty:
             self.file_epoch, self.size_bytes, self.is_empty = self.file_epoch + 1, 0, True
         else:
             self.stop_change_id = self.change_id
             yield self._damage("The file was truncated, which is not allowed")
 
-    def _end_line(self, stale: bool = False) -> Finding:
-        content, self.rest = self.rest, b""
-        self.n_lines += 1
-        self.n_after_rename += bool(self.later_names)
-        start = self.size_bytes - len(content)
-        return Finding(self.first_name, self.file_epoch, start, self.change_id, stale, content)
+    def _count(self, n_lines: int) -> None:
+        self.n_lines += n_lines
+        self.n_after_rename += n_lines if self.later_names else 0
+
+    def _release(self, change_id: int) -> Finding:
+        line, self.rest = self.rest, b""
+        self._count(1)
+        return self._single(line, change_id, stale=True, error_text=None)
 
     def _damage(self, text: str) -> Finding:
-        place = self.first_name, self.file_epoch, self.size_bytes, self.change_id
-        return Finding(*place, error_text=text)
+        return self._single(b"", self.change_id, stale=False, error_text=text)
+
+    def _single(self, line: bytes, change_id: int, stale: bool, error_text: str | None) -> Finding:
+        place = self.first_name, self.file_epoch, self.size_bytes - len(line)
+        change = np.array([change_id]), np.array([len(line) + 1])
+        return Finding(*place, stale, error_text, line + b"\n", *change)
+
+
+def _end_of_lines(payload: bytes) -> int:
+    return max(payload.rfind(b"\n"), payload.rfind(b"\r")) + 1

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsluice.operators.joins import lookup
 from logsluice.operators.routing import LINE_KEY, distinct_lines
 from logsluice.storage import materialize
 
@@ -17,8 +18,7 @@ def line_templates(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
     token stays in the template if at least ``min_share`` of the layout's lines have it in that
     place; otherwise it becomes a wildcard.
 
-    Per-layout tables are stored before they are joined back. Spark then knows their size, and
-    either broadcasts them or splits the join's skewed partitions.
+    A few layouts hold most lines, so every join on a layout is broadcast or salted.
     """
     tokens = F.col("tokens")
     layout = F.xxhash64(F.transform(tokens, lambda token: token.rlike("[0-9]")))
@@ -30,7 +30,7 @@ def line_templates(lines: DataFrame, min_share: float = 0.25) -> DataFrame:
     def generalize(token: Column, frequent: Column) -> Column:
         return F.when(F.array_contains(frequent, token), token).otherwise(WILDCARD)
 
-    return tokenized.join(constants, "layout").select(
+    return lookup(tokenized, constants, ["layout"], LINE_KEY, "inner").select(
         *LINE_KEY,
         "line",
         F.size(tokens).alias("n_tokens"),
@@ -57,11 +57,13 @@ def _constants(tokenized: DataFrame, min_share: float) -> DataFrame:
     sizes = materialize(tokenized.groupBy("layout").agg(F.count("*").alias("n_lines")), "layouts")
     frequent = F.when(F.col("count") >= min_share * F.col("n_lines"), F.col("token"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "frequent")))
-    return (
+    counts = (
         tokenized.select("layout", F.posexplode_outer("tokens").alias("place", "token"))
         .groupBy("layout", "place", "token")
         .count()
-        .join(sizes, "layout")
+    )
+    return (
+        lookup(counts, sizes, ["layout"], ["place", "token"], "inner")
         .groupBy("layout", "place")
         .agg(F.collect_list(frequent).alias("frequent"))
         .groupBy("layout")

@@ -63,6 +63,17 @@ def restart_points(stored: DataFrame, specs: Specs, book: str, now: datetime | N
     )
 
 
+def bodies_at(points: DataFrame, stored: DataFrame, book: str) -> DataFrame:
+    """How often (``n_stored``) the store has each body at the very time of its alias's point."""
+    return (
+        stored.where(F.col("book") == book)
+        .join(broadcast_per_alias(points), "session_alias")
+        .where(F.struct(F.col("message_ts").alias("ts"), "ts_nanos") == F.col("resume_after"))
+        .groupBy("session_alias", F.coalesce("body", F.lit("")).alias("body"))
+        .agg(F.count_distinct("seq_no").alias("n_stored"))
+    )
+
+
 def after_restart_points(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Drop the messages that are not later than their alias's point, and add its columns.
 

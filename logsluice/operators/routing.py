@@ -46,9 +46,10 @@ def per_alias(
     return choice
 
 
-def aliases_of_file(specs: Specs) -> Column:
-    """The names of the aliases whose path filter matches the whole of ``file_name``."""
-    return F.flatten(F.array_compact(_aliases_per_filter(specs)))
+def aliases_of_file(specs: Specs, name: str | Column = "file_name") -> Column:
+    """The names of the aliases whose path filter matches the whole of a file's name."""
+    per_filter = _aliases_per_filter if isinstance(name, str) else _match_filters
+    return F.flatten(F.filter(per_filter(specs, name), lambda names: names.isNotNull()))
 
 
 @lru_cache(maxsize=32)
@@ -57,9 +58,15 @@ def is_routed(specs: Specs) -> Column:
     return regex.matches_any_whole(F.col("file_name"), [spec.path_filter for spec in specs])
 
 
-def route(rows: DataFrame, specs: Specs) -> DataFrame:
-    """One copy of each row per alias that its ``file_name`` feeds, named in ``session_alias``."""
-    matched = rows.withColumn("session_alias", F.explode(_aliases_per_filter(specs)))
+def route(rows: DataFrame, specs: Specs, only: str | None = None) -> DataFrame:
+    """One copy of each row per alias that its ``file_name`` feeds, named in ``session_alias``.
+
+    A row that names an alias in the column ``only`` goes to that one alone.
+    """
+    aliases = _aliases_per_filter(specs, "file_name")
+    if only is not None:
+        aliases = F.when(F.col(only).isNull(), aliases).otherwise(F.array(F.array(only)))
+    matched = rows.withColumn("session_alias", F.explode(aliases))
     return matched.withColumn("session_alias", F.explode("session_alias"))
 
 
@@ -80,7 +87,7 @@ def alias_table(spark: SparkSession, specs: Specs) -> DataFrame:
 
 
 def broadcast_per_alias(table: DataFrame) -> DataFrame:
-    """Broadcast a table with a fixed number of rows per alias, which ``MAX_ALIASES`` bounds."""
+    """Broadcast a table with a fixed number of rows per alias: no more than the plan holds."""
     return F.broadcast(table)
 
 
@@ -125,10 +132,14 @@ def line_runs(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 @lru_cache(maxsize=32)
-def _aliases_per_filter(specs: Specs) -> Column:
-    """For each distinct path filter, its aliases if it matches ``file_name``, else null."""
+def _aliases_per_filter(specs: Specs, column: str) -> Column:
+    return _match_filters(specs, F.col(column))
+
+
+def _match_filters(specs: Specs, name: Column) -> Column:
+    """For each distinct path filter, its aliases if it matches the name, else null."""
     found = [
-        F.when(regex.matches_whole(F.col("file_name"), path_filter), F.lit(names))
+        F.when(regex.matches_whole(name, path_filter), F.lit(names))
         for path_filter, names in _names_by(specs, lambda spec: spec.path_filter).items()
     ]
     return F.array(*found).cast("array<array<string>>")

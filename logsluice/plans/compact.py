@@ -9,6 +9,7 @@ from logsluice.session import parallelism
 from logsluice.sinks.tables import write_table
 
 SPLIT = (*STREAM, "message_day")
+MESSAGES_PER_TASK = 1_000_000
 
 
 def compact_store(stored: DataFrame, path: str) -> DataFrame:
@@ -16,7 +17,8 @@ def compact_store(stored: DataFrame, path: str) -> DataFrame:
     dated = stored.drop("message_day").distinct().withColumn("message_day", utc_day("message_ts"))
     # Ranges give a quiet day one file and a busy day many, each with its own span of seq_no.
     order = [*SPLIT, "seq_no"]
-    ranges = dated.repartitionByRange(parallelism(stored.sparkSession), *order)
+    n_tasks = max(parallelism(stored.sparkSession), stored.count() // MESSAGES_PER_TASK)
+    ranges = dated.repartitionByRange(n_tasks, *order)
     compacted = write_table(ranges.sortWithinPartitions(*order), path, SPLIT, arranged=True)
     n_lost = stored.join(compacted, list(MESSAGE_KEY), "left_anti").count()
     if n_lost:

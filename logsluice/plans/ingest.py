@@ -37,15 +37,11 @@ def ingest_folder(spark: SparkSession, config: ReaderConfig, log_dir: str, outpu
     tables, so an earlier result stays whole until the new one is complete.
     """
     specs = checked_specs(config.aliases)
-    events = RunEvents(spark, f"{output}/events", specs)
+    events = RunEvents(spark, f"{output}/events", specs, config.book)
     messages, errors = _tables(spark, output)
     run_no = errors.next_number()
-
-    def parse(lines: DataFrame) -> DataFrame:
-        return parsing.with_failing_text_only(parsing.parse(route(lines, specs), specs))
-
-    parsed_folder = folder_lines(spark, log_dir, wanted=is_routed(specs), prepare=parse)
-    with events.reporting_failure(), parsed_folder as parsed:
+    with events.reporting_failure():
+        parsed = parse_folder(spark, specs, log_dir)
         errors.add(run_no, parsing.errors_of(parsed, specs, LINE_KEY, "bad_bytes"))
         events.report(fault_events(parsed, specs))
         numbered = number_messages(parsing.messages_of(parsed), None, config.fix_timestamps)
@@ -53,6 +49,15 @@ def ingest_folder(spark: SparkSession, config: ReaderConfig, log_dir: str, outpu
     return read_ingested(spark, output)
 
 
+def parse_folder(spark: SparkSession, specs: Specs, log_dir: str) -> DataFrame:
+    """Parse the routed files once, into shared storage; later steps read only what they need."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parsing.with_failing_text_only(parsing.parse(route(lines, specs), specs))
+
+    return folder_lines(spark, log_dir, wanted=is_routed(specs), prepare=parse)
+
+
 def read_ingested(spark: SparkSession, output: str) -> Ingested:
     messages, errors = _tables(spark, output)
     last_complete = messages.parts()[-1:]
@@ -86,17 +91,17 @@ def quarantine_corrupted(files: DataFrame, specs: Specs, output: str) -> DataFra
 
 def scan_to_table(spark: SparkSession, log_dir: str, path: str) -> DataFrame:
     """Write every line of every file as a row; ``line`` is null unless it is valid UTF-8."""
-    with folder_lines(spark, log_dir) as lines:
-        flagged = lines.select(*LINE_KEY, "line", F.col("bad_bytes").isNull().alias("valid_utf8"))
-        return write_table(flagged, path)
+    is_valid = F.col("bad_bytes").isNull().alias("valid_utf8")
+    return write_table(folder_lines(spark, log_dir).select(*LINE_KEY, "line", is_valid), path)
 
 
 def ingest_service_messages(
     spark: SparkSession, log_dir: str, service: str, path: str
 ) -> DataFrame:
     """Write the FIX messages that one service logged, in whichever file."""
-    with folder_lines(spark, log_dir) as lines:
-        return write_table(fix_messages(lines, service), path)
+    own_text = F.when(F.col("line").contains(service), F.col("line"))
+    lines = folder_lines(spark, log_dir, prepare=lambda rows: rows.withColumn("line", own_text))
+    return write_table(fix_messages(lines, service), path)
 
 
 def _tables(spark: SparkSession, output: str) -> tuple[PartedTable, PartedTable]:

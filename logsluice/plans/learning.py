@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logsluice.config.aliases import Specs
 from logsluice.functions.times import utc_day
+from logsluice.operators.joins import lookup
 from logsluice.operators.line_templates import line_templates, template_catalogue
 from logsluice.operators.parsing import FIRST, SECOND, alias_sets
 from logsluice.operators.routing import LINE_KEY, distinct_lines
@@ -96,7 +97,8 @@ def mine_templates(lines: DataFrame, output: str) -> DataFrame:
     """Write ``lines`` with their templates and the ``templates`` with counts and an example."""
     templated = write_table(line_templates(lines), f"{output}/lines")
     catalogue = write_table(template_catalogue(templated), f"{output}/templates")
-    return templated.join(catalogue, "line_template").select(
+    sizes = catalogue.drop("example_line")
+    return lookup(templated, sizes, ["line_template"], LINE_KEY, "inner").select(
         *LINE_KEY, "n_tokens", "line_template", "template_lines"
     )
 

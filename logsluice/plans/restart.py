@@ -1,4 +1,4 @@
-"""Two ways to start again after the read positions were lost, without publishing twice."""
+"""Ways to start again after the read positions were lost, without publishing twice."""
 
 from datetime import datetime
 
@@ -9,9 +9,14 @@ from logsluice.config.aliases import Specs, checked_specs
 from logsluice.config.reader import ReaderConfig
 from logsluice.operators.parsing import MESSAGE_FIELDS, messages_of, parse_lines
 from logsluice.operators.publishing import after_restart_points, number_messages, restart_points
-from logsluice.operators.routing import LINE_KEY
+from logsluice.operators.routing import LINE_KEY, broadcast_per_alias
+from logsluice.operators.running import Ordering
 from logsluice.sinks.tables import BY_ALIAS, PartedTable, write_table
-from logsluice.storage import cached
+from logsluice.storage import cached, materialize
+
+STORE_SCHEMA = """
+    session_alias string, seq_no bigint, direction string, body string, raw_ts string,
+    ts timestamp, ts_nanos int"""
 
 
 def resume_from_store(
@@ -46,3 +51,45 @@ def merge_reread(lines: DataFrame, specs: Specs, path: str) -> DataFrame:
     unknown = messages.join(table.read(), ["session_alias", *LINE_KEY, "item_no"], "left_anti")
     table.add(table.next_number(), unknown)
     return table.read().withColumn("first_run", F.col("first_run").cast("int"))
+
+
+def complete_store(messages: DataFrame, path: str) -> DataFrame:
+    """Append to a store without file positions the messages that it lacks; returns all of it.
+
+    Each alias's last stored message is found again by time and body: if the store has m such
+    messages, it is the m-th in reading order. All that follow it are appended, whatever their
+    times. ``run_no`` numbers the run that stored a message.
+    """
+    store = PartedTable(messages.sparkSession, path, STORE_SCHEMA, "run_no", BY_ALIAS)
+    with cached(messages):
+        numbered = materialize(number_messages(messages), "numbered-messages")
+    places = materialize(_places_of_last(store.read(), numbered), "resume-places")
+    if lost := places.where(F.col("place").isNull()).take(1):
+        alias = lost[0].session_alias
+        raise LookupError(f"The last stored message of '{alias}' is not in the logs")
+
+    n_beyond = F.col("seq_no") - F.zeroifnull("place")
+    missing = (
+        numbered.join(broadcast_per_alias(places), "session_alias", "left")
+        .where(n_beyond > 0)
+        .withColumn("seq_no", F.zeroifnull("last_seq_no") + n_beyond)
+        .select(*store.read().drop("run_no").columns)
+    )
+    store.add(store.next_number(), missing, arranged=True)
+    return store.read().withColumn("run_no", F.col("run_no").cast("int"))
+
+
+def _places_of_last(stored: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each alias's ``last_seq_no`` in the store, and that message's ``place`` in the logs."""
+    content, key = F.struct("ts", "ts_nanos", "body").alias("content"), [*BY_ALIAS, "content"]
+    stored, logged = (rows.select(*BY_ALIAS, "seq_no", content) for rows in (stored, numbered))
+    last = stored.groupBy(*BY_ALIAS).agg(F.max_by("content", "seq_no").alias("content"))
+    points = (
+        stored.join(broadcast_per_alias(last), key)
+        .groupBy(*key)
+        .agg(F.max("seq_no").alias("last_seq_no"), F.count("*").alias("rank"))
+    )
+    alike = logged.join(broadcast_per_alias(last), key).select(*BY_ALIAS, "seq_no")
+    ranked = Ordering.by_position(BY_ALIAS, "seq_no").with_rank(alike, "rank")
+    places = ranked.withColumnRenamed("seq_no", "place")
+    return points.join(places, [*BY_ALIAS, "rank"], "left").drop("content", "rank")

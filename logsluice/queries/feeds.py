@@ -44,4 +44,4 @@ def stream_activity_sessions(
     job = ActivityTracker(spark, work_folder(spark, "activity"), max_pause)
     feed = Replay(spark, data_dir, "stored_messages")
     feed.play(job.start(feed.stream(), WITHOUT_PAUSE))
-    return job.sessions.latest()
+    return job.sessions()

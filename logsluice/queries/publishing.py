@@ -55,7 +55,7 @@ def publish_message_batches(
             *("session_alias", "seq_no", "direction", "body", "raw_ts", "ts", "ts_nanos"),
         )
         batches = batches_by_size(ranked, BY_ALIAS, max_size)
-        written = write_table(batches, work_folder(spark, "batches"), BY_ALIAS)
+        written = write_table(batches, work_folder(spark, "batches"), BY_ALIAS, arranged=True)
     no_bytes = F.lit(0).cast("bigint")
     return written.select(
         "session_alias",
@@ -71,8 +71,9 @@ def publish_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of a run over the log files: its own, failing lines and corrupted sources."""
     specs, files = read_specs(spark, data_dir), read_spread(spark, data_dir, "log_files")
     run = RunEvents(spark, work_folder(spark, "events"), specs)
-    run.report(fault_events(parsing.parse(file_lines(route(files, specs)), specs), specs))
-    return read_events(spark, run.path).drop("byte_offset", "event_status", "started_at")
+    parsed = parsing.with_failing_text_only(parsing.parse(file_lines(route(files, specs)), specs))
+    run.report(fault_events(materialize(parsed.drop("bodies"), "outcomes"), specs))
+    return read_events(spark, run.path).drop("byte_offset", "event_status", "started_at", "book")
 
 
 def fail_fast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

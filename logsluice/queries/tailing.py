@@ -1,18 +1,25 @@
 """The tailing jobs, run over the whole journal of file changes by replaying it as a stream."""
 
 import math
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsluice.config.aliases import checked_specs, edited_specs
 from logsluice.config.reader import ReaderConfig
+from logsluice.operators.line_assembly import LINE_SCHEMA
 from logsluice.operators.line_cursor import APPEND, LineRules
+from logsluice.operators.running import Ordering
 from logsluice.operators.store import body_bytes
 from logsluice.operators.write_pauses import mid_line_pauses
 from logsluice.queries._inputs import stored_messages
 from logsluice.queries.store import AS_OF
-from logsluice.sources.tables import read_specs, read_table
+from logsluice.sinks.tables import PartedTable
+from logsluice.sources.changes import ChangeSource
+from logsluice.sources.tables import read_edits, read_specs, read_table
 from logsluice.storage import work_folder
 from logsluice.streaming.control import WITHOUT_PAUSE
 from logsluice.streaming.feeds import Replay
@@ -54,13 +61,14 @@ def stream_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_continuous_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that the whole service publishes until the journal ends and it is shut down.
 
-    It polls every five seconds and publishes at most 100 batches per second and alias.
+    It polls at least every five seconds and publishes at most 100 batches per second and alias.
     """
     specs = read_specs(spark, data_dir)
     config = ReaderConfig(specs, allow_truncate=True, max_batches_per_second=100)
     reader = LogReader(spark, config, work_folder(spark, "service"))
     journal = _journal(spark, data_dir, n_slices=2)
     journal.play(reader.follow(journal.stream()))
+    reader.finish_journal()
     return reader.outbox.batches.read().select(
         *("book", "session_alias", "poll_no", "wave", "batch_no"),
         F.array_min("messages.seq_no").alias("first_seq_no"),
@@ -83,6 +91,43 @@ def tail_resume_from_store(spark: SparkSession, data_dir: str, now: datetime = A
     return messages.select("book", "session_group", "seq_no", "direction", "body_utf8")
 
 
+def tail_leave_last_file_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alias's lines and their messages, if its last file keeps its unterminated line."""
+    config = _catch_up_config(spark, data_dir, leave_last_file_open=True)
+    config = replace(config, stale_timeout=ReaderConfig.stale_timeout)
+    output = work_folder(spark, "reader")
+    lines = PartedTable(spark, f"{output}/lines", f"{LINE_SCHEMA}, session_alias string")
+    reader = LogReader(spark, config, output, Depth.MESSAGES, on_lines=lines.add)
+    journal = _journal(spark, data_dir, n_slices=2)
+    journal.play(reader.follow(journal.stream()))
+    reader.finish_journal()
+
+    key = ["session_alias", *_LINE]
+    in_order = F.sort_array(F.collect_list(F.struct("item_no", "body")))
+    bodies = reader.messages.read().groupBy(*key).agg(in_order["body"].alias("bodies"))
+    listed = lines.read().join(bodies, key, "left")
+    return listed.select(*key, "line", "stale", F.coalesce("bodies", F.array()).alias("bodies"))
+
+
+def tail_reconfigure_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of a reader that is restarted halfway, with the proposed edits applied."""
+    config, history = _catch_up_config(spark, data_dir), read_table(spark, data_dir, "file_changes")
+    edited = checked_specs(edited_specs(config.aliases, read_edits(spark, data_dir)))
+    cuts = _end_of_first_half(history)
+    journal = Replay(spark, data_dir, "file_changes", F.col("change_id"), cuts=cuts)
+    output = work_folder(spark, "reader")
+
+    first = LogReader(spark, config, output, Depth.MESSAGES)
+    journal.play(first.follow(journal.stream()), n_slices=len(cuts))
+    run_no = F.when(F.col("poll_no") < first.messages.next_number(), 1).otherwise(2)
+
+    second = LogReader(spark, replace(config, aliases=edited), output, Depth.MESSAGES)
+    second.take_over_from(config.aliases, history)
+    journal.play(second.follow(journal.stream()))
+    messages = second.messages.read().withColumn("run_no", run_no)
+    return messages.drop("file_name", "change_id", "poll_no")
+
+
 def tail_appended_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminated line of every file, with the append that completed it."""
     _, sink = _tail_lines(_journal(spark, data_dir))
@@ -123,7 +168,8 @@ def tail_rate_limited(spark: SparkSession, data_dir: str, share: float = 1 / 8)
     appends = read_table(spark, data_dir, "file_changes").where(F.col("change_kind") == APPEND)
     backlog_bytes = appends.agg(F.sum(F.length("payload"))).first()[0] or 1
     limit = math.ceil(backlog_bytes * share)
-    _, sink = _tail_lines(_journal(spark, data_dir, n_slices=1), max_bytes_per_poll=limit)
+    journal = _journal(spark, data_dir, n_slices=1)
+    _, sink = _tail_lines(journal, ChangeSource.on_demand, max_bytes_per_poll=limit)
     return sink.lines.read().select(*_LINE, "n_bytes", "poll_no")
 
 
@@ -161,15 +207,24 @@ def _catch_up_config(spark: SparkSession, data_dir: str, **settings) -> ReaderCo
     )
 
 
+def _end_of_first_half(changes: DataFrame) -> list[int]:
+    """The id of the last change in the first half, if that half has any."""
+    ids = changes.select("change_id")
+    ranked = Ordering.sampled(ids, [], ["change_id"]).with_rank(ids, "rank")
+    return [row.change_id for row in ranked.where(F.col("rank") == ids.count() // 2).collect()]
+
+
 def _journal(spark: SparkSession, data_dir: str, n_slices: int = 3) -> Replay:
     return Replay(spark, data_dir, "file_changes", F.col("change_id"), n_slices)
 
 
-def _tail_lines(journal: Replay, **options) -> tuple[Tailer, LineSink]:
+def _tail_lines(
+    journal: Replay, source: Callable[[DataFrame], ChangeSource] = ChangeSource.of, **options
+) -> tuple[Tailer, LineSink]:
     spark, output = journal.spark, work_folder(journal.spark, "tailed-lines")
     sink = LineSink(spark, output)
     tailer = Tailer(spark, f"{output}/state", sink, **options)
-    journal.play(tailer.start(journal.stream(), WITHOUT_PAUSE))
+    journal.play(tailer.start(source(journal.stream()), WITHOUT_PAUSE))
     return tailer, sink
 
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -28,3 +31,16 @@ def parallelism(spark: SparkSession) -> int:
     """How many ways the session is set up to divide a large table."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value inside the block, unless the session has chosen one."""
+    unset = not spark.conf.get(key, None)
+    if unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(key)

@@ -9,32 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsluice.config.aliases import Specs
+from logsluice.config.reader import ReaderConfig
 from logsluice.sinks.tables import write_once
 
 RUN, ERROR, CORRUPTED_SOURCE = "ReaderRun", "Error", "CorruptedSource"
 PASSED, FAILED = "PASSED", "FAILED"
 RUN_NAME_PREFIX = "Log reader for "
+_ALIAS_PREFIX = "Session alias: "
+_IDS = ("event_id", "parent_id")
 
 # A fault is located by its line number in whole files and by its byte offset in growing ones.
 SCHEMA = """
     event_type string, session_alias string, file_name string, line_pos bigint,
     event_name string, event_id string, parent_id string, body array<string>,
-    byte_offset bigint, event_status string, started_at timestamp"""
+    byte_offset bigint, event_status string, started_at timestamp, book string"""
 
 
 class RunEvents:
     """Appends the events of one run to the table at ``path``, starting with the run's own."""
 
-    def __init__(self, spark: SparkSession, path: str, specs: Specs = ()) -> None:
-        self.spark, self.path, self.run_id = spark, path, uuid.uuid4().hex
-        names = sorted(spec.name for spec in specs)
-        run = spark.range(1, numPartitions=1).select(
-            F.lit(RUN).alias("event_type"),
-            F.lit(RUN_NAME_PREFIX + ",".join(names)).alias("event_name"),
-            F.lit(self.run_id).alias("event_id"),
-            F.array().alias("body"),
-            F.lit(PASSED).alias("event_status"),
-        )
+    def __init__(
+        self, spark: SparkSession, path: str, specs: Specs = (), book: str = ReaderConfig.book
+    ) -> None:
+        self.spark, self.path, self.run_id, self._book = spark, path, uuid.uuid4().hex, book
+        run = run_event(spark, specs).withColumn("event_id", F.lit(self.run_id))
         self._append(run, f"run-{self.run_id}")
 
     def report(self, faults: DataFrame, once_as: str | None = None) -> None:
@@ -76,7 +74,9 @@ class RunEvents:
         )
 
     def _append(self, events: DataFrame, name: str) -> None:
-        events = events.withColumn("started_at", F.current_timestamp())
+        events = events.withColumns(
+            {"started_at": F.current_timestamp(), "book": F.lit(self._book)}
+        )
         columns = [
             (F.col(field.name) if field.name in events.columns else F.lit(None))
             .cast(field.dataType)
@@ -86,11 +86,35 @@ class RunEvents:
         write_once(events.select(*columns), self.path, name)
 
 
+def run_event(spark: SparkSession, specs: Specs) -> DataFrame:
+    """The event with which a run starts, still without ids."""
+    names = sorted(spec.name for spec in specs)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(RUN).alias("event_type"),
+        F.lit(RUN_NAME_PREFIX + ",".join(names)).alias("event_name"),
+        F.array().alias("body"),
+        F.lit(PASSED).alias("event_status"),
+    )
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The events of all runs that wrote to ``path``."""
     return spark.read.schema(SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
+def as_event_tree(events: DataFrame) -> DataFrame:
+    """Written events in the layout of ``reader_events``, which the reports on runs read."""
+    return events.select(
+        *[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in _IDS],
+        *("book", "event_name", "event_type", "event_status", "body", "started_at"),
+    )
+
+
+def alias_of_fault() -> Column:
+    """The alias that a routed fault's body starts with, for tables without such a column."""
+    return F.substr(F.col("body")[0], F.lit(len(_ALIAS_PREFIX) + 1))
+
+
 def error_events(errors: DataFrame) -> DataFrame:
     """One event per row of an error table."""
     name = F.concat(F.lit("Error for session alias "), "session_alias")
@@ -106,7 +130,10 @@ def corrupted_source_events(sources: DataFrame) -> DataFrame:
 
 
 def _as_events(faults: DataFrame, event_type: str, name: Column) -> DataFrame:
+    causes = [F.col("error_text")]
+    if "session_alias" in faults.columns:
+        causes.insert(0, F.concat(F.lit(_ALIAS_PREFIX), "session_alias"))
     described = faults.withColumns(
-        {"event_type": F.lit(event_type), "event_name": name, "body": F.array("error_text")}
+        {"event_type": F.lit(event_type), "event_name": name, "body": F.array(*causes)}
     )
     return described.drop("line", "error_text", "bad_bytes")

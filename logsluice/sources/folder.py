@@ -1,19 +1,18 @@
 """Reading a folder of finished log files into numbered lines."""
 
-import os
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsluice import storage
 from logsluice.functions.raw_bytes import decoded_line
+from logsluice.operators.joins import fits_broadcast
 from logsluice.operators.line_assembly import POSITION_SCHEMA, read_changes
 from logsluice.operators.line_cursor import LineRules
 from logsluice.operators.running import Ordering
-from logsluice.session import parallelism
+from logsluice.session import default_setting
 from logsluice.sources.folder_changes import folder_contents
 from logsluice.sources.listings import Folder
 from logsluice.sources.tables import literal_table
@@ -21,41 +20,47 @@ from logsluice.sources.tables import literal_table
 # Spark's text source hides, cannot open or tries to decompress files with names like these.
 SPECIAL_NAMES = r"^[._]|:|(?i:\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd))$"
 
-MAX_BROADCAST_SPLITS = 1_000_000
-TASKS_PER_PARTITION = 2
+# By default Spark reckons megabytes for every file, which makes far too many tasks of small logs.
+_OPEN_COST = ("spark.sql.files.openCostInBytes", "128k")
+_URI_START = "^[^/]*(?://[^/]*)?+"
 
 
-@contextmanager
 def folder_lines(
     spark: SparkSession,
     folder: str,
     wanted: Column | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
-) -> Iterator[DataFrame]:
-    """Give ``file_name``, ``line_pos``, and ``line`` or ``bad_bytes``, for use inside the block.
+) -> DataFrame:
+    """The folder's own files as ``file_name``, ``line_pos``, and ``line`` or ``bad_bytes``.
 
     The folder is read once, large files in parallel splits, and its lines are not shuffled.
 
     Args:
         wanted: A condition on ``file_name``; other files are not opened.
-        prepare: Work whose result is cached with the lines, such as parsing. It runs before the
+        prepare: Work whose result is stored with the lines, such as parsing. It runs before the
             lines are numbered, and it must keep each of them at least once.
     """
     wanted = F.lit(True) if wanted is None else wanted
-    lines = _scan_text(spark, folder, wanted)
-    if _has_special_names(spark, folder):
-        lines = lines.unionByName(_scan_bytes(spark, folder, wanted))
-    # Row ids hold only within one plan of the scan, and caching pins that plan.
-    with storage.cached(prepare(lines)) as prepared:
-        yield _number_lines(prepared)
+    lines, uri = scan_text(spark, folder, wanted), storage.resolved(spark, folder)
+    if Folder(uri).has_name(SPECIAL_NAMES):
+        lines = lines.unionByName(_scan_bytes(spark, uri, wanted))
+    # Row ids hold only within one run of the scan, so its result is stored.
+    with default_setting(spark, *_OPEN_COST):
+        return _number_lines(storage.materialize(prepare(lines), "folder-lines"))
 
 
-def _scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+def scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """The lines of the files with ordinary names, each with its ``split`` and a ``row_id``."""
     escaped, split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
     unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     name = F.when(escaped.contains("%"), unescaped).otherwise(escaped)
+    # A subfolder like day=1 would make Spark take the folder for a partitioned table and ignore
+    # its own files. A recursive lookup prevents that, and deeper files are pruned unopened.
+    depth = re.sub(_URI_START, "", storage.qualified(spark, folder)).rstrip("/").count("/") + 1
+    is_own = F.col("_metadata.file_path").rlike(f"{_URI_START}(?:/[^/]+){{{depth}}}$")
     return (
-        spark.read.text(folder)
+        spark.read.text(storage.glob_escaped(folder), recursiveFileLookup=True)
+        .where(is_own)
         .select(name.alias("file_name"), split.alias("split"), "value")
         .where(wanted & ~F.col("file_name").rlike(SPECIAL_NAMES))
         .select(
@@ -64,17 +69,9 @@ def _scan_text(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
             *decoded_line(F.col("value").cast("binary")),
         )
-        # Spark reckons megabytes for every file, which makes far too many tasks of small logs.
-        .coalesce(TASKS_PER_PARTITION * parallelism(spark))
     )
 
 
-def _has_special_names(spark: SparkSession, folder: str) -> bool:
-    """Only a mounted folder is searched; on other storage such names are not logs."""
-    names = os.listdir(Folder(folder).path) if storage.is_mounted(spark, folder) else []
-    return any(re.search(SPECIAL_NAMES, name) for name in names)
-
-
 def _scan_bytes(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
     """Read the files with special names the way growing files are read."""
     changes = folder_contents(spark, folder, SPECIAL_NAMES, wanted)
@@ -97,7 +94,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         .select("file_name", "split", (n_before + 1 - F.col("first_id")).alias("shift")),
         "line-shifts",
     )
-    if shifts.count() <= MAX_BROADCAST_SPLITS:
+    if fits_broadcast(shifts):
         shifts = F.broadcast(shifts)
     return lines.join(shifts, ["file_name", "split"]).select(
         "file_name",

@@ -1,5 +1,6 @@
 """Shared storage: folders that every executor can reach and that outlive any one of them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -52,10 +53,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether the path lies in the machine's own file tree."""
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
+def resolved(spark: SparkSession, path: str) -> str:
+    """The escaped URI of an existing path on the storage that really holds it, past any mounts."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -63,19 +64,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
-    """The numbers N of the subfolders called ``label=N``, ascending."""
+def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    # One text for the whole listing saves several calls into the JVM per child.
-    listing = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
-    names = (path.rpartition("/")[2] for path in listing.split("\n"))
-    prefix = f"{label}="
+    return [path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location))]
+
+
+def numbered_children(spark: SparkSession, folder: str, label: str) -> list[int]:
+    """The numbers N of the subfolders called ``label=N``, ascending."""
+    names, prefix = child_names(spark, folder), f"{label}="
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths below a folder that match a glob."""
+    file_system, pattern = _locate(spark, f"{glob_escaped(folder)}/{glob}")
+    return _paths(spark, file_system.globStatus(pattern))
+
+
+def glob_escaped(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished folder its final name, so that readers see all of it at once."""
     file_system, destination = _locate(spark, target)
@@ -85,6 +96,13 @@ def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"Cannot publish {staged} as {target}")
 
 
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # One text for the whole listing saves several calls into the JVM per child.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return listing.split("\0") if listing else []
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,6 @@
 """Starting and stopping streaming queries."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsluice import storage
 from logsluice.config.aliases import ConfigError
+from logsluice.session import default_setting
 
 DEFAULT_POLL_INTERVAL = timedelta(seconds=5)
 WITHOUT_PAUSE = timedelta(0)
@@ -34,13 +34,25 @@ def start_polling(
         raise ConfigError("The poll interval must not be negative")
     else:
         trigger = {"processingTime": f"{interval // timedelta(milliseconds=1)} milliseconds"}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_poll)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    if interval is CATCH_UP and has_open_batch(stream.sparkSession, checkpoint):
+        # For some sources, Spark takes the repeat of an interrupted batch as having caught up.
+        writer.start().awaitTermination()
+    return writer.start()
+
+
+def has_open_batch(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a query planned a micro-batch that it did not finish."""
+    planned, finished = (
+        max(map(int, filter(str.isdigit, storage.child_names(spark, log))), default=-1)
+        for log in (f"{checkpoint}/offsets", f"{checkpoint}/commits")
+    )
+    return planned > finished
 
 
 def start_stateful(
@@ -64,7 +76,8 @@ def start_stateful(
         may_be_repeat = False
         on_poll(batch, batch_id)
 
-    with _state_on_disk(stream.sparkSession):
+    # State that remembers every delivered key does not fit on the heap.
+    with default_setting(stream.sparkSession, _STATE_STORE_SETTING, _ROCKSDB):
         return start_polling(stream, on_batch, checkpoint, interval, output_mode)
 
 
@@ -81,19 +94,3 @@ def stop_between_polls(query: StreamingQuery) -> None:
     while query.isActive and busy() and last_batch() == finished_before:
         query.awaitTermination(STATUS_CHECK_SECONDS)
     query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the queries started in the block use RocksDB, unless the session names a store.
-
-    State that remembers every delivered key does not fit on the heap.
-    """
-    unset = not spark.conf.get(_STATE_STORE_SETTING, None)
-    if unset:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(_STATE_STORE_SETTING)

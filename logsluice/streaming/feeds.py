@@ -1,6 +1,7 @@
 """Feeds: folders into which a collector drops Parquet files, read as streams."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
 class Replay:
     """Plays a stored table into a feed, slice by slice, to run a streaming job over history.
 
-    The rows stay as they are. Slices follow ``order``, by default the order of storage.
+    The rows stay as they are. Slices follow ``order``, by default the order of storage. They are of
+    about equal size, unless ``cuts`` gives the last value of ``order`` in each slice but the last.
     """
 
     def __init__(
@@ -31,6 +33,7 @@ class Replay:
         table: str,
         order: Column | None = None,
         n_slices: int = 3,
+        cuts: Sequence[int] | None = None,
     ) -> None:
         self.spark, self._table, self._n_delivered = spark, table, 0
         folder = storage.work_folder(spark, f"replay-{table}")
@@ -39,7 +42,8 @@ class Replay:
 
         order = F.monotonically_increasing_id() if order is None else order
         rows = read_table(spark, data_dir, table).withColumn("place", order)
-        cuts = rows.approxQuantile("place", [n / n_slices for n in range(n_slices)], 0.01)[1:]
+        if cuts is None:
+            cuts = rows.approxQuantile("place", [n / n_slices for n in range(n_slices)], 0.01)[1:]
         slice_no = sum(((F.col("place") > cut).cast("int") for cut in cuts), F.lit(0))
         sliced = rows.withColumn("slice_no", slice_no).drop("place")
         sliced.write.partitionBy("slice_no").parquet(self._waiting)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsluice.operators.store import MESSAGE_KEY, STREAM, top_message_per_stream
 from logsluice.operators.traffic import activity_spans, merge_spans
-from logsluice.sinks.tables import KeyedTable, PartedTable
+from logsluice.sinks.tables import KeyedTable
+from logsluice.storage import cached
 from logsluice.streaming.control import DEFAULT_POLL_INTERVAL, start_stateful
 
 
@@ -37,7 +38,7 @@ class ActivityTracker:
 
     Spark's session window would need a watermark, which drops late messages, and would send a
     whole stream through one task. Here each poll is first reduced to short spans, which are then
-    merged with the sessions so far; the latest part of the table holds all sessions.
+    merged with the sessions so far. A poll stores only the sessions that it changed or ended.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_pause: timedelta) -> None:
@@ -45,7 +46,11 @@ class ActivityTracker:
         schema = """
             book string, session_alias string, first_ts timestamp, last_ts timestamp,
             n_messages bigint, n_first bigint"""
-        self.sessions = PartedTable(spark, f"{output}/sessions", schema)
+        self._table = KeyedTable(spark, f"{output}/sessions", schema, [*STREAM, "first_ts"])
+
+    def sessions(self, before: int | None = None) -> DataFrame:
+        """The current sessions. One that was merged into an earlier one is stored without end."""
+        return self._table.read(before).where(F.col("last_ts").isNotNull())
 
     def start(
         self, messages: DataFrame, interval: timedelta | None = DEFAULT_POLL_INTERVAL
@@ -55,6 +60,9 @@ class ActivityTracker:
         return start_stateful(first_deliveries, self._store, self._checkpoint, interval)
 
     def _store(self, messages: DataFrame, poll_no: int) -> None:
-        spans = activity_spans(messages, self._max_pause)
-        so_far = self.sessions.latest(before=poll_no)
-        self.sessions.add(poll_no, merge_spans(spans.unionByName(so_far), self._max_pause))
+        spans, key = activity_spans(messages, self._max_pause), self._table.key
+        so_far = self.sessions(before=poll_no)
+        with cached(merge_spans(spans.unionByName(so_far), self._max_pause)) as merged:
+            ended = so_far.join(merged, key, "left_anti").select(*key)
+            changed = merged.subtract(so_far).unionByName(ended, allowMissingColumns=True)
+            self._table.upsert(poll_no, changed)

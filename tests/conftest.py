@@ -1,10 +1,12 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
 
+from logsluice.cli import available_queries
 from logsluice.operators.running import ROWS_PER_BLOCK_SETTING
-from tests.support.checks import Dataset, session_setting, start_session
+from tests.support.checks import Dataset, session_setting, start_session, with_schema_check
 from tests.support.odd_tables import write_odd_tables
 
 
@@ -27,8 +29,19 @@ def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("shared"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_result_schemas():
+    """Whichever test runs a ready-made query also checks its columns and their types."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, query in available_queries().items():
+            patch.setattr(sys.modules[query.__module__], name, with_schema_check(query))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

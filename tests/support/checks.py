@@ -3,14 +3,16 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from logsluice.session import build_session
 from logsluice.storage import SHARED_ROOT_SETTING
+from tests.support.schemas import RESULT_SCHEMAS
 
 
 def start_session(shared_folder):
@@ -18,6 +20,8 @@ def start_session(shared_folder):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Jobs this small end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.ui.showConsoleProgress": "false",
@@ -76,6 +80,19 @@ def tuples_of(frame, *columns):
     return sorted(tuple(map(_frozen, row.values())) for row in rows_of(frame.select(*columns)))
 
 
+def with_schema_check(query):
+    """The query, failing unless its result has exactly the declared names and types."""
+
+    @wraps(query)
+    def checked(*arguments, **options):
+        result = query(*arguments, **options)
+        declared = StructType.fromDDL(RESULT_SCHEMAS[query.__name__])
+        assert result.schema.simpleString() == declared.simpleString(), result.dtypes
+        return result
+
+    return checked
+
+
 def assert_rows(frame, expected):
     """Assert the same rows in any order. Expected rows may have more fields than the frame."""
     names = frame.columns

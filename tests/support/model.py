@@ -170,14 +170,18 @@ def numbered(rows, name="seq_no", by=("session_alias",), order=reading_place, af
     ]
 
 
-def after_store(rows, dataset, now):
-    """The messages later than their alias's last stored one, and each alias's last number."""
+def _restart_points(dataset, now):
     past = [m for m in dataset["stored_messages"] if m["book"] == "main" and m["message_ts"] <= now]
-    points = {
+    return {
         alias: max((m["message_ts"], m["ts_nanos"], m["seq_no"]) for m in stored)
         for (alias,), stored in grouped(past, "session_alias").items()
     }
 
+
+def after_store(rows, dataset, now):
+    """The messages later than their alias's last stored one, and each alias's last number."""
+    points = _restart_points(dataset, now)
+
     def is_new(row):
         point = points.get(row["session_alias"])
         return not point or not row["ts"] or (row["ts"], row["ts_nanos"]) > point[:2]
@@ -185,6 +189,28 @@ def after_store(rows, dataset, now):
     return list(filter(is_new, rows)), {alias: point[2] for alias, point in points.items()}
 
 
+def resumed(rows, dataset, now):
+    """Like ``after_store``, but ties go by content, and a later message ends the skipping."""
+    points, fresh = _restart_points(dataset, now), []
+    last_numbers = {alias: point[2] for alias, point in points.items()}
+    stored = unique(dataset["stored_messages"], "book", "session_alias", "seq_no")
+    unseen = grouped(
+        [m | {"body": m["body"] or ""} for m in stored if m["book"] == "main"],
+        *("session_alias", "message_ts", "ts_nanos", "body"),
+    )
+    for row in sorted(rows, key=arrival_place):
+        alias, time = row["session_alias"], (row["ts"], row["ts_nanos"])
+        if row["ts"] and alias in points and time > points[alias][:2]:
+            del points[alias]
+        if not row["ts"] or alias not in points:
+            fresh.append(row)
+        elif alike := unseen[alias, *time, row["body"]]:
+            alike.pop()
+        elif time == points[alias][:2]:
+            fresh.append(row)
+    return fresh, last_numbers
+
+
 def latest_edits(dataset):
     in_order = sorted(dataset["spec_changes"], key=lambda edit: edit["edit_no"])
     return {edit["session_alias"]: edit for edit in in_order}
@@ -206,7 +232,7 @@ def file_lines(files):
     ]
 
 
-def tail(changes, max_pause=None, allow_truncate=True):
+def tail(changes, max_pause=None, allow_truncate=True, is_held=lambda key, following: False):
     """The lines of a journal, and a summary of each file.
 
     A line that only the end of the journal releases has no change_id.
@@ -217,7 +243,8 @@ def tail(changes, max_pause=None, allow_truncate=True):
         for change, following in zip(history, [*history[1:], None]):
             file.take(change)
             pause = following and following["changed_at"] - change["changed_at"]
-            if max_pause is not None and file.rest and (following is None or pause > max_pause):
+            is_quiet = max_pause is not None and (following is None or pause > max_pause)
+            if file.rest and is_quiet and not is_held(file.file_key, following):
                 file.end_line(following, stale=True)
         lines += file.lines
         files.append(vars(file) | {"n_lines": len(file.lines)})

@@ -67,5 +67,5 @@ def test_reader_state(spark, tmp_path, crash_and_restart):
 def test_activity_sessions(spark, tmp_path, crash_and_restart):
     job = ActivityTracker(spark, f"{tmp_path}/out", timedelta(minutes=30))
     crash_and_restart(job, "stored_messages", "sessions")
-    assert tuples_of(job.sessions.latest(), "n_messages") == [(3,)]
+    assert tuples_of(job.sessions(), "n_messages") == [(3,)]
     assert "RocksDB" in (tmp_path / "out/state/checkpoint/offsets/0").read_text()

@@ -1,11 +1,13 @@
 """Reading real folders of finished log files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsluice import AliasSpec, ConfigError, ReaderConfig
 from logsluice.plans import ingest
-from logsluice.sinks.events import read_events
-from logsluice.sources.folder import folder_lines
+from logsluice.queries.runs import run_error_summary
+from logsluice.sinks.events import as_event_tree, read_events
+from logsluice.sources.folder import folder_lines, scan_text
 from logsluice.sources.tables import read_specs, read_table
 from tests.support import model
 from tests.support.checks import (
@@ -19,9 +21,10 @@ from tests.support.checks import (
 
 @pytest.fixture
 def log_dir(made_up, tmp_path):
-    folder = tmp_path / "logs"
-    (folder / "archive").mkdir(parents=True)
-    (folder / "archive" / "gw.old.log").write_text("files in subfolders are not read\n")
+    folder = tmp_path / "logs [a b]"
+    for name in ("archive", "day=1"):
+        (folder / name).mkdir(parents=True)
+        (folder / name / "gw.old.log").write_text("files in subfolders are not read\n")
     for file in made_up["log_files"]:
         (folder / file["file_name"]).write_bytes(file["file_bytes"])
     return str(folder)
@@ -38,10 +41,26 @@ def test_lines_are_numbered_whatever_the_splits_and_names(
 
 
 def test_line_numbers_survive_the_loss_of_cached_partitions(spark, made_up, log_dir):
-    with folder_lines(spark, log_dir) as lines:
-        lose_cached_blocks(spark)
-        with session_setting(spark, "spark.sql.files.maxPartitionBytes", 97):
-            assert_rows(lines.drop("bad_bytes"), model.file_lines(made_up["log_files"]))
+    lines = folder_lines(spark, log_dir)
+    lose_cached_blocks(spark)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 97):
+        assert_rows(lines.drop("bad_bytes"), model.file_lines(made_up["log_files"]))
+
+
+def test_every_name_is_read_on_storage_that_is_not_local(spark, tmp_path):
+    names = [".a.log", "_b.log", "c.gz", "d.log"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.elsewhere.link./logs", tmp_path.as_uri())
+    lines = folder_lines(spark, "viewfs://elsewhere/logs")
+    assert tuples_of(lines, "file_name", "line") == list(zip(names, names))
+
+
+def test_scan_tasks_grow_with_the_bytes(spark, tmp_path):
+    (tmp_path / "a.log").write_text("line\n" * 20_000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        assert scan_text(spark, str(tmp_path), F.lit(True)).rdd.getNumPartitions() == 1000
 
 
 def test_ingest_and_its_rerun(spark, made_up, log_dir, tmp_path, small_blocks):
@@ -61,6 +80,8 @@ def test_ingest_and_its_rerun(spark, made_up, log_dir, tmp_path, small_blocks):
             "CorruptedSource": n_runs * n_corrupted,
             "Error": n_runs * len(failing),
         }
+    as_event_tree(events).write.parquet(f"{tmp_path}/reader_events.parquet")
+    assert run_error_summary(spark, str(tmp_path)).count() == 2
 
 
 def test_an_empty_folder_gives_empty_tables(spark, tmp_path):

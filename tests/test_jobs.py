@@ -6,13 +6,14 @@ import pytest
 
 from logsluice import ConfigError, ReaderConfig
 from logsluice.config.aliases import SpecEdit
+from logsluice.operators.parsing import MESSAGE_FIELDS
 from logsluice.plans.compact import compact_store, manifest_of
 from logsluice.plans.extract import extract_to_tables
 from logsluice.plans.reprocess import RevisedMessages
-from logsluice.plans.restart import merge_reread, resume_from_store
+from logsluice.plans.restart import complete_store, merge_reread, resume_from_store
 from logsluice.plans.strict import IngestStopped, ingest_strictly
 from logsluice.sinks.events import read_events
-from logsluice.sources.tables import read_edits, read_specs, read_table
+from logsluice.sources.tables import literal_table, read_edits, read_specs, read_table
 from tests.support import model
 from tests.support.checks import assert_rows, rows_of, tuples_of
 
@@ -90,3 +91,16 @@ def test_compaction_keeps_every_message_and_is_stable(spark, made_up, tmp_path):
     messages = model.unique(made_up["stored_messages"], "book", "session_alias", "seq_no")
     assert_rows(once.drop("message_day"), messages)
     assert_rows(manifest_of(compact_store(once, f"{tmp_path}/twice")), rows_of(manifest_of(once)))
+
+
+@pytest.mark.parametrize("n_stored", [3, 4])
+def test_a_store_is_completed_by_time_and_content(spark, tmp_path, n_stored):
+    bodies = ["a", "b", "a", "a", "c", "a"]
+    rows = [("app", "app.log", n, 1, "FIRST", body, None, None, 0) for n, body in enumerate(bodies)]
+    schema = f"session_alias string, file_name string, line_pos bigint, {MESSAGE_FIELDS}"
+    for known in (rows[:n_stored], rows, rows):
+        store = complete_store(literal_table(spark, known, schema), str(tmp_path))
+    expected = [(n, body, 1 + (n > n_stored)) for n, body in enumerate(bodies, start=1)]
+    assert tuples_of(store, "seq_no", "body", "run_no") == expected
+    with pytest.raises(LookupError, match="not in the logs"):
+        complete_store(literal_table(spark, rows[:2], schema), str(tmp_path))

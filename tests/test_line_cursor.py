@@ -1,11 +1,15 @@
 """Reading a file in blocks must give what reading it byte by byte gives."""
 
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logsluice.operators.line_cursor import Cursor, LineRules
+from logsluice.operators.line_cutting import cut_lines, merge_steps
 from tests.support import model
 
 BYTES = st.sampled_from([b"a", b"\r", b"\n", b"\xc3", b"\xa9"])
@@ -13,35 +17,70 @@ PAYLOADS = st.lists(BYTES, max_size=5).map(b"".join)
 KINDS = st.sampled_from(["APPEND"] * 5 + ["TRUNCATE", "RENAME", "DELETE"])
 STEPS = st.lists(st.tuples(st.integers(0, 3), KINDS, st.none() | PAYLOADS), min_size=1, max_size=12)
 RULES = st.builds(LineRules, st.booleans(), st.sampled_from([None, timedelta(microseconds=1)]))
+SCHEMA = pa.schema(
+    {"change_id": pa.int64(), "changed_at_us": pa.int64(), "change_kind": pa.string()}
+    | {"file_name": pa.string(), "payload": pa.binary(), "held": pa.bool_()}
+)
 
 
 def as_changes(steps):
-    return [(at, time, kind, f"name-{at}", data) for at, (time, kind, data) in enumerate(steps)]
+    columns = ("changed_at_us", "change_kind", "payload")
+    return [
+        dict(zip(columns, step), change_id=at, file_name=f"name-{at}", file_key=1, held=False)
+        for at, step in enumerate(steps)
+    ]
+
+
+def steps_of(changes, rules):
+    batch = pa.RecordBatch.from_pylist(changes, SCHEMA)
+    return list(merge_steps(batch, np.zeros(len(batch), bool), rules.max_pause)[1])
+
+
+def read(cursor, changes, rules):
+    findings = [found for step in steps_of(changes, rules) for found in cursor.take(step, rules)]
+    return pa.table(cut_lines(findings)[1]).to_pylist() if findings else []
 
 
 @settings(max_examples=500, database=None, deadline=None)
 @given(STEPS, RULES)
 def test_the_cursor_finds_the_lines_of_the_model(steps, rules):
-    changes = as_changes([*steps, (99, "DELETE", None)])
-    columns = ("change_id", "changed_at", "change_kind", "file_name", "payload")
-    rows = [dict(zip(columns, change), file_key=1) for change in changes]
-    for row in rows:
-        row["changed_at"] = datetime(2024, 1, 1, microsecond=row["changed_at"], tzinfo=UTC)
-    expected, _ = model.tail(rows, rules.max_pause, rules.allow_truncate)
-
-    found = [line for line in Cursor().read(1, changes, rules) if line.error_text is None]
-    fields = ("file_name", "file_epoch", "byte_offset", "change_id", "stale", "line")
-    assert [(*line[:5], model.decoded(line.content)) for line in found] == [
-        tuple(line[name] for name in fields) for line in expected
-    ]
+    changes, cursor = as_changes([*steps, (99, "DELETE", None)]), Cursor()
+    for row in changes:
+        row["changed_at"] = datetime(2024, 1, 1, microsecond=row["changed_at_us"], tzinfo=UTC)
+    expected, _ = model.tail(changes, rules.max_pause, rules.allow_truncate)
+
+    found = [line for line in read(cursor, changes, rules) if line["error_text"] is None]
+    fields = itemgetter("file_name", "file_epoch", "byte_offset", "change_id", "stale", "line")
+    decoded = [line | {"line": model.decoded(line["content"])} for line in found]
+    assert list(map(fields, decoded)) == list(map(fields, expected))
+    assert cursor.n_lines == len(expected)
 
 
 @settings(max_examples=500, database=None, deadline=None)
 @given(STEPS, PAYLOADS, st.sampled_from([b"\r", b"\n", b"\nrest"]), STEPS, RULES)
 def test_two_blocks_add_up_to_one(earlier, start, ending, later, rules):
     changes = as_changes([*earlier, (1, "APPEND", start + ending), *later])
-    whole, first, second = Cursor(), Cursor(), Cursor.after_terminator(1, start + ending)
-    list(whole.read(1, changes, rules))
-    list(first.read(1, changes[: -len(later)], rules))
-    list(second.read(1, changes[-len(later) :], rules))
+    [boundary] = steps_of([changes[len(earlier)]], rules)
+    whole, first, second = Cursor(), Cursor(), Cursor.after_terminator(boundary)
+    read(whole, changes, rules)
+    read(first, changes[: -len(later)], rules)
+    read(second, changes[-len(later) :], rules)
     assert first.followed_by(second) == whole
+
+
+def test_many_appends_and_lines_are_one_step_and_one_run():
+    rules = LineRules(max_pause=timedelta(microseconds=1))
+    [step] = steps_of(as_changes((9 * n, "APPEND", b"one\ntwo\r\n") for n in range(5000)), rules)
+    [run] = Cursor().take(step, rules)
+    assert len(cut_lines([run])[0]) == 10_000
+
+
+def test_a_loss_keeps_offsets_true_and_publishes_no_fragment():
+    appends = [(0, "APPEND", b"one\ntw"), (0, "LOST", (4).to_bytes(8)), (0, "APPEND", b"re")]
+    appends += [(0, "IDLE", None), (0, "APPEND", b"e\r"), (0, "RENAME", None)]
+    found = read(Cursor(), as_changes([*appends, (0, "APPEND", b"\nfour\n")]), LineRules())
+    assert [(line["content"], line["byte_offset"]) for line in found] == [
+        (b"one", 0),
+        (None, 6),
+        (b"four", len(b"one\ntwo\nthree\r\n")),
+    ]

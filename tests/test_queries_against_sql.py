@@ -3,7 +3,7 @@
 import pytest
 
 from logsluice.queries import extraction, files, monitoring, runs, store, tailing, trading
-from tests.support.checks import assert_rows
+from tests.support.checks import assert_rows, with_schema_check
 
 SQL_OF = {
     extraction.classify_direction: extraction.LINE_DIRECTIONS_SQL,
@@ -43,6 +43,6 @@ SQL_OF = {
 
 @pytest.mark.parametrize("query", SQL_OF)
 def test_query_equals_its_sql(spark, dataset, query):
-    result, expected = query(spark, dataset.path), dataset.sql(SQL_OF[query])
+    result, expected = with_schema_check(query)(spark, dataset.path), dataset.sql(SQL_OF[query])
     assert_rows(result, expected)
     assert result.columns == list(expected[0])

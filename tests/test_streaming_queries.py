@@ -83,7 +83,7 @@ def test_stream_sequence_numbers(spark, dataset):
 
 
 def test_tail_resume_from_store(spark, dataset):
-    fresh, last_numbers = model.after_store(model.messages(parsed_journal(dataset)), dataset, AS_OF)
+    fresh, last_numbers = model.resumed(model.messages(parsed_journal(dataset)), dataset, AS_OF)
     expected = [
         dict(row, book="main", session_group=row["session_alias"], body_utf8=row["body"].encode())
         for row in model.numbered(fresh, order=model.arrival_place, after=last_numbers)
@@ -93,8 +93,7 @@ def test_tail_resume_from_store(spark, dataset):
 
 def test_tail_continuous_service(spark, dataset):
     lines = parsed_journal(dataset, STALE_TIMEOUT)
-    finished = [row for row in lines if row["change_id"] is not None]
-    expected = model.grouped(model.messages(finished), "session_alias")
+    expected = model.grouped(model.messages(lines), "session_alias")
 
     result = tailing.tail_continuous_service(spark, dataset.path).orderBy("poll_no", "batch_no")
     published = model.grouped(rows_of(result), "session_alias")
@@ -105,6 +104,47 @@ def test_tail_continuous_service(spark, dataset):
         assert [b["first_seq_no"] for b in batches] == list(accumulate(sizes[:-1], initial=1))
 
 
+def test_tail_leave_last_file_open(spark, dataset):
+    changes = sorted(dataset["file_changes"], key=lambda change: change["change_id"])
+    files, expected = model.unique(changes, "file_key"), []
+    for spec in dataset["alias_specs"]:
+        own = [file for file in files if model.specs_for(file["file_name"], [spec])]
+        own.sort(key=lambda file: (file["file_name"].lower(), file["file_name"]))
+        later = {file["file_key"]: own[at + 1 :] for at, file in enumerate(own)}
+
+        def is_held(key, following):
+            limit = following["change_id"] if following else math.inf
+            return not any(file["change_id"] < limit for file in later[key])
+
+        routed = [change for change in changes if change["file_key"] in later]
+        lines, _ = model.tail(routed, STALE_TIMEOUT, is_held=is_held)
+        for row in model.parse_routed(lines, [spec]):
+            expected.append(row | {"bodies": [m["body"] for m in model.messages([row])]})
+    assert_rows(tailing.tail_leave_last_file_open(spark, dataset.path), expected)
+
+
+def test_tail_reconfigure_aliases(spark, dataset):
+    changes = sorted(dataset["file_changes"], key=lambda change: change["change_id"])
+    first_half, old_specs = changes[: len(changes) // 2], dataset["alias_specs"]
+    edited = {spec["session_alias"]: spec for spec in old_specs} | model.latest_edits(dataset)
+    new_specs = [spec for spec in edited.values() if not spec.get("removed")]
+
+    early, files = model.tail(first_half)
+    late = [row for row in model.tail(changes)[0] if row["change_id"] > first_half[-1]["change_id"]]
+    current = {(file["file_key"], file["file_epoch"]) for file in files if not file["deleted"]}
+    missed = [
+        row
+        for row in model.parse_routed(early, new_specs)
+        for readers in [model.specs_for(row["file_name"], old_specs)]
+        if (row["file_key"], row["file_epoch"]) in current
+        and all(spec["session_alias"] != row["session_alias"] for spec in readers)
+    ]
+    runs = {1: model.parse_routed(early, old_specs), 2: model.parse_routed(late, new_specs)}
+    runs[2] += missed
+    expected = [row | {"run_no": n} for n, parsed in runs.items() for row in model.messages(parsed)]
+    assert_rows(tailing.tail_reconfigure_aliases(spark, dataset.path), expected)
+
+
 def test_stream_extract_messages(spark, dataset):
     expected = model.messages(model.parsed_lines(dataset))
     assert_rows(feeds.stream_extract_messages(spark, dataset.path), expected)
