@@ -1,11 +1,15 @@
 """Byte-level BPE encoding and decoding of Arrow batches, with the ``tokenizers`` library."""
 
 import base64
+import codecs
 import os
+from array import array
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -23,7 +27,8 @@ from logsluice.llm.batches import (
 PACKED_ID = np.dtype("<u4")
 
 _BATCH_BYTES = 8 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
+_SEPARATOR = b"\xff"  # no UTF-8 text has this byte
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -58,6 +63,8 @@ class ByteBpe:
         spelling |= {at: token.content.encode() for at, token in added.items()}
         self.size = max(spelling) + 1
         self._token_bytes = pa.array([spelling.get(at, b"") for at in range(self.size)])
+        holders = [at for at, token in spelling.items() if _SEPARATOR in token]
+        self._separator_id = holders[0] if len(holders) == 1 else None
 
     @classmethod
     def from_json(cls, path: str | Path) -> "ByteBpe":
@@ -120,17 +127,38 @@ class ByteBpe:
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        texts, encoded = words.cast(pa.string()), [np.empty(0, np.int32)]
-        for at in range(0, len(texts), _WORDS_PER_CALL):
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [texts[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            encoded.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(encoded)
-        token_offsets = flat_bytes(self._token_bytes.take(ids))[1]
-        return as_lists(ids, np.searchsorted(token_offsets, flat_bytes(words)[1]))
+        is_one_match = pc.match_substring_regex(words.cast(pa.string()), r"\A ?\p{L}+\z")
+        is_plain = pc.and_not(is_one_match, pc.is_in(words, self._token_bytes))
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & (self._separator_id is not None)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        ids = np.concatenate([self._merge(plain), self._split_and_merge(others)])
+
+        order = np.argsort(~is_plain, kind="stable")
+        word_offsets = offsets_of(pc.binary_length(words).to_numpy()[order])
+        token_offsets = offsets_of(pc.binary_length(self._token_bytes).to_numpy()[ids])
+        encoded = as_lists(ids, np.searchsorted(token_offsets, word_offsets))
+        return encoded.take(np.argsort(order, kind="stable"))
+
+    def _split_and_merge(self, words: pa.BinaryArray) -> np.ndarray:
+        ids, encode = array("i"), self._tokenizer.encode_batch_fast
+        for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
+            ids.extend(encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
+        return np.asarray(ids)
+
+    def _merge(self, words: pa.BinaryArray) -> np.ndarray:
+        """Encode words that need no splitting, which costs the library more than merging does.
+
+        They reach it in its own characters, many at a time with a byte between that never merges.
+        """
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        joined = pc.binary_join(as_lists(words, bounds), _SEPARATOR).to_pylist()
+        ids, characters = array("i"), "".join(byte_characters())
+        encode = Tokenizer(self._tokenizer.model).encode_batch_fast
+        for some in batched(joined, _WORDS_PER_CALL):
+            spelled = [codecs.charmap_decode(raw, "strict", characters)[0] for raw in some]
+            for encoding in encode(spelled, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+        return np.asarray(ids)[np.asarray(ids) != self._separator_id]
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 Every block starts with an empty model, so it can be decoded on its own. Coding is sequential
 inside a block. Many blocks therefore advance in lockstep, one id of each per step, and every
-array below has one entry, or one table row, for each block.
+array below has one entry, or one table column, for each block. With blocks as columns, the
+entries for frequent symbols lie close together in memory.
 """
 
 import numpy as np
@@ -12,9 +13,10 @@ MAX_VOCABULARY = 1 << 22
 WORD = np.dtype("<u4")
 
 _PRECISION = 28
-_WORD_BITS = np.uint64(32)
-_WORD_RANGE = np.uint64(1 << 32)
-_STEPS_PER_REWEIGHTING = 32
+_WORD_BITS = 32
+_STEPS_PER_REWEIGHTING = 64
+_STEPS_PER_LESSON = 4
+_BLOCKS_PER_TILE = 32
 
 
 class _Mixture:
@@ -30,28 +32,31 @@ class _Mixture:
     """
 
     def __init__(self, n_blocks: int, length: int, vocabulary_size: int) -> None:
-        self.vocabulary_size = vocabulary_size
-        self.step = 0
-        self.slot_bits = max(length - 1, 1).bit_length()
-        shape = (n_blocks, (1 << self.slot_bits) + 16)
-        self.rows = np.arange(n_blocks) * shape[1]
+        self.vocabulary_size, self.step = vocabulary_size, 0
+        self.blocks, self.n_blocks = np.arange(n_blocks), np.array(n_blocks)
+        self.context_bits = max(length.bit_length() - 3, 4)
 
         self.history = np.zeros((length, n_blocks), np.int16)
-        self.after_one = np.zeros(shape, np.int16).ravel()
-        self.after_two = np.zeros(shape, np.int32).ravel()  # a check of the context, and a symbol
-        self.spans = np.zeros(shape, np.int32)  # a symbol's first slot in order 0, and its count
-        self.slot_symbols = np.zeros(shape, np.int16)
+        self.after_one = np.zeros((length + 2) * n_blocks, np.int16)
+        # A check of the context, and a symbol.
+        self.after_two = np.zeros(n_blocks << self.context_bits, np.int32)
+        # A symbol's first slot in order 0, and its number of slots.
+        self.spans = np.zeros((length + 2) * n_blocks, np.int32)
 
         self.n_slots = np.zeros(n_blocks, np.int32)
         self.new_symbol = np.ones(n_blocks, np.int32)
         self.previous = np.zeros(n_blocks, np.int32)
         self.context = np.zeros(n_blocks, np.uint32)
-        self.cell_one = self.rows
+        self.cell_one = self.blocks
 
         # Rows: new ids, order 1, order 2.
         self.earned = np.tile(np.float32([[3.5], [0.5], [1]]), n_blocks)
         self.tried = np.full((3, n_blocks), 4, np.float32)
 
+    def cells(self, rows: np.ndarray) -> np.ndarray:
+        """The index in a table of each block's entry in the given row."""
+        return rows.astype(np.intp) * self.n_blocks + self.blocks
+
     def predict(self) -> None:
         """Share the code space out for the next step."""
         if self.step % _STEPS_PER_REWEIGHTING == 0:
@@ -59,38 +64,29 @@ class _Mixture:
         if self.step >= 16 and self.step.bit_count() == 1:
             self._recount()
         self.bet_one = self.after_one.take(self.cell_one).astype(np.int32)
-        self.cell_two = self.rows + (self.context >> (32 - self.slot_bits))
-        self.check = (self.context & 0xFFFF).view(np.int32) << 15
+        self.cell_two = self.cells(self.context >> (32 - self.context_bits))
+        self.check = (self.context.view(np.int32) << 10) & 0x7FFF8000
         entry = self.after_two.take(self.cell_two) ^ self.check
-        self.bet_two = entry * (entry < 1 << 15)
+        self.bet_two = entry * (entry < 0x8000)
 
-        self.has_one, self.has_two = np.sign(self.bet_one), np.sign(self.bet_two)
+        self.has_one, self.has_two = self.bet_one.astype(bool), self.bet_two.astype(bool)
         self.stake_two = self.weight_two * self.has_two
         rest = self.known_space - self.stake_two
         self.stake_one = (rest >> 12) * self.weight_one * self.has_one
-        self.slot_size = ((rest - self.stake_one) / np.maximum(self.n_slots, 1)).astype(np.int32)
-
-    def locate(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol whose interval holds ``point``, and the id there if that symbol is new."""
-        start_one = self.slot_size * (self.spans.take(self.rows + self.bet_one) >> 16)
-        start_two = self.slot_size * (self.spans.take(self.rows + self.bet_two) >> 16)
-        two_is_first = self.bet_two < self.bet_one
-        into_one = point - start_one - self.stake_two * two_is_first
-        into_two = point - start_two - self.stake_one * ~two_is_first
-        point = point - np.minimum(np.maximum(into_one, 0), self.stake_one)
-        point -= np.minimum(np.maximum(into_two, 0), self.stake_two)
-
-        self.slot_symbols.ravel()[self.rows + self.n_slots] = self.new_symbol
-        slot = np.minimum((point / self.slot_size).astype(np.int32), self.n_slots)
-        new_id = ((point - self.slot_size * self.n_slots) / self.new_id_size).astype(np.int32)
-        return self.slot_symbols.take(self.rows + slot).astype(np.int32), new_id
+        self.slot_size = _quotient(rest - self.stake_one, self.n_slots) if self.step else rest
 
     def accept(self, symbol: np.ndarray, token_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the step's symbol, and return the start and size of its interval."""
-        self.spans.ravel()[self.rows + self.new_symbol] = (self.n_slots << 16) | 1
-        cell = self.rows + symbol
-        span = self.spans.take(cell)
-        is_new = (symbol == self.new_symbol).astype(np.int32)
+        self.history[self.step] = symbol
+        self.after_two[self.cell_two] = self.check | symbol
+        self.after_one[self.cell_one] = self.history[self.step]
+        self.context = ((self.previous << 15) | symbol).view(np.uint32) * np.uint32(0x9E3779B1)
+        self.previous, self.cell_one = symbol, self.cells(symbol)
+
+        is_new = symbol == self.new_symbol
+        self.newcomers = is_new.nonzero()[0]
+        self.spans[self.cell_one[self.newcomers]] = (self.n_slots[self.newcomers] << 16) | 1
+        span, is_new = self.spans.take(self.cell_one), is_new.astype(np.int32)
         won_one = self.stake_one * (self.bet_one == symbol)
         won_two = self.stake_two * (self.bet_two == symbol)
         won_new = self.new_id_size * is_new
@@ -99,19 +95,9 @@ class _Mixture:
         start += self.stake_one * (self.bet_one < symbol)
         start += self.stake_two * (self.bet_two < symbol)
 
-        total = size.astype(np.float32)
-        self.earned[0] += is_new.astype(np.float32)
-        self.earned[1] += won_one.astype(np.float32) / total
-        self.earned[2] += won_two.astype(np.float32) / total
-        self.tried[1] += self.has_one.astype(np.float32)
-        self.tried[2] += self.has_two.astype(np.float32)
-
-        self.history[self.step] = symbol
-        self.after_one[self.cell_one] = self.history[self.step]
-        self.after_two[self.cell_two] = self.check | symbol
-        self.context = ((self.previous << 15) | symbol).view(np.uint32) * np.uint32(0x9E3779B1)
-        self.context ^= self.context >> 15
-        self.previous, self.cell_one = symbol, cell
+        if self.step % _STEPS_PER_LESSON == 0:
+            self.earned += np.float32([won_new, won_one, won_two]) / size.astype(np.float32)
+            self.tried[1:] += np.float32([self.has_one, self.has_two])
         self.n_slots += is_new
         self.new_symbol += is_new
         self.step += 1
@@ -129,88 +115,131 @@ class _Mixture:
         for tally in (self.earned, self.tried):
             tally *= np.float32(7 / 8)
         self.earned += np.float32(1 / 32)
-        self.tried += np.float32([[_STEPS_PER_REWEIGHTING], [1 / 8], [1 / 8]])
+        self.tried += np.float32([[_STEPS_PER_REWEIGHTING / _STEPS_PER_LESSON], [1 / 8], [1 / 8]])
 
     def _recount(self) -> None:
         """Bring order 0 up to date. In between, it only gains a slot for each new symbol."""
-        width = int(self.new_symbol.max())
-        for first in range(0, len(self.rows), 64):
-            some = slice(first, first + 64)
-            seen = np.sort(self.history[: self.step, some].T.astype(np.int32, order="C"))
-            cells = seen + np.arange(len(seen))[:, None] * width
-            counts = np.bincount(cells.ravel(), minlength=len(seen) * width).reshape(-1, width)
-            self.spans[some, :width] = ((counts.cumsum(axis=1) - counts) << 16) | counts
-            self.slot_symbols[some, : self.step] = seen
+        n_symbols, spans = int(self.new_symbol.max()), self.spans.reshape(-1, len(self.blocks))
+        for tile in _tiles(len(self.blocks)):
+            seen = self.history[: self.step, tile].astype(np.intp)
+            width = seen.shape[1]
+            counts = np.bincount((seen * width + np.arange(width)).ravel(), None, n_symbols * width)
+            counts = counts.reshape(n_symbols, width).astype(np.int32)
+            spans[:n_symbols, tile] = ((counts.cumsum(0, np.int32) - counts) << 16) | counts
         self.n_slots[:] = self.step
 
 
+class _SearchableMixture(_Mixture):
+    """A mixture that also knows which symbol each slot of order 0 belongs to, for decoding."""
+
+    def __init__(self, n_blocks: int, length: int, vocabulary_size: int) -> None:
+        super().__init__(n_blocks, length, vocabulary_size)
+        self.slot_symbols = np.zeros((length + 1) * n_blocks, np.int16)
+
+    def locate(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol whose interval holds ``point``, and the id there if that symbol is new."""
+        start_one = self.slot_size * (self.spans.take(self.cells(self.bet_one)) >> 16)
+        start_two = self.slot_size * (self.spans.take(self.cells(self.bet_two)) >> 16)
+        two_is_first = self.bet_two < self.bet_one
+        start_one += self.stake_two * two_is_first
+        start_two += self.stake_one * ~two_is_first
+        into_one = np.minimum(np.maximum(point, start_one) - start_one, self.stake_one)
+        into_two = np.minimum(np.maximum(point, start_two) - start_two, self.stake_two)
+        point = point - into_one - into_two
+
+        self.slot_symbols[self.cells(self.n_slots)] = self.new_symbol.astype(np.int16)
+        slot = np.minimum(_quotient(point, self.slot_size), self.n_slots)
+        new_id = _quotient(point - self.slot_size * self.n_slots, self.new_id_size)
+        return self.slot_symbols.take(self.cells(slot)).astype(np.int32), new_id
+
+    def _recount(self) -> None:
+        super()._recount()
+        slot_symbols = self.slot_symbols.reshape(-1, len(self.blocks))
+        for tile in _tiles(len(self.blocks)):
+            slot_symbols[: self.step, tile] = np.sort(self.history[: self.step, tile], axis=0)
+
+
 def encode_blocks(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
     """Code each row of a matrix of ids."""
     n_blocks, length = blocks.shape
     mixture = _Mixture(n_blocks, length, vocabulary_size)
-    words = np.zeros(n_blocks * (length + 2), WORD)
-    first_words = np.arange(n_blocks) * (length + 2)
-    cursor = first_words.copy()
+    words, cursor = np.zeros((length + 2) * n_blocks, WORD), np.arange(n_blocks)
     low, width = np.zeros(n_blocks, np.uint64), ~np.zeros(n_blocks, np.uint64)
-    for symbol, token_id in zip(_symbols_of(blocks, vocabulary_size).T, blocks.T):
+    for symbol, token_id in zip(*_by_step(blocks, vocabulary_size)):
         mixture.predict()
         start, size = mixture.accept(symbol.astype(np.int32), token_id)
-        unit = width >> np.uint64(_PRECISION)
-        advance = unit * start
+        unit = width >> _PRECISION
+        advance, width = unit * start, unit * size
         low += advance
-        _carry(words, cursor[low < advance] - 1)
-        width = unit * size
 
-        words[cursor] = (low >> _WORD_BITS).astype(WORD)
-        is_narrow = (width < _WORD_RANGE).astype(np.uint64)
-        cursor += is_narrow.view(np.int64)
-        shift = is_narrow * _WORD_BITS
-        low <<= shift
-        width <<= shift
-    words[cursor], words[cursor + 1] = low >> _WORD_BITS, low
-    return [words[start : end + 2].tobytes() for start, end in zip(first_words, cursor)]
+        carries = cursor[low < advance]
+        while len(carries := carries - n_blocks):
+            words[carries] += 1
+            carries = carries[words[carries] == 0]
+
+        narrow = (width < 1 << _WORD_BITS).nonzero()[0]
+        words[cursor[narrow]] = low[narrow] >> _WORD_BITS
+        cursor[narrow] += n_blocks
+        low[narrow] <<= _WORD_BITS
+        width[narrow] <<= _WORD_BITS
+    words[cursor], words[cursor + n_blocks] = low >> _WORD_BITS, low
+    ends = cursor + n_blocks + 1
+    return [words[block:end:n_blocks].tobytes() for block, end in enumerate(ends)]
 
 
 def decode_blocks(codes: list[bytes], length: int, vocabulary_size: int) -> np.ndarray:
     """The matrix of ids that ``encode_blocks`` made these codes of."""
     n_blocks = len(codes)
-    mixture = _Mixture(n_blocks, length, vocabulary_size)
-    words = np.frombuffer(b"".join([*codes, bytes(WORD.itemsize)]), WORD)
+    mixture = _SearchableMixture(n_blocks, length, vocabulary_size)
+    words = np.frombuffer(b"".join(codes), WORD)
     cursor = np.cumsum([0, *map(len, codes[:-1])]) // WORD.itemsize + 2
     above_low = (words[cursor - 2].astype(np.uint64) << _WORD_BITS) | words[cursor - 1]
     width = ~np.zeros(n_blocks, np.uint64)
-    symbol_ids = np.zeros(mixture.spans.shape, np.int32)
+    symbol_ids = np.zeros((length + 1, n_blocks), np.int32)
     for _ in range(length):
         mixture.predict()
-        unit = width >> np.uint64(_PRECISION)
+        unit = width >> _PRECISION
         symbol, new_id = mixture.locate((above_low // unit).astype(np.int32))
-        symbol_ids.ravel()[mixture.rows + mixture.new_symbol] = new_id
         start, size = mixture.accept(symbol, new_id)
+        symbol_ids.ravel()[mixture.cell_one[mixture.newcomers]] = new_id[mixture.newcomers]
         above_low -= unit * start
         width = unit * size
 
-        is_narrow = (width < _WORD_RANGE).astype(np.uint64)
-        shift = is_narrow * _WORD_BITS
-        above_low = (above_low << shift) | (words.take(cursor) * is_narrow)
-        width <<= shift
-        cursor += is_narrow.view(np.int64)
-    for ids, symbols in zip(symbol_ids, mixture.history.T):
-        ids[:length] = ids.take(symbols)
-    return symbol_ids[:, :length]
+        narrow = (width < 1 << _WORD_BITS).nonzero()[0]
+        above_low[narrow] = (above_low[narrow] << _WORD_BITS) | words[cursor[narrow]]
+        cursor[narrow] += 1
+        width[narrow] <<= _WORD_BITS
+
+    blocks = np.empty((n_blocks, length), np.int32)
+    for tile in _tiles(n_blocks):
+        ids = symbol_ids[: mixture.new_symbol.max(), tile].copy()
+        for block, own_ids, symbols in zip(blocks[tile], ids.T, mixture.history[:, tile].copy().T):
+            block[:] = own_ids.take(symbols)
+    return blocks
 
 
-def _symbols_of(blocks: np.ndarray, vocabulary_size: int) -> np.ndarray:
-    symbols = np.empty(blocks.shape, np.int16, order="F")
+def _by_step(blocks: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks' symbols and ids, with one row for each step."""
+    symbols, ids = np.empty(blocks.T.shape, np.int16), np.empty(blocks.T.shape, np.int32)
     positions = np.arange(blocks.shape[1])
-    first_position = np.empty(vocabulary_size, np.intp)
-    for block, ids in enumerate(blocks):
-        first_position[ids[::-1].astype(np.intp)] = positions[::-1].copy()
-        firsts = first_position.take(ids)
-        symbols[block] = np.cumsum(firsts == positions).take(firsts)
-    return symbols
-
-
-def _carry(words: np.ndarray, places: np.ndarray) -> None:
-    while len(places):
-        words[places] += 1
-        places = places[words[places] == 0] - 1
+    backwards, first_position = positions[::-1].copy(), np.empty(vocabulary_size, np.intp)
+
+    def symbols_of(block: np.ndarray) -> np.ndarray:
+        first_position[block[::-1].astype(np.intp)] = backwards
+        firsts = first_position.take(block)
+        return np.cumsum(firsts == positions, dtype=np.int16).take(firsts)
+
+    for tile in _tiles(len(blocks)):
+        symbols[:, tile] = np.column_stack([symbols_of(block) for block in blocks[tile]])
+        ids[:, tile] = np.column_stack(list(blocks[tile]))
+    return symbols, ids
+
+
+def _tiles(n_blocks: int) -> list[slice]:
+    """A few blocks at a time, so that work across rows and columns stays in the cache."""
+    return [slice(at, at + _BLOCKS_PER_TILE) for at in range(0, n_blocks, _BLOCKS_PER_TILE)]
+
+
+def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a // b`` for numbers of 31 bits, for which doubles are exact and much faster."""
+    return (a.astype(np.float64) / b.astype(np.float64)).astype(np.int32)

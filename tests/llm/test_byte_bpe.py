@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -47,6 +48,12 @@ def test_ids_equal_those_of_the_rank_algorithm(bpe, expected_ids):
     assert [ids.tolist() for ids in encoded] == list(map(expected_ids, texts))
 
 
+def test_whatever_passes_for_a_letter_is_one_for_the_library():
+    characters = pa.array([chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000])
+    letters = "".join(characters.filter(pc.match_substring_regex(characters, r"\p{L}")).to_pylist())
+    assert len(pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str(letters)) == 1
+
+
 def test_ids_and_spans_equal_those_of_the_library_on_whole_texts(spark, tokenizer_dir):
     library = Tokenizer.from_file(str(tokenizer_dir / ENGLISH_TOKENIZER))
     library.encode_special_tokens = True
@@ -88,6 +95,6 @@ def test_digests_of_the_corpus(spark, corpus_dir, expected_ids):
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode())]
         return row["doc_id"], len(ids), *digests
 
-    result = bpe_digests(spark, corpus_dir)
+    result, documents = bpe_digests(spark, corpus_dir), rows_of(corpus_dir, "documents")
     assert "Exchange" not in plan_of(result)
-    assert list(map(tuple, in_order(result))) == sorted(map(expected, rows_of(corpus_dir, "documents")))
+    assert list(map(tuple, in_order(result))) == sorted(map(expected, documents))
