@@ -61,8 +61,10 @@ def test_the_language():
         {%- for m in messages %}
             {%- set said = trim(m.content) or 'nothing' %}
             {%- if loop.first %}[{% elif loop.index0 % 2 == 1 %},{% else %};{% endif %}
-            {%- generation %}{{ upper(said) if m['role'] in ['a', 'b'] else said }}{% endgeneration %}
-            {%- for dot in ['.', '!'] %}{{ dot if loop.last and not said == 'x' else None }}{% endfor %}
+            {%- generation %}{{ upper(said) if m['role'] in ['a', 'b'] else said }}
+            {%- endgeneration %}
+            {%- for dot in ['.', '!'] %}{{ dot if loop.last and not said == 'x' else None }}
+            {%- endfor %}
         {%- endfor -%} ]""",
         {"bos": "<s>"},
     )
@@ -73,7 +75,8 @@ def test_the_language():
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    source = "{% set n = 1 + 2 %}a{{ n }}{% if n > 5 %}{{ missing }}{% else %}{{ upper(x) }}{% endif %}"
+    source = "{% set n = 1 + 2 %}a{{ n }}"
+    source += "{% if n > 5 %}{{ missing }}{% else %}{{ upper(x) }}{% endif %}"
     tree = ChatTemplate(source + in_loop(""), {"x": "b"}).tree
     assert tree.children == (Node("text", "a3B"), Node("turns", "m", (Node("block"),)))
 
@@ -110,8 +113,8 @@ def test_fields_never_reach_attributes():
 def test_odd_conversations_read_back(spark):
     rows = [(1, at, ["user", "assistant"][at % 2], text) for at, text in enumerate(ODD_TEXTS)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, None, None)]
-    rows += [(2, -5, "assistant", "\\"), (None, 0, "Robot: ", "x"), (3, 0, "assistant", "é#" * 10**6)]
-    rows += [(4, 7, "assistant", "tied")] * 9
+    rows += [(2, -5, "assistant", "\\"), (None, 0, "Robot: ", "x")]
+    rows += [(3, 0, "assistant", "é#" * 10**6)] + [(4, 7, "assistant", "tied")] * 9
     turns = table_of(spark, rows, SCHEMAS["conversations"])
     turns = turns.withColumns({name: F.lit(1) for name in ("band", "content", "first_turn")})
     parts = format_conversations(turns, turn_template(), turns_per_part=4)

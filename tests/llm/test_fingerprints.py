@@ -41,17 +41,19 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
 
 def test_the_width_follows_the_difference_not_the_length(spark):
-    pairs = [(lines(range(5000)), lines(range(2, 5001))), (lines(range(200)), lines(range(200, 400)))]
+    pairs = [(lines(range(5000)), lines(range(2, 5001)))]
+    pairs += [(lines(range(200)), lines(range(200, 400)))]
     stored = subtract_fingerprints(F.col("fingerprint"), F.col("later_fingerprint"))
     close, far = in_order(compared(spark, pairs).withColumn("stored", stored))
     assert close.later_difference.width == WIDTH < far.later_difference.width
-    assert tuple(close.stored) == (sorted(digests(lines([0, 1]))), list(digests(lines([5000]))), True)
-    assert not far.stored.complete
+    assert set(close.stored.removed) == digests(lines([0, 1]))
+    assert set(close.stored.added) == digests(lines([5000]))
+    assert close.stored.complete and not far.stored.complete
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = table_of(spark, [(None, "a\nb", "b")] * 2, SCHEMA)
     docs = docs.withColumns({name: F.lit(0) for name in ("fingerprint", "own", "other0", "row")})
     result = fingerprint_documents(docs, {"later": "later"}).collect()
-    assert [(row.near_later, row.own, row.fingerprint[:3]) for row in result] == [(0.5, 0, "16:")] * 2
+    assert [(r.near_later, r.own, r.fingerprint[:3]) for r in result] == [(0.5, 0, "16:")] * 2
     assert fingerprint_documents(docs.limit(0)).collect() == []

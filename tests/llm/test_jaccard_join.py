@@ -82,7 +82,11 @@ def test_a_crowd_and_a_common_passage_cause_few_pairs(spark, monkeypatch):
     texts = [f"{original} {n}" for n in range(1200)] + [original] * 300
     texts += [f"{passage} {' '.join(prose(rng, 35))}" for _ in range(600)]
     staged = {}
-    monkeypatch.setattr(jaccard_join, "stage", lambda *step: staged.setdefault(step[1], stage(*step)))
+
+    def stage_and_note(rows, purpose):
+        return staged.setdefault(purpose, stage(rows, purpose))
+
+    monkeypatch.setattr(jaccard_join, "stage", stage_and_note)
     result = in_order(jaccard_components(numbered(spark, texts), group_size=16))
     assert [row.component_id for row in result] == [0] * 1500 + list(range(1500, 2100))
     assert staged["token-groups"].count() > 100 and staged["unit-pairs"].count() < 100
@@ -91,7 +95,8 @@ def test_a_crowd_and_a_common_passage_cause_few_pairs(spark, monkeypatch):
 
 def test_odd_ids_long_texts_and_clashing_columns(spark):
     long = " ".join(prose(random.Random(11), 300_000))
-    rows = [(1, long), (2, f"{long} more"), (3, "a"), (3, "a"), (3, "b"), (4, "b"), (None, "a"), (5, None)]
+    rows = [(1, long), (2, f"{long} more"), (3, "a"), (3, "a"), (3, "b")]
+    rows += [(4, "b"), (None, "a"), (5, None)]
     docs = table_of(spark, rows).withColumns({name: F.lit(0) for name in ("component_id", "row")})
     kept = in_order(drop_near_duplicates(docs), "doc_id", "text")
     expected = [(None, "a"), (1, long), (3, "a"), (3, "b"), (5, None)]

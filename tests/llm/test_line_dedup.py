@@ -32,6 +32,10 @@ def brute_force(texts, max_edits, min_chars):
     return [text and "\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
+def n_lines(text):
+    return sum(bool(WORD.search(line)) for line in (text or "").split("\n"))
+
+
 def edited(rng, line):
     for _ in range(rng.randint(0, 4)):
         at = rng.randint(0, len(line))
@@ -48,8 +52,7 @@ def test_lines_go_exactly_as_by_brute_force(spark, no_broadcasts, max_edits):
     result = in_order(dedup_lines(numbered(spark, texts), max_edits, min_fuzzy_chars=6))
     assert [row.text for row in result] == brute_force(texts, max_edits, 6)
     for row, text in zip(result, texts):
-        before, after = [sum(map(bool, map(WORD.search, (t or "").split("\n")))) for t in (text, row.text)]
-        assert (row.n_lines, row.n_removed) == (before, before - after)
+        assert (row.n_lines, row.n_removed) == (n_lines(text), n_lines(text) - n_lines(row.text))
 
 
 def test_a_very_long_line_is_matched_whole(spark):
@@ -68,7 +71,7 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     docs = table_of(spark, [(None, "a\nb"), (5, "a\na"), (5, "a\na"), (7, "c\nd"), (7, "c\ne")])
     docs = docs.withColumns({name: F.lit("x") for name in ("n_lines", "line", "doc_key", "row")})
     result = in_order(dedup_lines(docs))
-    assert [(row.text, row.line, row.doc_key) for row in result[:3]] == [(t, "x", "x") for t in "baa"]
+    assert [(r.text, r.line, r.doc_key) for r in result[:3]] == [(t, "x", "x") for t in "baa"]
     assert sorted(row.n_removed for row in result[3:]) == [0, 1]
     assert dedup_lines(docs.limit(0)).collect() == []
 

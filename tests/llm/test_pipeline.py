@@ -23,7 +23,8 @@ def test_every_stage_takes_effect(spark):
     rows = [(n, t, languages[n], "hot" if n < 32 else None) for n, t in enumerate(texts)]
     rows += [(40, None, "aa", "hot"), (41, "123", None, "hot"), (42, texts[0], "aa", "hot")]
     rows += [(43, f"kalomi kalomi {texts[2]}", None, "hot"), rows[5]]
-    docs = table_of(spark, [(*row, 0, "x") for row in rows], SCHEMAS["documents"] + ", score string")
+    schema = SCHEMAS["documents"] + ", score string"
+    docs = table_of(spark, [(*row, 0, "x") for row in rows], schema)
 
     outputs = {}
     for name, apply in corpus_pipeline.STAGES:

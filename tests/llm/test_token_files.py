@@ -66,7 +66,8 @@ def test_any_damage_is_noticed():
 
 def test_odd_documents_come_back_in_order(spark, small_blocks, tmp_path, tokenizer_dir, ids_of):
     texts = [*ODD_TEXTS, "!!! ! !", " ".join(prose(random.Random(13), 40_000))]
-    rows = [(None, "first"), (-4, "twice"), (-4, "twice"), *[(2**n, t) for n, t in enumerate(texts)]]
+    rows = [(None, "first"), (-4, "twice"), (-4, "twice")]
+    rows += [(2**n, text) for n, text in enumerate(texts)]
     docs = table_of(spark, rows[::-1]).withColumns({name: F.lit(1) for name in ("part", "tie")})
     bpe, folder = ByteBpe.from_json(tokenizer_dir / ENGLISH_TOKENIZER), str(tmp_path / "a b%20")
     assert write_token_files(docs, bpe, folder, 0, block_ids=64, file_text_bytes=30).count() > 4

@@ -41,15 +41,17 @@ def test_repeats_become_revisits_and_resolve_to_their_payloads(spark, no_broadca
     date = datetime(2024, 1, 2, tzinfo=UTC)
     files = write_archives(pages, str(tmp_path), date=date, file_bytes=20_000)
     result = resolve_revisits(read_archives(files)).collect()
-    assert Counter((r.page_id, r.payload.decode(), r.refers_to, r.record_type) for r in result) == Counter(
+    found = Counter((r.page_id, r.payload.decode(), r.refers_to, r.record_type) for r in result)
+    assert found == Counter(
         (page_id, html or "", original, "revisit" if original else "response")
         for (page_id, _, html), original in cases
     )
     assert all(row.payload_digest == digest(row.payload.decode()) for row in result)
 
     by_id = {row.record_id: row for row in result}
-    assert len(by_id) == len(cases) and {row.warc_date for row in result} == {"2024-01-02T00:00:00Z"}
-    assert all(by_id[row.refers_to_record].page_id == row.refers_to for row in result if row.refers_to)
+    assert len(by_id) == len(cases)
+    assert {row.warc_date for row in result} == {"2024-01-02T00:00:00Z"}
+    assert all(by_id[r.refers_to_record].page_id == r.refers_to for r in result if r.refers_to)
     assert "http://b.test/%C3%A9%20%0D%0AX:%20y" in {row.url for row in result}
     stored = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
     assert stored.count(b"twice") == stored.count(b"\r\n\r\nhot\r\n") == 1
@@ -70,7 +72,8 @@ def test_foreign_archives_are_read_and_checked(spark, tmp_path):
         fields = {"warc-type": kind, "WARC-Payload-Digest": f"sha1:{digest(html)}"}
         return format_record({**fields, "Note": "folded\r\n over two lines"}, block)
 
-    records = [record("request", "", b""), record("response", "a", b"a"), record("revisit", "b", b"")]
+    records = [record("request", "", b""), record("response", "a", b"a")]
+    records += [record("revisit", "b", b"")]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     result = resolve_revisits(read_archives(list_archives(spark, str(tmp_path))))
     assert [row.payload for row in in_order(result, "record_type")] == [b"a", None]
@@ -94,4 +97,5 @@ def test_the_index_of_all_pages(spark, corpus_dir):
         kind = "response" if original is None else "revisit"
         expected.append((page["page_id"], len(html.encode()), digest(html), kind, original))
         originals.setdefault(html, page["page_id"])
-    assert [tuple(row)[:5] for row in in_order(archive_index(spark, corpus_dir), "page_id")] == expected
+    result = in_order(archive_index(spark, corpus_dir), "page_id")
+    assert [tuple(row)[:5] for row in result] == expected
