@@ -144,8 +144,10 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     records = stage(records, "record-headers")
     is_revisit = F.col("original").isNotNull()
-    payloads = captures.dropDuplicates(["page", "digest"])
-    responses = payloads.join(records.where(~is_revisit), ["page", "digest"])
+    # With a plain key, dropping repeats and joining share the only shuffle of the payloads.
+    key = F.to_json(F.struct("page", "digest")).alias("key")
+    payloads = captures.select(key, "payload").dropDuplicates(["key"])
+    responses = payloads.join(records.where(~is_revisit).select("*", key), "key").drop("key")
     return responses.unionByName(records.where(is_revisit), allowMissingColumns=True)
 
 
