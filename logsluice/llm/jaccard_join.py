@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from logsluice.llm.batches import append_columns, as_lists, flat_lists, offsets_of, runs_of
 from logsluice.llm.columns import packed_row
+from logsluice.llm.key_filter import possible_matches, sparse_join
 from logsluice.llm.private_keys import count_private_keys
 from logsluice.llm.shingles import shingle_sets
 from logsluice.llm.staging import stage
@@ -48,10 +49,11 @@ def jaccard_components(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     profiles = stage(_profiles(texts, shingle_words, min_percent), "shingle-profiles")
     linkable = stage(_linkable(profiles, min_percent), "linkable-documents")
-    all_sets = stage(_sets(texts.join(linkable, "doc_id"), shingle_words), "shingle-sets")
+    linkable_texts = possible_matches(texts, linkable, "doc_id").join(linkable, "doc_id")
+    all_sets = stage(_sets(linkable_texts, shingle_words), "shingle-sets")
 
     sets, copy_links = _without_copies(all_sets)
-    members, crowd_links = _assign_groups(_with_buckets(sets), min_percent, group_size)
+    members, crowd_links = _assign_groups(sets, all_sets, min_percent, group_size)
     groups = stage(_build_groups(members), "token-groups")
     group_links = _open_groups(groups, min_percent)
 
@@ -121,11 +123,11 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _without_copies(all_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row for each distinct set, and the links from its copies to it."""
+    """One narrow row for each distinct set, and the links from its copies to it."""
     sets = all_sets.groupBy("digest", "size").agg(
         F.min("doc_id").alias("doc_id"),
         F.min("private_share").alias("private_share"),
-        F.first("tokens").alias("tokens"),
+        F.first(F.slice("tokens", 1, _BUCKET_CANDIDATES)).alias("low_tokens"),
     )
     sets = stage(sets, "distinct-sets")
     copies = all_sets.select("digest", F.col("doc_id").alias("a"))
@@ -140,8 +142,7 @@ def _with_buckets(sets: DataFrame) -> DataFrame:
     A plain min-hash would send a near copy astray on a shingle of its own, and would bring
     unlike documents together on a passage that everybody quotes.
     """
-    low_tokens = F.slice("tokens", 1, _BUCKET_CANDIDATES)
-    lowest = sets.select("digest", F.explode(low_tokens).alias("token"))
+    lowest = sets.select("digest", F.explode("low_tokens").alias("token"))
     counts = stage(lowest.groupBy("token").count().where(F.col("count") > 1), "low-token-counts")
     candidate = F.struct(F.coalesce("count", F.lit(1)).alias("n"), "token")
     ranked = F.col("ranked")
@@ -153,7 +154,7 @@ def _with_buckets(sets: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(candidate)).alias("ranked"))
         .select("digest", F.array_min(typical["token"]).alias("bucket"))
     )
-    return sets.join(stage(buckets, "set-buckets"), "digest")
+    return sets.drop("low_tokens").join(buckets, "digest")
 
 
 def _n_groups(group_size: int) -> Column:
@@ -161,18 +162,14 @@ def _n_groups(group_size: int) -> Column:
     return F.least(F.ceil(needed), F.count("*")).alias("n_groups")
 
 
-def _assign_groups(sets: DataFrame, percent: int, group_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each set's ``group_id`` and ``unit``, and the links that hold crowds together."""
-    pivot = F.struct(F.col("doc_id").alias("id"), "tokens")
-    most_typical = F.min_by(pivot, F.struct("private_share", "doc_id", "digest")).alias("pivot")
-    buckets = sets.groupBy("bucket").agg(_n_groups(group_size), most_typical)
-    pivots = stage(buckets.where(F.col("n_groups") > 1).select("bucket", "pivot"), "crowd-pivots")
-
-    overlap = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("bigint")
-    both_sizes = F.col("size").cast("bigint") + F.size("pivot.tokens")
-    crowd = F.when((100 + percent) * overlap >= percent * both_sizes, F.col("pivot.id"))
-    members = lookup(sets, pivots, ["bucket"], ["digest"]).withColumn("crowd", crowd).drop("pivot")
-    members = stage(members.withColumn("connected", F.col("crowd").isNotNull()), "group-members")
+def _assign_groups(
+    sets: DataFrame, all_sets: DataFrame, percent: int, group_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each set's ``group_id``, ``unit`` and tokens, and the links that hold crowds together."""
+    sets = stage(_with_buckets(sets), "set-buckets")
+    crowds = stage(_crowd_members(sets, all_sets, percent, group_size), "crowd-members")
+    members = sets.join(crowds.select("digest", "pivot"), "digest", "left")
+    members = members.withColumn("connected", F.col("pivot").isNotNull())
 
     family = ["bucket", "connected"]
     families = members.groupBy(*family).agg(_n_groups(group_size))
@@ -183,9 +180,35 @@ def _assign_groups(sets: DataFrame, percent: int, group_size: int) -> tuple[Data
         F.struct(*family, slot.alias("slot")).alias("group_id"),
         F.struct(*family, unit_slot.alias("slot")).alias("unit"),
         "doc_id",
-        "tokens",
+        "digest",
+    )
+    return _with_tokens(grouped, all_sets), crowds.select("doc_id", "pivot")
+
+
+def _crowd_members(
+    sets: DataFrame, all_sets: DataFrame, percent: int, group_size: int
+) -> DataFrame:
+    """The sets in buckets of several groups that link to the bucket's most typical, ``pivot``."""
+    most_typical = F.min(F.struct("private_share", "doc_id", "digest")).alias("typical")
+    buckets = sets.groupBy("bucket").agg(_n_groups(group_size), most_typical)
+    pivots = buckets.where(F.col("n_groups") > 1).select("bucket", "typical.*")
+    pivots = _with_tokens(pivots, possible_matches(all_sets, pivots, "digest"))
+    pivots = pivots.select("bucket", F.col("doc_id").alias("pivot"), F.col("tokens").alias("own"))
+    pivots = stage(pivots, "crowd-pivots")
+
+    crowded = possible_matches(sets, pivots, "bucket")
+    crowded = _with_tokens(crowded, possible_matches(all_sets, crowded, "digest"))
+    overlap = F.size(F.array_intersect("tokens", "own")).cast("bigint")
+    both_sizes = F.col("size").cast("bigint") + F.size("own")
+    return (
+        lookup(crowded, pivots, ["bucket"], ["digest"], "inner")
+        .where((100 + percent) * overlap >= percent * both_sizes)
+        .select("digest", "doc_id", "pivot")
     )
-    return grouped, members.where("connected").select("doc_id", "crowd")
+
+
+def _with_tokens(sets: DataFrame, all_sets: DataFrame) -> DataFrame:
+    return sets.join(all_sets.select("digest", "tokens").dropDuplicates(["digest"]), "digest")
 
 
 def _build_groups(members: DataFrame) -> DataFrame:
@@ -197,18 +220,22 @@ def _build_groups(members: DataFrame) -> DataFrame:
         return [pa.concat_arrays([group.to_arrow() for group in groups])]
 
     listed = members.groupBy("group_id", "unit").agg(
-        F.collect_list(F.struct("doc_id", "tokens")).alias("members")
+        F.min(F.size("tokens")).cast("bigint").alias("least_size"),
+        F.collect_list(F.struct("doc_id", "tokens")).alias("members"),
     )
     return append_columns(listed, F.col("members"), build, f"matrix {GROUP_TYPE}", ["members"])
 
 
-def _unit_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """The pairs of different units, ``first`` and ``second``, between which a link is possible."""
-    cells = groups.select("group_id", F.explode("matrix.tokens").alias("token"))
+def _outward_groups(groups: DataFrame, percent: int) -> DataFrame:
+    """The groups that may link to others, with their ``probing`` and ``indexed`` tokens."""
+    cells = groups.select("group_id", "least_size", F.explode("matrix.tokens").alias("token"))
     counts = cells.groupBy("token").agg(F.count("*").alias("n_groups"))
     shared = stage(counts.where(F.col("n_groups") > 1), "shared-tokens")
     rarest_first = F.sort_array(F.collect_list(F.struct("n_groups", "token")))["token"]
-    ranked = lookup(cells, shared, ["token"], ["group_id"], "inner").groupBy("group_id")
+    per_group = sparse_join(cells, shared, "token", spread_by="group_id").groupBy("group_id")
+    could_link = 100 * F.size("shared").cast("bigint") >= percent * F.col("least_size")
+    ranked = per_group.agg(rarest_first.alias("shared"), F.min("least_size").alias("least_size"))
+    ranked = stage(ranked.where(could_link).drop("least_size"), "ranked-tokens")
 
     def lead(batch: pa.StructArray) -> list[pa.Array]:
         leads = [
@@ -217,9 +244,14 @@ def _unit_pairs(groups: DataFrame, percent: int) -> DataFrame:
         ]
         return [_as_column(tokens) for tokens in zip(*leads)]
 
-    sharing = groups.join(ranked.agg(rarest_first.alias("shared")), "group_id")
-    both, schema = ["matrix", "shared"], "probing array<bigint>, indexed array<bigint>"
-    leads = stage(append_columns(sharing, F.struct(*both), lead, schema, both), "leading-tokens")
+    sharing = possible_matches(groups, ranked, "group_id").join(ranked, "group_id")
+    schema = "probing array<bigint>, indexed array<bigint>"
+    leads = append_columns(sharing, F.struct("matrix", "shared"), lead, schema, without=["shared"])
+    return leads.where(F.size("probing") > 0)
+
+
+def _unit_pairs(leads: DataFrame) -> DataFrame:
+    """The pairs of different units, ``first`` and ``second``, between which a link is possible."""
     probes = leads.select(F.col("unit").alias("a"), F.explode("probing").alias("token")).distinct()
     index = leads.select(F.col("unit").alias("b"), F.explode("indexed").alias("token")).distinct()
     return (
@@ -235,19 +267,20 @@ def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
 
     One link is enough to join two crowds, so one group of each is tried before all the others.
     """
-    units = stage(_unit_pairs(groups, percent), "unit-pairs")
+    outward = stage(_outward_groups(groups, percent), "outward-groups")
+    units = stage(_unit_pairs(outward), "unit-pairs")
     several = groups.where(~F.col("unit.connected") & (F.size("matrix.doc_ids") > 1))
     inside = several.select("unit", "unit", "matrix", "matrix")
     links = _compare(inside.toDF("first", "second", "queries", "target"), percent)
 
     crowd_pairs = units.where(F.col("first.connected") & F.col("second.connected"))
     if not crowd_pairs.isEmpty():
-        delegates = groups.where("unit.connected").groupBy("unit").agg(
+        delegates = outward.where("unit.connected").groupBy("unit").agg(
             F.min("group_id").alias("group_id"), F.min_by("matrix", "group_id").alias("matrix")
         )
         bridges = stage(_compare(_group_pairs(crowd_pairs, delegates), percent), "crowd-bridges")
         units, links = units.join(bridges, ["first", "second"], "left_anti"), links.union(bridges)
-    return links.union(_compare(_group_pairs(units, groups), percent)).select("a", "b")
+    return links.union(_compare(_group_pairs(units, outward), percent)).select("a", "b")
 
 
 def _group_pairs(units: DataFrame, groups: DataFrame) -> DataFrame:
