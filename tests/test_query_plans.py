@@ -2,9 +2,14 @@
 
 import pytest
 
+from logsluice.operators.line_assembly import POSITION_SCHEMA, read_changes
+from logsluice.operators.line_cursor import LineRules
 from logsluice.operators.parsing import messages_of, parse_lines
-from logsluice.queries import files, monitoring, store
-from logsluice.sources.tables import read_specs, read_table
+from logsluice.queries import files, learning, monitoring, store
+from logsluice.sources.changes import ChangeSource
+from logsluice.sources.folder import folder_lines
+from logsluice.sources.tables import literal_table, read_specs, read_table
+from tests.support.checks import session_setting
 
 
 @pytest.fixture
@@ -34,6 +39,30 @@ def test_profiles_need_no_shuffle(spark, made_up, plan_of):
     assert "Exchange" not in plan_of(files.profile_log_files(spark, made_up.path))
 
 
+def test_lines_are_cut_in_one_pass_over_arrow_batches(spark, made_up, plan_of):
+    changes = ChangeSource.of(read_table(spark, made_up.path, "file_changes")).stream
+    reading = read_changes(changes, literal_table(spark, [], POSITION_SCHEMA), LineRules())
+    plan = plan_of(reading.lines())
+    assert plan.count(") MapInArrow") == 1 and "run(" not in plan, "map_rows is back"
+
+
+def test_numbering_a_folders_lines_neither_shuffles_nor_caches_them(spark, tmp_path, plan_of):
+    (tmp_path / "a.log").write_text("one\ntwo\n")
+    plan = plan_of(folder_lines(spark, str(tmp_path)).select("file_name", "line_pos"))
+    assert ") Exchange" not in plan and "InMemoryTableScan" not in plan
+    assert "line:string" not in plan
+
+
+def test_templates_are_joined_back_with_a_salt(spark, made_up, plan_of):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert "_salt" in plan_of(learning.mine_line_templates(spark, made_up.path))
+
+
+def test_copies_are_reported_from_stored_endings_alone(spark, made_up, plan_of):
+    plan = plan_of(files.find_resynced_files(spark, made_up.path))
+    assert ") Exchange" not in plan and "MapInArrow" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
