@@ -24,7 +24,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the thresholds for prose."""
-    return apply_quality_rules(_texts(spark, data_dir))
+    judged = apply_quality_rules(_texts(spark, data_dir)).drop("text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
