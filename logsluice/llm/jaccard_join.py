@@ -13,6 +13,10 @@ typical one are connected already, so their groups form one *unit* and are not p
 other. Any other group is a unit by itself. No step drops a link that connects anything new.
 """
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +35,8 @@ from logsluice.operators.joins import lookup, salted_lookup
 GROUP_TOKENS = 1 << 18
 _BUCKET_CANDIDATES = 9
 
+_Report = Callable[[TokenGroup, TokenGroup, int], tuple[np.ndarray, np.ndarray]]
+
 
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_size: int = 128
@@ -44,24 +50,46 @@ def jaccard_components(
     id each give a row and share a component. A row without an id links with nothing, and its
     component is null. Other columns are ignored. No rows give no rows.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100 or group_size < 1:
-        raise ValueError("Expected positive sizes, and a percentage from 1 to 100")
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    profiles = stage(_profiles(texts, shingle_words, min_percent), "shingle-profiles")
-    linkable = stage(_linkable(profiles, min_percent), "linkable-documents")
-    linkable_texts = possible_matches(texts, linkable, "doc_id").join(linkable, "doc_id")
-    all_sets = stage(_sets(linkable_texts, shingle_words), "shingle-sets")
-
+    profiles, all_sets = _shingled(docs, shingle_words, min_percent)
     sets, copy_links = _without_copies(all_sets)
-    members, crowd_links = _assign_groups(sets, all_sets, min_percent, group_size)
-    groups = stage(_build_groups(members), "token-groups")
-    group_links = _open_groups(groups, min_percent)
+    crowds = stage(_crowd_members(sets, all_sets, min_percent, group_size), "crowd-members")
+    members = sets.join(crowds.select("digest", "pivot"), "digest", "left")
+    members = members.withColumn("connected", F.col("pivot").isNotNull())
+    groups = _build_groups(_with_tokens(_assign_groups(members, group_size), all_sets))
 
-    labels = _least_members(stage(copy_links.union(crowd_links).union(group_links), "links"))
+    links = _open_groups(groups, min_percent, TokenGroup.links_to)
+    links = links.union(copy_links).union(crowds.select("doc_id", "pivot"))
+    labels = _least_members(stage(links, "links"))
     labelled = profiles.select("doc_id", "n_shingles").join(labels, "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` has each link a < b between representatives, the least ids of distinct sets.
+
+    ``copies`` gives each other ``doc_id`` of such a set its ``representative``.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+def jaccard_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, group_size: int = 128
+) -> SimilarPairs:
+    """Every single link, under the rules of ``jaccard_components``.
+
+    A crowd of near copies has quadratically many, so prefer the components where they suffice.
+    """
+    _, all_sets = _shingled(docs, shingle_words, min_percent)
+    sets, copy_links = _without_copies(all_sets)
+    members = _assign_groups(sets.withColumn("connected", F.lit(False)), group_size)
+    groups = _build_groups(_with_tokens(members, all_sets))
+    links = _open_groups(groups, min_percent, TokenGroup.pairs_with).where("a != b")
+    pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return SimilarPairs(pairs, copy_links.toDF("doc_id", "representative"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
 ) -> DataFrame:
@@ -77,6 +105,17 @@ def drop_near_duplicates(
     return survivors.groupBy("doc_id", "text_hash").agg(chosen).select("row.*")
 
 
+def _shingled(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The profiles of all rows, and the whole sets of those that may have a link."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("Expected shingles of at least one word, and a percentage from 1 to 100")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    profiles = stage(_profiles(texts, width, percent), "shingle-profiles")
+    linkable = stage(_linkable(profiles, percent), "linkable-documents")
+    linkable_texts = possible_matches(texts, linkable, "doc_id").join(linkable, "doc_id")
+    return profiles, stage(_sets(linkable_texts, width), "shingle-sets")
+
+
 def _as_column(sets: list[np.ndarray]) -> pa.ListArray:
     return as_lists(np.concatenate(sets), offsets_of([len(tokens) for tokens in sets]))
 
@@ -123,7 +162,7 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _without_copies(all_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One narrow row for each distinct set, and the links from its copies to it."""
+    """One narrow row for each distinct set, with its bucket, and the links from its copies to it."""
     sets = all_sets.groupBy("digest", "size").agg(
         F.min("doc_id").alias("doc_id"),
         F.min("private_share").alias("private_share"),
@@ -133,7 +172,7 @@ def _without_copies(all_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = all_sets.select("digest", F.col("doc_id").alias("a"))
     originals = sets.select("digest", F.col("doc_id").alias("b"))
     links = lookup(copies, originals, ["digest"], ["a"], "inner").select("a", "b")
-    return sets, links.where(F.col("a") != F.col("b"))
+    return stage(_with_buckets(sets), "set-buckets"), links.where(F.col("a") != F.col("b"))
 
 
 def _with_buckets(sets: DataFrame) -> DataFrame:
@@ -162,27 +201,21 @@ def _n_groups(group_size: int) -> Column:
     return F.least(F.ceil(needed), F.count("*")).alias("n_groups")
 
 
-def _assign_groups(
-    sets: DataFrame, all_sets: DataFrame, percent: int, group_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each set's ``group_id``, ``unit`` and tokens, and the links that hold crowds together."""
-    sets = stage(_with_buckets(sets), "set-buckets")
-    crowds = stage(_crowd_members(sets, all_sets, percent, group_size), "crowd-members")
-    members = sets.join(crowds.select("digest", "pivot"), "digest", "left")
-    members = members.withColumn("connected", F.col("pivot").isNotNull())
-
+def _assign_groups(members: DataFrame, group_size: int) -> DataFrame:
+    """Each set's ``group_id`` and ``unit``. The ``connected`` sets of a bucket are one crowd."""
+    if group_size < 1:
+        raise ValueError("A group needs room for at least one set")
     family = ["bucket", "connected"]
     families = members.groupBy(*family).agg(_n_groups(group_size))
     divided = stage(families.where(F.col("n_groups") > 1), "divided-families")
     slot = F.pmod("digest.low", F.coalesce("n_groups", F.lit(1)))
     unit_slot = F.when(F.col("connected"), 0).otherwise(slot)
-    grouped = lookup(members, divided, family, ["digest"]).select(
+    return lookup(members, divided, family, ["digest"]).select(
         F.struct(*family, slot.alias("slot")).alias("group_id"),
         F.struct(*family, unit_slot.alias("slot")).alias("unit"),
         "doc_id",
         "digest",
     )
-    return _with_tokens(grouped, all_sets), crowds.select("doc_id", "pivot")
 
 
 def _crowd_members(
@@ -223,7 +256,8 @@ def _build_groups(members: DataFrame) -> DataFrame:
         F.min(F.size("tokens")).cast("bigint").alias("least_size"),
         F.collect_list(F.struct("doc_id", "tokens")).alias("members"),
     )
-    return append_columns(listed, F.col("members"), build, f"matrix {GROUP_TYPE}", ["members"])
+    groups = append_columns(listed, F.col("members"), build, f"matrix {GROUP_TYPE}", ["members"])
+    return stage(groups, "token-groups")
 
 
 def _outward_groups(groups: DataFrame, percent: int) -> DataFrame:
@@ -262,25 +296,26 @@ def _unit_pairs(leads: DataFrame) -> DataFrame:
     )
 
 
-def _open_groups(groups: DataFrame, percent: int) -> DataFrame:
+def _open_groups(groups: DataFrame, percent: int, report: _Report) -> DataFrame:
     """The links inside groups, and between the groups of paired units.
 
     One link is enough to join two crowds, so one group of each is tried before all the others.
     """
+    compare = partial(_compare, percent=percent, report=report)
     outward = stage(_outward_groups(groups, percent), "outward-groups")
     units = stage(_unit_pairs(outward), "unit-pairs")
     several = groups.where(~F.col("unit.connected") & (F.size("matrix.doc_ids") > 1))
     inside = several.select("unit", "unit", "matrix", "matrix")
-    links = _compare(inside.toDF("first", "second", "queries", "target"), percent)
+    links = compare(inside.toDF("first", "second", "queries", "target"))
 
     crowd_pairs = units.where(F.col("first.connected") & F.col("second.connected"))
     if not crowd_pairs.isEmpty():
         delegates = outward.where("unit.connected").groupBy("unit").agg(
             F.min("group_id").alias("group_id"), F.min_by("matrix", "group_id").alias("matrix")
         )
-        bridges = stage(_compare(_group_pairs(crowd_pairs, delegates), percent), "crowd-bridges")
+        bridges = stage(compare(_group_pairs(crowd_pairs, delegates)), "crowd-bridges")
         units, links = units.join(bridges, ["first", "second"], "left_anti"), links.union(bridges)
-    return links.union(_compare(_group_pairs(units, outward), percent)).select("a", "b")
+    return links.union(compare(_group_pairs(units, outward))).select("a", "b")
 
 
 def _group_pairs(units: DataFrame, groups: DataFrame) -> DataFrame:
@@ -292,10 +327,10 @@ def _group_pairs(units: DataFrame, groups: DataFrame) -> DataFrame:
     return salted_lookup(with_queries, seconds, ["second"], ["group_id"], "inner")
 
 
-def _compare(pairs: DataFrame, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, percent: int, report: _Report) -> DataFrame:
     def compare(batch: pa.StructArray) -> list[pa.Array]:
         links = [
-            TokenGroup.from_arrow(queries).links_to(TokenGroup.from_arrow(target), percent)
+            report(TokenGroup.from_arrow(queries), TokenGroup.from_arrow(target), percent)
             for queries, target in zip(*batch.flatten())
         ]
         return [_as_column(ends) for ends in zip(*links)]

@@ -58,7 +58,16 @@ class TokenGroup:
         return shared[probing], shared[indexed]
 
     def links_to(self, target: "TokenGroup", percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of ids that connect whatever links between the two groups connect.
+        """Few pairs of ids that connect whatever the links between the two groups connect."""
+        return _stars(self.doc_ids, target.doc_ids, self._linked(target, percent))
+
+    def pairs_with(self, target: "TokenGroup", percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of every linked pair of a member here and one of the target."""
+        here, there = self._linked(target, percent).nonzero()
+        return self.doc_ids[here], target.doc_ids[there]
+
+    def _linked(self, target: "TokenGroup", percent: int) -> np.ndarray:
+        """Which member here links to which of the target.
 
         Each member is a query. Its overlap with the target's union bounds its overlap with every
         set in there, and the target is opened only for the queries whose bound allows a link.
@@ -76,7 +85,7 @@ class TokenGroup:
             for query in qualifying:
                 overlaps = _bits(members & queries[query])
                 linked[query] = 100 * overlaps >= percent * (sizes[query] + target_sizes - overlaps)
-        return _stars(self.doc_ids, target.doc_ids, linked)
+        return linked
 
 
 def _bits(packed_rows: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
 import random
 import string
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from logsluice.llm import jaccard_join
-from logsluice.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from logsluice.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
+from logsluice.llm.key_filter import possible_matches
 from logsluice.llm.queries import similarity_components
 from logsluice.llm.staging import stage
 from logsluice.llm.token_groups import TokenGroup
@@ -62,6 +64,26 @@ def test_components_are_exact_over_a_tiny_vocabulary(spark):
     assert list(map(tuple, in_order(result))) == brute_force(texts, 1, 60)
 
 
+def test_pairs_and_copies_hold_every_link(spark):
+    texts = drifting_copies(random.Random(16), 12, 30)
+    sets = [frozenset(shingles(text, 2)) for text in texts]
+    firsts = sorted({sets.index(own) for own in sets})
+    pairs, copies = jaccard_pairs(numbered(spark, texts), 2, 80, group_size=4)
+    assert sorted(map(tuple, pairs.collect())) == [
+        (a, b)
+        for a, b in combinations(firsts, 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    later = [(at, sets.index(own)) for at, own in enumerate(sets) if at not in firsts]
+    assert sorted(map(tuple, copies.collect())) == later
+
+
+def test_the_key_filter_keeps_every_match_and_few_others(spark):
+    rows, table = spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, 20)
+    kept = possible_matches(rows, table, "id")
+    assert table.subtract(kept).isEmpty() and kept.count() < 5_000 + 1_500
+
+
 def test_the_corpus_matches_brute_force(spark, corpus_dir):
     rows = sorted(rows_of(corpus_dir, "documents"), key=lambda row: row["doc_id"])
     result = similarity_components(spark, corpus_dir)
