@@ -56,6 +56,8 @@ def sized_batches(
         piece = starts[:-1] * n_pieces // starts[-1]
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(batch)]
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+    # Workers outlive their tasks, and would otherwise keep the most that any task has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _row_sizes(values: pa.Array) -> np.ndarray:

@@ -4,13 +4,14 @@ import base64
 import codecs
 import os
 from array import array
+from copy import copy
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -28,6 +29,7 @@ PACKED_ID = np.dtype("<u4")
 
 _BATCH_BYTES = 8 << 20
 _WORDS_PER_CALL = 32
+_LETTER, _SPACE = 1, 2
 _SEPARATOR = b"\xff"  # no UTF-8 text has this byte
 
 
@@ -53,8 +55,9 @@ class ByteBpe:
         byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
         if not byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
             raise ValueError("Expected a byte-level tokenizer that leaves its text unchanged")
-        self._tokenizer = Tokenizer(tokenizer.model)
-        self._tokenizer.pre_tokenizer = splitter
+        plain = Tokenizer(tokenizer.model)
+        plain.pre_tokenizer = splitter
+        self._tokenizer = lambda: plain
 
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
@@ -92,6 +95,12 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer)
 
+    def broadcast(self, spark: SparkSession) -> "ByteBpe":
+        """A copy whose model, of a fixed size, is loaded once by each worker, not by each task."""
+        shared, model = copy(self), spark.sparkContext.broadcast(self._tokenizer())
+        shared._tokenizer = lambda: model.value
+        return shared
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start. A null text is empty.
 
@@ -140,7 +149,7 @@ class ByteBpe:
         return encoded.take(np.argsort(order, kind="stable"))
 
     def _split_and_merge(self, words: pa.BinaryArray) -> np.ndarray:
-        ids, encode = array("i"), self._tokenizer.encode_batch_fast
+        ids, encode = array("i"), self._tokenizer().encode_batch_fast
         for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
             ids.extend(encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
         return np.asarray(ids)
@@ -153,7 +162,7 @@ class ByteBpe:
         bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
         joined = pc.binary_join(as_lists(words, bounds), _SEPARATOR).to_pylist()
         ids, characters = array("i"), "".join(byte_characters())
-        encode = Tokenizer(self._tokenizer.model).encode_batch_fast
+        encode = Tokenizer(self._tokenizer().model).encode_batch_fast
         for some in batched(joined, _WORDS_PER_CALL):
             spelled = [codecs.charmap_decode(raw, "strict", characters)[0] for raw in some]
             for encoding in encode(spelled, add_special_tokens=False):
@@ -164,24 +173,34 @@ class ByteBpe:
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets that no match of the split pattern can span or look across.
 
-    They lie between texts, between an ASCII letter and other ASCII, and between anything but
-    white space and a space or a line feed.
+    They lie between texts, between a letter and other ASCII, between anything but white space
+    and a space or line feed, and between such a line feed and an ASCII letter.
     """
-    is_cut = np.zeros(len(data) + 1, bool)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-
-    ends_in_space = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(0x3001))):
-        *leading, last = space.encode()
-        ends_in_space[leading[-1] if leading else slice(None), last] = True
-    spaces = np.flatnonzero(((data == ord(" ")) | (data == ord("\n")))[2:] & ~letter[1:-1]) + 2
-    is_cut[spaces] = ~ends_in_space[data[spaces - 2], data[spaces - 1]]
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    at = np.flatnonzero(((data < 0x80) ^ is_letter)[2:-1])
+    before, byte = _ending_kinds()[data[at], data[1:][at]], data[2:][at]
+    is_blank = (byte == ord(" ")) | (byte == ord("\n"))
+    cuts = (before == _LETTER) | (is_blank & (before != _SPACE))
 
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:][at] = cuts
+    line_starts = at[cuts & (byte == ord("\n"))] + 3
+    is_cut[line_starts[is_letter[line_starts]]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut).astype(np.int32)
 
 
+def _ending_kinds() -> np.ndarray:
+    """By its last two bytes, whether a text surely ends in a letter or perhaps in white space."""
+    kinds = np.zeros((256, 256), np.uint8)
+    for character in map(chr, range(0x3001)):
+        if character.isspace() or (character < "\u0530" and character.isalpha()):
+            *leading, last = character.encode()
+            kind = _SPACE if character.isspace() else _LETTER
+            kinds[leading[-1] if leading else slice(None), last] = kind
+    return kinds
+
+
 def encode_documents(
     docs: DataFrame, bpe: ByteBpe, packed: bool = False, spans: bool = False, decode: bool = False
 ) -> DataFrame:
@@ -201,6 +220,7 @@ def encode_documents(
         schema += ["token_starts array<int>", "token_ends array<int>"]
     if decode:
         schema += ["decoded binary"]
+    bpe = bpe.broadcast(docs.sparkSession)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         ids, offsets = bpe.encode(texts)
@@ -223,6 +243,7 @@ def decode_documents(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
     columns, repeated rows and empty tables are treated as in ``encode_documents``.
     """
     packed = isinstance(rows.select("token_ids").schema[0].dataType, BinaryType)
+    bpe = bpe.broadcast(rows.sparkSession)
 
     def decode(runs: pa.Array) -> list[pa.Array]:
         decoded = bpe.decode(*(unpack_ids(runs) if packed else flat_lists(runs)))
@@ -234,7 +255,7 @@ def decode_documents(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
 
 
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    return as_binary(ids.astype(PACKED_ID), offsets.astype(np.int64) * PACKED_ID.itemsize)
+    return as_binary(np.ascontiguousarray(ids, "<i4"), offsets * np.int64(PACKED_ID.itemsize))
 
 
 def unpack_ids(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:

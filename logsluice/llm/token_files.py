@@ -67,6 +67,7 @@ def write_token_files(
     if not 0 < block_ids <= range_coder.MAX_BLOCK_IDS:
         raise ValueError(f"A block holds from 1 to {range_coder.MAX_BLOCK_IDS} ids")
     folder, manifest_schema = qualified(docs.sparkSession, folder), arrow_schema(MANIFEST)
+    bpe = bpe.broadcast(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, batch in enumerate(sized_batches(batches, "text", file_text_bytes)):
