@@ -10,7 +10,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsluice.llm.batches import append_columns
@@ -30,21 +30,17 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, made of excerpts of its ``text``; larger ones come first.
 
-    The fit is bounded: of each language it takes the ``samples`` texts with the smallest hashes,
-    and ``sample_chars`` characters from a hashed place in each. More than ``max_languages`` labels
+    The fit is bounded: a language's texts are hashed into ``samples`` lots, and one text of each
+    lot gives ``sample_chars`` characters from a hashed place. More than ``max_languages`` labels
     are an error. Rows without a label or a letter teach nothing, and an excerpt counts once.
     """
     draw = F.xxhash64("text")
     last_start = F.greatest(F.length("text") - sample_chars, F.lit(0))
     excerpt = F.substring("text", (F.pmod(draw, last_start + 1) + 1).cast("int"), sample_chars)
-    # Spark applies a limit on the rank in every task before it shuffles by language.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
     languages = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .distinct()
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= samples)
+        .groupBy("lang", F.pmod(F.shiftright(draw, 32), samples).alias("lot"))
+        .agg(F.min(F.struct(draw, excerpt.alias("excerpt")))["excerpt"].alias("excerpt"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_set("excerpt")).alias("excerpts"))
         .orderBy(F.size("excerpts").desc(), "lang")
