@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logsluice.llm.columns import WORD, packed_row, text_or_empty, unpack_row
 from logsluice.llm.staging import stage
 from logsluice.operators.joins import lookup
-from logsluice.operators.running import Ordering, sum_of
+from logsluice.operators.running import BLOCK, Ordering, sum_of
 
 # One aggregation evaluates every exponent that the next few halvings can ask for.
 _HALVINGS_PER_PASS = 5
@@ -136,13 +136,24 @@ def _step(epoch: Column, seed: int) -> Column:
     return F.struct(turn.alias("turn"), "doc_key")
 
 
+def _progress(step: Column) -> Column:
+    """How far into its epoch a step is, from 0 to 1."""
+    return F.zeroifnull(step["turn"] / _HASH_RANGE + 0.5)
+
+
 def _last_steps(sizes: DataFrame, walks: DataFrame, seed: int) -> DataFrame:
-    """For each source, the last step of its last epoch that is still within its quota."""
+    """For each source, the last step of its last epoch that is still within its quota.
+
+    Tokens are summed per stretch of the epoch and then across stretches. With as many stretches as
+    each has blocks, neither sum gives a large source to one task.
+    """
+    step = _step(F.col("last_epoch"), seed)
+    stretch = F.floor(_progress(step) * F.sqrt("n_blocks"))
     steps = lookup(sizes, walks, ["source_key"], ["doc_key"], "inner").select(
-        "source_key", "n_tokens", "last_quota", _step(F.col("last_epoch"), seed).alias("step")
+        "source_key", "n_tokens", "last_quota", step.alias("step"), stretch.alias(BLOCK)
     )
     steps = stage(steps, "last-epoch")
-    order = Ordering.sampled(steps, by=["source_key"], order=["step"])
+    order = Ordering(by=["source_key"], order=["step"], with_block=lambda rows: rows)
     return (
         order.with_preceding(steps, spent=sum_of(F.col("n_tokens")))
         .where(F.col("spent") + F.col("n_tokens") <= F.col("last_quota"))
@@ -152,15 +163,12 @@ def _last_steps(sizes: DataFrame, walks: DataFrame, seed: int) -> DataFrame:
 
 
 def _walk(keyed: DataFrame, walks: DataFrame, seed: int) -> DataFrame:
-    def progress(step: Column) -> Column:
-        return F.zeroifnull(step["turn"] / _HASH_RANGE + 0.5)
-
     epoch, last_epoch, last_step = F.col("epoch"), F.col("last_epoch"), F.col("last_step")
     is_reached = _step(last_epoch, seed) <= last_step
     uses = F.filter(F.sequence(F.lit(0), last_epoch), lambda at: (at < last_epoch) | is_reached)
     used = lookup(keyed, walks, ["source_key"], ["doc_key"], "inner").withColumn(
         "epoch", F.explode(F.when(F.col("n_tokens") > 0, uses))
     )
-    position = (epoch + progress(_step(epoch, seed))) / (last_epoch + progress(last_step))
+    position = (epoch + _progress(_step(epoch, seed))) / (last_epoch + _progress(last_step))
     results = {"epoch": epoch.cast("int"), "block": _block(), "mix_position": position}
     return unpack_row(used, {"n_tokens": F.col("n_tokens"), **results})
