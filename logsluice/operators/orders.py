@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logsluice.functions import regex, times
 from logsluice.operators.graphs import connected_components
-from logsluice.operators.joins import salted_lookup
+from logsluice.operators.joins import lookup, salted_lookup
 from logsluice.operators.store import STREAM, distinct_messages
 from logsluice.storage import materialize
 
@@ -81,8 +81,7 @@ def session_end_matches(stored: DataFrame, near_prefix: str, far_prefix: str) ->
         .otherwise("BOTH")
     )
     return (
-        ends.where(F.col("body") != "")
-        .join(two_ended, session, "left_semi")
+        lookup(ends.where(F.col("body") != ""), two_ended, session, ["seq_no"], "left_semi")
         .groupBy(*session, "body")
         .agg(*first_at("near", is_near), *first_at("far", ~is_near))
         .withColumn("match_status", status)
