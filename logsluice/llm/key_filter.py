@@ -10,6 +10,8 @@ MAX_WORDS = 1 << 20
 
 _BITS_PER_KEY = 4
 _SATURATION = 8
+# A broadcast row costs several times more than a word, so each holds many.
+_WORDS_PER_ROW = 32
 
 
 def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -23,11 +25,22 @@ def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     word = F.pmod(F.xxhash64(key), min(n_words, MAX_WORDS))
     places = (f"int(shiftright(xxhash64(1, {key}), {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-    words = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    row_no, at = F.shiftright(word, _WORDS_PER_ROW.bit_length() - 1), word % _WORDS_PER_ROW
+
+    filled = F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("filled")
+    every_place = F.sequence(F.lit(0), F.lit(_WORDS_PER_ROW - 1))
+    words = F.transform(every_place, lambda place: F.zeroifnull(F.col("filled")[place]))
+    bloom = (
+        table.groupBy(row_no.alias("filter_row"), at.alias("at"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("filter_row")
+        .agg(filled)
+        .select("filter_row", words.alias("filter_words"))
+    )
     return (
-        rows.withColumn("filter_word", word)
-        .join(F.broadcast(words), "filter_word")
-        .where(F.col("filter_bits").bitwiseAND(bits) == bits)
+        rows.withColumn("filter_row", row_no)
+        .join(F.broadcast(bloom), "filter_row")
+        .where(F.col("filter_words")[at].bitwiseAND(bits) == bits)
         .select(*rows.columns)
     )
 
