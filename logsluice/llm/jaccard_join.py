@@ -279,18 +279,27 @@ def _outward_groups(groups: DataFrame, percent: int) -> DataFrame:
         return [_as_column(tokens) for tokens in zip(*leads)]
 
     sharing = possible_matches(groups, ranked, "group_id").join(ranked, "group_id")
-    schema = "probing array<bigint>, indexed array<bigint>"
+    names = ["probing", "largest", "indexed", "smallest"]
+    schema = ", ".join(f"{name} array<bigint>" for name in names)
     leads = append_columns(sharing, F.struct("matrix", "shared"), lead, schema, without=["shared"])
     return leads.where(F.size("probing") > 0)
 
 
 def _unit_pairs(leads: DataFrame) -> DataFrame:
     """The pairs of different units, ``first`` and ``second``, between which a link is possible."""
-    probes = leads.select(F.col("unit").alias("a"), F.explode("probing").alias("token")).distinct()
-    index = leads.select(F.col("unit").alias("b"), F.explode("indexed").alias("token")).distinct()
+    probes = (
+        leads.select(F.col("unit").alias("a"), F.inline(F.arrays_zip("probing", "largest")))
+        .groupBy("a", F.col("probing").alias("token"))
+        .agg(F.max("largest").alias("largest"))
+    )
+    index = (
+        leads.select(F.col("unit").alias("b"), F.inline(F.arrays_zip("indexed", "smallest")))
+        .groupBy("b", F.col("indexed").alias("token"))
+        .agg(F.min("smallest").alias("smallest"))
+    )
     return (
         salted_lookup(probes, index, ["token"], ["a"], "inner")
-        .where(F.col("a") != F.col("b"))
+        .where((F.col("a") != F.col("b")) & (F.col("smallest") <= F.col("largest")))
         .select(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
         .distinct()
     )

@@ -11,6 +11,7 @@ GROUP_TYPE = "struct<doc_ids: array<bigint>, tokens: array<bigint>, holds: binar
 _ARROW_TYPE = pa.struct(
     {"doc_ids": pa.list_(pa.int64()), "tokens": pa.list_(pa.int64()), "holds": pa.binary()}
 )
+_NONE = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -39,23 +40,30 @@ class TokenGroup:
         bits = np.packbits(self.holds, axis=1).tobytes()
         return pa.array([(self.doc_ids, self.tokens, bits)], _ARROW_TYPE)
 
-    def leading_tokens(self, shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    def leading_tokens(self, shared: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
         """The tokens to probe other groups with, and the fewer to be found by.
 
         ``shared`` lists the tokens that other groups have too, rarest first; the others count as
         rarer still. Two sets that overlap in o tokens have a common token among the first
-        size - o + 1 of each. A link needs o >= t * size for the larger set, and
-        o >= 2t / (1 + t) * size for the smaller.
+        size - o + 1 of each. A link needs o >= t / (1 + t) times the sum of their sizes, hence
+        o >= t * size for the larger set, and o >= 2t / (1 + t) * size for the smaller.
+
+        Returns the probing tokens, the largest partner that each could still lead to, the indexed
+        tokens, and the smallest set that each stands for.
         """
         holds = self.holds.take(np.searchsorted(self.tokens, shared), axis=1)
-        probing, indexed = np.zeros((2, len(shared)), bool)
+        largest, smallest = np.zeros(len(shared), np.int64), np.full(len(shared), _NONE)
         for size, row in zip(self.holds.sum(axis=1), holds):
             own = np.flatnonzero(row)
             as_larger = -(-size * percent // 100)
             as_smaller = -(-size * 2 * percent // (100 + percent))
-            probing[own[: max(len(own) - as_larger + 1, 0)]] = True
-            indexed[own[: max(len(own) - as_smaller + 1, 0)]] = True
-        return shared[probing], shared[indexed]
+            probing = own[: max(len(own) - as_larger + 1, 0)]
+            indexed = own[: max(len(own) - as_smaller + 1, 0)]
+            reach = (len(own) - np.arange(len(probing))) * (100 + percent) // percent - size
+            largest[probing] = np.maximum(largest[probing], reach)
+            smallest[indexed] = np.minimum(smallest[indexed], size)
+        probing, indexed = largest > 0, smallest < _NONE
+        return shared[probing], largest[probing], shared[indexed], smallest[indexed]
 
     def links_to(self, target: "TokenGroup", percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Few pairs of ids that connect whatever the links between the two groups connect."""
@@ -94,11 +102,10 @@ def _bits(packed_rows: np.ndarray) -> np.ndarray:
 
 def _stars(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, ...]:
     """Link each id to the smallest that it can reach: one link a document, not one a pair."""
-    nobody = np.iinfo(np.int64).max
     left_roots, right_roots = left, right
     while True:
-        left_roots = np.minimum(left_roots, np.where(linked, right_roots, nobody).min(axis=1))
-        reached = np.minimum(right_roots, np.where(linked.T, left_roots, nobody).min(axis=1))
+        left_roots = np.minimum(left_roots, np.where(linked, right_roots, _NONE).min(axis=1))
+        reached = np.minimum(right_roots, np.where(linked.T, left_roots, _NONE).min(axis=1))
         if (reached == right_roots).all():
             break
         right_roots = reached

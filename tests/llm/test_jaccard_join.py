@@ -103,6 +103,7 @@ def test_a_crowd_and_a_common_passage_cause_few_pairs(spark, monkeypatch):
     original, passage = " ".join(prose(rng, 120)), " ".join(prose(rng, 70))
     texts = [f"{original} {n}" for n in range(1200)] + [original] * 300
     texts += [f"{passage} {' '.join(prose(rng, 35))}" for _ in range(600)]
+    texts += [" ".join(original.split()[:102] + prose(rng, 19)) for _ in range(1800)]  # just unlike
     staged = {}
 
     def stage_and_note(rows, purpose):
@@ -110,7 +111,7 @@ def test_a_crowd_and_a_common_passage_cause_few_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_join, "stage", stage_and_note)
     result = in_order(jaccard_components(numbered(spark, texts), group_size=16))
-    assert [row.component_id for row in result] == [0] * 1500 + list(range(1500, 2100))
+    assert [row.component_id for row in result] == [0] * 1500 + list(range(1500, 3900))
     assert staged["token-groups"].count() > 100 and staged["unit-pairs"].count() < 100
     assert staged["links"].count() < 2 * len(texts)
 
