@@ -65,7 +65,7 @@ PROSE_THRESHOLDS = (
     Threshold("symbols_per_word", high=0.1),
     Threshold("letter_word_share", low=0.7),
     Threshold("stop_word_share", low=0.03),
-    Threshold("duplicate_line_share", high=0.3),
+    Threshold("duplicate_line_share", high=0.4),
     Threshold("bullet_line_share", high=0.9),
     Threshold("ellipsis_line_share", high=0.3),
 )
