@@ -7,6 +7,7 @@ from array import array
 from copy import copy
 from itertools import batched
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from logsluice.llm.batches import (
 )
 
 PACKED_ID = np.dtype("<u4")
+KNOWN_WORDS_BYTES = 32 << 20
 
 _BATCH_BYTES = 8 << 20
 _WORDS_PER_CALL = 32
@@ -57,7 +59,8 @@ class ByteBpe:
             raise ValueError("Expected a byte-level tokenizer that leaves its text unchanged")
         plain = Tokenizer(tokenizer.model)
         plain.pre_tokenizer = splitter
-        self._tokenizer = lambda: plain
+        state = SimpleNamespace(tokenizer=plain, known=[])
+        self._state = lambda: state
 
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
@@ -96,21 +99,22 @@ class ByteBpe:
         return cls(tokenizer)
 
     def broadcast(self, spark: SparkSession) -> "ByteBpe":
-        """A copy whose model, of a fixed size, is loaded once by each worker, not by each task."""
-        shared, model = copy(self), spark.sparkContext.broadcast(self._tokenizer())
-        shared._tokenizer = lambda: model.value
+        """A copy whose model, of a fixed size, and known words stay with each worker."""
+        fresh = SimpleNamespace(tokenizer=self._state().tokenizer, known=[])
+        shared, state = copy(self), spark.sparkContext.broadcast(fresh)
+        shared._state = lambda: state.value
         return shared
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start. A null text is empty.
 
         Texts are cut into words at places where the split pattern always cuts, and the library
-        encodes each distinct word of the batch once.
+        encodes only the words that are not known from this batch or an earlier one.
         """
         data, text_offsets = flat_bytes(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = as_binary(data, word_offsets).dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
+        per_word = self._look_up(words.dictionary).take(words.indices)
         first_words = np.searchsorted(word_offsets, text_offsets)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[first_words]
 
@@ -134,6 +138,23 @@ class ByteBpe:
         starts = bounds[:-1] - ~opens_character[token_offsets[:-1]]
         return starts - text_starts, bounds[1:] - text_starts
 
+    def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of distinct words. New ones are remembered, up to a fixed amount of memory."""
+        known, found = self._state().known, []
+        is_new, places = np.ones(len(words), bool), []
+        if known:
+            table = pa.Table.from_batches(known)
+            matches = pc.index_in(table["word"], words)
+            found += table["ids"].filter(matches.is_valid()).chunks
+            places += [matches.drop_null().to_numpy()]
+            is_new[places[0]] = False
+        new_words = words.filter(is_new)
+        found += [self._encode_words(new_words)]
+        places += [np.flatnonzero(is_new)]
+        if len(new_words) and sum(batch.nbytes + 4096 for batch in known) < KNOWN_WORDS_BYTES:
+            known.append(pa.record_batch({"word": new_words, "ids": found[-1]}))
+        return pa.concat_arrays(found).take(_inverse(np.concatenate(places)))
+
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         is_one_match = pc.match_substring_regex(words.cast(pa.string()), r"\A ?\p{L}+\z")
@@ -146,10 +167,10 @@ class ByteBpe:
         word_offsets = offsets_of(pc.binary_length(words).to_numpy()[order])
         token_offsets = offsets_of(pc.binary_length(self._token_bytes).to_numpy()[ids])
         encoded = as_lists(ids, np.searchsorted(token_offsets, word_offsets))
-        return encoded.take(np.argsort(order, kind="stable"))
+        return encoded.take(_inverse(order))
 
     def _split_and_merge(self, words: pa.BinaryArray) -> np.ndarray:
-        ids, encode = array("i"), self._tokenizer().encode_batch_fast
+        ids, encode = array("i"), self._state().tokenizer.encode_batch_fast
         for some in batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL):
             ids.extend(encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
         return np.asarray(ids)
@@ -162,7 +183,7 @@ class ByteBpe:
         bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
         joined = pc.binary_join(as_lists(words, bounds), _SEPARATOR).to_pylist()
         ids, characters = array("i"), "".join(byte_characters())
-        encode = Tokenizer(self._tokenizer().model).encode_batch_fast
+        encode = Tokenizer(self._state().tokenizer.model).encode_batch_fast
         for some in batched(joined, _WORDS_PER_CALL):
             spelled = [codecs.charmap_decode(raw, "strict", characters)[0] for raw in some]
             for encoding in encode(spelled, add_special_tokens=False):
@@ -170,6 +191,12 @@ class ByteBpe:
         return np.asarray(ids)[np.asarray(ids) != self._separator_id]
 
 
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(permutation)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
+
+
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets that no match of the split pattern can span or look across.
 

@@ -12,8 +12,15 @@ MAX_BLOCK_IDS = 1 << 14
 MAX_VOCABULARY = 1 << 22
 WORD = np.dtype("<u4")
 
-_PRECISION = 28
-_WORD_BITS = 32
+# Operands of every step are arrays, since NumPy converts a plain number anew at each use.
+_PRECISION_BITS, _WORD_BITS, _WORD_RANGE = (np.array(n, np.uint64) for n in (28, 32, 1 << 32))
+_SYMBOL_BITS, _SYMBOL_RANGE, _CHECK_MASK = (np.array(n, np.int32) for n in (15, 1 << 15, 0x3F8000))
+_SHARE_BITS, _COUNT_BITS, _COUNT_MASK = (np.array(n, np.int32) for n in (12, 16, 0xFFFF))
+_CONTEXT_MULTIPLIER = np.array(0x9E3779B1, np.uint32)
+
+_CODE_SPACE = 1 << int(_PRECISION_BITS)
+_WHOLE_SHARE = 1 << int(_SHARE_BITS)
+_LOCKSTEP_IDS = 8 << 20
 _STEPS_PER_REWEIGHTING = 64
 _STEPS_PER_LESSON = 4
 _BLOCKS_PER_TILE = 32
@@ -34,12 +41,13 @@ class _Mixture:
     def __init__(self, n_blocks: int, length: int, vocabulary_size: int) -> None:
         self.vocabulary_size, self.step = vocabulary_size, 0
         self.blocks, self.n_blocks = np.arange(n_blocks), np.array(n_blocks)
-        self.context_bits = max(length.bit_length() - 3, 4)
+        context_bits = min(max(length.bit_length() - 3, 4), 10)
+        self.context_shift = np.array(32 - context_bits, np.uint32)
 
         self.history = np.zeros((length, n_blocks), np.int16)
         self.after_one = np.zeros((length + 2) * n_blocks, np.int16)
         # A check of the context, and a symbol.
-        self.after_two = np.zeros(n_blocks << self.context_bits, np.int32)
+        self.after_two = np.zeros(n_blocks << context_bits, np.int32)
         # A symbol's first slot in order 0, and its number of slots.
         self.spans = np.zeros((length + 2) * n_blocks, np.int32)
 
@@ -64,15 +72,15 @@ class _Mixture:
         if self.step >= 16 and self.step.bit_count() == 1:
             self._recount()
         self.bet_one = self.after_one.take(self.cell_one).astype(np.int32)
-        self.cell_two = self.cells(self.context >> (32 - self.context_bits))
-        self.check = (self.context.view(np.int32) << 10) & 0x7FFF8000
+        self.cell_two = self.cells(self.context >> self.context_shift)
+        self.check = self.context.view(np.int32) & _CHECK_MASK
         entry = self.after_two.take(self.cell_two) ^ self.check
-        self.bet_two = entry * (entry < 0x8000)
+        self.bet_two = entry * (entry < _SYMBOL_RANGE)
 
         self.has_one, self.has_two = self.bet_one.astype(bool), self.bet_two.astype(bool)
         self.stake_two = self.weight_two * self.has_two
         rest = self.known_space - self.stake_two
-        self.stake_one = (rest >> 12) * self.weight_one * self.has_one
+        self.stake_one = (rest >> _SHARE_BITS) * self.weight_one * self.has_one
         self.slot_size = _quotient(rest - self.stake_one, self.n_slots) if self.step else rest
 
     def accept(self, symbol: np.ndarray, token_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,18 +88,20 @@ class _Mixture:
         self.history[self.step] = symbol
         self.after_two[self.cell_two] = self.check | symbol
         self.after_one[self.cell_one] = self.history[self.step]
-        self.context = ((self.previous << 15) | symbol).view(np.uint32) * np.uint32(0x9E3779B1)
+        both = (self.previous << _SYMBOL_BITS) | symbol
+        self.context = both.view(np.uint32) * _CONTEXT_MULTIPLIER
         self.previous, self.cell_one = symbol, self.cells(symbol)
 
         is_new = symbol == self.new_symbol
         self.newcomers = is_new.nonzero()[0]
-        self.spans[self.cell_one[self.newcomers]] = (self.n_slots[self.newcomers] << 16) | 1
+        own_slots = self.n_slots[self.newcomers] << _COUNT_BITS
+        self.spans[self.cell_one[self.newcomers]] = own_slots + 1
         span, is_new = self.spans.take(self.cell_one), is_new.astype(np.int32)
         won_one = self.stake_one * (self.bet_one == symbol)
         won_two = self.stake_two * (self.bet_two == symbol)
         won_new = self.new_id_size * is_new
-        size = self.slot_size * ((span & 0xFFFF) - is_new) + won_one + won_two + won_new
-        start = self.slot_size * (span >> 16) + won_new * token_id
+        size = self.slot_size * ((span & _COUNT_MASK) - is_new) + won_one + won_two + won_new
+        start = self.slot_size * (span >> _COUNT_BITS) + won_new * token_id
         start += self.stake_one * (self.bet_one < symbol)
         start += self.stake_two * (self.bet_two < symbol)
 
@@ -105,12 +115,13 @@ class _Mixture:
 
     def _reweigh(self) -> None:
         shares = np.clip(self.earned / self.tried, 1 / 256, 255 / 256)
-        weight_new, self.weight_one, weight_two = (shares * 4096).astype(np.int32)
-        self.new_id_size = np.maximum((weight_new << (_PRECISION - 12)) // self.vocabulary_size, 1)
-        self.known_space = (1 << _PRECISION) - self.new_id_size * self.vocabulary_size
+        weight_new, self.weight_one, weight_two = (shares * _WHOLE_SHARE).astype(np.int32)
+        new_space = weight_new * (_CODE_SPACE // _WHOLE_SHARE)
+        self.new_id_size = np.maximum(new_space // self.vocabulary_size, 1)
+        self.known_space = _CODE_SPACE - self.new_id_size * self.vocabulary_size
         # What the bets leave must give each slot of order 0 a size of at least 1.
         reserve = 256 * (self.step + _STEPS_PER_REWEIGHTING)
-        self.weight_two = (np.maximum(self.known_space - reserve, 0) >> 12) * weight_two
+        self.weight_two = (np.maximum(self.known_space - reserve, 0) >> _SHARE_BITS) * weight_two
         self.weight_one *= self.known_space >= reserve
         for tally in (self.earned, self.tried):
             tally *= np.float32(7 / 8)
@@ -125,7 +136,8 @@ class _Mixture:
             width = seen.shape[1]
             counts = np.bincount((seen * width + np.arange(width)).ravel(), None, n_symbols * width)
             counts = counts.reshape(n_symbols, width).astype(np.int32)
-            spans[:n_symbols, tile] = ((counts.cumsum(0, np.int32) - counts) << 16) | counts
+            first_slots = counts.cumsum(0, np.int32) - counts
+            spans[:n_symbols, tile] = (first_slots << _COUNT_BITS) | counts
         self.n_slots[:] = self.step
 
 
@@ -138,8 +150,8 @@ class _SearchableMixture(_Mixture):
 
     def locate(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol whose interval holds ``point``, and the id there if that symbol is new."""
-        start_one = self.slot_size * (self.spans.take(self.cells(self.bet_one)) >> 16)
-        start_two = self.slot_size * (self.spans.take(self.cells(self.bet_two)) >> 16)
+        start_one = self.slot_size * (self.spans.take(self.cells(self.bet_one)) >> _COUNT_BITS)
+        start_two = self.slot_size * (self.spans.take(self.cells(self.bet_two)) >> _COUNT_BITS)
         two_is_first = self.bet_two < self.bet_one
         start_one += self.stake_two * two_is_first
         start_two += self.stake_one * ~two_is_first
@@ -161,6 +173,19 @@ class _SearchableMixture(_Mixture):
 
 def encode_blocks(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
     """Code each row of a matrix of ids."""
+    together = _tiles(len(blocks), _LOCKSTEP_IDS // blocks.shape[1])
+    return [code for some in together for code in _encode(blocks[some], vocabulary_size)]
+
+
+def decode_blocks(codes: list[bytes], length: int, vocabulary_size: int) -> np.ndarray:
+    """The matrix of ids that ``encode_blocks`` made these codes of."""
+    blocks = np.empty((len(codes), length), np.int32)
+    for some in _tiles(len(codes), _LOCKSTEP_IDS // length):
+        _decode(codes[some], vocabulary_size, blocks[some])
+    return blocks
+
+
+def _encode(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
     n_blocks, length = blocks.shape
     mixture = _Mixture(n_blocks, length, vocabulary_size)
     words, cursor = np.zeros((length + 2) * n_blocks, WORD), np.arange(n_blocks)
@@ -168,7 +193,7 @@ def encode_blocks(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
     for symbol, token_id in zip(*_by_step(blocks, vocabulary_size)):
         mixture.predict()
         start, size = mixture.accept(symbol.astype(np.int32), token_id)
-        unit = width >> _PRECISION
+        unit = width >> _PRECISION_BITS
         advance, width = unit * start, unit * size
         low += advance
 
@@ -177,19 +202,18 @@ def encode_blocks(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
             words[carries] += 1
             carries = carries[words[carries] == 0]
 
-        narrow = (width < 1 << _WORD_BITS).nonzero()[0]
-        words[cursor[narrow]] = low[narrow] >> _WORD_BITS
-        cursor[narrow] += n_blocks
-        low[narrow] <<= _WORD_BITS
+        narrow = (width < _WORD_RANGE).nonzero()[0]
+        places, lows = cursor[narrow], low[narrow]
+        words[places] = (lows >> _WORD_BITS).astype(WORD)
+        cursor[narrow], low[narrow] = places + mixture.n_blocks, lows << _WORD_BITS
         width[narrow] <<= _WORD_BITS
     words[cursor], words[cursor + n_blocks] = low >> _WORD_BITS, low
     ends = cursor + n_blocks + 1
     return [words[block:end:n_blocks].tobytes() for block, end in enumerate(ends)]
 
 
-def decode_blocks(codes: list[bytes], length: int, vocabulary_size: int) -> np.ndarray:
-    """The matrix of ids that ``encode_blocks`` made these codes of."""
-    n_blocks = len(codes)
+def _decode(codes: list[bytes], vocabulary_size: int, blocks: np.ndarray) -> None:
+    n_blocks, length = blocks.shape
     mixture = _SearchableMixture(n_blocks, length, vocabulary_size)
     words = np.frombuffer(b"".join(codes), WORD)
     cursor = np.cumsum([0, *map(len, codes[:-1])]) // WORD.itemsize + 2
@@ -198,24 +222,22 @@ def decode_blocks(codes: list[bytes], length: int, vocabulary_size: int) -> np.n
     symbol_ids = np.zeros((length + 1, n_blocks), np.int32)
     for _ in range(length):
         mixture.predict()
-        unit = width >> _PRECISION
+        unit = width >> _PRECISION_BITS
         symbol, new_id = mixture.locate((above_low // unit).astype(np.int32))
         start, size = mixture.accept(symbol, new_id)
         symbol_ids.ravel()[mixture.cell_one[mixture.newcomers]] = new_id[mixture.newcomers]
         above_low -= unit * start
         width = unit * size
 
-        narrow = (width < 1 << _WORD_BITS).nonzero()[0]
+        narrow = (width < _WORD_RANGE).nonzero()[0]
         above_low[narrow] = (above_low[narrow] << _WORD_BITS) | words[cursor[narrow]]
         cursor[narrow] += 1
         width[narrow] <<= _WORD_BITS
 
-    blocks = np.empty((n_blocks, length), np.int32)
     for tile in _tiles(n_blocks):
         ids = symbol_ids[: mixture.new_symbol.max(), tile].copy()
         for block, own_ids, symbols in zip(blocks[tile], ids.T, mixture.history[:, tile].copy().T):
             block[:] = own_ids.take(symbols)
-    return blocks
 
 
 def _by_step(blocks: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -235,9 +257,9 @@ def _by_step(blocks: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, np.n
     return symbols, ids
 
 
-def _tiles(n_blocks: int) -> list[slice]:
-    """A few blocks at a time, so that work across rows and columns stays in the cache."""
-    return [slice(at, at + _BLOCKS_PER_TILE) for at in range(0, n_blocks, _BLOCKS_PER_TILE)]
+def _tiles(n_blocks: int, size: int = _BLOCKS_PER_TILE) -> list[slice]:
+    """Some blocks at a time; by default so few that work across their steps stays in the cache."""
+    return [slice(at, at + size) for at in range(0, n_blocks, size)]
 
 
 def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:

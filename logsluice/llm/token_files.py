@@ -13,7 +13,6 @@ independently; the last block is filled up with zeros. All numbers are little-en
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from logsluice.llm import range_coder
 from logsluice.llm.batches import arrow_schema, as_lists, offsets_of, sized_batches
-from logsluice.llm.byte_bpe import PACKED_ID, ByteBpe, pack_ids
+from logsluice.llm.byte_bpe import ByteBpe, pack_ids
 from logsluice.llm.shared_files import open_file, publish_file
 from logsluice.operators.running import Ordering, sum_of
 from logsluice.session import parallelism
@@ -37,7 +36,6 @@ _CHECKSUM_BYTES = 4
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 _BLOCK = np.dtype([("size", "<u4"), ("code_crc", "<u4"), ("ids_crc", "<u4")])
 
-_LOCKSTEP_IDS = 8 << 20
 _FILES_PER_TASK = 16
 
 
@@ -127,12 +125,7 @@ def pack_file(
     """The content of a file for these documents, of which ``sizes`` are the numbers of ids."""
     block_ids = min(block_ids, len(ids))
     blocks = np.pad(ids, (0, -len(ids) % block_ids)).reshape(-1, block_ids)
-    lockstep = _LOCKSTEP_IDS // block_ids
-    codes = [
-        code
-        for first in range(0, len(blocks), lockstep)
-        for code in range_coder.encode_blocks(blocks[first : first + lockstep], vocabulary_size)
-    ]
+    codes = range_coder.encode_blocks(blocks, vocabulary_size)
     has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
     documents = np.rec.fromarrays([doc_ids.fill_null(0).to_numpy(), has_id, sizes], _DOCUMENT)
     entries = [(len(code), zlib.crc32(code), _crc(block)) for code, block in zip(codes, blocks)]
@@ -156,8 +149,7 @@ def unpack_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     bounds = index_end + _CHECKSUM_BYTES + offsets_of(entries["size"])
     codes = [content[start:end] for start, end in zip(bounds, bounds[1:])]
     _verify([zlib.crc32(code) for code in codes], entries["code_crc"])
-    lockstep = batched(codes, _LOCKSTEP_IDS // block_ids)
-    blocks = np.vstack([range_coder.decode_blocks(c, block_ids, vocabulary_size) for c in lockstep])
+    blocks = range_coder.decode_blocks(codes, block_ids, vocabulary_size)
     _verify([_crc(block) for block in blocks], entries["ids_crc"])
 
     doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
@@ -169,7 +161,7 @@ def _checksum(index: bytes) -> bytes:
 
 
 def _crc(ids: np.ndarray) -> int:
-    return zlib.crc32(ids.astype(PACKED_ID))
+    return zlib.crc32(np.ascontiguousarray(ids, "<i4"))
 
 
 def _verify(checksums: list[int], expected: np.ndarray) -> None:
