@@ -39,13 +39,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document, decode it again, and digest both the ids and the decoded bytes."""
+    """Encode every document, decode it again, and digest both the ids and the decoded bytes.
+
+    ``n_chars`` is where the span of the last token ends.
+    """
     bpe = ByteBpe.from_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return encode_documents(_texts(spark, data_dir), bpe, packed=True, decode=True).select(
+    encoded = encode_documents(_texts(spark, data_dir), bpe, packed=True, spans=True, decode=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).cast("bigint").alias("n_chars"),
     )
 
 

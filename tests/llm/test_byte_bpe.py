@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from logsluice.llm import byte_bpe
 from logsluice.llm.batches import runs_of
 from logsluice.llm.byte_bpe import ByteBpe, byte_characters, decode_documents, encode_documents
 from logsluice.llm.queries import ENGLISH_TOKENIZER, MULTILINGUAL_RANKS, bpe_digests
@@ -48,6 +49,15 @@ def test_ids_equal_those_of_the_rank_algorithm(bpe, expected_ids):
     assert [ids.tolist() for ids in encoded] == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("memory", [0, 10_000, 1 << 20])
+def test_known_words_change_no_ids(tokenizer_dir, expected_ids, monkeypatch, memory):
+    monkeypatch.setattr(byte_bpe, "KNOWN_WORDS_BYTES", memory)
+    bpe, texts = ByteBpe.from_ranks(tokenizer_dir / MULTILINGUAL_RANKS), awkward_texts()
+    for batch in (texts[:300], [None], texts[200:900], texts[:900], texts):
+        encoded = runs_of(*bpe.encode(pa.array(batch, pa.string())))
+        assert [ids.tolist() for ids in encoded] == list(map(expected_ids, batch))
+
+
 def test_whatever_passes_for_a_letter_is_one_for_the_library():
     characters = pa.array([chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000])
     letters = "".join(characters.filter(pc.match_substring_regex(characters, r"\p{L}")).to_pylist())
@@ -93,7 +103,7 @@ def test_digests_of_the_corpus(spark, corpus_dir, expected_ids):
     def expected(row):
         ids = np.array(expected_ids(row["text"]), "<u4")
         digests = [hashlib.sha256(data).hexdigest() for data in (ids, row["text"].encode())]
-        return row["doc_id"], len(ids), *digests
+        return row["doc_id"], len(ids), *digests, len(row["text"])
 
     result, documents = bpe_digests(spark, corpus_dir), rows_of(corpus_dir, "documents")
     assert "Exchange" not in plan_of(result)
