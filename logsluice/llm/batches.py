@@ -90,6 +90,10 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def list_column(runs: Sequence[np.ndarray]) -> pa.ListArray:
+    return as_lists(np.concatenate(runs), offsets_of([len(run) for run in runs]))
+
+
 def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -13,29 +13,23 @@ typical one are connected already, so their groups form one *unit* and are not p
 other. Any other group is a unit by itself. No step drops a link that connects anything new.
 """
 
-from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.llm.batches import append_columns, as_lists, flat_lists, offsets_of, runs_of
+from logsluice.llm.batches import append_columns, list_column
 from logsluice.llm.columns import packed_row
-from logsluice.llm.key_filter import possible_matches, sparse_join
+from logsluice.llm.group_search import open_groups
+from logsluice.llm.key_filter import possible_matches
 from logsluice.llm.private_keys import count_private_keys
+from logsluice.llm.set_grouping import build_groups, crowd_members, without_copies
 from logsluice.llm.shingles import shingle_sets
 from logsluice.llm.staging import stage
-from logsluice.llm.token_groups import GROUP_TYPE, TokenGroup
+from logsluice.llm.token_groups import TokenGroup
 from logsluice.operators.graphs import connected_components
-from logsluice.operators.joins import lookup, salted_lookup
-
-GROUP_TOKENS = 1 << 18
-_BUCKET_CANDIDATES = 9
-
-_Report = Callable[[TokenGroup, TokenGroup, int], tuple[np.ndarray, np.ndarray]]
+from logsluice.operators.joins import lookup
 
 
 def jaccard_components(
@@ -51,13 +45,13 @@ def jaccard_components(
     component is null. Other columns are ignored. No rows give no rows.
     """
     profiles, all_sets = _shingled(docs, shingle_words, min_percent)
-    sets, copy_links = _without_copies(all_sets)
-    crowds = stage(_crowd_members(sets, all_sets, min_percent, group_size), "crowd-members")
+    sets, copy_links = without_copies(all_sets)
+    crowds = stage(crowd_members(sets, all_sets, min_percent, group_size), "crowd-members")
     members = sets.join(crowds.select("digest", "pivot"), "digest", "left")
     members = members.withColumn("connected", F.col("pivot").isNotNull())
-    groups = _build_groups(_with_tokens(_assign_groups(members, group_size), all_sets))
+    groups = build_groups(members, all_sets, group_size)
 
-    links = _open_groups(groups, min_percent, TokenGroup.links_to)
+    links = open_groups(groups, min_percent, TokenGroup.links_to)
     links = links.union(copy_links).union(crowds.select("doc_id", "pivot"))
     labels = _least_members(stage(links, "links"))
     labelled = profiles.select("doc_id", "n_shingles").join(labels, "doc_id", "left")
@@ -82,10 +76,9 @@ def jaccard_pairs(
     A crowd of near copies has quadratically many, so prefer the components where they suffice.
     """
     _, all_sets = _shingled(docs, shingle_words, min_percent)
-    sets, copy_links = _without_copies(all_sets)
-    members = _assign_groups(sets.withColumn("connected", F.lit(False)), group_size)
-    groups = _build_groups(_with_tokens(members, all_sets))
-    links = _open_groups(groups, min_percent, TokenGroup.pairs_with).where("a != b")
+    sets, copy_links = without_copies(all_sets)
+    groups = build_groups(sets.withColumn("connected", F.lit(False)), all_sets, group_size)
+    links = open_groups(groups, min_percent, TokenGroup.pairs_with).where("a != b")
     pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return SimilarPairs(pairs, copy_links.toDF("doc_id", "representative"))
 
@@ -116,10 +109,6 @@ def _shingled(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Dat
     return profiles, stage(_sets(linkable_texts, width), "shingle-sets")
 
 
-def _as_column(sets: list[np.ndarray]) -> pa.ListArray:
-    return as_lists(np.concatenate(sets), offsets_of([len(tokens) for tokens in sets]))
-
-
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Each set's size, and as ``witnesses`` its tokens in the lowest part of the hash range.
 
@@ -131,7 +120,7 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def profile(batch: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(batch, width)
         witnesses = [tokens[tokens <= highest] for tokens in sets]
-        return [pa.array(map(len, sets), pa.int64()), _as_column(witnesses)]
+        return [pa.array(map(len, sets), pa.int64()), list_column(witnesses)]
 
     schema = "n_shingles bigint, witnesses array<bigint>"
     return append_columns(texts, F.col("text"), profile, schema, without=["text"])
@@ -153,7 +142,7 @@ def _linkable(profiles: DataFrame, percent: int) -> DataFrame:
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def shingle(batch: pa.Array) -> list[pa.Array]:
-        return [_as_column(shingle_sets(batch, width))]
+        return [list_column(shingle_sets(batch, width))]
 
     sets = append_columns(texts, F.col("text"), shingle, "tokens array<bigint>", without=["text"])
     size = F.size("tokens")
@@ -161,195 +150,6 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return sets.where(size > 0).withColumns({"digest": digest, "size": size})
 
 
-def _without_copies(all_sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One narrow row for each distinct set, with its bucket, and the links from its copies to it."""
-    sets = all_sets.groupBy("digest", "size").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.min("private_share").alias("private_share"),
-        F.first(F.slice("tokens", 1, _BUCKET_CANDIDATES)).alias("low_tokens"),
-    )
-    sets = stage(sets, "distinct-sets")
-    copies = all_sets.select("digest", F.col("doc_id").alias("a"))
-    originals = sets.select("digest", F.col("doc_id").alias("b"))
-    links = lookup(copies, originals, ["digest"], ["a"], "inner").select("a", "b")
-    return stage(_with_buckets(sets), "set-buckets"), links.where(F.col("a") != F.col("b"))
-
-
-def _with_buckets(sets: DataFrame) -> DataFrame:
-    """Add as ``bucket`` the smallest of a set's few smallest hashes that is of typical frequency.
-
-    A plain min-hash would send a near copy astray on a shingle of its own, and would bring
-    unlike documents together on a passage that everybody quotes.
-    """
-    lowest = sets.select("digest", F.explode("low_tokens").alias("token"))
-    counts = stage(lowest.groupBy("token").count().where(F.col("count") > 1), "low-token-counts")
-    candidate = F.struct(F.coalesce("count", F.lit(1)).alias("n"), "token")
-    ranked = F.col("ranked")
-    median = ranked[F.shiftright(F.size(ranked), 1)]["n"]
-    typical = F.filter(ranked, lambda low: low["n"].between(median / 2, median * 2))
-    buckets = (
-        lookup(lowest, counts, ["token"], ["digest"])
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("ranked"))
-        .select("digest", F.array_min(typical["token"]).alias("bucket"))
-    )
-    return sets.drop("low_tokens").join(buckets, "digest")
-
-
-def _n_groups(group_size: int) -> Column:
-    needed = F.greatest(F.count("*") / group_size, F.sum("size") / GROUP_TOKENS)
-    return F.least(F.ceil(needed), F.count("*")).alias("n_groups")
-
-
-def _assign_groups(members: DataFrame, group_size: int) -> DataFrame:
-    """Each set's ``group_id`` and ``unit``. The ``connected`` sets of a bucket are one crowd."""
-    if group_size < 1:
-        raise ValueError("A group needs room for at least one set")
-    family = ["bucket", "connected"]
-    families = members.groupBy(*family).agg(_n_groups(group_size))
-    divided = stage(families.where(F.col("n_groups") > 1), "divided-families")
-    slot = F.pmod("digest.low", F.coalesce("n_groups", F.lit(1)))
-    unit_slot = F.when(F.col("connected"), 0).otherwise(slot)
-    return lookup(members, divided, family, ["digest"]).select(
-        F.struct(*family, slot.alias("slot")).alias("group_id"),
-        F.struct(*family, unit_slot.alias("slot")).alias("unit"),
-        "doc_id",
-        "digest",
-    )
-
-
-def _crowd_members(
-    sets: DataFrame, all_sets: DataFrame, percent: int, group_size: int
-) -> DataFrame:
-    """The sets in buckets of several groups that link to the bucket's most typical, ``pivot``."""
-    most_typical = F.min(F.struct("private_share", "doc_id", "digest")).alias("typical")
-    buckets = sets.groupBy("bucket").agg(_n_groups(group_size), most_typical)
-    pivots = buckets.where(F.col("n_groups") > 1).select("bucket", "typical.*")
-    pivots = _with_tokens(pivots, possible_matches(all_sets, pivots, "digest"))
-    pivots = pivots.select("bucket", F.col("doc_id").alias("pivot"), F.col("tokens").alias("own"))
-    pivots = stage(pivots, "crowd-pivots")
-
-    crowded = possible_matches(sets, pivots, "bucket")
-    crowded = _with_tokens(crowded, possible_matches(all_sets, crowded, "digest"))
-    overlap = F.size(F.array_intersect("tokens", "own")).cast("bigint")
-    both_sizes = F.col("size").cast("bigint") + F.size("own")
-    return (
-        lookup(crowded, pivots, ["bucket"], ["digest"], "inner")
-        .where((100 + percent) * overlap >= percent * both_sizes)
-        .select("digest", "doc_id", "pivot")
-    )
-
-
-def _with_tokens(sets: DataFrame, all_sets: DataFrame) -> DataFrame:
-    return sets.join(all_sets.select("digest", "tokens").dropDuplicates(["digest"]), "digest")
-
-
-def _build_groups(members: DataFrame) -> DataFrame:
-    def build(batch: pa.ListArray) -> list[pa.Array]:
-        flat, offsets = batch.flatten(), offsets_of(batch.value_lengths())
-        doc_ids = runs_of(flat.field("doc_id").to_numpy(), offsets)
-        sets = runs_of(runs_of(*flat_lists(flat.field("tokens"))), offsets)
-        groups = map(TokenGroup.of, doc_ids, sets)
-        return [pa.concat_arrays([group.to_arrow() for group in groups])]
-
-    listed = members.groupBy("group_id", "unit").agg(
-        F.min(F.size("tokens")).cast("bigint").alias("least_size"),
-        F.collect_list(F.struct("doc_id", "tokens")).alias("members"),
-    )
-    groups = append_columns(listed, F.col("members"), build, f"matrix {GROUP_TYPE}", ["members"])
-    return stage(groups, "token-groups")
-
-
-def _outward_groups(groups: DataFrame, percent: int) -> DataFrame:
-    """The groups that may link to others, with their ``probing`` and ``indexed`` tokens."""
-    cells = groups.select("group_id", "least_size", F.explode("matrix.tokens").alias("token"))
-    counts = cells.groupBy("token").agg(F.count("*").alias("n_groups"))
-    shared = stage(counts.where(F.col("n_groups") > 1), "shared-tokens")
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_groups", "token")))["token"]
-    per_group = sparse_join(cells, shared, "token", spread_by="group_id").groupBy("group_id")
-    could_link = 100 * F.size("shared").cast("bigint") >= percent * F.col("least_size")
-    ranked = per_group.agg(rarest_first.alias("shared"), F.min("least_size").alias("least_size"))
-    ranked = stage(ranked.where(could_link).drop("least_size"), "ranked-tokens")
-
-    def lead(batch: pa.StructArray) -> list[pa.Array]:
-        leads = [
-            TokenGroup.from_arrow(matrix).leading_tokens(tokens.values.to_numpy(), percent)
-            for matrix, tokens in zip(*batch.flatten())
-        ]
-        return [_as_column(tokens) for tokens in zip(*leads)]
-
-    sharing = possible_matches(groups, ranked, "group_id").join(ranked, "group_id")
-    names = ["probing", "largest", "indexed", "smallest"]
-    schema = ", ".join(f"{name} array<bigint>" for name in names)
-    leads = append_columns(sharing, F.struct("matrix", "shared"), lead, schema, without=["shared"])
-    return leads.where(F.size("probing") > 0)
-
-
-def _unit_pairs(leads: DataFrame) -> DataFrame:
-    """The pairs of different units, ``first`` and ``second``, between which a link is possible."""
-    probes = (
-        leads.select(F.col("unit").alias("a"), F.inline(F.arrays_zip("probing", "largest")))
-        .groupBy("a", F.col("probing").alias("token"))
-        .agg(F.max("largest").alias("largest"))
-    )
-    index = (
-        leads.select(F.col("unit").alias("b"), F.inline(F.arrays_zip("indexed", "smallest")))
-        .groupBy("b", F.col("indexed").alias("token"))
-        .agg(F.min("smallest").alias("smallest"))
-    )
-    return (
-        salted_lookup(probes, index, ["token"], ["a"], "inner")
-        .where((F.col("a") != F.col("b")) & (F.col("smallest") <= F.col("largest")))
-        .select(F.least("a", "b").alias("first"), F.greatest("a", "b").alias("second"))
-        .distinct()
-    )
-
-
-def _open_groups(groups: DataFrame, percent: int, report: _Report) -> DataFrame:
-    """The links inside groups, and between the groups of paired units.
-
-    One link is enough to join two crowds, so one group of each is tried before all the others.
-    """
-    compare = partial(_compare, percent=percent, report=report)
-    outward = stage(_outward_groups(groups, percent), "outward-groups")
-    units = stage(_unit_pairs(outward), "unit-pairs")
-    several = groups.where(~F.col("unit.connected") & (F.size("matrix.doc_ids") > 1))
-    inside = several.select("unit", "unit", "matrix", "matrix")
-    links = compare(inside.toDF("first", "second", "queries", "target"))
-
-    crowd_pairs = units.where(F.col("first.connected") & F.col("second.connected"))
-    if not crowd_pairs.isEmpty():
-        delegates = outward.where("unit.connected").groupBy("unit").agg(
-            F.min("group_id").alias("group_id"), F.min_by("matrix", "group_id").alias("matrix")
-        )
-        bridges = stage(compare(_group_pairs(crowd_pairs, delegates)), "crowd-bridges")
-        units, links = units.join(bridges, ["first", "second"], "left_anti"), links.union(bridges)
-    return links.union(compare(_group_pairs(units, outward))).select("a", "b")
-
-
-def _group_pairs(units: DataFrame, groups: DataFrame) -> DataFrame:
-    """Every group of each first unit, as ``queries``, with every ``target`` of the second."""
-    matrices = groups.select("unit", "group_id", "matrix")
-    firsts = matrices.toDF("first", "group_id", "queries")
-    seconds = matrices.drop("group_id").toDF("second", "target")
-    with_queries = salted_lookup(units, firsts, ["first"], ["second"], "inner")
-    return salted_lookup(with_queries, seconds, ["second"], ["group_id"], "inner")
-
-
-def _compare(pairs: DataFrame, percent: int, report: _Report) -> DataFrame:
-    def compare(batch: pa.StructArray) -> list[pa.Array]:
-        links = [
-            report(TokenGroup.from_arrow(queries), TokenGroup.from_arrow(target), percent)
-            for queries, target in zip(*batch.flatten())
-        ]
-        return [_as_column(ends) for ends in zip(*links)]
-
-    both, schema = ["queries", "target"], "a array<bigint>, b array<bigint>"
-    pairs = pairs.select("first", "second", *both)
-    compared = append_columns(pairs, F.struct(*both), compare, schema, without=both)
-    return compared.select("first", "second", F.inline(F.arrays_zip("a", "b")))
-
-
 def _least_members(links: DataFrame) -> DataFrame:
     labels = connected_components(links)
     least = stage(labels.groupBy("component").agg(F.min("node").alias("least")), "least-members")
