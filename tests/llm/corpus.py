@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "\n\n",
     "x",
     "12345 !!!",
-    "a b c　 d\x85 \x1c e\x00f",
-    "ÀÉÎ straße İstanbul 😀👩‍👩‍👧 漢字 é",
+    "a\u00a0b\u2028c\u3000 d\x85 \x1c e\x00f",
+    "ÀÉÎ straße İstanbul 😀👩\u200d👩\u200d👧 漢字 e\u0301",
     "it's we'll 'd  two  spaces \n\n  tail  ",
     "before <|endoftext|> after",
     "line\r\nline\r\nline\n\nline",

@@ -34,7 +34,8 @@ def expected_ids(tokenizer_dir):
 
 def awkward_texts():
     rng = random.Random(4)
-    pieces = [*"aaeZ'sl1.!  \n\t\r", "'ll", "é", "à", "😀", "漢", *"\x85\xa0\x1c  　᠎"]
+    pieces = [*"aaeZ'sl1.!  \n\t\r", "'ll", "é", "à", "😀", "漢"]
+    pieces += [*"\x85\xa0\x1c\u2003\u2028\u3000\u180e"]
     return ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(3000)]
 
 
@@ -86,7 +87,7 @@ def test_a_split_character_keeps_its_bytes(spark, bpe, expected_ids):
     ids = expected_ids("𒀱")
     runs = table_of(spark, enumerate([ids[:1], ids[1:], None]), "doc_id int, token_ids array<int>")
     head, tail, nothing = in_order(decode_documents(runs, bpe))
-    assert head.text == "�" and nothing.text == ""
+    assert head.text == "\ufffd" and nothing.text == ""
     assert head.decoded + tail.decoded == "𒀱".encode()
     with pytest.raises(ValueError, match="Token ids"):
         bpe.decode(np.array([bpe.size]), np.array([0, 1]))

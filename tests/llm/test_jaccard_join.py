@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logsluice.llm import jaccard_join
+from logsluice.llm import group_search, jaccard_join, set_grouping
 from logsluice.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from logsluice.llm.key_filter import possible_matches
 from logsluice.llm.queries import similarity_components
@@ -109,7 +109,8 @@ def test_a_crowd_and_a_common_passage_cause_few_pairs(spark, monkeypatch):
     def stage_and_note(rows, purpose):
         return staged.setdefault(purpose, stage(rows, purpose))
 
-    monkeypatch.setattr(jaccard_join, "stage", stage_and_note)
+    for module in (jaccard_join, set_grouping, group_search):
+        monkeypatch.setattr(module, "stage", stage_and_note)
     result = in_order(jaccard_components(numbered(spark, texts), group_size=16))
     assert [row.component_id for row in result] == [0] * 1500 + list(range(1500, 3900))
     assert staged["token-groups"].count() > 100 and staged["unit-pairs"].count() < 100
