@@ -4,7 +4,7 @@ Specs become literals in the plan, so none of this needs a join.
 """
 
 import json
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from functools import lru_cache
 from typing import Any
 
@@ -120,15 +120,16 @@ def routing_report(lines: DataFrame, specs: Specs) -> DataFrame:
     return routes.unionByName(idle, allowMissingColumns=True)
 
 
-def line_runs(lines: DataFrame, *columns: str) -> DataFrame:
+def line_runs(lines: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
     """Pack neighbouring lines of a file into sets of at most ``LINES_PER_RUN``.
 
     The sets drop repeated deliveries before and after the shuffle, and they spread a huge file
     evenly. A file's name is then shuffled and routed once per set instead of once per line.
+    Lines that are already partitioned by the columns ``within`` are packed where they lie.
     """
     run_no = F.floor(F.col("line_pos") / LINES_PER_RUN).alias("run_no")
     run = F.collect_set(F.struct("line_pos", *columns)).alias("run")
-    return lines.groupBy("file_name", run_no).agg(run)
+    return lines.groupBy(*within, "file_name", run_no).agg(run)
 
 
 @lru_cache(maxsize=32)

@@ -69,15 +69,18 @@ class Boundaries:
     key_type: DataType
 
     @classmethod
-    def sample(cls, rows: DataFrame, key: Key, weight: Column | None = None) -> "Boundaries | None":
+    def sample(
+        cls, rows: DataFrame, key: Key, weight: Column | None = None, min_blocks: int = 1
+    ) -> "Boundaries | None":
         """Choose keys of ``rows`` that cut them into blocks of about equal total ``weight``.
 
         Returns None if one block is enough. No result depends on which keys are drawn.
         """
         weight = F.lit(1) if weight is None else weight
         total = rows.agg(F.sum(weight)).first()[0] or 0
-        n_blocks = min(math.ceil(total / rows_per_block(rows.sparkSession)), MAX_SAMPLED_BLOCKS)
-        if n_blocks <= 1:
+        n_needed = math.ceil(total / rows_per_block(rows.sparkSession))
+        n_blocks = min(max(n_needed, min_blocks), MAX_SAMPLED_BLOCKS)
+        if n_blocks <= 1 or not total:
             return None
         drawn = rows.where(F.rand(0) < weight * (n_blocks * SAMPLED_ROWS_PER_BLOCK / total))
         ordered = drawn.agg(F.sort_array(F.collect_list(_as_struct(key))).alias("keys"))

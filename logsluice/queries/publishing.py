@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from logsluice.config.reader import ReaderConfig
 from logsluice.functions.times import instant
 from logsluice.operators import parsing
-from logsluice.operators.batching import batches_by_size
 from logsluice.operators.files import file_lines
 from logsluice.operators.publishing import number_messages, raw_messages
 from logsluice.operators.routing import LINE_KEY, route
+from logsluice.plans.batches import publish_batches
 from logsluice.plans.ingest import fault_events
 from logsluice.plans.reprocess import RevisedMessages
 from logsluice.plans.restart import merge_reread, resume_from_store
@@ -49,13 +49,8 @@ def publish_message_batches(
     spark: SparkSession, data_dir: str, max_size: int = ReaderConfig.max_batch_size
 ) -> DataFrame:
     """Write each alias's messages as ordered batches, and summarise every written batch."""
-    with cached(_messages(spark, data_dir)) as messages:
-        ranked = number_messages(messages).select(
-            F.col("seq_no").alias("rank"),
-            *("session_alias", "seq_no", "direction", "body", "raw_ts", "ts", "ts_nanos"),
-        )
-        batches = batches_by_size(ranked, BY_ALIAS, max_size)
-        written = write_table(batches, work_folder(spark, "batches"), BY_ALIAS, arranged=True)
+    lines, specs = lines_and_specs(spark, data_dir)
+    written = publish_batches(lines, specs, work_folder(spark, "batches"), max_size)
     no_bytes = F.lit(0).cast("bigint")
     return written.select(
         "session_alias",
