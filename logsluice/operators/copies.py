@@ -1,19 +1,14 @@
 """Finding files that are whole or shortened copies of other files."""
 
-import hashlib
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.operators.arrow_rows import map_rows
 from logsluice.operators.joins import lookup
 from logsluice.storage import materialize
 
 # Chunks start short, because unrelated files differ early, and double up to the largest size.
-FIRST_CHUNK_BYTES, MAX_CHUNK_BYTES = 16, 1024
-
-_CHUNK_SCHEMA = "file_name string, n_bytes bigint, before binary, chunk binary, is_last boolean"
+SHORT_STARTS = [0, 16, 32, 64, 128, 256, 512]
+MAX_CHUNK_BYTES = 1024
 
 
 def covered_files(files: DataFrame) -> DataFrame:
@@ -26,7 +21,7 @@ def covered_files(files: DataFrame) -> DataFrame:
     """
     contents = files.select("file_name", "file_bytes")
     related = lookup(contents, _related_names(contents), ["file_name"], ["file_name"], "inner")
-    chunks = materialize(map_rows(related, _chunks, _CHUNK_SCHEMA), "file-chunks")
+    chunks = materialize(_chunks(related), "file-chunks")
     endings = chunks.where("is_last").drop("is_last")
     lengths = endings.groupBy("before").agg(F.collect_set(F.length("chunk")).alias("lengths"))
 
@@ -72,12 +67,49 @@ def _related_names(files: DataFrame) -> DataFrame:
     return materialize(holders.select("file_name").distinct(), "related-files")
 
 
-def _chunks(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple]:
-    for name, content in files:
-        before, start = hashlib.sha256(), 0
-        while start < len(content):
-            end = start + min(max(start, FIRST_CHUNK_BYTES), MAX_CHUNK_BYTES)
-            chunk = content[start:end]
-            yield name, len(content), before.digest(), chunk, end >= len(content)
-            before.update(chunk)
-            start = end
+def _chunks(files: DataFrame) -> DataFrame:
+    """Each ``chunk`` of each file, with the digest of the bytes ``before`` it."""
+
+    def cut(content: Column) -> Column:
+        size, largest = F.length(content), F.lit(MAX_CHUNK_BYTES)
+        later_starts = F.sequence(largest, F.greatest(size, largest), largest)
+        return F.transform(
+            F.filter(F.concat(F.lit(SHORT_STARTS), later_starts), lambda start: start < size),
+            lambda start: F.substring(
+                content, start + 1, F.least(F.greatest(start, F.lit(SHORT_STARTS[1])), largest)
+            ),
+        )
+
+    # Bound to a variable, the bytes are copied out of the row once instead of once per chunk.
+    pieces = F.transform(F.array("file_bytes"), cut)[0].alias("chunk")
+    before = F.array_prepend(_running_digests(F.col("chunk")), F.lit(b""))
+    labelled = F.arrays_zip("before", "chunk")
+    return (
+        files.select("file_name", F.length("file_bytes").cast("bigint").alias("n_bytes"), pieces)
+        .withColumns({"before": F.slice(before, 1, F.size("chunk")), "n_chunks": F.size("chunk")})
+        .select("file_name", "n_bytes", "n_chunks", F.posexplode(labelled).alias("at", "item"))
+        .withColumn("is_last", F.col("at") + 1 == F.col("n_chunks"))
+        .select("file_name", "n_bytes", "item.*", "is_last")
+    )
+
+
+def _running_digests(chunks: Column) -> Column:
+    """For each chunk, a SHA-256 digest of it and all before it, whatever may follow.
+
+    Each pass doubles how far back a digest reaches, so the work is n log n in the chunks.
+    """
+
+    def digest(content: Column) -> Column:
+        return F.unhex(F.sha2(content, 256))
+
+    def reach_back(digests: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            digests,
+            lambda own, at: F.coalesce(digest(F.concat(F.get(digests, at - reach), own)), own),
+        )
+
+    # The mark keeps a chunk from passing for a pair of digests.
+    own_digests = F.transform(chunks, lambda chunk: F.concat(F.lit(b"\0"), digest(chunk)))
+    powers = F.sequence(F.lit(0), F.length(F.bin(F.size(chunks))) - 1)
+    return F.aggregate(powers, own_digests, reach_back)

@@ -1,8 +1,12 @@
 """The queries on whole log files, against the plain-Python model."""
 
+import random
+
+from logsluice import storage
+from logsluice.operators import copies
 from logsluice.queries import files, publishing
 from tests.support import model
-from tests.support.checks import assert_rows, rows_of
+from tests.support.checks import assert_rows, rows_of, tuples_of
 
 
 def parsed_files(dataset):
@@ -25,6 +29,33 @@ def test_detect_corrupted_sources(spark, dataset):
     assert_rows(files.detect_corrupted_sources(spark, dataset.path), expected)
 
 
+def test_copies_are_found_at_every_edge_of_a_chunk_without_python(spark, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain()
+        return storage.materialize(rows, purpose)
+
+    log = random.Random(3).randbytes(3_000_000)
+    edges = [1, 16, 32, 512, 1024, 2048, 9 * 1024, 10 * 1024, 70_000]
+    sizes = [edge + shift for edge in edges for shift in (-1, 0, 1)]
+    contents = [log, log, log[:-1], *(log[:size] for size in sizes)]
+    # One byte is deliberately changed, so that these agree with the log before and after it.
+    contents += [log[:at] + bytes([log[at] ^ 1]) + log[at + 1 : 80_000] for at in sizes]
+    contents += [content[:75_000] for content in contents[-5:]]
+    named = [(f"{at:03}.log", content) for at, content in enumerate(contents)]
+    kept = {
+        name: min((-len(other), keeper) for keeper, other in named if other.startswith(content))[1]
+        for name, content in named
+        if content
+    }
+
+    monkeypatch.setattr(copies, "materialize", explained)
+    table = spark.createDataFrame(named, "file_name string, file_bytes binary")
+    found = tuples_of(copies.covered_files(table), "file_name", "kept_file")
+    assert found == [(name, keeper) for name, keeper in kept.items() if name != keeper]
+    plans = capsys.readouterr().out
+    assert "sha2" in plans and "MapInArrow" not in plans and "EvalPython" not in plans
+
+
 def test_publish_run_events(spark, dataset):
     aliases = ",".join(sorted(spec["session_alias"] for spec in dataset["alias_specs"]))
     nowhere = dict.fromkeys(["session_alias", "file_name", "line_pos"])
