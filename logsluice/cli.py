@@ -21,7 +21,7 @@ from logsluice.sources.changes import ChangeSource
 from logsluice.sources.tables import SCHEMAS
 from logsluice.streaming.control import stop_between_polls
 from logsluice.streaming.feeds import read_feed
-from logsluice.streaming.reader import LogReader
+from logsluice.streaming.reader import LogReader, error_table, message_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -55,14 +55,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest, tail = command("ingest", _ingest), command("tail", _tail)
-    query = command("query", _query)
+    compact, query = command("compact", _compact), command("query", _query)
     command("queries", _list_queries)
     for reader in (ingest, tail):
         reader.add_argument("config", type=Path, help="the reader's JSON configuration")
         reader.add_argument("output", help="the folder for the tables")
+        reader.add_argument("--parent-event", help="the id of the event to report the run under")
     tail.add_argument("--journal", help="follow this feed of file changes instead of the folder")
     tail.add_argument("--store", help="a table of stored messages from which to continue")
     tail.add_argument("--catch-up", action="store_true", help="stop when up to date")
+    compact.add_argument("output", help="the folder to which a tailing reader writes")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder of input tables")
     query.add_argument("--output", help="write the result to this new folder instead of showing it")
@@ -80,7 +82,9 @@ def _ingest(options: argparse.Namespace) -> None:
     """Read a folder of finished logs once."""
     config = _read_config(options.config)
     spark = build_session("logsluice ingest")
-    result = ingest_folder(spark, config, config.log_directory, options.output)
+    result = ingest_folder(
+        spark, config, config.log_directory, options.output, options.parent_event
+    )
     print(f"{result.messages.count()} messages, {result.errors.count()} rejected lines")
 
 
@@ -88,7 +92,7 @@ def _tail(options: argparse.Namespace) -> None:
     """Follow growing logs until stopped by SIGTERM or SIGINT."""
     config = _read_config(options.config)
     spark = build_session("logsluice tail")
-    reader = LogReader(spark, config, options.output)
+    reader = LogReader(spark, config, options.output, parent_event=options.parent_event)
     if options.store:
         reader.continue_from(spark.read.schema(SCHEMAS["stored_messages"]).parquet(options.store))
     stop_requested = threading.Event()
@@ -108,6 +112,13 @@ def _tail(options: argparse.Namespace) -> None:
         reader.outbox.drain()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small parts of a tailing reader's messages and errors; it may keep running."""
+    spark = build_session("logsluice compact")
+    for table in (message_table(spark, options.output), error_table(spark, options.output)):
+        print(f"{table.path}: compacted through poll {table.compact()}")
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     spark = build_session(f"logsluice {options.name}")

@@ -30,14 +30,21 @@ class Ingested(NamedTuple):
     events: DataFrame
 
 
-def ingest_folder(spark: SparkSession, config: ReaderConfig, log_dir: str, output: str) -> Ingested:
+def ingest_folder(
+    spark: SparkSession,
+    config: ReaderConfig,
+    log_dir: str,
+    output: str,
+    parent_event: int | str | None = None,
+) -> Ingested:
     """Turn log files into numbered messages per alias, rejected lines and events.
 
     A bad line never stops the job. Each run writes its own ``run_no`` of the message and error
-    tables, so an earlier result stays whole until the new one is complete.
+    tables, so an earlier result stays whole until the new one is complete. The run's event is a
+    child of ``parent_event``, if that id is given.
     """
     specs = checked_specs(config.aliases)
-    events = RunEvents(spark, f"{output}/events", specs, config.book)
+    events = RunEvents(spark, f"{output}/events", specs, config.book, parent_event)
     messages, errors = _tables(spark, output)
     run_no = errors.next_number()
     with events.reporting_failure():

@@ -26,14 +26,22 @@ SCHEMA = """
 
 
 class RunEvents:
-    """Appends the events of one run to the table at ``path``, starting with the run's own."""
+    """Appends the events of one run to the table at ``path``, starting with the run's own.
+
+    ``parent_id`` hangs the run below another event, such as that of the component that started it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, specs: Specs = (), book: str = ReaderConfig.book
+        self,
+        spark: SparkSession,
+        path: str,
+        specs: Specs = (),
+        book: str = ReaderConfig.book,
+        parent_id: int | str | None = None,
     ) -> None:
         self.spark, self.path, self.run_id, self._book = spark, path, uuid.uuid4().hex, book
-        run = run_event(spark, specs).withColumn("event_id", F.lit(self.run_id))
-        self._append(run, f"run-{self.run_id}")
+        ids = {"event_id": F.lit(self.run_id), "parent_id": F.lit(parent_id)}
+        self._append(run_event(spark, specs).withColumns(ids), f"run-{self.run_id}")
 
     def report(self, faults: DataFrame, once_as: str | None = None) -> None:
         """Append ``error_events`` or ``corrupted_source_events`` as children of the run.
@@ -103,9 +111,17 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def as_event_tree(events: DataFrame) -> DataFrame:
-    """Written events in the layout of ``reader_events``, which the reports on runs read."""
+    """Written events in the layout of ``reader_events``, which the reports on runs read.
+
+    An id that is a number keeps its value, so that a run stays below its parent in that table.
+    """
+
+    def as_number(event_id: Column) -> Column:
+        hashed = F.when(event_id.isNotNull(), F.xxhash64(event_id))
+        return F.coalesce(event_id.try_cast("bigint"), hashed)
+
     return events.select(
-        *[F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in _IDS],
+        *[as_number(F.col(name)).alias(name) for name in _IDS],
         *("book", "event_name", "event_type", "event_status", "body", "started_at"),
     )
 

@@ -84,6 +84,51 @@ class PartedTable:
         return self.read(numbers[-1:]).drop(self.label)
 
 
+class CompactedTable(PartedTable):
+    """A parted table whose many small parts can be merged into few files, while it is added to.
+
+    The parts above N and up to M are merged into ``<path>-compacted/after=N/through=M``. Reading
+    the whole table then no longer opens them, so they may be archived or expired.
+    """
+
+    def compacted_through(self) -> int:
+        """The number of the last merged part, or 0."""
+        spans = storage.numbered_children(self.spark, self._compacted, "after")
+        if not spans:
+            return 0
+        last_span = f"{self._compacted}/after={spans[-1]}"
+        return storage.numbered_children(self.spark, last_span, "through")[0]
+
+    def compact(self) -> int:
+        """Merge the parts added since the last time, and return ``compacted_through``.
+
+        The newest part is left out, since a poll that is repeated after a crash looks for it.
+        Of two jobs that merge at once, only one can publish its result.
+        """
+        after = self.compacted_through()
+        numbers = [number for number in self.parts()[:-1] if number > after]
+        rows = super().read(numbers)
+        if not rows.isEmpty():
+            merged = rows.withColumn("through", F.lit(numbers[-1]))
+            merged = merged.hint("rebalance", *self._split_by)
+            split_by = ["through", *self._split_by]
+            write_once(merged, self._compacted, f"after={after}", split_by, arranged=True)
+        return self.compacted_through()
+
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """All rows, merged or not, or those of the given parts, which must still be there."""
+        if numbers is not None or not (through := self.compacted_through()):
+            return super().read(numbers)
+        merged = self.spark.read.schema(self._schema).parquet(self._compacted)
+        merged = _restore_empty_names(merged.where(F.col("through") <= through), self._split_by)
+        recent = super().read([number for number in self.parts() if number > through])
+        return merged.select(*recent.columns).union(recent)
+
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path.rstrip('/')}-compacted"
+
+
 class KeyedTable:
     """A table with one current row per key, to which consecutive polls upsert what they changed.
 

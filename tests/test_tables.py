@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logsluice import storage
 from logsluice.sinks.records import to_key_value, to_records
-from logsluice.sinks.tables import KeyedTable, PartedTable, write_table
+from logsluice.sinks.tables import CompactedTable, KeyedTable, PartedTable, write_table
 from logsluice.sources.tables import literal_table, read_table
 from tests.support.checks import rows_of, tuples_of
 
@@ -41,6 +41,29 @@ def test_a_part_is_written_once_and_whole(spark, tmp_path):
     assert tuples_of(table.read(), "*") == [("a", 1, 1)]
 
 
+@pytest.mark.parametrize("split_by", [["name"], []])
+def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path, split_by):
+    table = CompactedTable(spark, str(tmp_path / "table"), SCHEMA, split_by=split_by)
+    expected = []
+
+    def add(*numbers):
+        for number in numbers:
+            table.add(number, literal_table(spark, [("", number), ("007", -number)], SCHEMA))
+            expected.extend([("", number, number), ("007", -number, number)])
+
+    assert table.compact() == 0
+    add(1, 2, 4, 5)
+    assert table.compact() == table.compact() == 4
+    assert len(table.read().inputFiles()) == (4 if split_by else 2)
+
+    add(9, 10)
+    assert table.compact() == 9 and table.next_number() == 11
+    assert tuples_of(table.read(), "*") == sorted(expected)
+    opened_parts = [file for file in table.read().inputFiles() if "poll_no=" in file]
+    assert all("poll_no=10/" in file for file in opened_parts)
+    assert table.parts() == [1, 2, 4, 5, 9, 10], "merged parts are left to retention rules"
+
+
 def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "POLLS_PER_SNAPSHOT", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
