@@ -1,15 +1,22 @@
-"""Ready-made runs of the corpus operators over whole tables, as functions of (spark, data_dir)."""
+"""Ready-made runs of the corpus operators over whole tables, as functions of (spark, data_dir).
+
+Where SQL can state a result, it follows its query. It is for DuckDB and small tables with unique
+ids, and states the result by brute force.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsluice.llm import warc
 from logsluice.llm.byte_bpe import ByteBpe, encode_documents, tokenizer_file
+from logsluice.llm.columns import WORD
 from logsluice.llm.jaccard_join import jaccard_components
 from logsluice.llm.language_id import identify_languages, learn_dictionaries
 from logsluice.llm.line_dedup import dedup_lines
 from logsluice.llm.mixing import mix_sources
-from logsluice.llm.quality_rules import apply_quality_rules
+from logsluice.llm.quality_rules import STOP_WORDS, apply_quality_rules
 from logsluice.llm.tables import read_corpus_table
 from logsluice.llm.token_files import read_token_files, write_token_files
 from logsluice.storage import work_folder
@@ -30,6 +37,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 
+QUALITY_VERDICTS_SQL = rf"""
+with parts as (
+    select doc_id, coalesce(text, '') as whole, regexp_extract_all(whole, '{WORD}') as words,
+           [l for l in string_split(whole, chr(10)) if regexp_matches(l, '{WORD}')] as lines
+    from documents
+), windows as (
+    select doc_id, place, list(word) over ahead as run
+    from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from parts)
+    window ahead as (partition by doc_id order by place rows between current row and 7 following)
+), repeats as (
+    from windows where len(run) = 8 qualify count(*) over (partition by doc_id, run) > 1
+), covered as (
+    select doc_id, count(distinct place + step) as n from repeats, range(8) steps(step) group by all
+), counts as (
+    select doc_id, len(words) as n_words,
+           coalesce(list_sum([len(w) for w in words]), 0)::bigint as word_chars,
+           len(regexp_extract_all(whole, '[#*$%&|<>]')) as n_symbols,
+           len(lines) - len(list_distinct(lines)) as n_dup_lines, coalesce(n, 0) as n_repeat_words,
+           len([w for w in words if regexp_matches(w, '\pL')]) as n_letter_words,
+           len([w for w in words if lower(w) in {tuple(sorted(STOP_WORDS))}]) as n_stop_words,
+           len(lines) as n_lines,
+           len([l for l in lines if regexp_matches(l, '^[\s\v]*[-*•‣◦][\s\v]')]) as n_bullet_lines,
+           len([l for l in lines if regexp_matches(l, '(\.\.\.|…)[\s\v]*$')]) as n_ellipsis_lines
+    from parts left join covered using (doc_id)
+), judged as (
+    select *, n_words < 20 or 100 * n_repeat_words > 30 * n_words as base_failed,
+           greatest(n_words, 1) as per_word, greatest(n_lines, 1) as per_line,
+           [name for name in [
+               if(n_words < 20, 'word_count', null),
+               if(word_chars / per_word not between 2.5 and 12, 'mean_word_length', null),
+               if(n_symbols / per_word > 0.1, 'symbols_per_word', null),
+               if(n_letter_words / per_word < 0.7, 'letter_word_share', null),
+               if(n_stop_words / per_word < 0.03, 'stop_word_share', null),
+               if(n_dup_lines / per_line > 0.4, 'duplicate_line_share', null),
+               if(n_bullet_lines / per_line > 0.9, 'bullet_line_share', null),
+               if(n_ellipsis_lines / per_line > 0.3, 'ellipsis_line_share', null)
+           ] if name is not null] as failed_rules
+    from counts
+)
+select doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
+       not base_failed and len(failed_rules) = 0 as kept, n_letter_words, n_stop_words, n_lines,
+       n_bullet_lines, n_ellipsis_lines, failed_rules
+from judged
+"""
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; a third of them is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -59,6 +112,40 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return dedup_lines(_texts(spark, data_dir))
 
 
+TEXTS_WITHOUT_REPEATED_LINES_SQL = f"""
+with lines as (
+    select *, regexp_matches(line, '{WORD}') as has_word,
+           row_number() over (order by doc_id, line_no) as place
+    from (
+        select doc_id, unnest(pieces) as line, generate_subscripts(pieces, 1) as line_no
+        from (select doc_id, string_split(text, chr(10)) as pieces from documents)
+    )
+), firsts as (
+    select line, min(place) as place from lines where has_word group by line
+), ends as (
+    -- One edit cannot touch both ends of a line that is this long.
+    select *, unnest([left(line, 11), right(line, 11)]) as edge from firsts where len(line) >= 24
+), near_repeats as (
+    select a.place
+    from ends a join ends b on a.edge = b.edge and b.place < a.place
+        and abs(len(a.line) - len(b.line)) <= 1
+    where list_bool_or([
+        left(a.line, n) = left(b.line, n)
+        and (a.line[n + 2:] in (b.line[n + 1:], b.line[n + 2:]) or a.line[n + 1:] = b.line[n + 2:])
+        for n in range(len(a.line) + 1)
+    ])
+), judged as (
+    select *, has_word and place not in (select place from firsts except from near_repeats) as goes
+    from lines
+)
+select doc_id,
+       case when count(line) > 0 then
+           coalesce(string_agg(line, chr(10) order by line_no) filter (not goes), '') end as text,
+       count(*) filter (has_word) as n_lines, count(*) filter (goes) as n_removed
+from documents left join judged using (doc_id) group by doc_id
+"""
+
+
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the corpus at its own size, with nearly even shares for its sources."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents")).docs
@@ -69,6 +156,31 @@ def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(_texts(spark, data_dir), shingle_words=4, min_percent=85)
 
 
+SIMILARITY_COMPONENTS_SQL = f"""
+with recursive parts as (
+    select doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') as folded,
+           regexp_extract_all(folded, '{WORD}') as words
+    from documents
+), shingles as (
+    select distinct doc_id, string_agg(word, ' ') over ahead as shingle
+    from (select doc_id, unnest(words) as word, generate_subscripts(words, 1) as place from parts)
+    window ahead as (partition by doc_id order by place rows between current row and 3 following)
+    qualify place = 1 or count(*) over ahead = 4
+), sets as (
+    select *, count(*) over (partition by doc_id) as size from shingles
+), links as (
+    select a.doc_id as one, b.doc_id as other from sets a join sets b using (shingle)
+    group by one, other, a.size, b.size having 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reach(doc_id, member) as (
+    select doc_id, doc_id from documents
+    union select doc_id, other from reach join links on member = one
+)
+select doc_id, (select count(*) from shingles s where s.doc_id = reach.doc_id) as n_shingles,
+       min(member) as component_id
+from reach group by doc_id
+"""
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back, and locate and checksum every document."""
     bpe, folder = ByteBpe.from_json(tokenizer_file(ENGLISH_TOKENIZER)), work_folder(spark, "tokens")
@@ -85,3 +197,23 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.resolve_revisits(warc.read_archives(files, payloads=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+ARCHIVE_INDEX_SQL = f"""
+with captures as (
+    select page_id, coalesce(url, '{warc.NO_URL}') as address, coalesce(html, '') as payload,
+           unhex(sha1(payload))::bit::varchar as bits,
+           min(page_id) over (partition by coalesce(html, '')) as original
+    from pages
+)
+select page_id, strlen(payload) as payload_bytes,
+       array_to_string([
+           '{ascii_uppercase}234567'[('0b' || bits[n:n + 4])::int + 1] for n in range(1, 160, 5)
+       ], '') as payload_digest,
+       if(page_id = original, 'response', 'revisit') as record_type,
+       nullif(original, page_id) as refers_to,
+       coalesce(array_to_string([
+           if(c between '!' and '~', c, url_encode(c)) for c in string_split(address, '')
+       ], ''), '') as url
+from captures
+"""
