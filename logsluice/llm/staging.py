@@ -1,8 +1,15 @@
 """Intermediate tables of jobs with several steps."""
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from logsluice.storage import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from logsluice import storage
+from logsluice.sinks.tables import write_once
+
+Step = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -13,10 +20,40 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     A lost executor then costs one step at most. The step's shuffle files are of no further use,
     so Spark is asked to release them at once: a job needs disk for its largest step only.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _releasing_shuffles(rows.sparkSession):
+        return storage.materialize(rows, purpose)
+
+
+def run_steps(docs: DataFrame, steps: Sequence[Step], data_dir: str, output: str) -> DataFrame:
+    """Write each step's result to ``output/<name>`` and hand it, as stored, to the next step.
+
+    A result appears whole or not at all, and a step that has one is not run again, so a job that
+    was ended carries on where it stopped. A folder that was begun with other input files or other
+    step names is refused; after changing what a step does, use a new one.
+    """
+    spark = docs.sparkSession
+    _claim(spark, output, [*sorted(docs.inputFiles()), *(name for name, _ in steps)])
+    for name, apply in steps:
+        if not storage.exists(spark, f"{output}/{name}"):
+            result = apply(spark, docs, data_dir)
+            with _releasing_shuffles(spark):
+                write_once(result, output, name)
+        docs = spark.read.parquet(storage.glob_escaped(f"{output}/{name}"))
+    return docs
+
+
+def _claim(spark: SparkSession, output: str, identity: Sequence[str]) -> None:
+    job = hashlib.sha256("\0".join(identity).encode()).hexdigest()
+    if set(storage.child_names(spark, f"{output}/_job")) - {job}:
+        raise ValueError(f"{output} holds the results of other input files or other steps")
+    storage.make_folder(spark, f"{output}/_job/{job}")
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, purpose)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
