@@ -30,6 +30,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """A costly top-level column that is computed once for each row, even if a filter uses it.
+
+    Spark pushes a filter through a projection by copying the expressions that it names, once for
+    each mention. It cannot push one through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def packed_row() -> Column:
     """All columns as one struct ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsluice.llm.columns import let, packed_row, text_or_empty, unpack_row
+from logsluice.llm.columns import computed_once, let, packed_row, text_or_empty, unpack_row
 
 N_ROWS = 3
 WIDTH = 16
@@ -49,12 +49,13 @@ def fingerprint_documents(
         raise ValueError(f"The width must be positive and below {MAX_WIDTH}")
 
     def summarise(column: str) -> Column:
-        return let(
+        summary = let(
             paragraph_digests(text_or_empty(column), paragraph_break),
             lambda digests: F.struct(
                 digests.alias("digests"), sketch(digests, _long(width)).alias("cells")
             ),
         )
+        return computed_once(summary)
 
     versions = dict(versions or {})
     others = [summarise(column).alias(f"other{at}") for at, column in enumerate(versions.values())]
@@ -62,7 +63,7 @@ def fingerprint_documents(
     results = {"fingerprint": _spelled(own["cells"], width)}
     for at, name in enumerate(versions):
         other, difference = F.col(f"other{at}"), F.col(f"difference{at}")
-        rows = rows.withColumn(f"difference{at}", _reconcile(own, other, width))
+        rows = rows.withColumn(f"difference{at}", computed_once(_reconcile(own, other, width)))
         results[f"{name}_fingerprint"] = _spelled(other["cells"], width)
         results[f"near_{name}"] = _likeness(F.size(own["digests"]), difference)
         results[f"{name}_difference"] = difference

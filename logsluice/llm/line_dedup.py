@@ -8,7 +8,7 @@ the later line goes. Everything is built from DataFrame functions.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsluice.llm.columns import has_word, let, packed_row, unpack_row
+from logsluice.llm.columns import computed_once, has_word, let, packed_row, unpack_row
 from logsluice.llm.private_keys import count_private_keys
 from logsluice.llm.staging import stage
 from logsluice.session import parallelism
@@ -207,7 +207,7 @@ def _rebuild(keyed: DataFrame, kept: DataFrame) -> DataFrame:
 
     text = F.col("row.text")
     rebuilt = keyed.join(stage(_line_numbers(kept), "kept-lines"), _DOCUMENT, "left").withColumn(
-        "outcome", F.when(text.isNotNull(), let(F.split(text, "\n"), with_blanks))
+        "outcome", computed_once(F.when(text.isNotNull(), let(F.split(text, "\n"), with_blanks)))
     )
     n_lines = F.zeroifnull(F.col("outcome.n_lines")).cast("bigint")
     results = {"n_lines": n_lines, "n_removed": n_lines - F.size(line_nos)}
