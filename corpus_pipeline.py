@@ -4,6 +4,8 @@ Every stage is a function of (spark, docs, data_dir). All but the last return th
 ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from logsluice.llm.language_id import identify_languages, learn_dictionaries
 from logsluice.llm.line_dedup import dedup_lines
 from logsluice.llm.mixing import mix_sources
 from logsluice.llm.queries import MULTILINGUAL_RANKS
-from logsluice.llm.staging import stage
+from logsluice.llm.staging import run_steps
 from logsluice.llm.tables import read_corpus_table
+from logsluice.session import build_session
+from logsluice.storage import work_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,9 +68,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet and read by the next."""
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as Parquet and read by the next.
+
+    They are written below ``output``, by default a new work folder. Given the folder of a run that
+    was ended, only the stages that it had not finished are run.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, data_dir), name)
-    return docs
+    return run_steps(docs, STAGES, data_dir, output or work_folder(spark, "corpus"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages; name it again to resume")
+    options = parser.parse_args()
+    encoded = run(build_session("corpus pipeline"), options.data_dir, options.output)
+    n_documents, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{n_documents} documents, {n_tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()
