@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logsluice.config.aliases import Specs, checked_specs
 from logsluice.config.reader import ReaderConfig
+from logsluice.operators.files import reading_order
 from logsluice.operators.parsing import MESSAGE_FIELDS, messages_of, parse_lines
 from logsluice.operators.publishing import after_restart_points, number_messages, restart_points
 from logsluice.operators.routing import LINE_KEY, broadcast_per_alias
@@ -18,6 +20,8 @@ STORE_SCHEMA = """
     session_alias string, seq_no bigint, direction string, body string, raw_ts string,
     ts timestamp, ts_nanos int"""
 
+_CONTENT_KEY = [*BY_ALIAS, "content"]
+
 
 def resume_from_store(
     lines: DataFrame,
@@ -61,35 +65,81 @@ def complete_store(messages: DataFrame, path: str) -> DataFrame:
     times. ``run_no`` numbers the run that stored a message.
     """
     store = PartedTable(messages.sparkSession, path, STORE_SCHEMA, "run_no", BY_ALIAS)
+    if store.parts():
+        missing = _after_last_stored(messages, store.read())
+    else:
+        with cached(messages):
+            missing = _numbered(messages)
+    store.add(store.next_number(), missing, arranged=True)
+    return store.read().withColumn("run_no", F.col("run_no").cast("int"))
+
+
+def _after_last_stored(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages that follow each alias's last stored one, numbered on from it."""
+    points = materialize(_last_stored(stored), "last-stored")
     with cached(messages):
-        numbered = materialize(number_messages(messages), "numbered-messages")
-    places = materialize(_places_of_last(store.read(), numbered), "resume-places")
-    if lost := places.where(F.col("place").isNull()).take(1):
+        numbered = _numbered(_from_first_alike(messages, points))
+    places = materialize(_places_of_last(points, numbered), "resume-places")
+    if lost := points.join(broadcast_per_alias(places), "session_alias", "left_anti").take(1):
         alias = lost[0].session_alias
         raise LookupError(f"The last stored message of '{alias}' is not in the logs")
 
     n_beyond = F.col("seq_no") - F.zeroifnull("place")
-    missing = (
+    return (
         numbered.join(broadcast_per_alias(places), "session_alias", "left")
         .where(n_beyond > 0)
         .withColumn("seq_no", F.zeroifnull("last_seq_no") + n_beyond)
-        .select(*store.read().drop("run_no").columns)
+        .select(*numbered.columns)
     )
-    store.add(store.next_number(), missing, arranged=True)
-    return store.read().withColumn("run_no", F.col("run_no").cast("int"))
 
 
-def _places_of_last(stored: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Each alias's ``last_seq_no`` in the store, and that message's ``place`` in the logs."""
-    content, key = F.struct("ts", "ts_nanos", "body").alias("content"), [*BY_ALIAS, "content"]
-    stored, logged = (rows.select(*BY_ALIAS, "seq_no", content) for rows in (stored, numbered))
+def _numbered(messages: DataFrame) -> DataFrame:
+    """The messages in ``STORE_SCHEMA``, numbered from 1."""
+    columns = StructType.fromDDL(STORE_SCHEMA).names
+    return materialize(number_messages(messages).select(*columns), "numbered-messages")
+
+
+def _last_stored(stored: DataFrame) -> DataFrame:
+    """Each alias's ``last_seq_no``, that message's ``content``, and its ``rank`` among equals."""
+    stored = stored.select(*BY_ALIAS, "seq_no", _content())
     last = stored.groupBy(*BY_ALIAS).agg(F.max_by("content", "seq_no").alias("content"))
-    points = (
-        stored.join(broadcast_per_alias(last), key)
-        .groupBy(*key)
+    return (
+        stored.join(broadcast_per_alias(last), _CONTENT_KEY)
+        .groupBy(*_CONTENT_KEY)
         .agg(F.max("seq_no").alias("last_seq_no"), F.count("*").alias("rank"))
     )
-    alike = logged.join(broadcast_per_alias(last), key).select(*BY_ALIAS, "seq_no")
+
+
+def _from_first_alike(messages: DataFrame, points: DataFrame) -> DataFrame:
+    """Drop what an alias logged before the first message that could be its last stored one.
+
+    Those messages are neither missing nor needed to find the place, so they need no numbers.
+    """
+    position = F.struct(*reading_order(), "line_pos", "item_no")
+    alike = _alike(messages, points, position.alias("position"))
+    starts = alike.groupBy(*BY_ALIAS).agg(F.min("position").alias("_start"))
+    starts = materialize(starts, "resume-starts")
+    return (
+        messages.join(broadcast_per_alias(starts), "session_alias", "left")
+        .where(F.col("_start").isNull() | (position >= F.col("_start")))
+        .drop("_start")
+    )
+
+
+def _places_of_last(points: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each alias's ``last_seq_no``, with that message's ``place`` if ``numbered`` has it."""
+    alike = materialize(_alike(numbered, points, "seq_no"), "resume-candidates")
     ranked = Ordering.by_position(BY_ALIAS, "seq_no").with_rank(alike, "rank")
-    places = ranked.withColumnRenamed("seq_no", "place")
-    return points.join(places, [*BY_ALIAS, "rank"], "left").drop("content", "rank")
+    found = ranked.join(broadcast_per_alias(points), [*BY_ALIAS, "rank"])
+    return found.select(*BY_ALIAS, "last_seq_no", F.col("seq_no").alias("place"))
+
+
+def _alike(messages: DataFrame, points: DataFrame, column: str | Column) -> DataFrame:
+    """The alias and ``column`` of each message with the content of its alias's last stored one."""
+    contents = messages.select(*BY_ALIAS, column, _content())
+    return contents.join(broadcast_per_alias(points), _CONTENT_KEY, "left_semi").drop("content")
+
+
+def _content() -> Column:
+    """What a message is recognised by. Inside a struct, null equals null."""
+    return F.struct("ts", "ts_nanos", "body").alias("content")

@@ -7,6 +7,7 @@ import pytest
 from logsluice import ConfigError, ReaderConfig
 from logsluice.config.aliases import SpecEdit
 from logsluice.operators.parsing import MESSAGE_FIELDS
+from logsluice.plans import restart
 from logsluice.plans.compact import compact_store, manifest_of
 from logsluice.plans.extract import extract_to_tables
 from logsluice.plans.reprocess import RevisedMessages
@@ -17,6 +18,8 @@ from logsluice.sources.tables import literal_table, read_edits, read_specs, read
 from tests.support import model
 from tests.support.checks import assert_rows, rows_of, tuples_of
 
+MESSAGE_SCHEMA = f"session_alias string, file_name string, line_pos bigint, {MESSAGE_FIELDS}"
+
 
 @pytest.fixture
 def lines(spark, made_up):
@@ -104,3 +107,50 @@ def test_a_store_is_completed_by_time_and_content(spark, tmp_path, n_stored):
     assert tuples_of(store, "seq_no", "body", "run_no") == expected
     with pytest.raises(LookupError, match="not in the logs"):
         complete_store(literal_table(spark, rows[:2], schema), str(tmp_path))
+
+
+def untimed_messages(spark, rows):
+    """Messages from their alias, file name, line and body."""
+    messages = [(*place, 1, "FIRST", body, None, None, 0) for *place, body in rows]
+    return literal_table(spark, messages, MESSAGE_SCHEMA)
+
+
+def test_completing_a_store_does_not_number_its_messages_again(spark, tmp_path, monkeypatch):
+    def number_and_count(messages, number=restart.number_messages):
+        n_numbered.append(messages.count())
+        return number(messages)
+
+    rows, n_numbered = [("app", "app.log", n, f"body {n}") for n in range(1, 51)], []
+    complete_store(untimed_messages(spark, rows[:47]), str(tmp_path))
+    monkeypatch.setattr(restart, "number_messages", number_and_count)
+    store = complete_store(untimed_messages(spark, rows), str(tmp_path))
+    assert tuples_of(store, "seq_no", "body") == [row[2:] for row in rows]
+    assert n_numbered == [4], "only the last stored message and the three after it"
+
+
+def test_a_store_is_completed_past_nulls_repeats_and_an_empty_run(spark, tmp_path, small_blocks):
+    stored = {
+        "": [(None, None, "x"), (None, 1, None)],
+        "cased": [("a.log", 9, "x"), ("B.log", 5, "y")],
+        "done": [("a.log", 1, "x")],
+        "new": [],
+        "twice": [("a.log", 1, "w"), ("a.log", 2, "x")],
+    }
+    missing = {
+        "": [("a.log", None, None), ("a.log", 1, "")],
+        "cased": [("b.log", 1, "y"), ("C.log", 0, "x")],
+        "done": [],
+        "new": [("a.log", 1, "x")],
+        "twice": [("a.log", 2, "x"), ("a.log", 3, "w")],
+    }
+    whole = {alias: stored[alias] + missing[alias] for alias in stored}
+    for logs in ({}, stored, whole):
+        rows = [(alias, *row) for alias in logs for row in reversed(logs[alias])]
+        store = complete_store(untimed_messages(spark, rows), str(tmp_path))
+    assert tuples_of(store, "session_alias", "seq_no", "body", "run_no") == [
+        (alias, n, body, 2 + (n > len(stored[alias])))
+        for alias in whole
+        for n, (*_, body) in enumerate(whole[alias], start=1)
+    ]
+    with pytest.raises(LookupError, match="not in the logs"):
+        complete_store(untimed_messages(spark, []), str(tmp_path))
